@@ -34,3 +34,9 @@ def floor_to(number: ColumnOrName, step: int) -> Column:
 def share_where(condition: ColumnOrName) -> Column:
     """Aggregate: the fraction of a group's rows for which `condition` holds."""
     return F.count_if(condition) / F.count("*")
+
+
+def digest(*values: ColumnOrName) -> Column:
+    """A SHA-256 digest that stands in for long values where they are only compared."""
+    named = (as_column(value).alias(f"v{place}") for place, value in enumerate(values))
+    return F.unhex(F.sha2(F.to_json(F.struct(*named)), 256))

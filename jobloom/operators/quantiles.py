@@ -1,4 +1,4 @@
-"""Exact quantiles per group, without gathering a group's values in one task as `percentile` does."""
+"""Exact quantiles per group. Unlike `percentile`, they never gather a group in one task."""
 
 from collections.abc import Mapping, Sequence
 
@@ -44,24 +44,22 @@ def histogram(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     )
 
 
+def quantile(value: str, fraction: float) -> Column:
+    """Aggregate over one group's `histogram` rows: its linearly interpolated quantile."""
+    position = (F.col("total") - 1) * fraction
+    low, high = (
+        F.max(F.when(F.col("before") <= whole, F.col(value)))
+        for whole in (F.floor(position), F.ceil(position))
+    )
+    return low + (high - low) * F.max(position - F.floor(position))
+
+
 def exact_quantiles(
     rows: DataFrame, by: Sequence[str], value: str, fractions: Mapping[str, float]
 ) -> DataFrame:
-    """One row per group with its `total` and a linearly interpolated quantile per named fraction."""
-
-    def value_at(position: Column) -> Column:
-        return F.max(F.when(F.col("before") <= position, F.col(value)))
-
-    def quantile(fraction: float) -> Column:
-        position = (F.col("total") - 1) * fraction
-        low, high = value_at(F.floor(position)), value_at(F.ceil(position))
-        return low + (high - low) * (position - F.floor(position))
-
-    return (
-        histogram(rows, by, value)
-        .groupBy(*by, "total")
-        .agg(*(quantile(fraction).alias(name) for name, fraction in fractions.items()))
-    )
+    """One row per group, with its `total` and one `quantile` for each named fraction."""
+    quantiles = (quantile(value, fraction).alias(name) for name, fraction in fractions.items())
+    return histogram(rows, by, value).groupBy(*by, "total").agg(*quantiles)
 
 
 def values_at(wanted: DataFrame, counted: DataFrame, by: Sequence[str], value: str) -> DataFrame:

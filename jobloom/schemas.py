@@ -21,6 +21,9 @@ RECORD = ", ".join(f"{name} {SALARY if name == 'salary' else 'string'}" for name
 # The fields that name the search which found a record.
 TAGS = ("country", "category", "keyword")
 
+# The unit of most market reports.
+MARKET = ("country", "category")
+
 # One device's pass through one search. Cursors and repeat detection are kept per search.
 SEARCH = ("device_id", "unit_id")
 
