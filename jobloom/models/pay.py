@@ -1,0 +1,74 @@
+"""Estimating yearly pay for the postings that don't state it."""
+
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from jobloom.functions.salary import has_yearly_pay, midpoint
+from jobloom.functions.text import word_key
+from jobloom.models.features import assign_split, marked, vectorize, word_terms
+from jobloom.operators.keyed import broadcast_if_small, first_per_key, lookup
+from jobloom.sources.storage import checkpoint
+from jobloom.sources.tables import read_table
+
+# However many words add up, an estimate stays within about twenty times its market's level.
+_MAX_LOG_PREMIUM = 3.0
+
+
+def predict_pay(postings: DataFrame) -> DataFrame:
+    """Yearly pay for every posting, in its own currency or else in its country's usual one.
+
+    An estimate is the median of the posting's country and currency times a premium. A ridge
+    regression learns the premium's logarithm from the role, the employer and the words used.
+    Amounts several times off the median are mostly monthly or in another currency than the stored
+    one, so they carry little weight.
+    """
+    stated = {
+        "actual_pay": F.when(has_yearly_pay(), midpoint()),
+        "stated_currency": F.when(has_yearly_pay(), F.col("salary.currency")),
+    }
+    split = assign_split(F.col("actual_pay")).alias("split")
+    rows = vectorize(postings.withColumns(stated), _pay_terms())
+    rows = checkpoint(rows.select("job_url", split, "country", *stated, "features"))
+    markets = (
+        rows.where("split = 'train'")
+        .groupBy("country", F.col("stated_currency").alias("currency"))
+        .agg(F.percentile_approx("actual_pay", 0.5).alias("level"), F.count("*").alias("n"))
+    )
+    rows = _with_market_level(rows, markets)
+
+    log_premium = F.log(F.col("actual_pay") / F.col("level"))
+    train = rows.where("split = 'train'").select(
+        "features", log_premium.alias("label"), (1 / (1 + log_premium**4)).alias("trust")
+    )
+    pay = F.lit(None).cast("double")
+    if not train.isEmpty():
+        ridge = LinearRegression(
+            regParam=0.002, weightCol="trust", standardization=False, maxIter=30, solver="l-bfgs"
+        )
+        rows = ridge.fit(train).transform(rows)
+        limit = F.lit(_MAX_LOG_PREMIUM)
+        pay = F.col("level") * F.exp(F.least(F.greatest("prediction", -limit), limit))
+    return rows.select("job_url", "split", "currency", "actual_pay", pay.alias("predicted_pay"))
+
+
+def salary_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stated and estimated yearly pay for every posting."""
+    return predict_pay(read_table(spark, tables_dir, "job_postings"))
+
+
+def _pay_terms() -> Column:
+    facts = {"category": "category", "keyword": "keyword", "employer": word_key("company_name")}
+    return F.concat(
+        F.array(*(F.concat_ws(":", F.lit(name), value) for name, value in facts.items())),
+        marked(word_terms("job_title"), "title"),
+        word_terms("description"),
+    )
+
+
+def _with_market_level(rows: DataFrame, markets: DataFrame) -> DataFrame:
+    """Add each row's market `level`. A row without a currency gets its country's commonest."""
+    own = markets.withColumn("stated_currency", F.col("currency"))
+    usual = first_per_key(markets.dropna(subset="country"), ["country"], [-F.col("n"), "currency"])
+    levels = checkpoint(own.unionByName(usual, allowMissingColumns=True))
+    return lookup(rows, broadcast_if_small(levels), ["country", "stated_currency"])

@@ -47,6 +47,14 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
+def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """Ahead of a join, drop the rows of a large table that match none of a few wanted `keys`.
+
+    This only saves work, so a set of keys too large to broadcast leaves the table as it is.
+    """
+    return table.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else table
+
+
 def _pick(
     choose: Callable, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
 ) -> DataFrame:

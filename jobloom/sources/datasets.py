@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobloom.operators.keyed import lookup
 from jobloom.operators.numbering import number_by_position, sort_and_fix
 from jobloom.operators.records import CANONICAL, CANONICAL_ORDER
 from jobloom.schemas import RECORD, RECORD_FIELDS
@@ -90,10 +91,14 @@ class RecordDataset:
         rows = checkpoint(with_file_position(self.read(file_format)))
         return number_by_position(rows, "sort_rank").select("sort_rank", *RECORD_FIELDS)
 
-    def history(self) -> list[DataFrame]:
-        """The records of every published version, oldest first."""
-        folders = self.copies["jsonl"].published()
-        return [read_rows(self.spark, [folder], "jsonl", RECORD) for folder in folders]
+    def read_with_first_version(self) -> DataFrame:
+        """The current records with the `first_version`, counted from 0, that held their URL."""
+        urls = empty_table(self.spark, "job_url string, version int")
+        for version, folder in enumerate(self.copies["jsonl"].published()):
+            held = read_rows(self.spark, [folder], "jsonl", "job_url string")
+            urls = urls.unionByName(held.withColumn("version", F.lit(version)))
+        firsts = urls.groupBy("job_url").agg(F.min("version").alias("first_version"))
+        return lookup(self.read(), firsts, ["job_url"]).select("first_version", *RECORD_FIELDS)
 
     def lines(self) -> DataFrame:
         """The raw JSON lines of the current version, in the shape of `Shards.lines`."""

@@ -1,6 +1,7 @@
 """The Parquet input tables: captures, cursors, postings and the catalogue."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from jobloom.schemas import TABLES
 
@@ -26,6 +27,6 @@ def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataF
     return [read_table(spark, tables_dir, name) for name in names]
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """A table that the optimizer knows to be empty, so joins and unions with it cost nothing."""
     return spark.createDataFrame([], schema).limit(0)
