@@ -15,8 +15,8 @@ from jobloom.operators.countries import match_country
 from jobloom.operators.keyed import lookup
 from jobloom.operators.numbering import number_rows
 from jobloom.operators.quantiles import exact_quantiles
-from jobloom.schemas import MARKET, RECORD
-from jobloom.sources.formats import read_rows
+from jobloom.schemas import MARKET
+from jobloom.sources.data_folder import DataFolder
 from jobloom.sources.tables import read_table, read_tables
 
 
@@ -163,14 +163,15 @@ def rank_towns(postings: DataFrame) -> DataFrame:
     )
 
 
-def market_stats(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
-    """Summarise the canonical dataset by country, category and currency.
+def market_stats(spark: SparkSession, tables_dir: str, copy: str | None = None) -> DataFrame:
+    """The canonical dataset summarised by country, category and currency.
 
-    `path` is a folder of tables or, with `file_format`, the dataset's 'jsonl' or 'csv' copy.
+    With `copy` set to 'jsonl' or 'csv', `tables_dir` is a data folder and that copy of its
+    canonical dataset is read instead of the `job_postings` table.
     """
-    if file_format:
-        return summarize_markets(read_rows(spark, [path], file_format, RECORD))
-    return summarize_markets(read_table(spark, path, "job_postings"))
+    if copy:
+        return summarize_markets(DataFolder(spark, tables_dir).canonical.read(copy))
+    return summarize_markets(read_table(spark, tables_dir, "job_postings"))
 
 
 def country_tier_compare(spark: SparkSession, tables_dir: str) -> DataFrame:

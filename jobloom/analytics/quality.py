@@ -9,8 +9,13 @@ from jobloom.functions.salary import is_priced
 from jobloom.functions.text import is_blank
 from jobloom.operators.details import fetched, parse_details
 from jobloom.operators.keyed import lookup
-from jobloom.operators.records import CANONICAL, flatten_salary, merge_order, parse_lines
-from jobloom.plans.merge import read_merge_sources
+from jobloom.operators.records import (
+    CANONICAL,
+    flatten_salary,
+    merge_order,
+    parse_lines,
+    readable_sources,
+)
 from jobloom.schemas import RECORD_FIELDS
 from jobloom.sources.storage import checkpoint
 from jobloom.sources.tables import read_table, read_tables
@@ -144,7 +149,8 @@ def shard_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The URLs whose records disagree across sources, and what keeping only the first loses."""
-    return find_conflicts(read_merge_sources(spark, tables_dir))
+    postings, lines = read_tables(spark, tables_dir, "job_postings", "shard_lines")
+    return find_conflicts(readable_sources(postings, lines))
 
 
 def _count_flaws(field: str) -> Column:

@@ -48,6 +48,12 @@ def country_list(countries: DataFrame, full: bool) -> Column:
     return countries.where(F.col("default_pos").isNotNull()).agg(defaults).scalar()
 
 
+def unknown_countries(selection: str, countries: DataFrame) -> list[str]:
+    """The names in one comma-separated selection that are no country's."""
+    known = F.collect_list(F.lower("country"))
+    return countries.agg(F.array_except(listed_names(F.lit(selection)), known)).first()[0]
+
+
 def resolve_countries(requests: DataFrame, countries: DataFrame) -> DataFrame:
     """Add the arrays `countries` and `unknown_countries` that each distinct request selects.
 

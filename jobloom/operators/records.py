@@ -84,6 +84,11 @@ def union_sources(postings: DataFrame, shard_lines: DataFrame) -> DataFrame:
     return appended.unionByName(accepted, allowMissingColumns=True)
 
 
+def readable_sources(postings: DataFrame, shard_lines: DataFrame) -> DataFrame:
+    """`union_sources` as a merge sees them, without the files that it would skip."""
+    return union_sources(postings, without_damaged_files(shard_lines))
+
+
 def merge_order(*position: str) -> list[Column]:
     """The order in which records compete: canonical first, then by file name and `position`."""
     return [F.col("source") != CANONICAL, F.col("source"), *map(F.col, position)]

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.columns import ColumnOrName
 from jobloom.functions.keys import unit_id
-from jobloom.functions.text import listed_names
-from jobloom.operators.countries import country_list, resolve_countries
+from jobloom.functions.text import empty_to_null, listed_names
+from jobloom.operators.countries import country_list, unknown_countries
 from jobloom.schemas import TAGS
 from jobloom.sources.tables import read_table, read_tables
 
@@ -68,8 +68,8 @@ def is_selected(tag: ColumnOrName, selection: Column, substring: bool = False) -
     Case is ignored. Everything is selected if no selection was given.
     """
     names, tag = listed_names(selection), F.lower(tag)
-    listed = F.exists(names, lambda n: tag.contains(n)) if substring else F.array_contains(names, tag)
-    return names.isNull() | listed
+    listed = F.exists(names, lambda name: tag.contains(name) if substring else tag == name)
+    return empty_to_null(selection).isNull() | listed
 
 
 def filter_slice(
@@ -108,21 +108,13 @@ class Selection:
 
     def units(self, taxonomy: DataFrame, countries: DataFrame) -> DataFrame:
         """The selected rows of the unit matrix. Raises ValueError for an unknown country."""
-        units = build_units(taxonomy, self._country_names(countries))
+        if self.countries and (unknown := unknown_countries(self.countries, countries)):
+            raise ValueError(f"Unknown countries: {', '.join(unknown)}")
+        full = self.full_countries or bool(self.countries)
+        units = build_units(taxonomy, country_list(countries, full))
         if self.device_no is not None:
             units = units.where(slice_of(self.device_count) == self.device_no)
-        return filter_slice(units, categories=self.categories) if self.categories else units
-
-    def _country_names(self, countries: DataFrame) -> Column:
-        if not self.countries:
-            return country_list(countries, self.full_countries)
-        request = countries.sparkSession.range(1).select(
-            F.lit(self.countries).alias("countries_spec"), F.lit(False).alias("full_countries")
-        )
-        resolved = resolve_countries(request, countries).first()
-        if resolved.unknown_countries:
-            raise ValueError(f"Unknown countries: {', '.join(resolved.unknown_countries)}")
-        return F.lit(resolved.countries).cast("array<string>")
+        return filter_slice(units, self.countries, self.categories)
 
 
 ALL_UNITS = Selection(full_countries=True)
