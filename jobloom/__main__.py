@@ -4,7 +4,6 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -17,7 +16,6 @@ from jobloom.plans.merge import merge
 from jobloom.session import build_session
 from jobloom.sources.data_folder import DataFolder
 from jobloom.sources.formats import FILE_FORMATS
-from jobloom.sources.taxonomy import read_taxonomy_file
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -38,13 +36,9 @@ def _ingest(options: argparse.Namespace) -> None:
         options.countries, options.categories, options.device, options.of, options.full_countries
     )
     folder = _data_folder(options)
-    captures = Captures.read(folder.spark, options.tables)
-    if options.categories_file:
-        taxonomy = read_taxonomy_file(folder.spark, options.categories_file)
-        captures = replace(captures, taxonomy=taxonomy)
     ingest(
         folder,
-        captures,
+        Captures.read(folder.spark, options.tables, options.categories_file),
         selection,
         device_id=options.device_id,
         override_checkpoint=options.override_checkpoint,

@@ -36,7 +36,7 @@ def account_for_ingest(search_pages: DataFrame, cursors: DataFrame, units: DataF
     )
     valid_url = F.when(F.col("valid"), F.col("job_url"))
     consumed = (
-        all_cards(consumed_pages(of_units(search_pages, units), cursors, "job_url"))
+        all_cards(consumed_pages(search_pages, cursors, "job_url", units=units))
         .rollup("device_id")
         .agg(
             F.count_if(F.col("card_pos") == 0).alias("pages_consumed"),

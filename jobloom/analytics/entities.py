@@ -4,15 +4,15 @@ Both express every kind of link as a key that all linked rows share, so that no
 compared, and leave the chains to `connected_components`.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.columns import digest
 from jobloom.functions.dates import valid_date
 from jobloom.functions.keys import posting_key
-from jobloom.functions.text import blank_to_null, has_words, word_key
+from jobloom.functions.text import has_words, is_blank, word_key
 from jobloom.operators.components import connected_components
-from jobloom.operators.keyed import lookup
+from jobloom.operators.keyed import lookup, spread
 from jobloom.sources.storage import checkpoint
 from jobloom.sources.tables import read_table
 
@@ -25,14 +25,16 @@ def cluster_reposts(postings: DataFrame, max_gap_days: int = 30) -> DataFrame:
     Postings are linked by the same posting key; by the same company and description; or by the
     same company, title and location with dates at most `max_gap_days` apart.
     """
-    company, title, place = map(word_key, ("company_name", "job_title", "location"))
+    company, title, place = "company_name", "job_title", "location"
+    has_text = has_words(company) & ~is_blank("description")
+    has_role = has_words(company) & has_words(title) & has_words(place)
     keys = checkpoint(
         postings.select(
             F.col("job_url").alias("node"),
             valid_date("posted_date").alias("day"),
-            _link("key", posting_key()).alias("same_key"),
-            _link("text", company, blank_to_null("description")).alias("same_text"),
-            _link("role", company, title, place).alias("role"),
+            digest(posting_key()).alias("same_key"),
+            F.when(has_text, digest(word_key(company), "description")).alias("same_text"),
+            F.when(has_role, digest(*map(word_key, (company, title, place)))).alias("role"),
         )
     )
     by_content = keys.select(
@@ -68,7 +70,7 @@ def resolve_employers(postings: DataFrame, min_length: int = 10) -> DataFrame:
         .agg(name_key.alias("name_key"), F.count("*").alias("postings"))
         .withColumn("node", digest("name_key"))
     )
-    long_keys = names.where(F.length("name_key") >= min_length).select("node", "name_key").distinct()
+    long_keys = names.where(F.length("name_key") >= min_length).select("node", "name_key")
     labelled = checkpoint(
         names.join(connected_components(_by_edit(long_keys)), "node", "left").withColumn(
             "component", F.coalesce("component", "node")
@@ -91,11 +93,6 @@ def employer_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resolve_employers(read_table(spark, tables_dir, "job_postings"))
 
 
-def _link(kind: str, *values: Column) -> Column:
-    """A short key for some values; null, which links nothing, if one of them is."""
-    return F.when(F.concat(*values).isNotNull(), digest(F.lit(kind), *values))
-
-
 def _by_spell(keys: DataFrame, max_gap_days: int) -> DataFrame:
     """Group the postings of a role into spells without a longer gap.
 
@@ -122,7 +119,9 @@ def _by_edit(keys: DataFrame) -> DataFrame:
     before = F.left(key, cut)
     after = F.substr(key, cut + F.col("width") + 1)
     return (
-        keys.withColumn("width", F.explode(F.lit([0, 1])))
+        spread(keys, "node")
+        .distinct()
+        .withColumn("width", F.explode(F.lit([0, 1])))
         .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(key) - F.col("width"))))
         .select("node", digest(before, after).alias("group"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.dates import month_start, valid_date
 from jobloom.functions.text import character_grams, has_words, word_key, words
-from jobloom.operators.keyed import first_per_key, lookup
+from jobloom.operators.keyed import first_per_key, lookup, spread
 from jobloom.operators.numbering import number_rows
 from jobloom.operators.phrases import find_phrases
 from jobloom.operators.units import catalogue_jobs
@@ -129,7 +129,7 @@ def suggest_aliases(
     """
     phrases = role_phrases(taxonomy)
     unrecognised = (
-        find_phrases(count_titles(postings), "title_key", phrases)
+        find_phrases(spread(count_titles(postings), "title_key"), "title_key", phrases)
         .groupBy("title_key", "postings")
         .agg(F.count("phrase").alias("matches"))
         .where(F.col("matches") == 0)
@@ -214,6 +214,6 @@ def rising_title_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _trigrams(rows: DataFrame, text: str) -> DataFrame:
     """One row per distinct trigram of a column, with their number as `TEXT_grams`."""
     listed = rows.withColumn("grams", character_grams(text, 3))
-    return listed.select(
-        *rows.columns, F.size("grams").alias(f"{text}_grams"), F.explode("grams").alias("gram")
-    )
+    # For a plain explode, Spark would build the trigrams of every input row just to filter on them.
+    gram = F.explode_outer("grams").alias("gram")
+    return listed.select(*rows.columns, F.size("grams").alias(f"{text}_grams"), gram)

@@ -13,19 +13,21 @@ from jobloom.functions.text import WHITE_SPACE
 
 # What follows a tag's name, up to its closing bracket. A quoted value may itself hold brackets.
 _TAG_REST = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
-_ATTRIBUTE = r"""[\s/]*+[^\s/>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
-_VALUE_WITH_BRACKET = r"""(?:[^<>"']++|"[^"<]*+"|'[^'<]*+')*+["']"""
-
-_TAG = re.compile(rf"<(?:(/?[A-Za-z][^\s/>]*+){_TAG_REST}|[!?][^>]*+)>?")
-_NOT_MARKUP = re.compile(
-    r"<(?:!--.*?(?:-->|\Z)"
-    rf"|(?P<name>script|style)(?=[\s/>]){_TAG_REST}>"
-    r"(?P<body>(?:[^<]++|<(?!/(?P=name)[\s/>]))*+)"
-    rf"|(?=[a-z]{_VALUE_WITH_BRACKET})(?P<tag>{_TAG_REST}>?))",
-    re.ASCII | re.DOTALL | re.IGNORECASE,
+_ATTRIBUTE = r"""[\s/]*+[^\s/<>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s<>]*+))?+"""
+_COMMENT_OR_SCRIPT = (
+    r"!--(?s:.*?)(?:-->|\Z)"
+    rf"|[sS](?i:(?P<name>cript|tyle)(?=[\s/>]){_TAG_REST}>?"
+    r"(?P<body>(?-i:[^<]++|<(?!/(?i:s(?P=name))[\s/>]))*+))"
 )
+_HIDDEN = re.compile(rf"<(?:{_COMMENT_OR_SCRIPT})", re.ASCII)
+_HIDDEN_OR_TAG = re.compile(rf"<(?:{_COMMENT_OR_SCRIPT}|(?P<tag>[A-Za-z]{_TAG_REST}))", re.ASCII)
+_BRACKET_IN_VALUE = re.compile(r"""=\s*+(?:"[^"<>]*+|'[^'<>]*+)[<>]""", re.ASCII)
+
+# Tags in `visible` markup, where the first closing bracket ends them.
+_TAG = re.compile(r"<[A-Za-z/!?][^>]*>?")
+_NAMED_TAG = re.compile(r"<([A-Za-z/!?][^\s/>]*)[^>]*>?")
 _CLOSED_ENTITY = re.compile(r"&#?\w+;|&#\w+")
-_SPACES = re.compile(f"[{WHITE_SPACE}]+")
+_OTHER_SPACE = re.compile("[" + re.sub("[ \n]", "", WHITE_SPACE) + "]")
 
 # What a tag turns into in readable text. All other tags vanish.
 _LAYOUT = {"br": "\n", "li": "\n- "} | dict.fromkeys(("p", "/p", "ul", "/ul", "ol", "/ol"), "\n\n")
@@ -59,12 +61,13 @@ class Selector:
         tag, self._token = selector.split(".", 1)
         token = re.escape(self._token)
         quoted = "|".join(rf"{q}(?:[^{q}]*\s)??{token}(?:\s[^{q}]*)?{q}" for q in "\"'")
-        self._opening = re.compile(
-            rf"<(?i:{tag})(?=[\s/])(?:{_ATTRIBUTE})*?[\s/]*+(?i:class)\s*=\s*"
-            rf"(?:{quoted}|{token}(?=[\s>])){_TAG_REST}>",
-            re.ASCII,
+        usual = rf'{tag} class="(?:[^"]*\s)?{token}["\s]'
+        any_style = (
+            rf"(?i:{tag})(?=[\s/])(?:{_ATTRIBUTE})*?[\s/]*+(?i:class)\s*=\s*"
+            rf"(?:{quoted}|{token}(?=[\s>]))"
         )
-        self._same_name = re.compile(rf"<(/)?(?i:{tag})(?=[\s/>]){_TAG_REST}(?<!/)>", re.ASCII)
+        self._opening = re.compile(rf"<(?:{usual}|{any_style})[^<>]*+>", re.ASCII)
+        self._same_name = re.compile(rf"<(/)?(?i:{tag})(?:>|\s[^<>]*+(?<!/)>)", re.ASCII)
 
     def first(self, markup: str, start: int = 0) -> re.Match | None:
         """The opening tag of the first matching element at or after `start`."""
@@ -88,13 +91,17 @@ class Selector:
         if not tag:
             return None
         inner = self._inside(tag)
-        pieces = _TAG.split(inner)[::2] if "<" in inner else (inner,)
-        return "".join(map(unescape, pieces) if "&" in inner else pieces).strip(WHITE_SPACE)
+        if "<" not in inner:
+            return unescape(inner).strip(WHITE_SPACE)
+        pieces = _TAG.split(inner)
+        if "&" in inner:
+            pieces = [unescape(piece) if "&" in piece else piece for piece in pieces]
+        return "".join(pieces).strip(WHITE_SPACE)
 
     def _inside(self, tag: re.Match) -> str:
-        if tag[0].endswith("/>"):
-            return ""
         markup, start, depth = tag.string, tag.end(), 1
+        if markup[start - 2] == "/":
+            return ""
         for other in self._same_name.finditer(markup, start):
             depth += -1 if other.lastindex else 1
             if not depth:
@@ -107,16 +114,15 @@ _TYPE = Attribute("type")
 
 def visible(html: str) -> str:
     """Disarm whatever only looks like markup: comments, scripts, styles and attribute values."""
-    return _NOT_MARKUP.sub(
-        lambda found: "<" + found["tag"].replace("<", "&lt;") if found["tag"] else "<!>", html
-    )
+    shown = _HIDDEN.sub("<!>", html)
+    return _HIDDEN_OR_TAG.sub(_disarm, html) if _BRACKET_IN_VALUE.search(shown) else shown
 
 
 def scripts(html: str, media_type: str) -> list[str]:
     """The bodies of a page's scripts of one media type, in document order."""
     return [
         found["body"]
-        for found in _NOT_MARKUP.finditer(html)
+        for found in _HIDDEN.finditer(html)
         if found["name"] and (_TYPE.of(found) or "").strip().lower() == media_type
     ]
 
@@ -126,8 +132,14 @@ def readable(markup: str, escaped: bool = False) -> str:
     if escaped:
         # Brackets are nearly all of the entities, and replacing them first is much quicker.
         markup = unescape(markup.replace("&lt;", "<").replace("&gt;", ">"))
-    pieces = _TAG.split(visible(markup))
-    pieces[::2] = [text and _SPACES.sub(" ", unescape(text)) for text in pieces[::2]]
-    pieces[1::2] = [_LAYOUT.get((name or "").lower(), "") for name in pieces[1::2]]
-    lines = re.sub("  +", " ", "".join(pieces)).split("\n")
-    return re.sub("\n\n\n+", "\n\n", "\n".join(line.strip(" ") for line in lines)).strip("\n")
+    pieces = _NAMED_TAG.split(visible(markup).replace("\n", " "))
+    pieces[::2] = [unescape(text).replace("\n", " ") if "&" in text else text for text in pieces[::2]]
+    pieces[1::2] = [_LAYOUT.get(name.lower(), "") for name in pieces[1::2]]
+    text = re.sub("  +", " ", _OTHER_SPACE.sub(" ", "".join(pieces)))
+    return re.sub("\n\n\n+", "\n\n", text.replace(" \n", "\n").replace("\n ", "\n")).strip(" \n")
+
+
+def _disarm(found: re.Match) -> str:
+    if tag := found["tag"]:
+        return "<" + tag.replace("<", "&lt;").replace(">", "&gt;")
+    return "<!>"

@@ -57,15 +57,26 @@ _REQUIRED_PROBES = {
 }
 REQUIRED_CARD_FIELDS = tuple(_REQUIRED_PROBES)
 
+
+class _Criteria(dict):
+    """The label and value in a criterion's markup. The same few recur on nearly every page."""
+
+    def __missing__(self, item: str) -> tuple:
+        found = CRITERION_LABEL.text(item), CRITERION_VALUE.text(item)
+        if len(self) < 5000 and len(item) < 1000:
+            self[item] = found
+        return found
+
+    def on_page(self, page: str) -> list[tuple]:
+        return [self[item] for item in CRITERION.contents(page)]
+
+
 _DETAIL_READERS = {
     "description": DESCRIPTION.text,
     "description_markup": lambda page: next(DESCRIPTION.contents(page), None),
     "salary_text": ESTIMATE.text,
     "pay_text": COMPENSATION.text,
-    "criteria": lambda page: [
-        (CRITERION_LABEL.text(item), CRITERION_VALUE.text(item))
-        for item in CRITERION.contents(page)
-    ],
+    "criteria": _Criteria().on_page,
 }
 _DETAIL_TYPES = {
     "criteria": "array<struct<label: string, value: string>>",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.operators.keyed import lookup
-from jobloom.sources.storage import checkpoint
+from jobloom.sources.storage import materialize
 
 
 def connected_components(members: DataFrame) -> DataFrame:
@@ -43,4 +43,4 @@ def _linked_members(members: DataFrame, seed: int) -> DataFrame:
         .where(F.col("leader") != F.col("last"))
         .drop("last")
     )
-    return checkpoint(lookup(members, leaders, ["group"], "inner"))
+    return materialize(lookup(members, leaders, ["group"], "inner"))

@@ -55,6 +55,14 @@ def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:
     return table.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else table
 
 
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Spread rows over all shuffle partitions ahead of a step that multiplies them.
+
+    Adaptive execution sizes tasks by what they read, and would give a few tasks all of that work.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def _pick(
     choose: Callable, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from jobloom.functions.columns import computed_once
 from jobloom.functions.text import is_blank
 from jobloom.operators.keyed import broadcast_if_small, first_per_key
-from jobloom.schemas import RECORD_FIELDS, SALARY_FIELDS
+from jobloom.schemas import RECORD_FIELDS, RECORD_STRUCT
 from jobloom.sources.storage import checkpoint
 
 # The source name of records that an earlier merge has already accepted.
@@ -19,14 +19,12 @@ CANONICAL = "canonical"
 # The URL comes last so that the order is total and a repeated merge reproduces it.
 CANONICAL_ORDER = ("country", "category", "keyword", "job_title", "job_url")
 
-_SALARY_TYPES = {"min_amount": "BIGINT", "max_amount": "BIGINT", "currency": "STRING"}
-_TEXT_FIELDS = [name for name in RECORD_FIELDS if name != "salary"]
+_WRAPPED_RECORD = f"values array<{RECORD_STRUCT}>, closed boolean, error string"
+
+# Spark reads a number, boolean, array or object into a string field as its JSON text.
+_NON_STRING = r'\A(?:[\[{]|(?:true|false|-?[\d.]+(?:[eE].*)?|"-?Infinity")\z)'
+_NON_STRING_STARTS = '[{tf-0123456789"'
 
-# Values are read as variants, which keep their JSON type. Read as strings, any value would fit.
-_UNTYPED_RECORD = ", ".join(
-    [f"{name}: variant" for name in _TEXT_FIELDS]
-    + [f"salary: struct<{', '.join(f'{name}: variant' for name in SALARY_FIELDS)}>"]
-)
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -43,25 +41,20 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     # Spark stops reading after one complete value. The wrapper exposes two lines run together.
     wrapped = F.concat(F.lit('{"values":['), "line_text", F.lit('],"closed":true}'))
-    schema = f"values array<struct<{_UNTYPED_RECORD}>>, closed boolean, error string"
-    parsed = lines.withColumn("_json", computed_once(F.from_json(wrapped, schema, _STRICT_JSON)))
-
-    json = F.col("_json")
-    record = F.get(json["values"], 0)
-    salary = record["salary"]
-    checks = [json["error"].isNull(), json["closed"], F.size(json["values"]) == 1]
-    checks += [record.isNotNull(), *(_fits(record[name], "STRING") for name in _TEXT_FIELDS)]
-    checks += [_fits(salary[name], json_type) for name, json_type in _SALARY_TYPES.items()]
-    status = F.when(reduce(and_, checks), "good").when(is_blank("line_text"), "blank")
-
-    fields = {name: record[name].try_cast("string") for name in _TEXT_FIELDS}
-    amounts = (salary[name].try_cast(kind).alias(name) for name, kind in _SALARY_TYPES.items())
-    fields["salary"] = F.when(salary.isNotNull(), F.struct(*amounts))
-    return parsed.select(
-        *lines.columns,
-        status.otherwise("bad").alias("line_status"),
-        *(fields[name].alias(name) for name in RECORD_FIELDS),
+    json = F.from_json(wrapped, _WRAPPED_RECORD, _STRICT_JSON)
+    parsed = lines.withColumn("_json", computed_once(json))
+
+    values = F.col("_json.values")
+    record = F.get(values, 0)
+    is_object = (F.size(values) == 1) & record.isNotNull()
+    well_formed = F.col("_json.error").isNull() & F.col("_json.closed") & is_object
+    status = (
+        F.when(well_formed & _texts_are_strings(record), "good")
+        .when(is_blank("line_text"), "blank")
+        .otherwise("bad")
     )
+    fields = (record[name].alias(name) for name in RECORD_FIELDS)
+    return parsed.select(*lines.columns, status.alias("line_status"), *fields)
 
 
 def good_lines(lines: DataFrame) -> DataFrame:
@@ -106,5 +99,15 @@ def flatten_salary(rows: DataFrame) -> DataFrame:
     return rows.select(*("salary.*" if name == "salary" else name for name in rows.columns))
 
 
-def _fits(value: Column, json_type: str) -> Column:
-    return value.isNull() | F.schema_of_variant(value).isin(json_type, "VOID")
+def _texts_are_strings(record: Column) -> Column:
+    """Whether a record's text fields were JSON strings on its line.
+
+    The few lines that leave a doubt are read again into variants, which keep their JSON types.
+    """
+    texts = [record[name] for name in RECORD_FIELDS if name != "salary"] + [record.salary.currency]
+    starts = F.lit(_NON_STRING_STARTS)
+    doubts = (starts.contains(text.substr(1, 1)) & text.rlike(_NON_STRING) for text in texts)
+    untyped = F.from_json("line_text", RECORD_STRUCT.replace("string", "variant"))
+    with_nulls = {"ignoreNullFields": "false"}
+    unchanged = F.to_json(untyped, with_nulls) == F.to_json(record, with_nulls)
+    return F.when(reduce(or_, doubts), unchanged).otherwise(True)

@@ -18,7 +18,7 @@ def catalogue_jobs(taxonomy: DataFrame) -> DataFrame:
 
     The catalogue is a hand-kept list that doesn't grow with the data, so one task numbers it.
     """
-    entries = taxonomy.select("category_pos", "name", F.posexplode("jobs").alias("job_pos", "job"))
+    entries = taxonomy.coalesce(1).select("*", F.posexplode("jobs").alias("job_pos", "job"))
     place = F.row_number().over(Window.orderBy("category_pos", "job_pos")) - 1
     return entries.where(F.col("job.name").isNotNull()).select(
         place.cast("bigint").alias("job_idx"),

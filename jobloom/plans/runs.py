@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from jobloom.functions.keys import shard_id, unit_id
 from jobloom.functions.text import empty_to_null
 from jobloom.operators.countries import resolve_countries
-from jobloom.operators.keyed import lookup
+from jobloom.operators.keyed import lookup, spread
 from jobloom.operators.units import catalogue_jobs, is_selected, slice_of, unit_index
 from jobloom.schemas import SEARCH
 from jobloom.sources.data_folder import DataFolder
@@ -43,7 +43,7 @@ def run_units(checked: DataFrame, taxonomy: DataFrame) -> DataFrame:
     job = F.struct("job_idx", "category", "keyword")
     catalogue = catalogue_jobs(taxonomy).agg(F.collect_list(job)).scalar()
     jobs = (
-        checked.where(F.col("status") == "ok")
+        spread(checked.where(F.col("status") == "ok"), "run_id")
         .withColumn("jobs", catalogue)
         .select("*", F.inline("jobs"))
         .withColumn("selected", is_selected("category", F.col("categories_spec")))

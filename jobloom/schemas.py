@@ -17,6 +17,7 @@ RECORD_FIELDS = (
     "description",
 )
 RECORD = ", ".join(f"{name} {SALARY if name == 'salary' else 'string'}" for name in RECORD_FIELDS)
+RECORD_STRUCT = f"struct<{RECORD}>"
 
 # The fields that name the search which found a record.
 TAGS = ("country", "category", "keyword")

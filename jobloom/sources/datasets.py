@@ -10,7 +10,13 @@ from jobloom.operators.numbering import number_by_position, sort_and_fix
 from jobloom.operators.records import CANONICAL, CANONICAL_ORDER
 from jobloom.schemas import RECORD, RECORD_FIELDS
 from jobloom.sources.commits import Commits
-from jobloom.sources.formats import read_lines, read_rows, with_file_position, write_rows
+from jobloom.sources.formats import (
+    for_each_format,
+    read_lines,
+    read_rows,
+    with_file_position,
+    write_rows,
+)
 from jobloom.sources.storage import checkpoint, is_file
 from jobloom.sources.tables import empty_table
 
@@ -61,8 +67,11 @@ class RecordDataset:
         """Sort records once and write both copies, leaving the current version in place."""
         rows = sort_and_fix(records, CANONICAL_ORDER)
         folders = {commits: commits.begin() for commits in self.copies.values()}
-        for file_format, commits in self.copies.items():
-            write_rows(rows.select(*RECORD_FIELDS), folders[commits], file_format)
+
+        def write(file_format: str) -> None:
+            write_rows(rows.select(*RECORD_FIELDS), folders[self.copies[file_format]], file_format)
+
+        for_each_format(self.spark, write)
         return StagedVersion(rows, folders)
 
     def replace(self, records: DataFrame) -> DataFrame:

@@ -1,11 +1,14 @@
 """JSON-lines and CSV files with any columns, written so that they read back intact."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
+from jobloom.functions.text import is_blank
 from jobloom.sources.tables import empty_table
 
 FILE_FORMATS = ("jsonl", "csv")
@@ -40,6 +43,14 @@ def write_rows(
     writer.partitionBy(*partition_by).mode("append").save(folder)
 
 
+def for_each_format(spark: SparkSession, write: Callable[[str], None]) -> None:
+    """Call `write` with both file formats at once, so that neither job's tail idles the cluster."""
+    with ThreadPoolExecutor() as threads:
+        jobs = [threads.submit(inheritable_thread_target(spark)(write), f) for f in FILE_FORMATS]
+    for job in jobs:
+        job.result()
+
+
 def read_rows(
     spark: SparkSession, paths: Sequence[str], file_format: str, schema: str, **options: str
 ) -> DataFrame:
@@ -63,10 +74,10 @@ def read_lines(
     folder_order: Sequence[str] = (),
     **options: str,
 ) -> DataFrame:
-    """The `line_text` of text files, with the name of its `source` and its position."""
+    """Each non-blank `line_text` of some files, with the name of its `source` and its position."""
     if not paths:
         return empty_table(spark, f"source string, line_text string, {FILE_POSITION}")
-    scan = spark.read.options(**options).text(list(paths), lineSep="\n")
+    scan = spark.read.options(**options).text(list(paths), lineSep="\n").where(~is_blank("value"))
     return with_file_position(scan, *folder_order).select(
         source.alias("source"), F.col("value").alias("line_text"), "_block", "_row"
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from jobloom.functions.keys import shard_file_name, shard_of_file
 from jobloom.operators.numbering import sort_and_fix
 from jobloom.sources.commits import Commits
-from jobloom.sources.formats import FILE_FORMATS, file_name, read_lines, read_rows, write_rows
+from jobloom.sources.formats import file_name, for_each_format, read_lines, read_rows, write_rows
 from jobloom.sources.storage import matching_paths
 
 _FOLDER_COLUMNS = "commit string, file_format string, file_name string"
@@ -41,16 +41,15 @@ class Shards:
         """
         ordered = sort_and_fix(rows, ["shard_id", *(order or columns)])
         count = ordered.count()
+
+        def write(file_format: str) -> None:
+            named = ordered.withColumn("file_name", shard_file_name("shard_id", file_format))
+            lines = named.sortWithinPartitions("file_name", "_row").select("file_name", *columns)
+            write_rows(lines, f"{commit}/file_format={file_format}", file_format, ["file_name"])
+
         if count:
             with self.commits.writing(label) as commit:
-                for file_format in FILE_FORMATS:
-                    named = ordered.withColumn("file_name", shard_file_name("shard_id", file_format))
-                    write_rows(
-                        named.sortWithinPartitions("file_name", "_row").select("file_name", *columns),
-                        f"{commit}/file_format={file_format}",
-                        file_format,
-                        partition_by=["file_name"],
-                    )
+                for_each_format(self.spark, write)
         return count
 
     def read(self, schema: str, file_format: str = "jsonl") -> DataFrame:

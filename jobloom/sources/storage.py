@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +30,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as a Parquet table, whose true size the optimizer then knows.
+
+    A checkpoint inherits its plan's size estimate, which every join in a loop would square.
+    """
+    folder = new_scratch_folder(rows.sparkSession, "table")
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make an empty folder inside the shared one. It lasts until the application ends."""
     folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
@@ -37,6 +49,22 @@ def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+@contextmanager
+def scratch_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute rows once into a Parquet table that `spark` can read until the block ends.
+
+    Unlike a checkpoint it leaves nothing behind, which matters to a job that never stops.
+    """
+    folder = new_scratch_folder(spark, "table")
+    try:
+        rows.write.mode("append").parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        file_system, made_here = hadoop_path(spark, folder)
+        file_system.delete(made_here, True)
+        file_system.cancelDeleteOnExit(made_here)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, in name order. A missing folder matches nothing."""
     file_system, path = hadoop_path(spark, pattern)

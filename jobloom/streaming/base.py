@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from jobloom.schemas import TABLES
 from jobloom.sources.commits import Commits
+from jobloom.sources.storage import scratch_table
 from jobloom.sources.tables import empty_table
 
 
@@ -72,14 +73,9 @@ class StreamJob(ABC):
     def _store_once(self, batch: DataFrame, batch_id: int) -> None:
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         label = f".{query_id}.{batch_id}"
-        if self.commits.has(label):
-            # The batch still has to be computed, or the state behind it would not advance.
-            batch.write.format("noop").mode("append").save()
-            return
-        batch.persist()
-        try:
-            # A stateful query runs without adaptive execution. Rooting the batch in the job's own
-            # session brings back the handling of skewed joins.
-            self.store(empty_table(self.spark, batch.schema).unionByName(batch), label)
-        finally:
-            batch.unpersist()
+        # The batch is computed exactly once, even if it is already stored, because computing it is
+        # what advances the state. Reading it back through the job's own session gives `store` the
+        # batch's true size, and the adaptive execution that a stateful query's session lacks.
+        with scratch_table(self.spark, batch) as rows:
+            if not self.commits.has(label):
+                self.store(rows, label)
