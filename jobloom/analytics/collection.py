@@ -8,13 +8,7 @@ from jobloom.functions.keys import posting_key, unit_id
 from jobloom.operators.countries import country_list
 from jobloom.operators.details import fetched, parse_details
 from jobloom.operators.keyed import first_per_key, lookup
-from jobloom.operators.listings import (
-    all_cards,
-    of_units,
-    parse_captures,
-    valid_card_count,
-    valid_cards,
-)
+from jobloom.operators.listings import all_cards, parse_captures, valid_card_count, valid_cards
 from jobloom.operators.paging import consumed_pages
 from jobloom.operators.units import build_units, known_units, slice_of
 from jobloom.schemas import CAPTURE_ORDER, SEARCH, TAGS
@@ -74,8 +68,13 @@ def measure_coverage(units: DataFrame, search_pages: DataFrame, postings: DataFr
         .when(F.col("captures") == F.col("failed_captures"), "failing")
         .otherwise("captured")
     )
-    counted = units.select("unit_id").join(captures, "unit_id", "left").join(held, "unit_id", "left")
-    return counted.fillna(0).withColumn("status", status)
+    return (
+        units.select("unit_id")
+        .join(captures, "unit_id", "left")
+        .join(held, "unit_id", "left")
+        .fillna(0)
+        .withColumn("status", status)
+    )
 
 
 def balance_slices(units: DataFrame, postings: DataFrame, max_devices: int = 16) -> DataFrame:
@@ -99,7 +98,7 @@ def balance_slices(units: DataFrame, postings: DataFrame, max_devices: int = 16)
 
 
 def yield_by_depth(search_pages: DataFrame, postings: DataFrame, step: int = 25) -> DataFrame:
-    """Per `step` offsets of depth, the pages captured and the new postings that they showed first."""
+    """Per `step` offsets of depth, the pages and the new postings that they showed first."""
     pages = parse_captures(fetched(search_pages), "job_url")
     depth = floor_to("start_index", step).alias("depth_from")
     pages = checkpoint(pages.select(depth, *CAPTURE_ORDER, "cards"))

@@ -40,7 +40,7 @@ def estimate_distinct(records: DataFrame) -> DataFrame:
 
 
 def estimate_pay_spread(postings: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """The first, fifth and ninth decile of pay per country, currency and role, and for all roles."""
+    """Pay percentiles 10, 50 and 90 per country, currency and role, and for all roles."""
     keys = ["country", "currency", "keyword"]
     priced = (
         postings.where(is_priced())

@@ -72,7 +72,8 @@ def compare_tiers(postings: DataFrame, countries: DataFrame) -> DataFrame:
 def correlate_with_gdp(postings: DataFrame, countries: DataFrame) -> DataFrame:
     """Per category, how the log of a country's postings follows the log of its economy's size."""
     gdp = F.col("gdp_billions")
-    sized = countries.where((gdp > 0) & (gdp < float("inf"))).select("country", F.log(gdp).alias("x"))
+    measured = (gdp > 0) & (gdp < float("inf"))
+    sized = countries.where(measured).select("country", F.log(gdp).alias("x"))
     points = (
         postings.dropna(subset="category")
         .groupBy(*MARKET)

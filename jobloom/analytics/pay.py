@@ -39,14 +39,16 @@ def find_outliers(postings: DataFrame, min_postings: int = 8, reach: float = 1.5
     quartiles = exact_quantiles(priced, keys, "midpoint", {"q1": 0.25, "q3": 0.75})
     fences = checkpoint(quartiles.where(F.col("total") >= min_postings).drop("total"))
     value, q1, q3 = F.col("midpoint"), F.col("q1"), F.col("q3")
-    side = F.when(value < q1 - reach * (q3 - q1), "low").when(value > q3 + reach * (q3 - q1), "high")
+    margin = reach * (q3 - q1)
+    side = F.when(value < q1 - margin, "low").when(value > q3 + margin, "high")
     compared = lookup(priced, broadcast_if_small(fences), keys, "inner")
     return compared.withColumn("side", side).dropna(subset="side")
 
 
 def audit_salary_rule(search_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
     """Per currency, the ways in which the salary read from a card differs from the exact pay."""
-    cards = latest_cards(search_pages, "salary_text").withColumn("card", parse_salary("salary_text"))
+    cards = latest_cards(search_pages, "salary_text")
+    cards = cards.withColumn("card", parse_salary("salary_text"))
     card, pay = F.col("card"), F.col("pay")
     same_amounts = (card.min_amount == F.floor(pay.pay_min)) & (
         card.max_amount == F.floor(pay.pay_max)

@@ -75,7 +75,8 @@ def track_markup(detail_pages: DataFrame, prior_days: int = 7) -> DataFrame:
 
 def inspect_shards(shard_lines: DataFrame, postings: DataFrame) -> DataFrame:
     """Per shard file, where it is damaged, what a merge keeps of it, and what skipping it loses."""
-    lines = checkpoint(parse_lines(shard_lines).select("file_name", "line_no", "line_status", "job_url"))
+    parsed = parse_lines(shard_lines)
+    lines = checkpoint(parsed.select("file_name", "line_no", "line_status", "job_url"))
     good, blank, bad = (F.col("line_status") == status for status in ("good", "blank", "bad"))
     files = lines.groupBy("file_name").agg(
         F.when(F.bool_or(bad), "skipped").otherwise("loaded").alias("status"),
@@ -86,7 +87,7 @@ def inspect_shards(shard_lines: DataFrame, postings: DataFrame) -> DataFrame:
         F.when(F.bool_or(bad), 0).otherwise(F.count_if(good)).alias("rows_loaded"),
     )
     records = lookup(lines.where(good), files.select("file_name", "status"), ["file_name"], "inner")
-    loaded = records.where("status = 'loaded'").select("job_url", F.col("file_name").alias("source"))
+    loaded = records.where("status = 'loaded'").selectExpr("job_url", "file_name AS source")
     winners = (
         loaded.unionByName(postings.select("job_url", F.lit(CANONICAL).alias("source")))
         .groupBy("job_url")

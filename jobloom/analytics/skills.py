@@ -101,8 +101,9 @@ def mine_pair_rules(
     each_skill = alike.withColumn("antecedent", F.explode("skills"))
     singles = each_skill.groupBy("antecedent").sum("count")
     confidence = F.col("postings") / F.col("with_antecedent")
+    other_skills = F.array_remove("skills", F.col("antecedent"))
     return (
-        each_skill.withColumn("consequent", F.explode(F.array_remove("skills", F.col("antecedent"))))
+        each_skill.withColumn("consequent", F.explode(other_skills))
         .groupBy("antecedent", "consequent")
         .agg(F.sum("count").alias("postings"))
         .join(singles.toDF("antecedent", "with_antecedent"), "antecedent")

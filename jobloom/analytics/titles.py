@@ -32,10 +32,10 @@ def count_titles(postings: DataFrame) -> DataFrame:
 
 def role_phrases(taxonomy: DataFrame) -> DataFrame:
     """Every job name and alias as a word key `phrase`, with the job that it stands for."""
-    spellings = F.posexplode(F.array_prepend("aliases", F.col("keyword"))).alias("place", "spelling")
+    spellings = F.array_prepend("aliases", F.col("keyword"))
     return (
         catalogue_jobs(taxonomy)
-        .select("*", spellings)
+        .select("*", F.posexplode(spellings).alias("place", "spelling"))
         .where(has_words("spelling"))
         .select(
             word_key("spelling").alias("phrase"),
@@ -58,9 +58,9 @@ def classify_titles(
 
     A title is hype if it meets two rules. A joke that hardly anyone posts is only a joke.
     """
-    standard_roles = role_phrases(taxonomy).where(F.col("role_category") != hype_category)
+    roles = role_phrases(taxonomy).where(F.col("role_category") != hype_category)
     terms = lexicon.select(word_key("term").alias("phrase"), "kind").distinct()
-    phrases = terms.unionByName(standard_roles.select("phrase", "job_idx"), allowMissingColumns=True)
+    phrases = terms.unionByName(roles.select("phrase", "job_idx"), allowMissingColumns=True)
 
     def terms_of(kind: str) -> Column:
         return F.count_if(F.col("kind") == kind)
@@ -111,7 +111,8 @@ def match_roles(postings: DataFrame, taxonomy: DataFrame) -> DataFrame:
     word_count = F.size(F.split("phrase", " "))
     best = first_per_key(matches, ["title_key"], [-word_count, "is_alias", "job_idx"])
     matched_by = F.when(F.col("is_alias"), "alias").when(~F.col("is_alias"), "name")
-    return lookup(postings.withColumn("title_key", word_key("job_title")), best, ["title_key"]).select(
+    keyed = postings.withColumn("title_key", word_key("job_title"))
+    return lookup(keyed, best, ["title_key"]).select(
         "job_url",
         "role_category",
         "role_name",

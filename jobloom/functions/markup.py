@@ -133,7 +133,7 @@ def readable(markup: str, escaped: bool = False) -> str:
         # Brackets are nearly all of the entities, and replacing them first is much quicker.
         markup = unescape(markup.replace("&lt;", "<").replace("&gt;", ">"))
     pieces = _NAMED_TAG.split(visible(markup).replace("\n", " "))
-    pieces[::2] = [unescape(text).replace("\n", " ") if "&" in text else text for text in pieces[::2]]
+    pieces[::2] = [unescape(run).replace("\n", " ") if "&" in run else run for run in pieces[::2]]
     pieces[1::2] = [_LAYOUT.get(name.lower(), "") for name in pieces[1::2]]
     text = re.sub("  +", " ", _OTHER_SPACE.sub(" ", "".join(pieces)))
     return re.sub("\n\n\n+", "\n\n", text.replace(" \n", "\n").replace("\n ", "\n")).strip(" \n")

@@ -1,6 +1,6 @@
 """Forecasting daily postings per category. All categories are fitted at once, by aggregation."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.functions.dates import valid_date
@@ -57,7 +57,8 @@ def _weekday() -> Column:
 
 def _weekday_factors(history: DataFrame) -> DataFrame:
     """Seven positive factors per category that average 1."""
-    counts = F.array(*(F.sum(F.when(_weekday() == n, F.col("count")).otherwise(0)) for n in range(7)))
+    on_weekday = (F.when(_weekday() == day, F.col("count")).otherwise(0) for day in range(7))
+    counts = F.array(*map(F.sum, on_weekday))
     own = history.groupBy("category").agg(counts.alias("own"), F.sum("count").alias("total"))
     common = history.agg(F.struct(counts.alias("counts"), F.sum("count").alias("total"))).scalar()
     common_share = (F.col("common.counts")[F.col("weekday")] + 1) / (F.col("common.total") + 7)

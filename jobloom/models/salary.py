@@ -1,16 +1,18 @@
 """Estimating yearly pay for the postings that don't state it."""
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.salary import has_yearly_pay, midpoint
 from jobloom.functions.text import word_key
 from jobloom.models.features import assign_split, marked, vectorize, word_terms
-from jobloom.operators.keyed import broadcast_if_small, first_per_key, lookup
+from jobloom.operators.keyed import broadcast_if_small, lookup
 from jobloom.sources.storage import checkpoint
 from jobloom.sources.tables import read_table
 
+_MARKET = ("country", "stated_currency")
+
 # However many words add up, an estimate stays within about twenty times its market's level.
 _MAX_LOG_PREMIUM = 3.0
 
@@ -30,12 +32,7 @@ def predict_pay(postings: DataFrame) -> DataFrame:
     split = assign_split(F.col("actual_pay")).alias("split")
     rows = vectorize(postings.withColumns(stated), _pay_terms())
     rows = checkpoint(rows.select("job_url", split, "country", *stated, "features"))
-    markets = (
-        rows.where("split = 'train'")
-        .groupBy("country", F.col("stated_currency").alias("currency"))
-        .agg(F.percentile_approx("actual_pay", 0.5).alias("level"), F.count("*").alias("n"))
-    )
-    rows = _with_market_level(rows, markets)
+    rows = lookup(rows, broadcast_if_small(_market_levels(rows)), _MARKET, "inner")
 
     log_premium = F.log(F.col("actual_pay") / F.col("level"))
     train = rows.where("split = 'train'").select(
@@ -66,9 +63,23 @@ def _pay_terms() -> Column:
     )
 
 
-def _with_market_level(rows: DataFrame, markets: DataFrame) -> DataFrame:
-    """Add each row's market `level`. A row without a currency gets its country's commonest."""
-    own = markets.withColumn("stated_currency", F.col("currency"))
-    usual = first_per_key(markets.dropna(subset="country"), ["country"], [-F.col("n"), "currency"])
-    levels = checkpoint(own.unionByName(usual, allowMissingColumns=True))
-    return lookup(rows, broadcast_if_small(levels), ["country", "stated_currency"])
+def _market_levels(rows: DataFrame) -> DataFrame:
+    """The `currency` and median `level` to use for every country and stated currency that occurs.
+
+    Where none is stated, the currency is the country's commonest. A market without train rows
+    borrows the level of the largest one in its currency, or failing that of the largest of all.
+    """
+    learnt = F.when(F.col("split") == "train", F.col("actual_pay"))
+    markets = rows.groupBy(*_MARKET).agg(
+        F.percentile_approx(learnt, 0.5).alias("median"), F.count(learnt).alias("size")
+    )
+    by_size = F.struct(-F.col("size"), "stated_currency", "median")
+    largest = F.min(F.when(F.col("size") > 0, by_size))
+    stated = F.col("stated_currency")
+    usual = F.when(
+        stated.isNull() & F.col("country").isNotNull(), largest.over(Window.partitionBy("country"))
+    )
+    borrowed = F.coalesce(largest.over(Window.partitionBy(stated)), markets.agg(largest).scalar())
+    level = F.coalesce("median", usual["median"], F.when(stated.isNotNull(), borrowed["median"]))
+    currency = F.coalesce(stated, usual["stated_currency"])
+    return checkpoint(markets.select(*_MARKET, currency.alias("currency"), level.alias("level")))

@@ -21,7 +21,9 @@ def segment_postings(baskets: DataFrame, segments: int = 12, seed: int = 7) -> D
     vectorizer = CountVectorizer(inputCol="skills", outputCol="features").fit(points)
     if vectorizer.vocabulary:
         vectors = vectorizer.transform(points)
-        k_means = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=60, seed=seed)
+        k_means = KMeans(
+            k=segments, weightCol="count", predictionCol="segment", maxIter=60, seed=seed
+        )
         points = k_means.fit(vectors).transform(vectors)
     else:
         points = points.withColumn("segment", F.lit(0))

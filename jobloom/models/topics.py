@@ -82,7 +82,8 @@ def _distinctive_words(postings: DataFrame) -> DataFrame:
     """The words of each description outside the sentences that many descriptions repeat."""
     sentences = F.array_distinct(F.split("description", _SENTENCE_END)).alias("sentences")
     texts = postings.where(has_words("description")).select(*MARKET, sentences)
-    least_repeats = F.greatest(texts.agg(F.count("*")).scalar() * _STOCK_SHARE, F.lit(_STOCK_REPEATS))
+    described = texts.agg(F.count("*")).scalar()
+    least_repeats = F.greatest(described * _STOCK_SHARE, F.lit(_STOCK_REPEATS))
     stock = (
         texts.select(F.explode_outer("sentences").alias("sentence"))
         .groupBy("sentence")

@@ -52,7 +52,9 @@ def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:
 
     This only saves work, so a set of keys too large to broadcast leaves the table as it is.
     """
-    return table.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else table
+    if not fits_broadcast(keys):
+        return table
+    return table.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.functions.columns import ColumnOrName
@@ -13,21 +13,30 @@ from jobloom.schemas import TAGS
 from jobloom.sources.tables import read_table, read_tables
 
 
-def catalogue_jobs(taxonomy: DataFrame) -> DataFrame:
-    """One row per named job, with its `category`, `keyword`, `aliases` and place `job_idx`.
+def job_list(taxonomy: DataFrame) -> DataFrame:
+    """One row with the array `jobs`: each named job's `category`, `keyword` and `aliases`.
 
-    The catalogue is a hand-kept list that doesn't grow with the data, so one task numbers it.
+    The catalogue is a hand-kept list that doesn't grow with the data, and its order matters.
     """
-    entries = taxonomy.coalesce(1).select("*", F.posexplode("jobs").alias("job_pos", "job"))
-    place = F.row_number().over(Window.orderBy("category_pos", "job_pos")) - 1
-    return entries.where(F.col("job.name").isNotNull()).select(
-        place.cast("bigint").alias("job_idx"),
+    job = F.struct(
         F.col("name").alias("category"),
-        F.col("job.name").alias("keyword"),
-        F.coalesce(F.array_compact("job.alternative_names"), F.array()).alias("aliases"),
+        F.col("entry.name").alias("keyword"),
+        F.coalesce(F.array_compact("entry.alternative_names"), F.array()).alias("aliases"),
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("category_pos", "place", job.alias("job"))))
+    return (
+        taxonomy.select("*", F.posexplode("jobs").alias("place", "entry"))
+        .where(F.col("entry.name").isNotNull())
+        .agg(in_order["job"].alias("jobs"))
     )
 
 
+def catalogue_jobs(taxonomy: DataFrame) -> DataFrame:
+    """One row per job of the `job_list`, with its place `job_idx`."""
+    jobs = job_list(taxonomy).select(F.posexplode("jobs").alias("job_idx", "job"))
+    return jobs.select(F.col("job_idx").cast("bigint"), "job.*")
+
+
 def search_keywords(taxonomy: DataFrame) -> DataFrame:
     """The keywords to search for, in file order. Aliases are counted but never searched."""
     return catalogue_jobs(taxonomy).withColumn("alias_count", F.size("aliases")).drop("aliases")
@@ -43,7 +52,7 @@ def build_units(taxonomy: DataFrame, country_names: Column) -> DataFrame:
 
 def unit_index() -> Column:
     """A unit's place in its matrix, from `job_idx`, `countries` and `country_pos`."""
-    return F.col("job_idx") * F.size("countries") + F.col("country_pos")
+    return F.col("job_idx").cast("bigint") * F.size("countries") + F.col("country_pos")
 
 
 def slice_of(device_count: Column | int) -> Column:

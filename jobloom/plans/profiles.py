@@ -63,7 +63,8 @@ def _structured_pay() -> Column:
 
 def _stated_pay() -> Column:
     pay = F.col("stated")
-    return F.when(pay.isNotNull(), _pay("compensation", pay.currency, pay.annual_min, pay.annual_max))
+    yearly_pay = _pay("compensation", pay.currency, pay.annual_min, pay.annual_max)
+    return F.when(pay.isNotNull(), yearly_pay)
 
 
 def _pay(source: str, currency: Column, low: Column, high: Column) -> Column:

@@ -53,7 +53,9 @@ def enrich_dataset(dataset: RecordDataset, detail_pages: DataFrame) -> DataFrame
     return dataset.replace(refresh_details(dataset.read(), detail_pages))
 
 
-def backfill_dataset(dataset: RecordDataset, search_pages: DataFrame, units: DataFrame) -> DataFrame:
+def backfill_dataset(
+    dataset: RecordDataset, search_pages: DataFrame, units: DataFrame
+) -> DataFrame:
     """Publish a dataset's next version by `restore_tags`, and return the rows that had no tags."""
     return dataset.replace(restore_tags(dataset.read(), search_pages, units)).where("untagged")
 

@@ -10,7 +10,7 @@ from jobloom.functions.keys import shard_id, unit_id
 from jobloom.functions.text import empty_to_null
 from jobloom.operators.countries import resolve_countries
 from jobloom.operators.keyed import lookup, spread
-from jobloom.operators.units import catalogue_jobs, is_selected, slice_of, unit_index
+from jobloom.operators.units import is_selected, job_list, slice_of, unit_index
 from jobloom.schemas import SEARCH
 from jobloom.sources.data_folder import DataFolder
 from jobloom.sources.storage import checkpoint
@@ -40,12 +40,11 @@ def run_units(checked: DataFrame, taxonomy: DataFrame) -> DataFrame:
     A run with a slice number owns that slice, whatever its categories, as collectors work it out.
     Any other run owns the units of the categories that it selects.
     """
-    job = F.struct("job_idx", "category", "keyword")
-    catalogue = catalogue_jobs(taxonomy).agg(F.collect_list(job)).scalar()
     jobs = (
         spread(checked.where(F.col("status") == "ok"), "run_id")
-        .withColumn("jobs", catalogue)
-        .select("*", F.inline("jobs"))
+        .withColumn("jobs", job_list(taxonomy).scalar())
+        .select("*", F.posexplode("jobs").alias("job_idx", "job"))
+        .select("*", "job.*")
         .withColumn("selected", is_selected("category", F.col("categories_spec")))
     )
     units = jobs.select("*", F.posexplode("countries").alias("country_pos", "country"))

@@ -75,10 +75,11 @@ def read_lines(
     **options: str,
 ) -> DataFrame:
     """Each non-blank `line_text` of some files, with the name of its `source` and its position."""
-    if not paths:
+    scan = spark.read.options(**options).text(list(paths), lineSep="\n") if paths else None
+    # Folders without files give no partition columns.
+    if scan is None or not set(folder_order) <= set(scan.columns):
         return empty_table(spark, f"source string, line_text string, {FILE_POSITION}")
-    scan = spark.read.options(**options).text(list(paths), lineSep="\n").where(~is_blank("value"))
-    return with_file_position(scan, *folder_order).select(
+    return with_file_position(scan.where(~is_blank("value")), *folder_order).select(
         source.alias("source"), F.col("value").alias("line_text"), "_block", "_row"
     )
 

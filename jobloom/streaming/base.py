@@ -15,8 +15,8 @@ def read_arrivals(
     spark: SparkSession, folder: str, table: str, max_files_per_batch: int = 1000
 ) -> DataFrame:
     """A stream of the Parquet files that arrive anywhere under a folder, as one of the `TABLES`."""
-    reader = spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(str(folder), recursiveFileLookup=True)
+    reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
+    return reader.schema(TABLES[table]).parquet(str(folder), recursiveFileLookup=True)
 
 
 class StreamJob(ABC):
@@ -27,6 +27,8 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    # Whether `store` reads its batch more than once. Spark would compute it anew each time.
+    reuses_batch = True
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -73,9 +75,13 @@ class StreamJob(ABC):
     def _store_once(self, batch: DataFrame, batch_id: int) -> None:
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         label = f".{query_id}.{batch_id}"
-        # The batch is computed exactly once, even if it is already stored, because computing it is
-        # what advances the state. Reading it back through the job's own session gives `store` the
-        # batch's true size, and the adaptive execution that a stateful query's session lacks.
-        with scratch_table(self.spark, batch) as rows:
-            if not self.commits.has(label):
+        if self.commits.has(label):
+            # Computing the batch is what advances the state, so it can't just be skipped.
+            batch.write.format("noop").mode("append").save()
+        elif self.reuses_batch:
+            # Read back through the job's own session, the batch also has a true size, and the
+            # adaptive execution that a stateful query's session lacks.
+            with scratch_table(self.spark, batch) as rows:
                 self.store(rows, label)
+        else:
+            self.store(batch, label)

@@ -20,6 +20,7 @@ class CaptureHealth(StreamJob):
     """
 
     output_mode = "update"
+    reuses_batch = False
     _HOURS = (
         "device_id string, hour_start timestamp, captures bigint, failed_pages bigint, "
         "empty_pages bigint, valid_cards bigint, throttled boolean"
@@ -84,8 +85,9 @@ class DeviceSessions(StreamJob):
         schema = f"device_id string, slot timestamp, unit_id string, {self._FIGURES}"
         devices = batch.select("device_id").distinct()
         earlier = lookup(self.table("slots", schema), devices, ["device_id"], "left_semi")
+        updates = batch.unionByName(earlier.drop("commit"))
         # A slot's count only ever grows, so its greatest is its latest.
-        slots = last_per_key(batch.unionByName(earlier.drop("commit")), self._SLOT_KEY, ["captures"])
+        slots = last_per_key(updates, self._SLOT_KEY, ["captures"])
         self.add_to_tables(label, slots=batch, sessions=self._join_up(slots))
 
     def read(self) -> DataFrame:

@@ -51,6 +51,8 @@ class RecentDedup(StreamJob):
     are left to the merge. The stream must not run more than `remember` out of time order.
     """
 
+    reuses_batch = False
+
     def __init__(self, spark: SparkSession, path: str, remember: str = "7 days"):
         super().__init__(spark, path)
         self.remember = remember
@@ -80,7 +82,9 @@ class DetailJoin(StreamJob):
     it. So arrivals are kept in a table, and each batch is matched with those close to it in time.
     """
 
-    _ARRIVALS = "job_url string, at bigint, capture_id bigint, is_detail boolean, description string"
+    _ARRIVALS = (
+        "job_url string, at bigint, capture_id bigint, is_detail boolean, description string"
+    )
     _MATCHES = (
         "capture_id bigint, job_url string, detail_capture_id bigint, wait bigint, "
         "description string"
@@ -109,7 +113,8 @@ class DetailJoin(StreamJob):
         nearby = narrow_to(earlier, batch.select("job_url")).withColumn("is_new", F.lit(False))
         rows = nearby.unionByName(batch.withColumn("is_new", F.lit(True)))
 
-        listings, details = rows.where("NOT is_detail").distinct(), rows.where("is_detail").distinct()
+        listings = rows.where("NOT is_detail").distinct()
+        details = rows.where("is_detail").distinct()
         matches = (
             attach_next(listings, details, "job_url", "at", self.max_wait)
             .where(F.col("is_new") | F.col("next.is_new"))

@@ -192,7 +192,9 @@ def cursor_resume(tables):
 
 
 def run_counts(tables):
-    consumed = [p for pages, _ in known_walks(tables, saved_offsets(tables)).values() for p in pages]
+    consumed = [
+        p for pages, _ in known_walks(tables, saved_offsets(tables)).values() for p in pages
+    ]
     for device in {None, *(page.device_id for page in captures(tables))}:
         pages = [page for page in captures(tables) if device in (None, page.device_id)]
         known = [search_of(page) for page in pages if page.unit_id in known_units(tables)]
@@ -308,7 +310,8 @@ def posting_change_history(tables):
 def detail_enrich(tables):
     details = current_details(tables)
     for posting in tables["job_postings"]:
-        page, stored_pay = details.get(posting.job_url) or detail_of(None), flat_record(posting)[6:9]
+        page = details.get(posting.job_url) or detail_of(None)
+        stored_pay = flat_record(posting)[6:9]
         text, pay = page.description or posting.description, salary(page.estimate) or stored_pay
         yield posting.job_url, text, *pay, text != posting.description, pay != stored_pay
 
@@ -399,7 +402,8 @@ def posting_lifetimes(tables):
 def facet_filter(tables):
     details = current_details(tables)
     for url, (page, card) in latest_sightings(tables).items():
-        criterion, posted = (details.get(url) or detail_of(None)).criterion, valid_date(card.posted_date)
+        criterion = (details.get(url) or detail_of(None)).criterion
+        posted = valid_date(card.posted_date)
         levels = {"entry level": 2, "associate": 3, "mid-senior level": 4}
         codes = (
             levels.get(criterion("seniority level", "").lower()),
@@ -420,7 +424,9 @@ def facet_counts(tables):
 
 def pay_by_seniority(tables):
     paid = [page for page in current_details(tables, posting_key).values() if page.pay]
-    groups = grouped(paid, lambda page: (page.pay[0], page.criterion("seniority level") or "Unknown"))
+    groups = grouped(
+        paid, lambda page: (page.pay[0], page.criterion("seniority level") or "Unknown")
+    )
     pay = {key: [float(sum(page.pay[4:]) / 2) for page in pages] for key, pages in groups.items()}
     for (currency, level), values in pay.items():
         low, median, high = np.quantile(values, [0.25, 0.5, 0.75]).tolist()
@@ -433,7 +439,8 @@ def requirements_by_tier(tables):
     blocks = [page.block for page in current_details(tables, posting_key).values()]
     by_tier = grouped(blocks, lambda block: tiers.get(block.country_code))
     for tier in set(by_tier) - {None}:
-        for level, rows in grouped(by_tier[tier], lambda b: filled(b.education) or "unstated").items():
+        by_level = grouped(by_tier[tier], lambda block: filled(block.education) or "unstated")
+        for level, rows in by_level.items():
             months = [b.months for b in rows if b.months is not None and b.months >= 0]
             experience = len(months), _mean(months), _mean([m <= 12 for m in months])
             yield tier, level, len(rows), len(rows) / len(by_tier[tier]), *experience
@@ -446,7 +453,9 @@ def hiring_hotspots(tables):
         if None not in (lat, lon) and abs(lat) <= 90 and abs(lon) <= 180:
             cells[math.floor(lat), -180 if lon == 180 else math.floor(lon)] += 1
     for (lat, lon), count in cells.items():
-        area = [n for (a, b), n in cells.items() if abs(a - lat) < 2 and abs(b - lon) in (0, 1, 359)]
+        area = [
+            n for (a, b), n in cells.items() if abs(a - lat) < 2 and abs(b - lon) in (0, 1, 359)
+        ]
         yield lat, lon, count, sum(area), count == max(area)
 
 
@@ -465,7 +474,8 @@ def repost_clusters(tables):
         if day[a] and day[b] and abs(day[a] - day[b]).days <= 30:
             links.append((a, b))
     for url, cluster in components(day, links).items():
-        yield url, min(cluster), len(cluster), min(filter(None, map(day.get, cluster)), default=None)
+        first_posted = min(filter(None, map(day.get, cluster)), default=None)
+        yield url, min(cluster), len(cluster), first_posted
 
 
 def employer_resolution(tables):

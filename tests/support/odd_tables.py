@@ -42,7 +42,9 @@ LEXICON = [
     ("Chief Nap Wizard", "joke"),
     ("Miner", "other"),
 ]
-DEVICES = ["local", "local", "dev2", "dev10", "dev1", "dev1-b", "lab pc/é.1", "lab_pc_é_1", "", "007"]
+DEVICES = [
+    "local", "local", "dev2", "dev10", "dev1", "dev1-b", "lab pc/é.1", "lab_pc_é_1", "", "007"
+]
 UNITS = [
     "United States|Application Building|Tool Maker",
     "Germany|Analytics & Modelling|Data Miner",
@@ -56,14 +58,14 @@ TITLES = [
     *("Tool Maker", "TOOL-maker!", "Senior tool smith", "Tool Makers", "Data Minerr", "qa", "Q"),
     *("AI ML Web3 Wizard", "Chief Nap Wizard", "Thought Leader, Maintenance", "Größen Prüfer 🚀"),
     *("layout conjurer", "Data Miner / Tool Maker", 'Say "hi", \\ then\r\nleave', "#1 ｚ", "𝒜 role"),
-    *("", "  ", "???"),
+    *("", " \xa0", "???"),
 ]
 COMPANIES = [
     *("Brightwater Labs", "BRIGHTWATER LABS, Inc.", "Brightwater Lab", "Brightwatér Lab GmbH"),
     *("Brigthwater Labs", "Tiny Co", "Tiny Ca", "abcdefghi", "abcdefghij", "Oy", "R&D", "", "--"),
 ]
 LOCATIONS = [
-    *("Ulm, South (Remote)", " ulm (Hybrid) ", "Germany", "(Remote)", "Łódź (On-site)"),
+    *("Ulm, South (Remote)", " ulm (Hybrid)\xa0", "Germany", "(Remote)", "Łódź (On-site)"),
     *("Ulm (Remote) (Hybrid)", "Ulm (remote)", ", North", ""),
 ]
 SALARY_TEXTS = [
@@ -71,7 +73,7 @@ SALARY_TEXTS = [
     *("₹5,00,000-₹9,00,000", "$80,000 – $120,000", "Pay, $5 - $6", "$1 - $99999999999999999999"),
 ]
 PAY_TEXTS = [
-    *("$80,000.00/yr - $120,000.00/yr", "$25.50/hr–$30.75/hr", "CA$ 3,400/mo", "$0/yr"),
+    *("$80,000.00/yr - $120,000.00/yr", "$25.50/hr–$30.75/hr", "CA$\xa03,400/mo", "$0/yr"),
     *("PLN 900.10/wk - PLN 800/wk", "€50/day - €70/day", "$5/yr - USD6/yr", "$5.5/hr", "", "$9/mo"),
 ]
 LEVELS = ["Entry level", "entry LEVEL", "Associate", "Mid-Senior level", "Not Applicable", ""]
@@ -95,7 +97,9 @@ def write_odd_tables(folder, seed=5):
         "cursor_events": maker.with_copies([maker.cursor_event(n) for n in range(-5, 150)]),
         "shard_lines": maker.shard_lines(),
         "job_postings": [maker.record(url) for url in sorted({maker.url(500) for _ in range(900)})],
-        "title_labels": [(n, maker.choice(TITLES), None, maker.maybe([True, False])) for n in range(70)],
+        "title_labels": [
+            (n, maker.choice(TITLES), None, maker.maybe([True, False])) for n in range(70)
+        ],
     }
     for name, content in rows.items():
         write_table(f"{folder}/{name}.parquet", name, maker.sample(content, len(content)))
@@ -130,7 +134,7 @@ class _Maker(random.Random):
         odd_pay = [pay(None, 5), pay(9, 3, ""), pay(None, None, None), pay(-7, -2), pay(1, 2, None)]
         salaries = [pay(low, low + self.randrange(3))] * 14 + [pay(2**62, 2**63 - 1, "EUR")]
         skills = " and ".join(self.sample(SKILLS, self.randrange(5)))
-        countries = [c[0] for c in COUNTRIES] + ["Germany"] * 8 + [" germany ", "DE", ""]
+        countries = [c[0] for c in COUNTRIES] + ["Germany"] * 8 + [" germany\xa0", "DE", ""]
         return record(
             url,
             country=self.maybe(countries),
@@ -141,11 +145,15 @@ class _Maker(random.Random):
             location=self.maybe(LOCATIONS),
             salary=self.maybe(salaries + odd_pay),
             posted_date=self.day(120),
-            description=self.maybe([f"Know {skills}.", skills.upper(), f" {skills}\n{url}", " "]),
+            description=self.maybe(
+                [f"Know {skills}.", skills.upper(), f" {skills}\n{url}", "\u2003"]
+            ),
         ) | dict.fromkeys(("country", "category", "keyword") if self.odds(0.1) else ())
 
     def request(self, run_id):
-        split = self.choice([(None, None)] * 5 + [(1, 1), (2, 3), (0, 2), (3, 0), (-1, None), (None, 2)])
+        split = self.choice(
+            [(None, None)] * 5 + [(1, 1), (2, 3), (0, 2), (3, 0), (-1, None), (None, 2)]
+        )
         countries = self.maybe(["", " ", ", ,", "åland, ,Germany,ÅLAND", "Canada,Narnia"], 0.5)
         categories = self.maybe(["", " ", "odd\t,ANALYTICS & modelling", "Analytics"], 0.4)
         device = self.maybe(DEVICES, 0.4)
@@ -153,7 +161,8 @@ class _Maker(random.Random):
 
     def cursor_event(self, seq):
         kind = self.choice(["set"] * 6 + ["reset", "reset", "SET"])
-        return seq, self.choice(DEVICES), self.maybe(UNITS), kind, self.maybe(range(50)), self.instant()
+        search = self.choice(DEVICES), self.maybe(UNITS)
+        return seq, *search, kind, self.maybe(range(50)), self.instant()
 
     def card(self):
         texts = (self.maybe(values, 0.04) for values in (TITLES, COMPANIES, LOCATIONS))
@@ -172,7 +181,9 @@ class _Maker(random.Random):
                     cards = [self.card() for _ in range(self.randrange(2, 8))]
                     page = "".join(markup for markup, _ in cards)
                     cut_off = page[: page.rindex("<div><img")]
-                    html = self.choice([page] * 10 + [decoy + page] * 3 + [cut_off, decoy, "", None])
+                    html = self.choice(
+                        [page] * 10 + [decoy + page] * 3 + [cut_off, decoy, "", None]
+                    )
                     pages.append((len(pages), device, unit, offset, html, self.instant()))
                     offset += sum(valid for _, valid in cards) if self.odds(0.9) else -1
         return pages
@@ -216,7 +227,9 @@ class _Maker(random.Random):
             ("Industries", "Repeated"),
         ]
         block = self.block(self.choice(descriptions))
-        blocks = [block] * 3 + [[1, {"@type": "Other"}, block], f"{json.dumps(block)} junk", [[block]]]
+        blocks = [block] * 3 + [
+            [1, {"@type": "Other"}, block], f"{json.dumps(block)} junk", [[block]]
+        ]
         page = self.choice(["", script('{"@type": "JobPosting", '), script({})]) + detail(
             self.maybe(descriptions),
             self.maybe(SALARY_TEXTS, 0.5),
@@ -230,7 +243,7 @@ class _Maker(random.Random):
         lines = []
         shards = ["local", "dev2", "dev10", "lab_pc_é_1", "Zed", *(f"bad{n}" for n in range(7))]
         for shard in shards:
-            texts = ["", "  "]
+            texts = ["", " \xa0"]
             for _ in range(150 if shard == "local" else 20):
                 fields = self.record(self.maybe([self.url(900)], 0.03)) | {"extra": {"a": [1]}}
                 if self.odds(0.4):

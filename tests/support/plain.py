@@ -119,7 +119,9 @@ def detail_of(html):
     block = _job_posting(page)
     escaped = _typed(block, "description", str) or ""
     readable = [("jsonld", tree(unescape(escaped)).readable())] if escaped.strip() else []
-    readable += [("element", node.readable()) for node in page.all("div.show-more-less-html__markup")]
+    readable += [
+        ("element", node.readable()) for node in page.all("div.show-more-less-html__markup")
+    ]
     return SimpleNamespace(
         description=page.text("div.show-more-less-html__markup"),
         estimate=page.text("span.job-details-salary-estimate__total-salary"),

@@ -15,10 +15,14 @@ def session(spark, monkeypatch):
 
 def test_from_pages_to_statistics(spark, folder, tmp_path):
     page = card("a", salary="€10 - €20") + card("b", salary="€30 - €40")
-    write_table(tmp_path / "search_pages.parquet", "search_pages", [(1, "dev1", UNIT, 0, page, at())])
+    write_table(
+        tmp_path / "search_pages.parquet", "search_pages", [(1, "dev1", UNIT, 0, page, at())]
+    )
     write_table(tmp_path / "detail_pages.parquet", "detail_pages", [])
     write_table(tmp_path / "countries.parquet", "countries", [("Germany", "DE", 0)])
-    (tmp_path / "roles.json").write_text(json.dumps([{"name": "Tools", "jobs": [job("Tool Maker")]}]))
+    (tmp_path / "roles.json").write_text(
+        json.dumps([{"name": "Tools", "jobs": [job("Tool Maker")]}])
+    )
     data = f"--data-dir={tmp_path}"
 
     main(["ingest", data, f"--tables={tmp_path}", f"--categories-file={tmp_path}/roles.json"])

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from jobloom.analytics import estimates
 from tests.support.brute_force import flat_record, good_records
 from tests.support.plain import filled, posting_key, word_key
+from tests.support.tables import assert_rows
 
 
 def test_distinct_counts(spark, tables):
@@ -46,4 +47,4 @@ def test_pay_quantiles(spark, tables):
 def test_frequent_titles(spark, tables):
     counts = Counter(filter(None, (word_key(r.job_title) for _, r in good_records(tables))))
     expected = [(key, n, counts.total()) for key, n in counts.items() if 1000 * n >= counts.total()]
-    assert sorted(estimates.approx_frequent_titles(spark, tables.path).collect()) == sorted(expected)
+    assert_rows(estimates.approx_frequent_titles(spark, tables.path), expected)

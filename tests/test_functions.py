@@ -46,7 +46,9 @@ def test_exact_pay(spark):
         return currency, period, low, high, low * times, high * times
 
     most = "999999999999.99"
-    unreadable = ["$1/hr - €2/hr", "$1/hr - $2/yr", "$1.5/hr", "$1/hr\n", "$1234567890123/yr", "$,/yr"]
+    unreadable = [
+        "$1/hr - €2/hr", "$1/hr - $2/yr", "$1.5/hr", "$1/hr\n", "$1234567890123/yr", "$,/yr"
+    ]
     examples = {
         "€3,400.00/mo - €4,100.50/mo": pay("EUR", "mo", "3400", "4100.5", 12),
         "R$\xa09/day–R$8/day": pay("BRL", "day", "9", "8", 260),
@@ -57,7 +59,7 @@ def test_exact_pay(spark):
 
 
 def test_text(spark):
-    check(spark, strip, {"　\n a\xa0b\xa0\t": "a\xa0b", "​a": "​a"})
+    check(spark, strip, {"\u3000\n a\xa0b\xa0\t": "a\xa0b", "\u200ba": "\u200ba"})
     check(spark, word_key, {"Sr. C++/ÜNIX_dev 2": "sr c ünix dev 2", " -- ": None, None: None})
     check(spark, listed_names, {"b, ,A ,b": ["b", "a", "b"], " ,": [], "": None})
     check(spark, lambda text: character_grams(text, 3), {"a𝒜a𝒜a": ["a𝒜a", "𝒜a𝒜"], "ab": []})

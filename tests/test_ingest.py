@@ -15,7 +15,9 @@ THREE_PAGES = [(0, cards("a", "b")), (2, cards("b", "c")), (4, cards("d"))]
 def captures(spark, pages, details=(), devices=("dev1",)):
     searched = [(device, UNIT, *page) for device in devices for page in pages]
     return Captures(
-        table(spark, "search_pages", [(n, *page, at(minutes=n)) for n, page in enumerate(searched)]),
+        table(
+            spark, "search_pages", [(n, *page, at(minutes=n)) for n, page in enumerate(searched)]
+        ),
         table(spark, "detail_pages", [(n, *page, at(minutes=n)) for n, page in enumerate(details)]),
         table(spark, "taxonomy", [(0, "Tools", None, [job("Tool Maker")])]),
         table(spark, "countries", [("Germany", "DE", 0), ("Peru", "PE")]),
@@ -107,7 +109,9 @@ def test_cursors_can_be_set_and_reset(spark, folder):
 
 
 def test_an_old_log_does_not_undo_a_later_ingest(spark, folder):
-    events = table(spark, "cursor_events", [(1, "dev1", UNIT, "set", 90), (2, "dev1", None, "reset")])
+    events = table(
+        spark, "cursor_events", [(1, "dev1", UNIT, "set", 90), (2, "dev1", None, "reset")]
+    )
     update_cursors(folder.cursors, events)
     ingest(folder, captures(spark, THREE_PAGES))
     update_cursors(folder.cursors, events)

@@ -68,7 +68,8 @@ def test_readable_text_is_the_same_for_escaped_markup():
 
 
 @pytest.mark.parametrize(
-    "piece", ["note ", '<div class="', "<div a='b' ", "<div note ", "<!--", '<a b="', "<script ", "<div>"]
+    "piece",
+    ["note ", '<div class="', "<div a='b' ", "<div note ", "<!--", '<a b="', "<script ", "<div>"],
 )
 def test_hostile_pages_take_linear_time(piece):
     started = time.perf_counter()
@@ -79,11 +80,15 @@ def test_hostile_pages_take_linear_time(piece):
 
 def _elements(children):
     tags = st.sampled_from(["div", "DIV", "span", "p", "li", "ul"])
-    attributes = st.sampled_from(["", ' class="note"', " CLASS='a note'", ' class="notes"', ' a="<>"'])
+    attributes = st.sampled_from(
+        ["", ' class="note"', " CLASS='a note'", ' class="notes"', ' a="<>"']
+    )
     return st.builds("<{0}{1}>{2}</{0}>".format, tags, attributes, st.lists(children).map("".join))
 
 
-_LEAVES = ["note", " ", "\n", "é", "&amp;", "&nbsp;", "&#10;", "<br>", "<!-- <p> -->", "a > b", '="']
+_LEAVES = [
+    "note", " ", "\n", "é", "&amp;", "&nbsp;", "&#10;", "<br>", "<!-- <p> -->", "a > b", '="'
+]
 
 
 @settings(max_examples=300, deadline=None, database=None)

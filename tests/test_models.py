@@ -11,7 +11,7 @@ import pytest
 from jobloom.models import classifiers, forecast, salary, segments, topics
 from tests.support.brute_force import current_details, flat_record, skills_by_url
 from tests.support.plain import grouped, posting_key, valid_date, word_key
-from tests.support.samples import record, table
+from tests.support.samples import pay, record, table
 from tests.support.tables import assert_rows
 
 
@@ -33,7 +33,9 @@ def test_category_accuracy(spark, large_tables):
 
 def test_categories_of_odd_postings(spark, odd_tables):
     result = classifiers.category_model(spark, odd_tables.path)
-    known = [(p.job_url, split_of(p.job_url, p.category), p.category) for p in odd_tables["job_postings"]]
+    known = [
+        (p.job_url, split_of(p.job_url, p.category), p.category) for p in odd_tables["job_postings"]
+    ]
     assert_rows(result.select("job_url", "split", "category"), known)
     learnt = {category for _, split, category in known if split == "train"}
     assert all(r.predicted_category in learnt and 0 <= r.confidence <= 1 for r in result.collect())
@@ -98,7 +100,9 @@ def test_pay_error(spark, large_tables):
     rows["country"] = rows.job_url.map({p.job_url: p.country for p in large_tables["job_postings"]})
     usual = rows[rows.split == "train"].groupby(["country", "currency"]).actual_pay.median()
     test = rows[rows.split == "test"].merge(usual.rename("usual").reset_index())
-    model, guess = (np.log(test[c] / test.actual_pay).abs().median() for c in ("predicted_pay", "usual"))
+    model, guess = (
+        np.log(test[c] / test.actual_pay).abs().median() for c in ("predicted_pay", "usual")
+    )
     assert model <= 0.85 * guess
 
 
@@ -112,18 +116,37 @@ def test_pay_of_odd_postings(spark, odd_tables):
     ranked = sorted(+used, key=lambda market: (-used[market], market[1]))
     usual, expected = dict(reversed(ranked)), []
     for p in odd_tables["job_postings"]:
-        currency, pay = stated.get(p.job_url, (usual.get(p.country), None))
-        expected.append((p.job_url, split_of(p.job_url, pay), currency, pay))
+        currency, amount = stated.get(p.job_url, (usual.get(p.country), None))
+        expected.append((p.job_url, split_of(p.job_url, amount), currency, amount))
     result = salary.salary_model(spark, odd_tables.path)
     assert_rows(result.drop("predicted_pay"), expected)
     for row in result.collect():
         assert row.predicted_pay is None if row.currency is None else 0 < row.predicted_pay < np.inf
 
 
+def test_pay_in_markets_without_train_rows(spark):
+    rows = [
+        record("a1", country="Peru", salary=pay(20_000, 20_000)),
+        record("b5", country="Chad", salary=pay(30_000, 30_000)),
+        record("c5", salary=pay(40_000, 40_000, "EUR")),
+        record("d1", country="Peru"),
+        record("e1", country="Chad"),
+    ]
+
+    def estimates(postings):
+        result = salary.predict_pay(table(spark, "job_postings", postings))
+        return result.select("job_url", "currency", "predicted_pay")
+
+    currencies = {"a1": "USD", "b5": "USD", "c5": "EUR", "d1": "USD", "e1": None}
+    assert_rows(estimates(rows), [(url, c, c and 20_000.0) for url, c in currencies.items()])
+    assert_rows(estimates(rows[1:3]), [("b5", "USD", None), ("c5", "EUR", None)])
+
+
 @pytest.mark.parametrize("size", ["large_tables", "odd_tables"])
 def test_segments_are_tight_and_measured_from_their_means(spark, request, size):
     tables = request.getfixturevalue(size)
-    rows = segments.posting_segments(spark, tables.path).toPandas().set_index("job_url").sort_index()
+    rows = segments.posting_segments(spark, tables.path).toPandas()
+    rows = rows.set_index("job_url").sort_index()
     mentions = pd.Series(skills_by_url(tables)).explode().dropna()
     vectors = pd.get_dummies(mentions).groupby(level=0).sum()
     assert list(rows.index) == list(vectors.index) and rows.segment.between(0, 11).all()
@@ -172,7 +195,9 @@ def test_topics_recover_planted_themes(spark):
         for name, words in themes.items()
         for _ in range(300)
     ]
-    rows += [record("u", category="oven", description=text) for text in (None, "?", "We offer fruit.")]
+    rows += [
+        record("u", category="oven", description=text) for text in (None, "?", "We offer fruit.")
+    ]
     found = topics.discover_topics(table(spark, "job_postings", rows), topics=6).collect()
     for name, market in grouped(found, lambda row: row.category).items():
         on_theme = [r for r in market if set(r.top_words.split(", ")) <= set(themes[name])]

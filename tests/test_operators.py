@@ -41,7 +41,9 @@ def executed_plan(rows):
 
 def test_lookup_lets_a_hot_key_be_split_where_a_plain_join_does_not(spark):
     key = F.when(F.col("id") < 100_000, 0).otherwise(F.col("id")).alias("key")
-    rows = spark.range(0, 120_000, 1, 12).select(key, F.sha2(F.col("id").cast("string"), 256).alias("v"))
+    rows = spark.range(0, 120_000, 1, 12).select(
+        key, F.sha2(F.col("id").cast("string"), 256).alias("v")
+    )
     sizes = rows.groupBy("key").count()
     small_cluster = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -80,7 +82,9 @@ def test_chains_are_followed_across_blocks(spark, rng, longest_hop):
         expected += [(chain, origin, at, hops[at], f"page {at}", number) for number, at in visited]
     schema = "chain int, origin bigint, start_index bigint, next_start bigint, note string"
     starts = [page[2] for page in pages]
-    found = follow_chains(spark.createDataFrame(pages, schema), ["chain"], max(starts) - min(starts))
+    found = follow_chains(
+        spark.createDataFrame(pages, schema), ["chain"], max(starts) - min(starts)
+    )
     assert_rows(found, expected)
 
 
@@ -91,7 +95,9 @@ def test_components_of_long_chains_and_large_groups(spark, rng):
     members = chain + crowd + scattered
     groups = grouped(members, lambda member: member[1]).values()
     links = [(group[0][0], node) for group in groups for node, _ in group]
-    expected = {frozenset(c) for c in components({n for n, _ in members}, links).values() if len(c) > 1}
+    expected = {
+        frozenset(c) for c in components({n for n, _ in members}, links).values() if len(c) > 1
+    }
 
     found = connected_components(spark.createDataFrame(members, "node int, group int")).collect()
     by_component = grouped(found, lambda row: row.component).values()
@@ -100,7 +106,9 @@ def test_components_of_long_chains_and_large_groups(spark, rng):
 
 
 def test_numbering_spans_partitions(spark, rng):
-    rows = [(rng.choice(["hot", "hot", "hot", "cold", None]), n) for n in rng.sample(range(9999), 3000)]
+    rows = [
+        (rng.choice(["hot", "hot", "hot", "cold", None]), n) for n in rng.sample(range(9999), 3000)
+    ]
     expected = [
         (*row, number)
         for group in grouped(rows, lambda row: row[0]).values()
@@ -125,7 +133,9 @@ def test_quantiles_and_positions(spark, rng):
     fractions = {"least": 0.0, "third": 1 / 3, "median": 0.5, "most": 1.0}
     assert_rows(
         exact_quantiles(table, ["key"], "value", fractions),
-        [(k, len(v), *np.quantile(v, list(fractions.values())).tolist()) for k, v in values.items()],
+        [
+            (k, len(v), *np.quantile(v, list(fractions.values())).tolist()) for k, v in values.items()
+        ],
     )
     places = [(key, at) for key in ("wide", "tied") for at in (0, 4095, 4096, len(values[key]) - 1)]
     wanted = spark.createDataFrame(places, "key string, position bigint")
@@ -137,22 +147,29 @@ def test_quantiles_and_positions(spark, rng):
 
 def test_as_of_join(spark, rng):
     rows, events = (
-        [(rng.choice("aaab"), rng.randrange(-200, 200), n) for n in range(size)] for size in (400, 60)
+        [(rng.choice("aaab"), rng.randrange(-200, 200), n) for n in range(size)]
+        for size in (400, 60)
     )
-    expected = [
-        (key, at, n, min((e[1:] for e in events if e[0] == key and 0 <= e[1] - at <= 10), default=None))
-        for key, at, n in rows
-    ]
+
+    def next_event(key, at):
+        return min((e[1:] for e in events if e[0] == key and 0 <= e[1] - at <= 10), default=None)
+
+    expected = [(key, at, n, next_event(key, at)) for key, at, n in rows]
     left, right = (spark.createDataFrame(t, "key string, at int, n int") for t in (rows, events))
     found = attach_next(left, right, "key", "at", within=10).collect()
     assert sorted(found, key=lambda row: row.n) == expected
 
 
 def test_item_sets_use_each_groups_own_threshold(spark, rng):
-    baskets = [(key, sorted(rng.sample("abcdefgh", rng.randint(1, 7)))) for key in "x" * 200 + "y" * 9]
+    baskets = [
+        (key, sorted(rng.sample("abcdefgh", rng.randint(1, 7)))) for key in "x" * 200 + "y" * 9
+    ]
     sizes = Counter(key for key, _ in baskets)
     counts = Counter(
-        (key, chosen) for key, items in baskets for n in range(8) for chosen in combinations(items, n + 1)
+        (key, chosen)
+        for key, items in baskets
+        for n in range(8)
+        for chosen in combinations(items, n + 1)
     )
     expected = [
         (key, list(chosen), count, count / sizes[key])

@@ -18,7 +18,7 @@ from tests.support.samples import job, pay, record, table
 
 AWKWARD_TEXTS = [
     *('"', '""', 'a "b", c', "\\", '\\"', "ends in \\", "a\nb", "a\r\nb", "\r", "\n", " outer\t "),
-    *("#first", "null", "job_url", "ü 🚀", "\x00\x1f", "﻿mark", ",", "'"),
+    *("#first", "null", "job_url", "ü\u2028🚀", "\x00\x1f", "\ufeffmark", ",", "'"),
 ]
 
 

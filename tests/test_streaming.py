@@ -57,10 +57,14 @@ def test_ingest_writes_each_listing_once_to_shards_that_merge(spark, folder, del
         table(spark, "taxonomy", [(0, "Tools", None, [samples.job("Tool Maker")])]),
         table(spark, "countries", [("Germany", "DE")]),
     )
-    job = StreamIngest(folder, table(spark, "detail_pages", [(1, "a", detail("Text"), at())]), units)
+    job = StreamIngest(
+        folder, table(spark, "detail_pages", [(1, "a", detail("Text"), at())]), units
+    )
     first = [page(1, cards("a", "a") + card("x", title=None)), page(2, cards("y"), unit="unknown")]
     crash_after_storing(job, deliver, monkeypatch, search_pages=first)
-    deliver(job, search_pages=[page(3, cards("a", "b"), days=-99), page(4, cards("b"), device="dev2")])
+    deliver(
+        job, search_pages=[page(3, cards("a", "b"), days=-99), page(4, cards("b"), device="dev2")]
+    )
     assert_rows(
         job.read().select("device_id", "job_url", "description"),
         [("dev1", "a", "Text"), ("dev1", "b", None), ("dev2", "b", None)],
@@ -92,7 +96,9 @@ def test_detail_join_corrects_itself_as_either_side_arrives(spark, tmp_path, del
     deliver(job, search_pages=[], detail_pages=late + early[:1])
     assert_rows(
         job.read().drop("capture_id"),
-        [("a", 6, 0, "First"), ("b", 2, 3_600_000, None), ("c", None, None, None), ("d", 8, 30_000, "D")],
+        [
+            ("a", 6, 0, "First"), ("b", 2, 3_600_000, None), ("c", None, None, None), ("d", 8, 30_000, "D")
+        ],
     )
 
 
@@ -100,7 +106,9 @@ def test_health_counts_late_captures_and_ignores_repeats(spark, tmp_path, delive
     job = CaptureHealth(spark, tmp_path)
     deliver(job, search_pages=[page(1, None), page(2, cards("a", "a")), page(3, "", days=30)])
     deliver(job, search_pages=[page(1, None), page(4, None, minutes=59), page(5, None, minutes=1)])
-    assert_rows(job.read(), [("dev1", at(), 4, 3, 0, 2, True), ("dev1", at(days=30), 1, 0, 1, 0, False)])
+    assert_rows(
+        job.read(), [("dev1", at(), 4, 3, 0, 2, True), ("dev1", at(days=30), 1, 0, 1, 0, False)]
+    )
 
 
 def test_a_late_capture_joins_two_sessions(spark, tmp_path, deliver):
@@ -133,13 +141,17 @@ def test_the_live_table_keeps_first_rows_and_sets_bad_lines_aside(spark, tmp_pat
     job = LiveMerge(spark, tmp_path)
     for title in ("stored", "seeded twice"):
         job.seed(table(spark, "job_postings", [record("a", job_title=title)]))
-    deliver(job, shard_lines=lines(10, line("a"), line("b", job_title="first"), "", "{", line(None)))
+    deliver(
+        job, shard_lines=lines(10, line("a"), line("b", job_title="first"), "", "{", line(None))
+    )
     deliver(job, shard_lines=lines(1, line("b", job_title="second"), line("c")))
     assert_rows(
         job.read().select("job_url", "job_title", "is_new"),
         [("a", "stored", False), ("b", "first", True), ("c", None, True)],
     )
-    assert_rows(job.set_aside().select("line_text", "reason"), [("{", "bad_line"), (line(None), "no_url")])
+    assert_rows(
+        job.set_aside().select("line_text", "reason"), [("{", "bad_line"), (line(None), "no_url")]
+    )
 
 
 def test_market_counts_survive_a_replayed_batch(spark, tmp_path, deliver, monkeypatch):
@@ -147,5 +159,9 @@ def test_market_counts_survive_a_replayed_batch(spark, tmp_path, deliver, monkey
     may = {"country": "Peru", "posted_date": "2025-05-09"}
     first = lines(1, line("a?1", **may), line("b", salary=pay(1, 2), **may), line("a"), line(None))
     crash_after_storing(job, deliver, monkeypatch, shard_lines=first)
-    deliver(job, shard_lines=lines(9, *(line(url, salary=pay(1, 2), **may) for url in ("a?2", "b"))))
-    assert_rows(job.read(), [("Peru", None, date(2025, 5, 1), 4, 2, 2), (None, None, None, 1, 1, 0)])
+    deliver(
+        job, shard_lines=lines(9, *(line(url, salary=pay(1, 2), **may) for url in ("a?2", "b")))
+    )
+    assert_rows(
+        job.read(), [("Peru", None, date(2025, 5, 1), 4, 2, 2), (None, None, None, 1, 1, 0)]
+    )

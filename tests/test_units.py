@@ -11,7 +11,9 @@ from tests.support.samples import job, table
 def catalogue(spark):
     jobs = [job("Tool Maker", "tool smith"), job("Tester")]
     taxonomy = [(1, "Data", None, [job("Miner")]), (0, "Software Tools", None, jobs)]
-    countries = [("Germany", "DE", 1), ("Canada", "CA", 2), ("Peru", "PE", None), ("Egypt", "EG", 0)]
+    countries = [
+        ("Germany", "DE", 1), ("Canada", "CA", 2), ("Peru", "PE", None), ("Egypt", "EG", 0)
+    ]
     return table(spark, "taxonomy", taxonomy), table(spark, "countries", countries)
 
 
