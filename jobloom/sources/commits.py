@@ -24,10 +24,11 @@ class Commits:
     spark: SparkSession
     root: str
 
-    def published(self) -> list[str]:
-        """The folders of all complete commits, oldest first."""
+    def published(self, since: str | None = None) -> list[str]:
+        """The folders of complete commits, oldest first, from the last one labelled `since` on."""
         markers = matching_paths(self.spark, f"{self.root}/commit=*/{_MARKER}*")
-        return [marker.rpartition("/")[0] for marker in markers]
+        starts = [n for n, marker in enumerate(markers) if since and marker.endswith(since)]
+        return [marker.rpartition("/")[0] for marker in markers[max(starts, default=0) :]]
 
     def has(self, label: str) -> bool:
         """Whether a commit was published under this label. A replayed write checks this first."""

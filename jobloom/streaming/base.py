@@ -1,15 +1,21 @@
 """What all streaming jobs share: file sources, restarts, and output that is stored exactly once."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from jobloom.operators.keyed import last_per_key
 from jobloom.schemas import TABLES
 from jobloom.sources.commits import Commits
 from jobloom.sources.storage import scratch_table
 from jobloom.sources.tables import empty_table
 
+_COMPACTED = ".compacted"
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, table: str, max_files_per_batch: int = 1000
@@ -19,6 +25,22 @@ def read_arrivals(
     return reader.schema(TABLES[table]).parquet(str(folder), recursiveFileLookup=True)
 
 
+@dataclass(frozen=True)
+class StoredTable:
+    """A Parquet table that a job adds rows to, so that a batch only writes what it changes.
+
+    `current` picks the rows that still count from all that were added, given their `commit`.
+    """
+
+    schema: str
+    current: Callable[[DataFrame], DataFrame] = lambda added: added
+
+    @classmethod
+    def keyed(cls, schema: str, *key: str) -> "StoredTable":
+        """A table in which a row replaces the earlier one with the same key."""
+        return cls(schema, lambda added: last_per_key(added, key, ["commit"]))
+
+
 class StreamJob(ABC):
     """A streaming job that keeps its progress and its output under one shared `path`.
 
@@ -26,6 +48,7 @@ class StreamJob(ABC):
     commit, labelled with the batch, so one that Spark replays after a failure isn't stored twice.
     """
 
+    tables: ClassVar[dict[str, StoredTable]] = {}
     output_mode = "append"
     # Whether `store` reads its batch more than once. Spark would compute it anew each time.
     reuses_batch = True
@@ -58,19 +81,24 @@ class StreamJob(ABC):
         """The job's result so far."""
 
     def add_to_tables(self, label: str, **tables: DataFrame) -> None:
-        """Add rows to several of the job's Parquet tables in one commit."""
+        """Add rows to each of the job's `tables` in one commit."""
         with self.commits.writing(label) as commit:
             for name, rows in tables.items():
                 rows.write.parquet(f"{commit}/table={name}")
 
-    def table(self, name: str, schema: str) -> DataFrame:
-        """All rows ever added to one of the job's tables, with the `commit` that added them."""
-        schema = f"{schema}, commit string"
-        folders = [f"{commit}/table={name}" for commit in self.commits.published()]
+    def table(self, name: str) -> DataFrame:
+        """The current rows of one of the job's `tables`."""
+        table = self.tables[name]
+        folders = [f"{commit}/table={name}" for commit in self.commits.published(since=_COMPACTED)]
         if not folders:
-            return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.commits.root)
-        return reader.parquet(*folders).drop("table")
+            return empty_table(self.spark, table.schema)
+        reader = self.spark.read.schema(f"{table.schema}, commit string")
+        added = reader.option("basePath", self.commits.root).parquet(*folders).drop("table")
+        return table.current(added).drop("commit")
+
+    def compact(self) -> None:
+        """While the job is stopped, fold its many small commits into one that replaces them."""
+        self.add_to_tables(_COMPACTED, **{name: self.table(name) for name in self.tables})
 
     def _store_once(self, batch: DataFrame, batch_id: int) -> None:
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")

@@ -10,7 +10,21 @@ from jobloom.operators.keyed import last_per_key, lookup
 from jobloom.operators.paging import page_outcomes
 from jobloom.plans.cursor_updates import update_cursors
 from jobloom.sources.data_folder import DataFolder
-from jobloom.streaming.base import StreamJob
+from jobloom.streaming.base import StoredTable, StreamJob
+
+_HOURS = (
+    "device_id string, hour_start timestamp, captures bigint, failed_pages bigint, "
+    "empty_pages bigint, valid_cards bigint, throttled boolean"
+)
+_ACTIVITY = "started_at timestamp, ended_at timestamp, captures bigint, failed_pages bigint"
+_SLOT_KEY = ("device_id", "slot", "unit_id")
+_SLOTS = f"device_id string, slot timestamp, unit_id string, {_ACTIVITY}"
+_SESSIONS = f"device_id string, {_ACTIVITY}, units bigint"
+
+
+def _latest_of_each_device(added: DataFrame) -> DataFrame:
+    latest = added.groupBy("device_id").agg(F.max("commit").alias("commit"))
+    return lookup(added, latest, ["device_id", "commit"], "left_semi")
 
 
 class CaptureHealth(StreamJob):
@@ -21,10 +35,7 @@ class CaptureHealth(StreamJob):
 
     output_mode = "update"
     reuses_batch = False
-    _HOURS = (
-        "device_id string, hour_start timestamp, captures bigint, failed_pages bigint, "
-        "empty_pages bigint, valid_cards bigint, throttled boolean"
-    )
+    tables = {"hours": StoredTable.keyed(_HOURS, "device_id", "hour_start")}
 
     def transform(self, search_pages: DataFrame) -> DataFrame:
         hour = period_start("captured_at", timedelta(hours=1)).alias("hour_start")
@@ -46,8 +57,7 @@ class CaptureHealth(StreamJob):
         self.add_to_tables(label, hours=batch)
 
     def read(self) -> DataFrame:
-        updates = self.table("hours", self._HOURS)
-        return last_per_key(updates, ["device_id", "hour_start"], ["commit"]).drop("commit")
+        return self.table("hours")
 
 
 class DeviceSessions(StreamJob):
@@ -59,8 +69,10 @@ class DeviceSessions(StreamJob):
     """
 
     output_mode = "update"
-    _SLOT_KEY = ("device_id", "slot", "unit_id")
-    _FIGURES = "started_at timestamp, ended_at timestamp, captures bigint, failed_pages bigint"
+    tables = {
+        "slots": StoredTable.keyed(_SLOTS, *_SLOT_KEY),
+        "sessions": StoredTable(_SESSIONS, _latest_of_each_device),
+    }
 
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = timedelta(minutes=30)):
         super().__init__(spark, path)
@@ -72,7 +84,7 @@ class DeviceSessions(StreamJob):
             search_pages.withColumns({"slot": slot, "failed": F.col("html").isNull()})
             .drop("html")
             .dropDuplicates(["capture_id"])
-            .groupBy(*self._SLOT_KEY)
+            .groupBy(*_SLOT_KEY)
             .agg(
                 F.min("captured_at").alias("started_at"),
                 F.max("captured_at").alias("ended_at"),
@@ -82,18 +94,14 @@ class DeviceSessions(StreamJob):
         )
 
     def store(self, batch: DataFrame, label: str) -> None:
-        schema = f"device_id string, slot timestamp, unit_id string, {self._FIGURES}"
         devices = batch.select("device_id").distinct()
-        earlier = lookup(self.table("slots", schema), devices, ["device_id"], "left_semi")
-        updates = batch.unionByName(earlier.drop("commit"))
+        earlier = lookup(self.table("slots"), devices, ["device_id"], "left_semi")
         # A slot's count only ever grows, so its greatest is its latest.
-        slots = last_per_key(updates, self._SLOT_KEY, ["captures"])
+        slots = last_per_key(batch.unionByName(earlier), _SLOT_KEY, ["captures"])
         self.add_to_tables(label, slots=batch, sessions=self._join_up(slots))
 
     def read(self) -> DataFrame:
-        sessions = self.table("sessions", f"device_id string, {self._FIGURES}, units bigint")
-        latest = sessions.groupBy("device_id").agg(F.max("commit").alias("commit"))
-        return sessions.join(latest, ["device_id", "commit"]).drop("commit")
+        return self.table("sessions")
 
     def _join_up(self, slots: DataFrame) -> DataFrame:
         timeline = Window.partitionBy("device_id").orderBy("slot")

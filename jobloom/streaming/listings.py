@@ -16,7 +16,21 @@ from jobloom.plans.ingest import append_listings, stored_listings
 from jobloom.schemas import LISTING
 from jobloom.sources.data_folder import DataFolder
 from jobloom.sources.storage import checkpoint
-from jobloom.streaming.base import StreamJob
+from jobloom.streaming.base import StoredTable, StreamJob
+
+_SIGHTINGS = (
+    "device_id string, unit_id string, job_url string, capture_id bigint, captured_at timestamp"
+)
+_ARRIVALS = "job_url string, at bigint, capture_id bigint, is_detail boolean, description string"
+_MATCHES = (
+    "capture_id bigint, job_url string, detail_capture_id bigint, wait bigint, description string"
+)
+
+
+def _best_matches(added: DataFrame) -> DataFrame:
+    # A later batch can only improve on a match, so the earliest one on record is the answer.
+    order = [F.col("wait").isNull(), "wait", "detail_capture_id"]
+    return first_per_key(added, ["capture_id", "job_url"], order)
 
 
 class StreamIngest(StreamJob):
@@ -52,6 +66,7 @@ class RecentDedup(StreamJob):
     """
 
     reuses_batch = False
+    tables = {"sightings": StoredTable(_SIGHTINGS)}
 
     def __init__(self, spark: SparkSession, path: str, remember: str = "7 days"):
         super().__init__(spark, path)
@@ -69,9 +84,7 @@ class RecentDedup(StreamJob):
         self.add_to_tables(label, sightings=batch)
 
     def read(self) -> DataFrame:
-        listing = ", ".join(f"{name} string" for name in LISTING)
-        schema = f"{listing}, capture_id bigint, captured_at timestamp"
-        return self.table("sightings", schema).drop("commit")
+        return self.table("sightings")
 
 
 class DetailJoin(StreamJob):
@@ -82,13 +95,7 @@ class DetailJoin(StreamJob):
     it. So arrivals are kept in a table, and each batch is matched with those close to it in time.
     """
 
-    _ARRIVALS = (
-        "job_url string, at bigint, capture_id bigint, is_detail boolean, description string"
-    )
-    _MATCHES = (
-        "capture_id bigint, job_url string, detail_capture_id bigint, wait bigint, "
-        "description string"
-    )
+    tables = {"arrivals": StoredTable(_ARRIVALS), "matches": StoredTable(_MATCHES, _best_matches)}
 
     def __init__(self, spark: SparkSession, path: str, max_wait: timedelta = timedelta(hours=1)):
         super().__init__(spark, path)
@@ -109,7 +116,7 @@ class DetailJoin(StreamJob):
         if earliest is None:
             return
         in_reach = F.col("at").between(earliest - self.max_wait, latest + self.max_wait)
-        earlier = self.table("arrivals", self._ARRIVALS).where(in_reach).drop("commit")
+        earlier = self.table("arrivals").where(in_reach)
         nearby = narrow_to(earlier, batch.select("job_url")).withColumn("is_new", F.lit(False))
         rows = nearby.unionByName(batch.withColumn("is_new", F.lit(True)))
 
@@ -129,8 +136,6 @@ class DetailJoin(StreamJob):
         self.add_to_tables(label, arrivals=batch, matches=matches)
 
     def read(self) -> DataFrame:
-        # A later batch can only improve on a match, so the earliest one on record is the answer.
-        order = [F.col("wait").isNull(), "wait", "detail_capture_id"]
-        best = first_per_key(self.table("matches", self._MATCHES), ["capture_id", "job_url"], order)
         wait_ms = F.floor(F.col("wait") / 1000).alias("wait_ms")
-        return best.select("capture_id", "job_url", "detail_capture_id", wait_ms, "description")
+        matches = self.table("matches")
+        return matches.select("capture_id", "job_url", "detail_capture_id", wait_ms, "description")

@@ -6,10 +6,16 @@ from pyspark.sql import functions as F
 from jobloom.functions.dates import month_start, valid_date
 from jobloom.functions.keys import posting_key
 from jobloom.functions.salary import is_priced
-from jobloom.operators.keyed import first_per_key, last_per_key, narrow_to
+from jobloom.operators.keyed import first_per_key, narrow_to
 from jobloom.operators.records import good_lines, parse_lines
 from jobloom.schemas import MARKET, RECORD, RECORD_FIELDS, TABLES
-from jobloom.streaming.base import StreamJob
+from jobloom.streaming.base import StoredTable, StreamJob
+
+_GROUP = (*MARKET, "month_start")
+_COUNTS = (
+    "country string, category string, month_start date, records bigint, postings bigint, "
+    "priced_postings bigint"
+)
 
 
 class LiveMerge(StreamJob):
@@ -18,6 +24,11 @@ class LiveMerge(StreamJob):
     The table's own URL column says what has been seen, so no second copy is held as stream state.
     """
 
+    tables = {
+        "records": StoredTable(f"is_new boolean, {RECORD}"),
+        "set_aside": StoredTable(f"{TABLES['shard_lines']}, reason string"),
+    }
+
     def seed(self, postings: DataFrame) -> None:
         """Give a new live table its first rows. On one that has any, this does nothing."""
         if not self.commits.published():
@@ -41,11 +52,11 @@ class LiveMerge(StreamJob):
         )
 
     def read(self) -> DataFrame:
-        return self.table("records", f"is_new boolean, {RECORD}").drop("commit")
+        return self.table("records")
 
     def set_aside(self) -> DataFrame:
         """The lines that could not be used, with the `reason`: 'bad_line' or 'no_url'."""
-        return self.table("set_aside", f"{TABLES['shard_lines']}, reason string").drop("commit")
+        return self.table("set_aside")
 
 
 class MarketCounts(StreamJob):
@@ -56,11 +67,7 @@ class MarketCounts(StreamJob):
     """
 
     output_mode = "update"
-    _GROUP = (*MARKET, "month_start")
-    _COUNTS = (
-        "country string, category string, month_start date, records bigint, postings bigint, "
-        "priced_postings bigint"
-    )
+    tables = {"counts": StoredTable.keyed(_COUNTS, *_GROUP)}
 
     def transform(self, shard_lines: DataFrame) -> DataFrame:
         # Each line counts under its posting, and under a null one that stands for its whole group.
@@ -73,7 +80,7 @@ class MarketCounts(StreamJob):
             good_lines(shard_lines)
             .dropna(subset="job_url")
             .select(*MARKET, month, postings, is_priced().alias("priced"), batch_time)
-            .groupBy(*self._GROUP, "posting")
+            .groupBy(*_GROUP, "posting")
             .agg(
                 F.count("*").alias("records"),
                 (F.min("batch") == F.max("batch")).alias("newly_seen"),
@@ -86,7 +93,7 @@ class MarketCounts(StreamJob):
             return F.when(F.col("posting").isNotNull() & F.col(flag), 1).otherwise(0)
 
         news = batch.select(
-            *self._GROUP,
+            *_GROUP,
             "records",
             gain("newly_seen").alias("postings"),
             gain("newly_priced").alias("priced_postings"),
@@ -94,7 +101,7 @@ class MarketCounts(StreamJob):
         )
         counts = (
             news.unionByName(self.read(), allowMissingColumns=True)
-            .groupBy(*self._GROUP)
+            .groupBy(*_GROUP)
             .agg(
                 F.max("records").alias("records"),
                 F.sum("postings").alias("postings"),
@@ -105,8 +112,7 @@ class MarketCounts(StreamJob):
         self.add_to_tables(label, counts=counts.where("changed").drop("changed"))
 
     def read(self) -> DataFrame:
-        updates = self.table("counts", self._COUNTS)
-        return last_per_key(updates, self._GROUP, ["commit"]).drop("commit")
+        return self.table("counts")
 
 
 def _marked(records: DataFrame, is_new: bool) -> DataFrame:

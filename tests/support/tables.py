@@ -42,6 +42,7 @@ def assert_matches_sql(spark, tables, query):
     result, stated = query(spark, tables.path), tables.duckdb.execute(equivalent_sql(query))
     assert result.columns == [column[0] for column in stated.description]
     assert_rows(result, stated.fetchall())
+    return result
 
 
 def utc(value):

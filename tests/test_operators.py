@@ -2,7 +2,6 @@
 
 import random
 from collections import Counter
-from contextlib import contextmanager
 from itertools import combinations
 
 import numpy as np
@@ -17,6 +16,7 @@ from jobloom.operators.itemsets import frequent_itemsets
 from jobloom.operators.numbering import number_rows
 from jobloom.operators.quantiles import exact_quantiles, histogram, values_at
 from tests.support.plain import components, grouped
+from tests.support.plans import executed_plan, settings
 from tests.support.tables import assert_rows
 
 
@@ -25,20 +25,6 @@ def rng():
     return random.Random(11)
 
 
-@contextmanager
-def settings(spark, values):
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    yield
-    for name in values:
-        spark.conf.unset(name)
-
-
-def executed_plan(rows):
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def test_lookup_lets_a_hot_key_be_split_where_a_plain_join_does_not(spark):
     key = F.when(F.col("id") < 100_000, 0).otherwise(F.col("id")).alias("key")
     rows = spark.range(0, 120_000, 1, 12).select(
@@ -134,7 +120,8 @@ def test_quantiles_and_positions(spark, rng):
     assert_rows(
         exact_quantiles(table, ["key"], "value", fractions),
         [
-            (k, len(v), *np.quantile(v, list(fractions.values())).tolist()) for k, v in values.items()
+            (k, len(v), *np.quantile(v, list(fractions.values())).tolist())
+            for k, v in values.items()
         ],
     )
     places = [(key, at) for key in ("wide", "tied") for at in (0, 4095, 4096, len(values[key]) - 1)]

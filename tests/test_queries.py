@@ -5,6 +5,7 @@ import pytest
 from jobloom.catalog import table_queries
 from jobloom.sql import equivalent_sql
 from tests.support import brute_force
+from tests.support.plans import assert_no_slow_operators
 from tests.support.tables import assert_matches_sql, assert_rows
 
 QUERIES = table_queries()
@@ -14,12 +15,14 @@ WITH_BRUTE_FORCE = [name for name in QUERIES if hasattr(brute_force, name)]
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_matches_its_sql(spark, tables, name):
-    assert_matches_sql(spark, tables, QUERIES[name])
+    assert_no_slow_operators(assert_matches_sql(spark, tables, QUERIES[name]))
 
 
 @pytest.mark.parametrize("name", WITH_BRUTE_FORCE)
 def test_query_matches_brute_force(spark, tables, name):
-    assert_rows(QUERIES[name](spark, tables.path), getattr(brute_force, name)(tables))
+    result = QUERIES[name](spark, tables.path)
+    assert_rows(result, getattr(brute_force, name)(tables))
+    assert_no_slow_operators(result)
 
 
 def test_only_estimates_and_models_lack_an_exact_check():

@@ -97,7 +97,10 @@ def test_detail_join_corrects_itself_as_either_side_arrives(spark, tmp_path, del
     assert_rows(
         job.read().drop("capture_id"),
         [
-            ("a", 6, 0, "First"), ("b", 2, 3_600_000, None), ("c", None, None, None), ("d", 8, 30_000, "D")
+            ("a", 6, 0, "First"),
+            ("b", 2, 3_600_000, None),
+            ("c", None, None, None),
+            ("d", 8, 30_000, "D"),
         ],
     )
 
@@ -116,6 +119,7 @@ def test_a_late_capture_joins_two_sessions(spark, tmp_path, deliver):
     apart = {"minutes": 90, "microseconds": 1}
     first = [page(1, ""), page(2, "", minutes=60), page(3, "", **apart), page(4, "", device="dev2")]
     deliver(job, search_pages=first)
+    job.compact()
     assert job.read().count() == 4
     deliver(job, search_pages=[page(5, None, unit="other", minutes=30), page(1, "")])
     assert_rows(
@@ -154,6 +158,16 @@ def test_the_live_table_keeps_first_rows_and_sets_bad_lines_aside(spark, tmp_pat
     )
 
 
+def test_compacting_changes_no_result_and_frees_the_earlier_commits(spark, tmp_path, deliver):
+    job = LiveMerge(spark, tmp_path)
+    job.seed(table(spark, "job_postings", [record("a")]))
+    deliver(job, shard_lines=lines(1, line("b")))
+    job.compact()
+    deliver(job, shard_lines=lines(2, line("a"), line("b"), line("c")))
+    assert_rows(job.read().select("job_url", "is_new"), [("a", False), ("b", True), ("c", True)])
+    assert len({file.partition("/table=")[0] for file in job.read().inputFiles()}) == 2
+
+
 def test_market_counts_survive_a_replayed_batch(spark, tmp_path, deliver, monkeypatch):
     job = MarketCounts(spark, tmp_path)
     may = {"country": "Peru", "posted_date": "2025-05-09"}
