@@ -14,6 +14,7 @@ from jobloom.functions.text import WHITE_SPACE
 # What follows a tag's name, up to its closing bracket. A quoted value may itself hold brackets.
 _TAG_REST = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _ATTRIBUTE = r"""[\s/]*+[^\s/<>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s<>]*+))?+"""
+# A comment, script or style. Spelling out both cases of the first letter speeds up the search.
 _COMMENT_OR_SCRIPT = (
     r"!--(?s:.*?)(?:-->|\Z)"
     rf"|[sS](?i:(?P<name>cript|tyle)(?=[\s/>]){_TAG_REST}>?"
@@ -51,7 +52,7 @@ class Attribute:
         value = found[found.lastindex] if found.lastindex else ""
         if value.count("&") == value.count("&amp;"):
             return value.replace("&amp;", "&")
-        return _CLOSED_ENTITY.sub(lambda entity: unescape(entity[0]), value)
+        return _CLOSED_ENTITY.sub(lambda entity: _decode(entity[0]), value)
 
 
 class Selector:
@@ -61,6 +62,7 @@ class Selector:
         tag, self._token = selector.split(".", 1)
         token = re.escape(self._token)
         quoted = "|".join(rf"{q}(?:[^{q}]*\s)??{token}(?:\s[^{q}]*)?{q}" for q in "\"'")
+        # The first form is only a shortcut: the second matches everything that it does.
         usual = rf'{tag} class="(?:[^"]*\s)?{token}["\s]'
         any_style = (
             rf"(?i:{tag})(?=[\s/])(?:{_ATTRIBUTE})*?[\s/]*+(?i:class)\s*=\s*"
@@ -92,10 +94,10 @@ class Selector:
             return None
         inner = self._inside(tag)
         if "<" not in inner:
-            return unescape(inner).strip(WHITE_SPACE)
+            return _decode(inner).strip(WHITE_SPACE)
         pieces = _TAG.split(inner)
         if "&" in inner:
-            pieces = [unescape(piece) if "&" in piece else piece for piece in pieces]
+            pieces = [_decode(piece) if "&" in piece else piece for piece in pieces]
         return "".join(pieces).strip(WHITE_SPACE)
 
     def _inside(self, tag: re.Match) -> str:
@@ -131,14 +133,22 @@ def readable(markup: str, escaped: bool = False) -> str:
     """Plain text with blank lines between paragraphs and `- ` before list items."""
     if escaped:
         # Brackets are nearly all of the entities, and replacing them first is much quicker.
-        markup = unescape(markup.replace("&lt;", "<").replace("&gt;", ">"))
+        markup = _decode(markup.replace("&lt;", "<").replace("&gt;", ">"))
     pieces = _NAMED_TAG.split(visible(markup).replace("\n", " "))
-    pieces[::2] = [unescape(run).replace("\n", " ") if "&" in run else run for run in pieces[::2]]
+    pieces[::2] = [_decode(run).replace("\n", " ") if "&" in run else run for run in pieces[::2]]
     pieces[1::2] = [_LAYOUT.get(name.lower(), "") for name in pieces[1::2]]
     text = re.sub("  +", " ", _OTHER_SPACE.sub(" ", "".join(pieces)))
     return re.sub("\n\n\n+", "\n\n", text.replace(" \n", "\n").replace("\n ", "\n")).strip(" \n")
 
 
+def _decode(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # Python refuses to read a number of thousands of digits. It is no character anyway.
+        return unescape(re.sub(r"&#\d{100,};?", "\ufffd", text))
+
+
 def _disarm(found: re.Match) -> str:
     if tag := found["tag"]:
         return "<" + tag.replace("<", "&lt;").replace(">", "&gt;")

@@ -6,6 +6,7 @@ are looked for. Everything beyond finding text (salaries, dates, JSON) is left t
 
 import sys
 from collections.abc import Callable, Sequence
+from functools import cache
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -101,7 +102,7 @@ def search_cards(html: ColumnOrName, fields: Sequence[str] = CARD_FIELDS) -> Col
         return [read_card(card) for card in CARD.contents(markup.visible(page or ""))]
 
     members = ", ".join([*(f"{name}: string" for name in fields), "valid: boolean"])
-    return _batched(read_cards, f"array<struct<{members}>>")(html)
+    return _batched(read_cards, f"array<struct<{members}>>")(F.make_valid_utf8(html))
 
 
 def detail_elements(html: ColumnOrName, elements: Sequence[str]) -> Column:
@@ -122,7 +123,7 @@ def detail_elements(html: ColumnOrName, elements: Sequence[str]) -> Column:
         return found
 
     members = ", ".join(f"{name}: {_DETAIL_TYPES.get(name, 'string')}" for name in elements)
-    return _batched(read_elements, f"struct<{members}>")(html)
+    return _batched(read_elements, f"struct<{members}>")(F.make_valid_utf8(html))
 
 
 def readable_text(description: ColumnOrName, escaped: ColumnOrName) -> Column:
@@ -139,7 +140,9 @@ def _batched(read: Callable, returns: str) -> Callable[..., Column]:
     arrow_type = to_arrow_type(spark_type)
 
     def read_batch(*columns: pa.Array) -> pa.Array:
-        return pa.array(list(map(read, *(column.to_pylist() for column in columns))), arrow_type)
+        # Retries and polls capture the same page many times over; a batch reads each only once.
+        values = map(cache(read), *(column.to_pylist() for column in columns))
+        return pa.array(list(values), arrow_type)
 
     read_batch.__name__ = read.__name__
     return F.arrow_udf(read_batch, spark_type)

@@ -1,4 +1,4 @@
-"""Column expressions on worked examples. The damaged lines are made up for the tests."""
+"""Column expressions on worked examples. The damaged lines and pages are made up for the tests."""
 
 from datetime import UTC, date, datetime
 from decimal import Decimal
@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.dates import iso_instant, utc_day, valid_date
 from jobloom.functions.keys import posting_key, shard_id
+from jobloom.functions.pages import search_cards
 from jobloom.functions.salary import parse_exact_pay, parse_salary
 from jobloom.functions.text import character_grams, listed_names, strip, word_key
 from jobloom.operators.records import parse_lines
-from tests.support.samples import table
+from tests.support.samples import card, table
 from tests.support.tables import utc
 
 
@@ -83,6 +84,12 @@ def test_dates(spark):
     check(spark, lambda text: utc_day(iso_instant(text)), days)
 
 
+def test_an_undecodable_page_does_not_fail_the_job(spark):
+    page = card("u", title="CUT", company=f"&#{'9' * 5000};&amp;").encode().replace(b"CUT", b"\xc3")
+    cards = search_cards(F.lit(page).cast("string"), ["job_title", "company_name"])
+    assert spark.range(1).select(cards).first()[0] == [("\ufffd", "\ufffd&", True)]
+
+
 def test_line_statuses(spark):
     statuses = {
         "good": [
