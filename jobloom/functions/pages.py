@@ -102,7 +102,7 @@ def search_cards(html: ColumnOrName, fields: Sequence[str] = CARD_FIELDS) -> Col
         return [read_card(card) for card in CARD.contents(markup.visible(page or ""))]
 
     members = ", ".join([*(f"{name}: string" for name in fields), "valid: boolean"])
-    return _batched(read_cards, f"array<struct<{members}>>")(F.make_valid_utf8(html))
+    return _batched(read_cards, f"array<struct<{members}>>")(html)
 
 
 def detail_elements(html: ColumnOrName, elements: Sequence[str]) -> Column:
@@ -123,7 +123,7 @@ def detail_elements(html: ColumnOrName, elements: Sequence[str]) -> Column:
         return found
 
     members = ", ".join(f"{name}: {_DETAIL_TYPES.get(name, 'string')}" for name in elements)
-    return _batched(read_elements, f"struct<{members}>")(F.make_valid_utf8(html))
+    return _batched(read_elements, f"struct<{members}>")(html)
 
 
 def readable_text(description: ColumnOrName, escaped: ColumnOrName) -> Column:
@@ -141,13 +141,21 @@ def _batched(read: Callable, returns: str) -> Callable[..., Column]:
 
     def read_batch(*columns: pa.Array) -> pa.Array:
         # Retries and polls capture the same page many times over; a batch reads each only once.
-        values = map(cache(read), *(column.to_pylist() for column in columns))
-        return pa.array(list(values), arrow_type)
+        return pa.array(list(map(cache(read), *map(_python_values, columns))), arrow_type)
 
     read_batch.__name__ = read.__name__
     return F.arrow_udf(read_batch, spark_type)
 
 
+def _python_values(column: pa.Array) -> list:
+    try:
+        return column.to_pylist()
+    except UnicodeDecodeError:
+        # A page was cut off in the middle of a character.
+        pages = column.cast(pa.large_binary()).to_pylist()
+        return [None if page is None else page.decode(errors="replace") for page in pages]
+
+
 # The two modules travel inside the UDFs, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(markup)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

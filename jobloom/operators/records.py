@@ -23,7 +23,6 @@ _WRAPPED_RECORD = f"values array<{RECORD_STRUCT}>, closed boolean, error string"
 
 # Spark reads a number, boolean, array or object into a string field as its JSON text.
 _NON_STRING = r'\A(?:[\[{]|(?:true|false|-?[\d.]+(?:[eE].*)?|"-?Infinity")\z)'
-_NON_STRING_STARTS = '[{tf-0123456789"'
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -105,8 +104,7 @@ def _texts_are_strings(record: Column) -> Column:
     The few lines that leave a doubt are read again into variants, which keep their JSON types.
     """
     texts = [record[name] for name in RECORD_FIELDS if name != "salary"] + [record.salary.currency]
-    starts = F.lit(_NON_STRING_STARTS)
-    doubts = (starts.contains(text.substr(1, 1)) & text.rlike(_NON_STRING) for text in texts)
+    doubts = (text.rlike(_NON_STRING) for text in texts)
     untyped = F.from_json("line_text", RECORD_STRUCT.replace("string", "variant"))
     with_nulls = {"ignoreNullFields": "false"}
     unchanged = F.to_json(untyped, with_nulls) == F.to_json(record, with_nulls)
