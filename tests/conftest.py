@@ -7,7 +7,7 @@ import pytest
 from jobloom.session import build_session
 from jobloom.sources.data_folder import DataFolder
 from tests.support.odd_tables import write_odd_tables
-from tests.support.tables import Tables
+from tests.support.tables import Tables, given_folder
 
 # 'built' stands for the odd tables that the tests make. Other names are folders of TEST_DATA_DIR.
 TABLE_SETS = os.environ.get("TEST_TABLE_SETS", "built,sf0.01").split(",")
@@ -35,12 +35,12 @@ def odd_tables(tmp_path_factory):
 def tables(request):
     if request.param == "built":
         return request.getfixturevalue("odd_tables")
-    return Tables(os.path.join(os.environ["TEST_DATA_DIR"], request.param))
+    return Tables(given_folder(request.param))
 
 
 @pytest.fixture(scope="session")
 def large_tables():
-    return Tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return Tables(given_folder("sf0.1"))
 
 
 @pytest.fixture

@@ -1,12 +1,14 @@
 """A folder of tables seen without Spark, and the comparison of query results."""
 
 import math
+import os
 from datetime import UTC, datetime
 from functools import cache, cached_property
 from types import SimpleNamespace
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 
 from jobloom.schemas import TABLES
 from jobloom.sql import equivalent_sql
@@ -29,6 +31,13 @@ class Tables:
         return connection
 
 
+def given_folder(size="sf0.01"):
+    """A folder of TEST_DATA_DIR. Without that variable, the test that needs one is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 def assert_rows(result, expected):
     """The same rows in any order. Floats may differ in their last digits."""
     found, expected = _sorted(result.collect()), _sorted(expected)
