@@ -4,6 +4,9 @@ One dictionary is built from good text and one from bad. A text is compressed wi
 pieces, because a long frame soon refers to its own beginning rather than to the dictionary. The
 bytes that the good dictionary saves, per byte of text, become a probability by logistic (Platt)
 calibration on labelled rows that the dictionaries have not seen.
+
+No dictionary helps a text that is very short or that only repeats itself, so both save nothing. To
+tell them apart, the calibration also sees how short and how compressible a text is.
 """
 
 from collections.abc import Iterator
@@ -24,13 +27,13 @@ PIECE_BYTES = 1024
 LEVEL = 3
 
 # Sizes of short texts are mostly noise. Adding this to every length pulls them towards a prior.
-_PRIOR_BYTES = 500
+_PRIOR_BYTES = 100
 _RIDGE = 0.1
 
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """The two dictionaries, and the logistic weights of a constant, the saving and the prior."""
+    """The dictionaries, and the weights of a constant, the saving, shortness and packed size."""
 
     good: bytes
     bad: bytes
@@ -69,7 +72,7 @@ def fit_classifier(
             for of_class in (F.col("good"), ~F.col("good"))
         )
         measured = examples.where(calibrates).select("good", *_features(good, bad, F.col("text")))
-        table = np.array(sorted(measured.collect()), float).reshape(-1, 4)
+        table = np.array(sorted(measured.collect()), float).reshape(-1, len(measured.columns))
     return CompressionClassifier(good, bad, _logistic_weights(table[:, 1:], table[:, 0]))
 
 
@@ -109,7 +112,7 @@ def _dictionary(examples: DataFrame, max_pieces: int, size: int) -> bytes:
             yield pa.record_batch({"piece": pa.array(pieces, pa.binary())})
 
     pieces = examples.select(F.col("text").cast("binary")).mapInArrow(cut, "piece binary")
-    picked = pieces.orderBy(F.xxhash64("piece")).limit(max_pieces).collect()
+    picked = pieces.distinct().orderBy(F.xxhash64("piece")).limit(max_pieces).collect()
     sample = [bytes(row.piece) for row in picked]
     if sum(map(len, sample)) <= size:
         return b"".join(sample)
@@ -117,18 +120,20 @@ def _dictionary(examples: DataFrame, max_pieces: int, size: int) -> bytes:
 
 
 def _features(good: bytes, bad: bytes, text: Column) -> list[Column]:
-    def saved_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        with_good, with_bad = _compressor(good).compress, _compressor(bad).compress
+    def packed_sizes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        compressors = _compressor(good), _compressor(bad)
         for texts in batches:
-            savings = [
-                sum(len(with_bad(piece)) - len(with_good(piece)) for piece in _pieces(one.as_py()))
+            sizes = [
+                [sum(map(len, map(each.compress, _pieces(one.as_py())))) for each in compressors]
                 for one in texts
             ]
-            yield pa.array(savings, pa.int64())
+            yield pa.array(sizes, pa.list_(pa.int64()))
 
-    saved = F.arrow_udf(saved_bytes, "long")(text.cast("binary"))
+    sizes = F.arrow_udf(packed_sizes, "array<long>")(text.cast("binary"))
+    with_good, with_bad = sizes[0], sizes[1]
     length = F.octet_length(text) + float(_PRIOR_BYTES)
-    return [F.lit(1.0), 100 * saved / length, _PRIOR_BYTES / length]
+    percent_saved = 100 * (with_bad - with_good) / length
+    return [F.lit(1.0), percent_saved, _PRIOR_BYTES / length, 10 * with_good / length]
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
