@@ -30,8 +30,8 @@ from jobloom.llm.corpus import id_of, text_of
 
 SYMBOLS = "[#*$%&|<>]"
 
-# The largest share of a text's characters that repeats of n words may cover (Rae et al., 2021).
-NGRAM_LIMITS = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
+# The percentage of a text's characters that repeats of n words may cover (Rae et al., 2021).
+NGRAM_LIMITS = {5: 15, 6: 14, 7: 13, 8: 12, 9: 11, 10: 10}
 
 _BATCH_BYTES = 512 * 1024
 _HASH_BASE = 0x9E3779B97F4A7C15
@@ -40,12 +40,12 @@ _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 
 @dataclass(frozen=True)
 class RepetitionRules:
-    """The base rules on length and repeated words, and the limits on repeated characters."""
+    """The base rules on length and repeated words, and percent limits on repeated characters."""
 
     min_words: int = 20
     repeat_window: int = 8
     max_repeat_percent: int = 30
-    line_limit: float = 0.2
+    line_limit: float = 20
     ngram_limits: dict[int, float] = field(default_factory=lambda: dict(NGRAM_LIMITS))
 
 
@@ -76,7 +76,7 @@ def measure_repetition(docs: DataFrame, rules: RepetitionRules | None = None) ->
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
     )
     within_limits = [
-        F.col(name) <= limit * F.col("word_chars")
+        100 * F.col(name) <= limit * F.col("word_chars")
         for name, limit in {**limits, "dup_line_chars": rules.line_limit}.items()
     ]
     kept = reduce(lambda all_hold, holds: all_hold & holds, within_limits, ~failed)
