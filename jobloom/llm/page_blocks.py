@@ -38,6 +38,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _DESCRIBES_CONTENT = re.compile("(?:^|[-_])(?:has|with|no|tag|category)[-_]", re.IGNORECASE)
+_HUGE_REFERENCE = re.compile(r"&#\d{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 _SHOWN, _SUSPECT, _FURNITURE = range(3)
@@ -98,7 +99,7 @@ class _Reader:
 
     def add_text(self, raw: str) -> None:
         if self._stack[-1].standing == _SHOWN:
-            self._texts.append(unescape(raw))
+            self._texts.append(_decode(raw))
             if self._open["a"]:
                 self._linked += len("".join(self._texts[-1].split()))
 
@@ -161,6 +162,11 @@ class _Reader:
             self._titled = True
 
 
+def _decode(text: str) -> str:
+    # Python refuses to read a number of thousands of digits. It is no character anyway.
+    return unescape(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
+
+
 def _standing(tag: str, attributes: dict[str, str], in_article: bool) -> int:
     if tag in FURNITURE_TAGS or (tag == "header" and not in_article):
         return _FURNITURE
