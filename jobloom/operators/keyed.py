@@ -9,6 +9,9 @@ from jobloom.functions.columns import ColumnOrName
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
+# A filter of this many 64-bit words lets about 5% of other keys through at ten million keys.
+FILTER_WORDS = 1 << 20
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The whole first row of each key by `order`, nulls first. Null keys form a group.
@@ -48,13 +51,21 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """Ahead of a join, drop the rows of a large table that match none of a few wanted `keys`.
+    """Ahead of costly work, drop most rows of a large table that match none of the wanted `keys`.
 
-    This only saves work, so a set of keys too large to broadcast leaves the table as it is.
+    The keys become a Bloom filter, which has at most `FILTER_WORDS` rows however many keys there
+    are. So it is always broadcast, and the table is never shuffled. A few other rows get through.
     """
-    if not fits_broadcast(keys):
-        return table
-    return table.join(F.broadcast(keys), keys.columns, "left_semi")
+    hashed = F.xxhash64(*keys.columns)
+    word = F.pmod(hashed, FILTER_WORDS)
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(hashed, at).cast("int"))
+        for at in (40, 48, 56)
+    )
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return table.join(F.broadcast(words), may_match, "left_semi")
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:

@@ -116,7 +116,7 @@ def listing_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def listing_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid card of a known search as a tagged record, before any dedup or enrichment."""
     pages, *catalogue = read_tables(spark, tables_dir, "search_pages", "taxonomy", "countries")
-    cards = valid_cards(parse_captures(of_units(pages, known_units(*catalogue)), *CARD_FIELDS))
+    cards = valid_cards(of_units(parse_captures(pages, *CARD_FIELDS), known_units(*catalogue)))
     return flatten_salary(as_records(cards).select("capture_id", "card_pos", *RECORD_FIELDS))
 
 

@@ -6,7 +6,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.columns import ColumnOrName
@@ -45,3 +45,15 @@ def number_rows(
 ) -> DataFrame:
     """Number rows from 1 in `order` within each group, splitting large groups over many tasks."""
     return number_by_position(sort_and_fix(rows, [*by, *order]), name, by)
+
+
+def running_total(
+    rows: DataFrame, name: str, amount: Column, order: Sequence[str], by: Sequence[str]
+) -> DataFrame:
+    """Add the sum of `amount` up to and including each row, in `order` within each group."""
+    fixed = sort_and_fix(rows, [*by, *order])
+    totals = fixed.groupBy(*by, "_block").agg(F.sum(amount).alias("_total"))
+    before = F.sum("_total").over(Window.partitionBy(*by).orderBy("_block")) - F.col("_total")
+    placed = lookup(fixed, totals.select(*by, "_block", before.alias("_before")), [*by, "_block"])
+    inside = F.sum(amount).over(Window.partitionBy(*by, "_block").orderBy("_row"))
+    return placed.withColumn(name, F.col("_before") + inside).drop(*POSITION, "_before")

@@ -30,7 +30,7 @@ def restore_tags(postings: DataFrame, search_pages: DataFrame, units: DataFrame)
     `candidate_units` that showed the posting under any of its URLs.
     """
     sightings = (
-        valid_cards(parse_pages(of_units(search_pages, units), "job_url"))
+        valid_cards(of_units(parse_pages(search_pages, "job_url"), units))
         .groupBy(posting_key().alias("posting_key"))
         .agg(
             F.min(F.struct(*CAPTURE_ORDER, "unit_id")).alias("first"),

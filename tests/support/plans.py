@@ -28,6 +28,26 @@ def executed_plan(rows):
     return plan_of(rows).partition("\n+- == Initial Plan")[0]
 
 
+def shuffled_columns(rows):
+    """The names of all columns that cross an exchange. Needs adaptive execution to be off."""
+    names, nodes = set(), [rows._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            names.update(node.schema().fieldNames())
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+    return names
+
+
+def shuffled_rows(spark, job_group):
+    """The rows that all finished jobs of a group wrote to shuffles. A stream's run is a group."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages)
+
+
 def assert_no_slow_operators(rows):
     plan = plan_of(rows)
     assert not [name for name in ("Cartesian", "NestedLoop", "BatchEvalPython") if name in plan]

@@ -2,18 +2,18 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import accumulate, combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from jobloom.operators import keyed
+from jobloom.operators import chains, keyed
 from jobloom.operators.asof import attach_next
 from jobloom.operators.chains import follow_chains
 from jobloom.operators.components import connected_components
 from jobloom.operators.itemsets import frequent_itemsets
-from jobloom.operators.numbering import number_rows
+from jobloom.operators.numbering import number_rows, running_total
 from jobloom.operators.quantiles import exact_quantiles, histogram, values_at
 from tests.support.plain import components, grouped
 from tests.support.plans import executed_plan, settings
@@ -50,8 +50,15 @@ def test_nothing_over_the_limit_is_broadcast(spark, monkeypatch):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "Broadcast" in executed_plan(rows.join(keyed.broadcast_if_small(few), "id"))
         assert "Broadcast" not in executed_plan(rows.join(keyed.broadcast_if_small(many), "id"))
-    assert keyed.narrow_to(rows, few).count() == 5
-    assert keyed.narrow_to(rows, many) is rows
+
+
+@pytest.mark.parametrize("wanted", [0, 5, 3000])
+def test_narrowing_filters_any_number_of_keys_within_a_fixed_size(spark, monkeypatch, wanted):
+    monkeypatch.setattr(keyed, "BROADCAST_LIMIT_BYTES", 500)
+    monkeypatch.setattr(keyed, "FILTER_WORDS", 512)
+    keys = spark.range(wanted * 9).select((F.col("id") % wanted).alias("id"))
+    kept = {row.id for row in keyed.narrow_to(spark.range(20_000), keys).collect()}
+    assert set(range(wanted)) <= kept and len(kept) <= 1.2 * wanted
 
 
 @pytest.mark.parametrize("longest_hop", [3, 4000, 2**50])
@@ -67,11 +74,29 @@ def test_chains_are_followed_across_blocks(spark, rng, longest_hop):
         visited = enumerate(path[:-1], 1)
         expected += [(chain, origin, at, hops[at], f"page {at}", number) for number, at in visited]
     schema = "chain int, origin bigint, start_index bigint, next_start bigint, note string"
-    starts = [page[2] for page in pages]
-    found = follow_chains(
-        spark.createDataFrame(pages, schema), ["chain"], max(starts) - min(starts)
-    )
-    assert_rows(found, expected)
+    assert_rows(follow_chains(spark.createDataFrame(pages, schema), ["chain"]), expected)
+
+
+def test_only_chains_that_cross_a_block_go_a_level_deeper(spark, monkeypatch):
+    levels, follow = [], chains._follow
+
+    def noting_level(hops, chain, bits):
+        levels.append({row.chain for row in hops.collect()})
+        return follow(hops, chain, bits)
+
+    monkeypatch.setattr(chains, "_follow", noting_level)
+    short = [("junk", 0, 0, 9), ("junk", 0, 10**12, 10**12 + 9), ("far", 10**9, 10**9, 10**9 + 9)]
+    long = [("long", 0, start, start + 500) for start in (0, 500, 1000, 1500, 10**15)]
+    schema = "chain string, origin bigint, start_index bigint, next_start bigint"
+    assert follow_chains(spark.createDataFrame(short + long, schema), ["chain"]).count() == 6
+    assert levels == [{"junk", "far", "long"}, {"long"}]
+
+
+def test_running_totals_restart_in_each_group(spark):
+    rows = spark.range(3000).withColumn("group", F.least(F.col("id") % 5, F.lit(1)))
+    found = running_total(rows, "total", F.col("id"), ["id"], ["group"]).select("id", "total")
+    groups = [n for n in range(3000) if n % 5], range(0, 3000, 5)
+    assert_rows(found, [row for group in groups for row in zip(group, accumulate(group))])
 
 
 def test_components_of_long_chains_and_large_groups(spark, rng):

@@ -5,9 +5,11 @@ import re
 import pytest
 
 from jobloom.analytics import collection, market, pay
-from jobloom.operators import details, listings, paging, records
+from jobloom.operators import chains, details, listings, paging, records
+from jobloom.operators.units import known_units
 from jobloom.schemas import TABLES
-from tests.support.plans import executed_plan, plan_of, settings
+from jobloom.sources.storage import checkpoint
+from tests.support.plans import executed_plan, plan_of, settings, shuffled_columns
 
 
 @pytest.fixture
@@ -19,7 +21,7 @@ def scan(spark, odd_tables):
 
 @pytest.mark.parametrize(
     "query",
-    [listings.salary_normalize, paging.page_prefix, details.jsonld_extract, pay.pay_by_seniority],
+    [listings.salary_normalize, paging.page_advance, details.jsonld_extract, pay.pay_by_seniority],
     ids=lambda query: query.__name__,
 )
 def test_pages_are_parsed_once(spark, odd_tables, query):
@@ -33,6 +35,18 @@ def test_pages_are_parsed_and_reduced_before_their_only_shuffle(scan):
     assert "PushedFilters: [IsNotNull(html)]" in plan
 
 
+def test_paging_parses_pages_once_and_never_shuffles_their_html(spark, scan, monkeypatch):
+    stored = []
+    monkeypatch.setattr(chains, "checkpoint", lambda rows: stored.append(rows) or checkpoint(rows))
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, plain):
+        units = known_units(scan("taxonomy"), scan("countries"))
+        pages = paging.consumed_pages(scan("search_pages"), scan("saved_cursors"), units=units)
+        shuffled = set().union(*map(shuffled_columns, [*stored, pages]))
+        assert "cards" in shuffled and "html" not in shuffled
+        assert sum(plan_of(rows).count("ArrowEvalPython") for rows in [*stored, pages]) == 1
+
+
 def test_a_filter_on_records_does_not_parse_lines_again(scan):
     plan = plan_of(records.good_lines(scan("shard_lines")).where("job_url > keyword"))
     assert plan.count('{"values":[') == 1 and "Exchange" not in plan
