@@ -1,13 +1,14 @@
 """Finding elements in HTML that may be cut off or badly formed.
 
-Spark's XML functions reject such pages and it has no HTML entity decoder, so this is the one piece
-of per-row Python in the library. It builds no tree: it jumps to a class name with a substring
+Spark's XML functions reject such pages and it has no HTML entity decoder, so this is done in
+per-row Python. It builds no tree: it jumps to a class name with a substring
 search and only looks at the tags around it.
 """
 
 import re
 from collections.abc import Iterator
 from html import unescape
+from itertools import filterfalse
 
 from jobloom.functions.text import WHITE_SPACE
 
@@ -27,6 +28,7 @@ _BRACKET_IN_VALUE = re.compile(r"""=\s*+(?:"[^"<>]*+|'[^'<>]*+)[<>]""", re.ASCII
 # Tags in `visible` markup, where the first closing bracket ends them.
 _TAG = re.compile(r"<[A-Za-z/!?][^>]*>?")
 _NAMED_TAG = re.compile(r"<([A-Za-z/!?][^\s/>]*)[^>]*>?")
+_SELF_CLOSED = re.compile(rf"<[^\s/>]++(?:{_ATTRIBUTE})*+[\s/]*/>", re.ASCII)
 _CLOSED_ENTITY = re.compile(r"&#?\w+;|&#\w+")
 _OTHER_SPACE = re.compile("[" + re.sub("[ \n]", "", WHITE_SPACE) + "]")
 
@@ -69,7 +71,7 @@ class Selector:
             rf"(?:{quoted}|{token}(?=[\s>]))"
         )
         self._opening = re.compile(rf"<(?:{usual}|{any_style})[^<>]*+>", re.ASCII)
-        self._same_name = re.compile(rf"<(/)?(?i:{tag})(?:>|\s[^<>]*+(?<!/)>)", re.ASCII)
+        self._same_name = re.compile(rf"<(/)?(?i:{tag})(?:>|\s[^<>]*+>)", re.ASCII)
 
     def first(self, markup: str, start: int = 0) -> re.Match | None:
         """The opening tag of the first matching element at or after `start`."""
@@ -102,9 +104,9 @@ class Selector:
 
     def _inside(self, tag: re.Match) -> str:
         markup, start, depth = tag.string, tag.end(), 1
-        if markup[start - 2] == "/":
+        if _closes_itself(tag):
             return ""
-        for other in self._same_name.finditer(markup, start):
+        for other in filterfalse(_closes_itself, self._same_name.finditer(markup, start)):
             depth += -1 if other.lastindex else 1
             if not depth:
                 return markup[start : other.start()]
@@ -141,6 +143,11 @@ def readable(markup: str, escaped: bool = False) -> str:
     return re.sub("\n\n\n+", "\n\n", text.replace(" \n", "\n").replace("\n ", "\n")).strip(" \n")
 
 
+def _closes_itself(tag: re.Match) -> bool:
+    """A slash at the end of an unquoted value belongs to the value."""
+    return tag[0][-2] == "/" and bool(_SELF_CLOSED.fullmatch(tag[0]))
+
+
 def _decode(text: str) -> str:
     try:
         return unescape(text)

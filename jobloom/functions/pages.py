@@ -4,6 +4,7 @@ Spark cannot prune columns inside a UDF, so callers name the fields that they ne
 are looked for. Everything beyond finding text (salaries, dates, JSON) is left to Spark expressions.
 """
 
+import json
 import sys
 from collections.abc import Callable, Sequence
 from functools import cache
@@ -119,7 +120,8 @@ def detail_elements(html: ColumnOrName, elements: Sequence[str]) -> Column:
         shown = markup.visible(page) if readers else ""
         found = {name: read(shown) for name, read in readers.items()}
         if "json_scripts" in elements:
-            found["json_scripts"] = markup.scripts(page, "application/ld+json")
+            scripts = markup.scripts(page, "application/ld+json")
+            found["json_scripts"] = list(map(_without_repeated_keys, scripts))
         return found
 
     members = ", ".join(f"{name}: {_DETAIL_TYPES.get(name, 'string')}" for name in elements)
@@ -135,6 +137,31 @@ def readable_text(description: ColumnOrName, escaped: ColumnOrName) -> Column:
     return _batched(make_readable, "string")(description, escaped)
 
 
+def _without_repeated_keys(script: str) -> str:
+    """JSON lets a key repeat and the last value count, but by default Spark's parser does not."""
+    repeats = []
+
+    def members(pairs: list[tuple]) -> dict:
+        unique = dict(pairs)
+        repeats.append(len(unique) < len(pairs))
+        return unique
+
+    try:
+        value = json.loads(script, object_pairs_hook=members, parse_float=str.encode)
+        return _as_json(value) if any(repeats) else script
+    except (ValueError, RecursionError):
+        return script
+
+
+def _as_json(value: object) -> str:
+    """Like `json.dumps`, but fractions come as bytes and keep their exact spelling."""
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json.dumps(k)}:{_as_json(v)}" for k, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_as_json, value)) + "]"
+    return value.decode() if isinstance(value, bytes) else json.dumps(value)
+
+
 def _batched(read: Callable, returns: str) -> Callable[..., Column]:
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)

@@ -10,8 +10,10 @@ from jobloom.functions.keys import posting_key, shard_id
 from jobloom.functions.pages import search_cards
 from jobloom.functions.salary import parse_exact_pay, parse_salary
 from jobloom.functions.text import character_grams, listed_names, strip, word_key
+from jobloom.operators.details import parse_details
 from jobloom.operators.records import parse_lines
-from tests.support.samples import card, table
+from tests.support.plans import settings
+from tests.support.samples import card, script, table
 from tests.support.tables import utc
 
 
@@ -110,3 +112,12 @@ def test_line_statuses(spark):
     expected = {text: status for status, lines in statuses.items() for text in lines}
     found = parse_lines(texts(spark, expected)).select("line_text", "line_status").collect()
     assert dict(found) == expected
+
+
+def test_the_last_of_a_repeated_json_key_counts_in_a_plain_session(spark):
+    pay = '"baseSalary": {"value": {"minValue": 1, "minValue": 9007199254740993.25}}'
+    block = f'{{"@type": "JobPosting", "title": "Old", {pay}, "title": "Né\\u00e9"}}'
+    pages = table(spark, "detail_pages", [(1, "a", script(block)), (2, "b", script(block + "}"))])
+    with settings(spark, {"spark.sql.variant.allowDuplicateKeys": "false"}):
+        found = parse_details(pages, "title", "pay_min").select("title", "pay_min").collect()
+    assert found == [("Néé", Decimal("9007199254740993.25")), (None, None)]

@@ -17,6 +17,9 @@ NOTE = Selector("div.note")
     ("html", "text"),
     [
         ('<div class="note"> a <b>b</b>c\xa0</div>', "a bc"),
+        ('<div class="note" data-u=/jobs/1/>a</div>b', "a"),
+        ('<div class="note"><div data-u=/>a</div>b</div>c', "ab"),
+        ('<div class="note"><div title="u=v"/>a</div>b', "a"),
         ("<DIV id=x CLASS = 'wide\n note'>a</DIV >b", "a"),
         ("<div class=note>a</div>", "a"),
         ('<div class="note"></div>', ""),
