@@ -1,13 +1,14 @@
 """The themes of job descriptions, by latent Dirichlet allocation."""
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.text import has_words
 from jobloom.models.features import word_terms
+from jobloom.operators.keyed import first_per_key
 from jobloom.schemas import MARKET
 from jobloom.sources.storage import checkpoint
 from jobloom.sources.tables import empty_table, read_table
@@ -25,36 +26,40 @@ _RESULT = (
     "weight double, lift double"
 )
 
+# Words are hashed into this many slots, so every word counts and the model's size is fixed.
+_SLOTS = 1 << 16
+_TOP_WORDS = 8
+
 
 def discover_topics(
-    postings: DataFrame,
-    topics: int = 10,
-    vocabulary_size: int = 20_000,
-    max_word_share: float = 0.2,
-    seed: int = 7,
+    postings: DataFrame, topics: int = 10, max_word_share: float = 0.2, seed: int = 7
 ) -> DataFrame:
     """Each topic's mean `weight` in each market, and its `lift` over its weight in all postings.
 
     Stock sentences, and words found in more than `max_word_share` of the descriptions, are left
-    out. That needs no stop list, and so works in any language.
+    out. That needs no stop list, and so works in any language. The postings that have no other
+    word get no topic; a market's row with a null `topic` counts them.
     """
-    texts = checkpoint(_distinctive_words(postings))
-    vectorizer = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        vocabSize=vocabulary_size,
-        minDF=0,
-        maxDF=max_word_share,
-    ).fit(texts)
-    if not vectorizer.vocabulary:
-        return empty_table(postings.sparkSession, _RESULT)
-
-    vectors = checkpoint(vectorizer.transform(texts).drop("words"))
-    # Online training in twenty steps of a tenth each sees every description about twice.
-    lda = LDA(k=topics, maxIter=20, subsamplingRate=0.1, learningOffset=1.0, seed=seed).fit(vectors)
-    vocabulary = F.split(F.lit(" ".join(vectorizer.vocabulary)), " ")
-    top_words = F.array_join(F.transform("termIndices", lambda index: vocabulary[index]), ", ")
-    names = lda.describeTopics(8).select("topic", top_words.alias("top_words"))
+    texts = checkpoint(_without_common_words(_distinctive_words(postings), max_word_share))
+    has_topic = F.size("words") > 0
+    unassigned = texts.where(~has_topic).groupBy(*MARKET).agg(F.count("*").alias("postings"))
+    report = empty_table(postings.sparkSession, _RESULT)
+    if not texts.where(has_topic).isEmpty():
+        report = _weigh_topics(texts.where(has_topic), topics, seed)
+    return report.unionByName(unassigned, allowMissingColumns=True)
+
+
+def description_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The themes of the descriptions, and how their weight differs between markets."""
+    return discover_topics(read_table(spark, tables_dir, "job_postings"))
+
+
+def _weigh_topics(texts: DataFrame, topics: int, seed: int) -> DataFrame:
+    hashed = texts.select(*MARKET, F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
+    hashing = HashingTF(inputCol="hashes", outputCol="features", numFeatures=_SLOTS)
+    vectors = checkpoint(hashing.transform(hashed).drop("hashes"))
+    # Every step is a pass over the whole corpus, not over a mini-batch.
+    lda = LDA(k=topics, maxIter=20, subsamplingRate=1.0, learningOffset=1.0, seed=seed).fit(vectors)
 
     mix = vector_to_array(F.col("topicDistribution"))
     everywhere = Window.partitionBy("topic")
@@ -62,27 +67,45 @@ def discover_topics(
     return (
         lda.transform(vectors)
         .select(*MARKET, F.posexplode(mix).alias("topic", "part"))
-        # A description made only of boilerplate has no mix at all.
-        .where(F.col("part") > 0)
         .groupBy(*MARKET, "topic")
         .agg(F.count("*").alias("postings"), F.sum("part").alias("total"))
         .withColumn("weight", F.col("total") / F.col("postings"))
         .withColumn("lift", F.col("weight") / overall)
-        .join(names, "topic")
+        .join(_top_words(lda.describeTopics(_TOP_WORDS), texts), "topic", "left")
         .select(*MARKET, "topic", "top_words", "postings", "weight", "lift")
     )
 
 
-def description_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The themes of the descriptions, and how their weight differs between markets."""
-    return discover_topics(read_table(spark, tables_dir, "job_postings"))
+def _top_words(described: DataFrame, texts: DataFrame) -> DataFrame:
+    """Name each topic's heaviest slots after the commonest word in each."""
+    counts = texts.select(F.explode("words").alias("word")).groupBy("word").count()
+    slotted = counts.withColumn("slot", F.pmod(F.hash(F.xxhash64("word")), _SLOTS))
+    names = first_per_key(slotted, ["slot"], [-F.col("count"), "word"])
+    ranked = described.select("topic", F.posexplode("termIndices").alias("rank", "slot"))
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    top_words = F.array_join(in_order, ", ").alias("top_words")
+    return ranked.join(names, "slot").groupBy("topic").agg(top_words)
+
+
+def _without_common_words(texts: DataFrame, max_share: float) -> DataFrame:
+    """The share bounds the number of common words at a few times an average description's."""
+    texts = checkpoint(texts)
+    described = texts.agg(F.count_if(F.size("words") > 0)).scalar()
+    common = (
+        texts.select(F.explode(F.array_distinct("words")).alias("word"))
+        .groupBy("word")
+        .count()
+        .where(F.col("count") > described * max_share)
+    )
+    listed = [row.word for row in common.collect()]
+    return texts.withColumn("words", F.filter("words", lambda word: ~word.isin(listed)))
 
 
 def _distinctive_words(postings: DataFrame) -> DataFrame:
     """The words of each description outside the sentences that many descriptions repeat."""
     sentences = F.array_distinct(F.split("description", _SENTENCE_END)).alias("sentences")
-    texts = postings.where(has_words("description")).select(*MARKET, sentences)
-    described = texts.agg(F.count("*")).scalar()
+    texts = postings.select(*MARKET, sentences)
+    described = postings.agg(F.count_if(has_words("description"))).scalar()
     least_repeats = F.greatest(described * _STOCK_SHARE, F.lit(_STOCK_REPEATS))
     stock = (
         texts.select(F.explode_outer("sentences").alias("sentence"))

@@ -198,9 +198,18 @@ def test_topics_recover_planted_themes(spark):
     rows += [
         record("u", category="oven", description=text) for text in (None, "?", "We offer fruit.")
     ]
-    found = topics.discover_topics(table(spark, "job_postings", rows), topics=6).collect()
+    report = topics.discover_topics(table(spark, "job_postings", rows), topics=6).collect()
+    assert [(row.category, row.postings) for row in report if row.topic is None] == [("oven", 3)]
+    found = [row for row in report if row.topic is not None]
     for name, market in grouped(found, lambda row: row.category).items():
         on_theme = [r for r in market if set(r.top_words.split(", ")) <= set(themes[name])]
         assert sum(row.weight for row in market) == pytest.approx(1)
         assert sum(row.weight for row in on_theme) > 0.8 and max(r.lift for r in on_theme) > 2
     assert len(found) == 3 * 6
+
+
+def test_every_description_gets_topics_however_many_words_there_are(spark):
+    texts = [" ".join(f"w{n}x{k}" for k in range(1 + n % 2 * 49)) for n in range(1000)]
+    postings = table(spark, "job_postings", [record("u", description=text) for text in texts])
+    report = topics.discover_topics(postings, topics=2).collect()
+    assert sorted((row.topic, row.postings) for row in report) == [(0, 1000), (1, 1000)]
