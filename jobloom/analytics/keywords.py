@@ -1,45 +1,56 @@
-"""Which search keywords find the same postings, and how few of them would do."""
+"""Which search keywords find the same postings, and how few of them would do.
+
+Keywords in shard lines are free text, so a posting may have any number. They are never gathered.
+"""
 
 from collections import Counter
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobloom.functions.columns import translate_values
 from jobloom.functions.keys import posting_key
+from jobloom.operators.keyed import lookup
 from jobloom.operators.records import union_sources
-from jobloom.sources.storage import checkpoint
+from jobloom.sources.storage import materialize
 from jobloom.sources.tables import read_tables
 
 # Keywords weighed per pass of the cover. A pass collects at most 2**16 counts, whatever the data.
 _CONTENDERS = 16
 
+# A posting's keywords are paired in tiles of about this many by this many.
+_TILE = 64
+
 _COVER = (
     "step int, keyword string, new_postings bigint, covered_postings bigint, covered_share double"
 )
 
 
-def keyword_sets(records: DataFrame) -> DataFrame:
-    """Each sorted set of `keywords` that finds a posting, with the number of such `postings`.
-
-    A set is no larger than the catalogue, and there are far fewer sets than postings.
-    """
-    found = records.select(posting_key().alias("posting_key"), "keyword").dropna()
-    per_posting = found.groupBy("posting_key").agg(
-        F.sort_array(F.collect_set("keyword")).alias("keywords")
-    )
-    return checkpoint(per_posting.groupBy("keywords").agg(F.count("*").alias("postings")))
+def keyword_finds(records: DataFrame) -> DataFrame:
+    """Each `posting_key` with each `keyword` that finds it, stored for repeated reading."""
+    found = records.select(posting_key().alias("posting_key"), "keyword")
+    return materialize(found.dropna().distinct())
 
 
-def measure_overlap(sets: DataFrame) -> DataFrame:
-    """From `keyword_sets`, the Jaccard index of every two keywords that share a posting."""
-    later_keywords = F.slice("keywords", F.col("place") + 2, F.size("keywords"))
-    sizes = _postings_per_keyword(sets)
+def measure_overlap(finds: DataFrame) -> DataFrame:
+    """From `keyword_finds`, the Jaccard index of every two keywords that share a posting."""
+    shared = finds.groupBy("posting_key").count().where(F.col("count") > 1)
+    tiles = F.ceil(F.col("count") / _TILE)
+    tiled = lookup(finds, shared, ["posting_key"], "inner").select(
+        "posting_key",
+        "keyword",
+        F.pmod(F.xxhash64("keyword"), tiles),
+        F.explode(F.sequence(F.lit(0), tiles - 1)),
+    )
+    first = tiled.toDF("posting_key", "keyword_a", "tile_a", "tile_b")
+    second = tiled.toDF("posting_key", "keyword_b", "tile_b", "tile_a")
+    sizes = _postings_per_keyword(finds)
     either = F.col("postings_a") + F.col("postings_b") - F.col("shared")
     return (
-        sets.select("*", F.posexplode("keywords").alias("place", "keyword_a"))
-        .withColumn("keyword_b", F.explode(later_keywords))
+        first.join(second, ["posting_key", "tile_a", "tile_b"])
+        .where(F.col("keyword_a") < F.col("keyword_b"))
         .groupBy("keyword_a", "keyword_b")
-        .agg(F.sum("postings").alias("shared"))
+        .agg(F.count("*").alias("shared"))
         .join(sizes.toDF("keyword_a", "postings_a"), "keyword_a")
         .join(sizes.toDF("keyword_b", "postings_b"), "keyword_b")
         .select("keyword_a", "keyword_b", "postings_a", "postings_b", "shared")
@@ -47,30 +58,32 @@ def measure_overlap(sets: DataFrame) -> DataFrame:
     )
 
 
-def choose_cover(sets: DataFrame, target_share: float = 0.8) -> DataFrame:
-    """From `keyword_sets`, greedily pick keywords until they find `target_share` of all postings.
+def choose_cover(finds: DataFrame, target_share: float = 0.8) -> DataFrame:
+    """From `keyword_finds`, greedily pick keywords until they find `target_share` of all postings.
 
     Each step takes the keyword that finds the most postings not found yet, the smallest on a tie.
     """
-    total = sets.agg(F.sum("postings")).first()[0] or 0
+    total = finds.select("posting_key").distinct().count()
     steps, covered = [], 0
     while covered < total and covered / total < target_share:
-        chosen = _array([keyword for _, keyword, *_ in steps])
-        for keyword, gain in _next_choices(sets.where(~F.arrays_overlap("keywords", chosen))):
+        if steps:
+            found = finds.where(F.col("keyword").isin([keyword for _, keyword, *_ in steps]))
+            finds = materialize(finds.join(found.select("posting_key"), "posting_key", "left_anti"))
+        for keyword, gain in _next_choices(finds):
             if covered / total < target_share:
                 covered += gain
                 steps.append((len(steps) + 1, keyword, gain, covered, covered / total))
-    return sets.sparkSession.createDataFrame(steps, _COVER)
+    return finds.sparkSession.createDataFrame(steps, _COVER)
 
 
 def keyword_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pairs of search keywords that return the same postings, across all sources."""
-    return measure_overlap(_keyword_sets_of_tables(spark, tables_dir))
+    return measure_overlap(_finds_in_tables(spark, tables_dir))
 
 
 def keyword_cover(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A short list of search keywords that still finds four fifths of all postings."""
-    return choose_cover(_keyword_sets_of_tables(spark, tables_dir))
+    return choose_cover(_finds_in_tables(spark, tables_dir))
 
 
 def _next_choices(uncovered: DataFrame) -> list[tuple[str, int]]:
@@ -81,8 +94,10 @@ def _next_choices(uncovered: DataFrame) -> list[tuple[str, int]]:
     """
     leaders = _postings_per_keyword(uncovered).orderBy(F.desc("postings"), "keyword")
     ranking = [(-gain, keyword) for keyword, gain in leaders.take(_CONTENDERS + 1)]
-    contenders = _array([keyword for _, keyword in ranking[:_CONTENDERS]])
-    groups = uncovered.groupBy(F.array_intersect("keywords", contenders)).sum("postings").collect()
+    bits = {keyword: 1 << place for place, (_, keyword) in enumerate(ranking[:_CONTENDERS])}
+    finders = F.bit_or(translate_values("keyword", bits)).alias("finders")
+    contested = uncovered.where(F.col("keyword").isin(*bits)).groupBy("posting_key").agg(finders)
+    groups = contested.groupBy("finders").count().collect()
 
     gains = Counter({keyword: -loss for loss, keyword in ranking[:_CONTENDERS]})
     best_outsider = ranking[_CONTENDERS] if len(ranking) > _CONTENDERS else (0, "")
@@ -90,22 +105,17 @@ def _next_choices(uncovered: DataFrame) -> list[tuple[str, int]]:
     while (best := min((-gain, keyword) for keyword, gain in gains.items())) < best_outsider:
         choice = best[1]
         choices.append((choice, gains[choice]))
-        for keywords, postings in groups:
-            if choice in keywords:
-                gains.subtract(dict.fromkeys(keywords, postings))
-        groups = [group for group in groups if choice not in group[0]]
+        for found_by, postings in groups:
+            if found_by & bits[choice]:
+                gains.subtract({keyword: postings for keyword in bits if found_by & bits[keyword]})
+        groups = [group for group in groups if not group[0] & bits[choice]]
     return choices
 
 
-def _postings_per_keyword(sets: DataFrame) -> DataFrame:
-    each = sets.withColumn("keyword", F.explode("keywords"))
-    return each.groupBy("keyword").agg(F.sum("postings").alias("postings"))
+def _postings_per_keyword(finds: DataFrame) -> DataFrame:
+    return finds.groupBy("keyword").agg(F.count("*").alias("postings"))
 
 
-def _keyword_sets_of_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _finds_in_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     postings, lines = read_tables(spark, tables_dir, "job_postings", "shard_lines")
-    return keyword_sets(union_sources(postings, lines))
-
-
-def _array(keywords: list[str]) -> Column:
-    return F.lit(keywords).cast("array<string>")
+    return keyword_finds(union_sources(postings, lines))
