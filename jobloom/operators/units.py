@@ -99,13 +99,17 @@ def in_slice(countries: str | None, categories: str | None, substring: bool = Fa
 
 @dataclass(frozen=True)
 class Selection:
-    """The searches that a run covers: named countries and categories, or slice N of M."""
+    """The searches that a run covers: named countries and categories, or slice N of M.
+
+    With `substring`, a name selects every country or category that contains it.
+    """
 
     countries: str | None = None
     categories: str | None = None
     device_no: int | None = None
     device_count: int | None = None
     full_countries: bool = False
+    substring: bool = False
 
     def __post_init__(self) -> None:
         if (self.device_no is None) != (self.device_count is None):
@@ -115,15 +119,29 @@ class Selection:
         if self.device_no is not None and not 1 <= self.device_no <= self.device_count:
             raise ValueError(f"There is no slice {self.device_no} of {self.device_count}.")
 
-    def units(self, taxonomy: DataFrame, countries: DataFrame) -> DataFrame:
-        """The selected rows of the unit matrix. Raises ValueError for an unknown country."""
-        if self.countries and (unknown := unknown_countries(self.countries, countries)):
+    @property
+    def device_id(self) -> str | None:
+        """The device that a slice belongs to unless another is named."""
+        return None if self.device_no is None else f"dev{self.device_no}"
+
+    def matrix(self, taxonomy: DataFrame, countries: DataFrame) -> DataFrame:
+        """All units in the selected countries, saying of each whether it is `owned`.
+
+        Raises ValueError for a whole name that is no country's.
+        """
+        whole_names = self.countries and not self.substring
+        if whole_names and (unknown := unknown_countries(self.countries, countries)):
             raise ValueError(f"Unknown countries: {', '.join(unknown)}")
         full = self.full_countries or bool(self.countries)
         units = build_units(taxonomy, country_list(countries, full))
+        owned = in_slice(None, self.categories, self.substring)
         if self.device_no is not None:
-            units = units.where(slice_of(self.device_count) == self.device_no)
-        return filter_slice(units, self.countries, self.categories)
+            owned &= slice_of(self.device_count) == self.device_no
+        return filter_slice(units, self.countries, None, self.substring).withColumn("owned", owned)
+
+    def units(self, taxonomy: DataFrame, countries: DataFrame) -> DataFrame:
+        """The owned rows of the `matrix`."""
+        return self.matrix(taxonomy, countries).where("owned").drop("owned")
 
 
 ALL_UNITS = Selection(full_countries=True)

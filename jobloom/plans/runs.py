@@ -12,7 +12,7 @@ from jobloom.operators.countries import resolve_countries
 from jobloom.operators.keyed import lookup, spread
 from jobloom.operators.units import is_selected, job_list, slice_of, unit_index
 from jobloom.schemas import SEARCH
-from jobloom.sources.data_folder import DataFolder
+from jobloom.sources.reports import Reports
 from jobloom.sources.storage import checkpoint
 from jobloom.sources.tables import read_table, read_tables
 
@@ -34,18 +34,18 @@ def check_requests(requests: DataFrame, countries: DataFrame) -> DataFrame:
     )
 
 
-def run_units(checked: DataFrame, taxonomy: DataFrame) -> DataFrame:
+def run_units(checked: DataFrame, taxonomy: DataFrame, substring: bool = False) -> DataFrame:
     """The whole unit matrix of every accepted run, saying of each unit whether it is `owned`.
 
     A run with a slice number owns that slice, whatever its categories, as collectors work it out.
-    Any other run owns the units of the categories that it selects.
+    Any other run owns the units of the categories that it names, whole or as a `substring`.
     """
     jobs = (
         spread(checked.where(F.col("status") == "ok"), "run_id")
         .withColumn("jobs", job_list(taxonomy).scalar())
         .select("*", F.posexplode("jobs").alias("job_idx", "job"))
         .select("*", "job.*")
-        .withColumn("selected", is_selected("category", F.col("categories_spec")))
+        .withColumn("selected", is_selected("category", F.col("categories_spec"), substring))
     )
     units = jobs.select("*", F.posexplode("countries").alias("country_pos", "country"))
     in_slice = slice_of(F.col("device_count")) == F.col("device_no")
@@ -67,13 +67,20 @@ def plan_runs(units: DataFrame, cursors: DataFrame) -> DataFrame:
     )
 
 
-def count_run_units(checked: DataFrame, units: DataFrame) -> DataFrame:
-    """For each accepted run, how many of its `run_units` it owns and how many there are."""
-    counts = units.groupBy("run_id").agg(
-        F.count_if("owned").alias("units_owned"), F.count("*").alias("units_total")
+def count_run_units(checked: DataFrame, taxonomy: DataFrame, substring: bool = False) -> DataFrame:
+    """How many of its `run_units` each accepted run owns, out of how many, without listing them."""
+    countries = F.size("countries").cast("bigint")
+    total = F.size("jobs") * countries
+    in_slice = F.floor((total - F.col("device_no")) / F.col("device_count")) + 1
+    selected = F.filter(
+        "jobs", lambda job: is_selected(job["category"], F.col("categories_spec"), substring)
+    )
+    owned = F.coalesce(in_slice, F.size(selected) * countries)
+    return (
+        checked.where(F.col("status") == "ok")
+        .withColumn("jobs", job_list(taxonomy).scalar())
+        .select("run_id", "device_id", owned.alias("units_owned"), total.alias("units_total"))
     )
-    accepted = checked.where(F.col("status") == "ok").select("run_id", "device_id")
-    return accepted.join(counts, "run_id", "left").fillna(0)
 
 
 def run_request_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,29 +88,29 @@ def run_request_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _checked(spark, tables_dir).select("run_id", "status", "device_id", "shard_id")
 
 
-def country_resolve(spark: SparkSession, tables_dir: str) -> DataFrame:
+def country_resolve(
+    spark: SparkSession, tables_dir: str, report_dir: str | None = None
+) -> DataFrame:
     """Each run's countries in order. Runs that name an unknown one are reported and left out."""
     runs = _checked(spark, tables_dir)
-    refused = F.size("unknown_countries") > 0
-    DataFolder.scratch(spark).report(
-        "refused_runs", runs.where(refused).select("run_id", "unknown_countries")
-    )
+    is_refused = F.size("unknown_countries") > 0
+    refused = runs.where(is_refused).select("run_id", "unknown_countries")
+    Reports(spark, report_dir).write("refused_runs", refused)
     entries = F.posexplode("countries").alias("country_pos", "country")
-    return runs.where(~refused).select("run_id", entries)
+    return runs.where(~is_refused).select("run_id", entries)
 
 
-def run_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_plan(spark: SparkSession, tables_dir: str, report_dir: str | None = None) -> DataFrame:
     """The searches that each valid run owns and where each resumes. Their counts are reported."""
     checked = checkpoint(_checked(spark, tables_dir))
-    units = run_units(checked, read_table(spark, tables_dir, "taxonomy"))
-    DataFolder.scratch(spark).report("run_units", count_run_units(checked, units))
-    return plan_runs(units, read_table(spark, tables_dir, "saved_cursors"))
+    taxonomy, cursors = read_tables(spark, tables_dir, "taxonomy", "saved_cursors")
+    Reports(spark, report_dir).write("run_units", count_run_units(checked, taxonomy))
+    return plan_runs(run_units(checked, taxonomy), cursors)
 
 
 def run_unit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many searches each valid run owns, out of how many in its matrix."""
-    checked = _checked(spark, tables_dir)
-    return count_run_units(checked, run_units(checked, read_table(spark, tables_dir, "taxonomy")))
+    return count_run_units(_checked(spark, tables_dir), read_table(spark, tables_dir, "taxonomy"))
 
 
 def _checked(spark: SparkSession, tables_dir: str) -> DataFrame:

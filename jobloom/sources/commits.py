@@ -27,7 +27,7 @@ class Commits:
     def published(self, since: str | None = None) -> list[str]:
         """The folders of complete commits, oldest first, from the last one labelled `since` on."""
         markers = matching_paths(self.spark, f"{self.root}/commit=*/{_MARKER}*")
-        starts = [n for n, marker in enumerate(markers) if since and marker.endswith(since)]
+        starts = [n for n, marker in enumerate(markers) if marker.rpartition(_MARKER)[2] == since]
         return [marker.rpartition("/")[0] for marker in markers[max(starts, default=0) :]]
 
     def has(self, label: str) -> bool:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobloom.operators.cursors import apply_cursor_events
 from jobloom.schemas import TABLES
 from jobloom.sources.commits import Commits
 from jobloom.sources.formats import file_name
@@ -13,7 +14,7 @@ CURSOR_STATE = f"{TABLES['saved_cursors']}, last_seq bigint"
 
 
 class CursorStore:
-    """A Parquet table that one job at a time replaces as a whole.
+    """A Parquet table that one job at a time replaces as a whole, or adds events to.
 
     Beside the cursors it remembers resets, as rows with a null `next_start`, so that an event that
     arrives late cannot undo one. Until a first version is published, the per-device JSON files in
@@ -27,8 +28,13 @@ class CursorStore:
 
     def state(self) -> DataFrame:
         """Cursors and resets, with the `last_seq` of the event behind each, if there was one."""
-        if published := self.commits.published():
-            return self.spark.read.schema(CURSOR_STATE).parquet(published[-1])
+        if published := self.commits.published(since=""):
+            whole, *later = published
+            state = self.spark.read.schema(CURSOR_STATE).parquet(whole)
+            if not later:
+                return state
+            events = self.spark.read.schema(TABLES["cursor_events"]).parquet(*later)
+            return apply_cursor_events(state, events)
         if self.inherited:
             return as_cursor_state(read_cursor_files(self.spark, self.inherited))
         return empty_table(self.spark, CURSOR_STATE)
@@ -42,6 +48,13 @@ class CursorStore:
         with self.commits.writing() as folder:
             as_cursor_state(state).write.parquet(folder)
 
+    def record(self, events: DataFrame, label: str) -> None:
+        """Change the table by storing only some events. Readers fold them into the rest."""
+        if not self.commits.published():
+            self.replace(self.state())
+        with self.commits.writing(label) as folder:
+            events.write.parquet(folder)
+
 
 def as_cursor_state(cursors: DataFrame) -> DataFrame:
     """Give plain cursors, which no event produced, a null `last_seq`."""

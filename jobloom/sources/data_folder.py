@@ -1,32 +1,30 @@
 """The folder in which ingest and merge keep their state."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.sources.commits import Commits
 from jobloom.sources.cursor_store import CursorStore
 from jobloom.sources.datasets import RecordDataset
-from jobloom.sources.formats import write_rows
+from jobloom.sources.reports import Reports
 from jobloom.sources.shards import Shards
 from jobloom.sources.storage import new_scratch_folder
 
-log = logging.getLogger(__name__)
-
 
 class DataFolder:
     """Shards, cursors, the canonical dataset and reports under one shared path.
 
     A folder that single-machine collectors filled works as it is: its `jobs.jsonl`, `jobs.csv`,
-    `shards/jobs.*.jsonl` and `checkpoints/*.json` are read and never changed.
+    `shards/jobs.*.jsonl` and `checkpoints/*.json` are read and never changed. With `report_dir`,
+    reports go there instead.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, report_dir: str | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.shards = Shards(spark, f"{self.path}/shards")
         self.cursors = CursorStore(spark, f"{self.path}/cursors", f"{self.path}/checkpoints")
         self.canonical = self.dataset("canonical", inherited=f"{self.path}/jobs")
+        self.reports = Reports(spark, report_dir or f"{self.path}/reports")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "DataFolder":
@@ -43,10 +41,3 @@ class DataFolder:
         with Commits(self.spark, f"{self.path}/tables/{name}").writing() as folder:
             rows.write.parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
-
-    def report(self, name: str, rows: DataFrame) -> str:
-        """Keep a report as JSON lines under `reports/NAME`, and return where it went."""
-        with Commits(self.spark, f"{self.path}/reports/{name}").writing() as folder:
-            write_rows(rows, folder, "jsonl")
-        log.info("Wrote the %s report to %s", name, folder)
-        return folder

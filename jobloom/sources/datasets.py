@@ -17,9 +17,12 @@ from jobloom.sources.formats import (
     with_file_position,
     write_rows,
 )
-from jobloom.sources.storage import checkpoint, is_file
+from jobloom.sources.storage import checkpoint, is_file, read_pointer, write_pointer
 from jobloom.sources.tables import empty_table
 
+# A file beside each copy's versions. Its one line names the folder of the current version.
+POINTER = "_CURRENT"
+
 
 @dataclass(frozen=True)
 class StagedVersion:
@@ -39,13 +42,14 @@ class StagedVersion:
     def publish(self) -> None:
         """Make this the version that readers see."""
         for commits, folder in self.folders.items():
-            commits.publish(folder)
+            _make_current(commits, folder)
 
 
 class RecordDataset:
     """A dataset that is replaced as a whole. Earlier versions stay readable in their folders.
 
-    Until a first version is published, a plain file named `inherited.FORMAT` stands in for it.
+    Any tool finds a copy's current version through its `POINTER`. Until a first version is
+    published, a plain file named `inherited.FORMAT` stands in for it.
     """
 
     def __init__(
@@ -81,9 +85,17 @@ class RecordDataset:
         return version.rows.select(*records.columns)
 
     def adopt(self, records: DataFrame) -> None:
-        """Start from records that are kept elsewhere, writing only what jobs read: JSON lines."""
-        with self.copies["jsonl"].writing() as folder:
-            write_rows(records.select(*RECORD_FIELDS), folder, "jsonl")
+        """Start from records that are unique on URL, writing only what jobs read: JSON lines."""
+        folder = self.copies["jsonl"].begin()
+        write_rows(records.select(*RECORD_FIELDS), folder, "jsonl")
+        _make_current(self.copies["jsonl"], folder)
+
+    def current_folder(self, file_format: str = "jsonl") -> str | None:
+        """The folder of the published version that is in force, if there is one."""
+        commits = self.copies[file_format]
+        if name := read_pointer(self.spark, f"{commits.root}/{POINTER}"):
+            return f"{commits.root}/{name}"
+        return max(commits.published(), default=None)
 
     def exists(self) -> bool:
         """Whether there is a version to read."""
@@ -114,8 +126,12 @@ class RecordDataset:
         return read_lines(self.spark, self._current("jsonl"), source=F.lit(CANONICAL))
 
     def _current(self, file_format: str) -> list[str]:
-        published = self.copies[file_format].published()
-        if published or not self.inherited:
-            return published[-1:]
+        if folder := self.current_folder(file_format):
+            return [folder]
         plain_file = f"{self.inherited}.{file_format}"
-        return [plain_file] if is_file(self.spark, plain_file) else []
+        return [plain_file] if self.inherited and is_file(self.spark, plain_file) else []
+
+
+def _make_current(commits: Commits, folder: str) -> None:
+    commits.publish(folder)
+    write_pointer(commits.spark, f"{commits.root}/{POINTER}", folder.rpartition("/")[2])

@@ -68,36 +68,41 @@ def read_rows(
 
 
 def read_lines(
-    spark: SparkSession,
-    paths: Sequence[str],
-    source: Column,
-    folder_order: Sequence[str] = (),
-    **options: str,
+    spark: SparkSession, paths: Sequence[str], source: Column, only: Column | None = None
 ) -> DataFrame:
-    """Each non-blank `line_text` of some files, with the name of its `source` and its position."""
-    scan = spark.read.options(**options).text(list(paths), lineSep="\n") if paths else None
-    # Folders without files give no partition columns.
-    if scan is None or not set(folder_order) <= set(scan.columns):
+    """Each `line_text` of the files under some paths, with its `source`'s name and its position.
+
+    With `only`, the files of any other source are not opened.
+    """
+    if not paths:
         return empty_table(spark, f"source string, line_text string, {FILE_POSITION}")
-    return with_file_position(scan.where(~is_blank("value")), *folder_order).select(
+    scan = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
+    return with_file_position(scan if only is None else scan.where(source == only)).select(
         source.alias("source"), F.col("value").alias("line_text"), "_block", "_row"
     )
 
 
 def file_name() -> Column:
     """The name of the file that a scanned row came from. Spark reports it percent-encoded."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return _unquote(F.col("_metadata.file_name"))
+
 
+def folder_value() -> Column:
+    """The value in the name of the `KEY=VALUE` folder that a scanned row came from."""
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    return _unquote(_unquote(F.substring_index(folder, "=", -1)))
 
-def with_file_position(scan: DataFrame, *folder_order: str) -> DataFrame:
+
+def with_file_position(scan: DataFrame) -> DataFrame:
     """Add the `_block` and `_row` that put the rows of a file scan back in their written order.
 
-    A block is one split of one file. Shorter names go first because part numbers outgrow their
-    padding. `folder_order` names partition columns that order the folders.
+    A block is one split of one file. Files that Spark wrote follow in the order of their commits.
+    Shorter names go first because part numbers outgrow their padding.
     """
     name = F.col("_metadata.file_name")
+    commit = F.substring_index(F.substring_index("_metadata.file_path", "/commit=", -1), "/", 1)
     block = F.struct(
-        F.concat_ws("/", *folder_order).alias("folder"),
+        F.when(name.startswith("part-"), commit).otherwise("").alias("folder"),
         F.length(name).alias("name_length"),
         name.alias("name"),
         F.col("_metadata.file_block_start").alias("start"),
@@ -105,6 +110,10 @@ def with_file_position(scan: DataFrame, *folder_order: str) -> DataFrame:
     return scan.withColumns({"_block": block, "_row": F.monotonically_increasing_id()})
 
 
+def _unquote(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def _is_csv(file_format: str) -> bool:
     if file_format not in FILE_FORMATS:
         raise ValueError(f"Unknown file format {file_format!r}; use one of {FILE_FORMATS}.")

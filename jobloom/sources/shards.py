@@ -5,14 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.functions.keys import shard_file_name, shard_of_file
+from jobloom.functions.keys import shard_file_name, shard_id, shard_of_file
 from jobloom.operators.numbering import sort_and_fix
 from jobloom.sources.commits import Commits
-from jobloom.sources.formats import file_name, for_each_format, read_lines, read_rows, write_rows
+from jobloom.sources.formats import (
+    file_name,
+    folder_value,
+    for_each_format,
+    read_lines,
+    read_rows,
+    write_rows,
+)
 from jobloom.sources.storage import matching_paths
 
-_FOLDER_COLUMNS = "commit string, file_format string, file_name string"
-
 
 class Shards:
     """The shards under one folder.
@@ -36,45 +41,54 @@ class Shards:
     ) -> int:
         """Append `columns` of each row to the shard that its `shard_id` names; return the count.
 
-        Rows are laid out by ranges of shard and `order`, so that a busy shard is written by many
-        tasks while a quiet one still gets a single file. No rows means no commit.
+        Rows follow `order`, or else the order that they came in. They are laid out by ranges, so
+        that a busy shard is written by many tasks while a quiet one still gets a single file. The
+        columns may have any names and types. No rows means no commit.
         """
-        ordered = sort_and_fix(rows, ["shard_id", *(order or columns)])
+        place = F.struct(*order) if order else F.monotonically_increasing_id()
+        packed = rows.select("shard_id", place.alias("place"), F.struct(*columns).alias("values"))
+        ordered = sort_and_fix(packed, ["shard_id", "place"])
         count = ordered.count()
+        # The folders' key must not be a column too. Readers only look at its value.
+        key = "file_name"
+        while key in map(str.lower, columns):
+            key += "_"
 
         def write(file_format: str) -> None:
-            named = ordered.withColumn("file_name", shard_file_name("shard_id", file_format))
-            lines = named.sortWithinPartitions("file_name", "_row").select("file_name", *columns)
-            write_rows(lines, f"{commit}/file_format={file_format}", file_format, ["file_name"])
+            named = ordered.withColumn(key, shard_file_name("shard_id", file_format))
+            lines = named.sortWithinPartitions(key, "_row").select(key, "values.*")
+            write_rows(lines, f"{commit}/file_format={file_format}", file_format, [key])
 
         if count:
             with self.commits.writing(label) as commit:
                 for_each_format(self.spark, write)
         return count
 
+    def append_lines(self, lines: DataFrame) -> None:
+        """Append each raw `line_text`, by `line_no`, to the JSON-lines shard of its `file_name`."""
+        order = "file_name", "line_no"
+        in_order = lines.repartitionByRange(*order).sortWithinPartitions(*order)
+        with self.commits.writing() as commit:
+            writer = in_order.select("file_name", "line_text").write.partitionBy("file_name")
+            writer.text(f"{commit}/file_format=jsonl")
+
     def read(self, schema: str, file_format: str = "jsonl") -> DataFrame:
         """The rows of all appends so far, with their `shard_id`."""
-        rows = read_rows(
-            self.spark,
-            self._appended(file_format),
-            file_format,
-            f"{schema}, {_FOLDER_COLUMNS}",
-            basePath=self.folder,
-        )
-        shard = shard_of_file("file_name").alias("shard_id")
-        return rows.select(shard, "*").drop("commit", "file_format", "file_name")
-
-    def lines(self) -> DataFrame:
-        """Every raw JSON line, with its shard's file name as `source` and its position there."""
+        folders = self._appended(file_format)
+        rows = read_rows(self.spark, folders, file_format, schema, recursiveFileLookup="true")
+        shard = shard_of_file(folder_value()) if folders else F.lit("")
+        others = (rows[name] for name in rows.columns if name != "shard_id")
+        return rows.select(shard.alias("shard_id"), *others)
+
+    def lines(self, device_id: str | None = None) -> DataFrame:
+        """Every raw JSON line, with its shard's file name as `source` and its position there.
+
+        With a `device_id`, only that device's shard is read.
+        """
+        only = None if device_id is None else shard_file_name(shard_id(F.lit(device_id)))
         plain_files = matching_paths(self.spark, f"{self.folder}/jobs.*.jsonl")
-        plain = read_lines(self.spark, plain_files, source=file_name())
-        appended = read_lines(
-            self.spark,
-            self._appended("jsonl"),
-            source=F.col("file_name"),
-            folder_order=["commit"],
-            basePath=self.folder,
-        )
+        plain = read_lines(self.spark, plain_files, file_name(), only)
+        appended = read_lines(self.spark, self._appended("jsonl"), folder_value(), only)
         return plain.unionByName(appended)
 
     def _appended(self, file_format: str) -> list[str]:

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -83,6 +83,30 @@ def create_marker(spark: SparkSession, location: str) -> None:
     file_system.create(path, False).close()
 
 
+def write_pointer(spark: SparkSession, location: str, target: str) -> None:
+    """Make a small file hold one line, so that readers see either its old text or its new one."""
+    file_system, pointer = hadoop_path(spark, location)
+    _, draft = hadoop_path(spark, f"{location}.{uuid.uuid4().hex}")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(f"{target}\n".encode())
+    # A plain rename replaces a file in one step on POSIX. HDFS has to be asked to.
+    if not file_system.rename(draft, pointer):
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+        context.rename(draft, pointer, options)
+
+
+def read_pointer(spark: SparkSession, location: str) -> str | None:
+    """The line that `write_pointer` last stored there, if it ever did."""
+    file_system, pointer = hadoop_path(spark, location)
+    if not file_system.exists(pointer):
+        return None
+    with closing(file_system.open(pointer)) as stream:
+        return stream.readAllBytes().decode().strip()
+
+
 def hadoop_path(spark: SparkSession, location: str) -> tuple:
     """The Hadoop file system and path objects of a location, be it local, HDFS or a bucket."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

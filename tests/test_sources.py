@@ -73,6 +73,21 @@ def test_appends_add_up_and_leave_earlier_files_alone(spark, folder, tmp_path):
         assert sorted(map(tuple, found), key=repr) == sorted(rows * 2, key=repr)
 
 
+def test_any_columns_can_be_appended_and_keep_the_order_of_their_batch(spark, folder):
+    schema = "file_name string, commit int, _row string, place map<string, int>"
+    rows = [("x y%", f"name {n}", n, "r", {"k": n}) for n in (5, 1, 9, 3)]
+    batch = spark.createDataFrame(rows, f"shard_id string, {schema}")
+    folder.shards.append(batch, batch.columns[1:])
+    for file_format in FILE_FORMATS:
+        found = folder.shards.read(schema, file_format).collect()
+        assert sorted(map(tuple, found)) == sorted(rows)
+
+    folder.shards.append(batch, ["commit"])
+    lines = folder.shards.lines().orderBy("_block", "_row").collect()
+    assert [json.loads(line.line_text)["commit"] for line in lines] == [5, 1, 9, 3] * 2
+    assert {line.source for line in lines} == {"jobs.x y%.jsonl"}
+
+
 def test_a_busy_shard_is_written_by_many_tasks_and_keeps_its_order(spark, folder, tmp_path):
     padding = F.sha2(F.col("id").cast("string"), 512).alias("padding")
     batch = spark.range(30_000).select(F.lit("busy").alias("shard_id"), "id", padding)
