@@ -1,11 +1,12 @@
 """What all streaming jobs share: file sources, restarts, and output that is stored exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jobloom.operators.keyed import last_per_key
@@ -18,18 +19,36 @@ _COMPACTED = ".compacted"
 
 
 def read_arrivals(
-    spark: SparkSession, folder: str, table: str, max_files_per_batch: int = 1000
+    spark: SparkSession, folder: str, table: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of the Parquet files that arrive anywhere under a folder, as one of the `TABLES`."""
-    reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.schema(TABLES[table]).parquet(str(folder), recursiveFileLookup=True)
+    """A stream of the Parquet files that arrive anywhere under a folder, as one of the `TABLES`.
+
+    A batch takes all files that are waiting, unless `max_files_per_batch` says otherwise. No job
+    loses a row either way.
+    """
+    limit = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
+    reader = spark.readStream.options(**limit).schema(TABLES[table])
+    return reader.parquet(str(folder), recursiveFileLookup=True)
+
+
+def first_seen(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Each key of a stream once, in the batch that first holds it. Needs the 'update' mode.
+
+    This is an aggregation, so each task reduces a hot key's rows to one before the shuffle, where
+    `dropDuplicates` would send them all to one task.
+    """
+    # The same for a whole micro-batch, and again if that is replayed.
+    timed = rows.withColumn("_batch", F.current_timestamp())
+    is_first = (F.min("_batch") == F.max("_batch")).alias("_is_first")
+    return timed.groupBy(*keys).agg(is_first, *aggregates).where("_is_first").drop("_is_first")
 
 
 @dataclass(frozen=True)
 class StoredTable:
     """A Parquet table that a job adds rows to, so that a batch only writes what it changes.
 
-    `current` picks the rows that still count from all that were added, given their `commit`.
+    `current` picks the rows that still count from all that were added, given their `commit`. Rows
+    that are added with a `period` are partitioned by it.
     """
 
     schema: str
@@ -84,7 +103,10 @@ class StreamJob(ABC):
         """Add rows to each of the job's `tables` in one commit."""
         with self.commits.writing(label) as commit:
             for name, rows in tables.items():
-                rows.write.parquet(f"{commit}/table={name}")
+                writer = rows.write
+                if "period" in rows.columns:
+                    writer = rows.hint("rebalance", "period").write.partitionBy("period")
+                writer.parquet(f"{commit}/table={name}")
 
     def table(self, name: str) -> DataFrame:
         """The current rows of one of the job's `tables`."""

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.dates import microseconds, period_start
-from jobloom.operators.keyed import last_per_key, lookup
 from jobloom.operators.paging import page_outcomes
-from jobloom.plans.cursor_updates import update_cursors
 from jobloom.sources.data_folder import DataFolder
 from jobloom.streaming.base import StoredTable, StreamJob
 
@@ -19,12 +17,6 @@ _HOURS = (
 _ACTIVITY = "started_at timestamp, ended_at timestamp, captures bigint, failed_pages bigint"
 _SLOT_KEY = ("device_id", "slot", "unit_id")
 _SLOTS = f"device_id string, slot timestamp, unit_id string, {_ACTIVITY}"
-_SESSIONS = f"device_id string, {_ACTIVITY}, units bigint"
-
-
-def _latest_of_each_device(added: DataFrame) -> DataFrame:
-    latest = added.groupBy("device_id").agg(F.max("commit").alias("commit"))
-    return lookup(added, latest, ["device_id", "commit"], "left_semi")
 
 
 class CaptureHealth(StreamJob):
@@ -65,14 +57,12 @@ class DeviceSessions(StreamJob):
 
     Spark's session windows would put all of a busy device's captures in one task, and need a
     watermark. Instead the stream counts captures in slots of length `gap`, inside which no session
-    can end, and each batch joins up the slots of the devices that it touched.
+    can end. A batch writes only the slots that it changed, and reading joins them up.
     """
 
     output_mode = "update"
-    tables = {
-        "slots": StoredTable.keyed(_SLOTS, *_SLOT_KEY),
-        "sessions": StoredTable(_SESSIONS, _latest_of_each_device),
-    }
+    reuses_batch = False
+    tables = {"slots": StoredTable.keyed(_SLOTS, *_SLOT_KEY)}
 
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = timedelta(minutes=30)):
         super().__init__(spark, path)
@@ -94,16 +84,10 @@ class DeviceSessions(StreamJob):
         )
 
     def store(self, batch: DataFrame, label: str) -> None:
-        devices = batch.select("device_id").distinct()
-        earlier = lookup(self.table("slots"), devices, ["device_id"], "left_semi")
-        # A slot's count only ever grows, so its greatest is its latest.
-        slots = last_per_key(batch.unionByName(earlier), _SLOT_KEY, ["captures"])
-        self.add_to_tables(label, slots=batch, sessions=self._join_up(slots))
+        self.add_to_tables(label, slots=batch)
 
     def read(self) -> DataFrame:
-        return self.table("sessions")
-
-    def _join_up(self, slots: DataFrame) -> DataFrame:
+        slots = self.table("slots")
         timeline = Window.partitionBy("device_id").orderBy("slot")
         pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(timeline))
         numbered = (
@@ -129,18 +113,25 @@ class DeviceSessions(StreamJob):
 class CursorState(StreamJob):
     """Keeps a data folder's cursor table current from updates and resets in any order.
 
-    The table is the job's whole state. Applying events twice is harmless, so no label is needed.
+    The table is the job's whole state. A batch adds only its own events to it, and `compact` or
+    the next ingest folds them in for good.
     """
 
+    reuses_batch = False
+
     def __init__(self, folder: DataFolder):
         super().__init__(folder.spark, f"{folder.path}/streams/cursors")
         self.cursors = folder.cursors
+        self.commits = folder.cursors.commits
 
     def transform(self, cursor_events: DataFrame) -> DataFrame:
-        return cursor_events.drop("written_at")
+        return cursor_events.where(F.col("kind").isin("set", "reset"))
 
     def store(self, batch: DataFrame, label: str) -> None:
-        update_cursors(self.cursors, batch)
+        self.cursors.record(batch, label)
 
     def read(self) -> DataFrame:
         return self.cursors.read()
+
+    def compact(self) -> None:
+        self.cursors.replace(self.cursors.state())

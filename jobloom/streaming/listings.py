@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.functions.dates import microseconds
@@ -10,18 +10,27 @@ from jobloom.functions.pages import CARD_FIELDS
 from jobloom.functions.text import empty_to_null
 from jobloom.operators.asof import attach_next
 from jobloom.operators.details import enrichments, fetched, parse_details
-from jobloom.operators.keyed import first_per_key, narrow_to
+from jobloom.operators.keyed import broadcast_if_small, first_per_key, narrow_to
 from jobloom.operators.listings import of_units, parse_pages, valid_cards
 from jobloom.plans.ingest import append_listings, stored_listings
-from jobloom.schemas import LISTING
+from jobloom.schemas import CAPTURE_ORDER, LISTING, SALARY
+from jobloom.sources.commits import Commits
 from jobloom.sources.data_folder import DataFolder
-from jobloom.sources.storage import checkpoint
-from jobloom.streaming.base import StoredTable, StreamJob
+from jobloom.sources.storage import checkpoint, scratch_table
+from jobloom.streaming.base import StoredTable, StreamJob, first_seen
 
+_URL_BUCKETS = 1024
+_ARRIVAL_PERIOD = timedelta(days=2)
+
+_OFFERS = f"job_url string, page_description string, page_salary {SALARY}, bucket int"
 _SIGHTINGS = (
-    "device_id string, unit_id string, job_url string, capture_id bigint, captured_at timestamp"
+    "device_id string, unit_id string, job_url string, capture_id bigint, captured_at timestamp, "
+    "period bigint"
+)
+_ARRIVALS = (
+    "job_url string, at bigint, capture_id bigint, is_detail boolean, description string, "
+    "period bigint"
 )
-_ARRIVALS = "job_url string, at bigint, capture_id bigint, is_detail boolean, description string"
 _MATCHES = (
     "capture_id bigint, job_url string, detail_capture_id bigint, wait bigint, description string"
 )
@@ -33,58 +42,96 @@ def _best_matches(added: DataFrame) -> DataFrame:
     return first_per_key(added, ["capture_id", "job_url"], order)
 
 
+def _url_bucket() -> Column:
+    return F.pmod(F.hash("job_url"), _URL_BUCKETS)
+
+
+def _periods_near(batch: DataFrame, at: Column, reach: int, length: int) -> list[int]:
+    """The periods within `reach` of a batch's times. The calendar bounds them, not the rows."""
+    first, last = F.floor((at - reach) / length), F.floor((at + reach) / length)
+    periods = batch.select(F.explode(F.sequence(first, last))).distinct()
+    return [period for (period,) in periods.collect()]
+
+
 class StreamIngest(StreamJob):
     """Appends each listing of some `units` to its device's shard the first time that it is seen.
 
-    Every page counts, however late; cursors play no part. Listings are enriched from
-    `detail_pages` as they are when the job is created. The shards are those that a merge reads.
+    Every page counts, however late; cursors play no part. The shards are those that a merge reads.
+    Listings are enriched from a table that is built from `detail_pages` once, and is kept across
+    restarts until `load_details` replaces it.
     """
 
+    output_mode = "update"
+
     def __init__(self, folder: DataFolder, detail_pages: DataFrame, units: DataFrame):
         super().__init__(folder.spark, f"{folder.path}/streams/ingest")
         self.shards = folder.shards
         self.commits = folder.shards.commits
-        self.units = checkpoint(units)
-        self.offered = checkpoint(enrichments(detail_pages))
+        self.units = broadcast_if_small(checkpoint(units))
+        self.offers = Commits(self.spark, f"{self.path}/enrichments")
+        if not self.offers.published():
+            self.load_details(detail_pages)
+
+    def load_details(self, detail_pages: DataFrame) -> None:
+        """Enrich from these pages from now on. They are stored in the order of URL buckets."""
+        offered = enrichments(detail_pages).withColumn("bucket", _url_bucket())
+        with self.offers.writing() as folder:
+            offered.repartition("bucket").sortWithinPartitions("bucket").write.parquet(folder)
 
     def transform(self, search_pages: DataFrame) -> DataFrame:
-        cards = valid_cards(parse_pages(of_units(search_pages, self.units), *CARD_FIELDS))
-        return cards.dropDuplicates(list(LISTING))
+        cards = valid_cards(of_units(parse_pages(search_pages, *CARD_FIELDS), self.units))
+        fields = (name for name in CARD_FIELDS if name not in LISTING)
+        card = F.min(F.struct("job_idx", "start_index", "card_pos", *fields)).alias("card")
+        return first_seen(cards, LISTING, card).select(*LISTING, "card.*")
 
     def store(self, batch: DataFrame, label: str) -> None:
-        append_listings(self.shards, batch, narrow_to(self.offered, batch.select("job_url")), label)
+        buckets = [bucket for (bucket,) in batch.select(_url_bucket()).distinct().collect()]
+        if buckets:
+            offers = self.spark.read.schema(_OFFERS).parquet(self.offers.published()[-1])
+            nearby = offers.where(f"bucket IN ({', '.join(map(str, buckets))})").drop("bucket")
+            offered = narrow_to(nearby, batch.select("job_url"))
+            append_listings(self.shards, batch, offered, label=label)
 
     def read(self) -> DataFrame:
         return stored_listings(self.shards)
 
 
 class RecentDedup(StreamJob):
-    """Lets a listing through at most once in every `remember` of capture time.
+    """Lets a listing through unless it was let through within `remember` of that capture time.
 
-    Older listings are forgotten, so the state stays bounded on an endless stream; distant repeats
-    are left to the merge. The stream must not run more than `remember` out of time order.
+    The job keeps no state but its own output, partitioned by period. A batch is reduced to one
+    sighting per listing and looks only at the periods next to its own, so its cost stays bounded
+    on an endless stream. There is no watermark, so even a very late listing is never lost.
+    Distant repeats are left to the merge.
     """
 
     reuses_batch = False
     tables = {"sightings": StoredTable(_SIGHTINGS)}
 
-    def __init__(self, spark: SparkSession, path: str, remember: str = "7 days"):
+    def __init__(self, spark: SparkSession, path: str, remember: timedelta = timedelta(days=7)):
         super().__init__(spark, path)
-        self.remember = remember
+        self.remember = microseconds(remember)
 
     def transform(self, search_pages: DataFrame) -> DataFrame:
-        return (
-            valid_cards(parse_pages(search_pages, "job_url"))
-            .select(*LISTING, "capture_id", "captured_at")
-            .withWatermark("captured_at", self.remember)
-            .dropDuplicatesWithinWatermark(list(LISTING))
-        )
+        cards = valid_cards(parse_pages(search_pages, "job_url"))
+        return cards.select(*LISTING, "capture_id", "captured_at")
 
     def store(self, batch: DataFrame, label: str) -> None:
-        self.add_to_tables(label, sightings=batch)
+        at = F.unix_micros("captured_at")
+        with scratch_table(self.spark, first_per_key(batch, LISTING, CAPTURE_ORDER)) as firsts:
+            periods = _periods_near(firsts, at, self.remember, self.remember)
+            nearby = self.table("sightings").where(F.col("period").isin(periods))
+            passed = narrow_to(nearby, firsts.select(*LISTING)).select(
+                F.struct(*LISTING).alias("listing"), at.alias("passed_at")
+            )
+            is_recent = F.abs(at - F.col("passed_at")) < self.remember
+            is_repeat = (F.struct(*LISTING) == F.col("listing")) & is_recent
+            fresh = firsts.join(passed, is_repeat, "left_anti")
+            period = F.floor(at / self.remember)
+            self.add_to_tables(label, sightings=fresh.withColumn("period", period))
 
     def read(self) -> DataFrame:
-        return self.table("sightings")
+        return self.table("sightings").drop("period")
 
 
 class DetailJoin(StreamJob):
@@ -92,7 +139,7 @@ class DetailJoin(StreamJob):
 
     Either side may arrive first, and arbitrarily late. A stream-stream join could then never emit
     an unmatched listing, and it would pair every sighting of a promoted URL with every capture of
-    it. So arrivals are kept in a table, and each batch is matched with those close to it in time.
+    it. So arrivals are kept in a table by period, and a batch reads only those that it touches.
     """
 
     tables = {"arrivals": StoredTable(_ARRIVALS), "matches": StoredTable(_MATCHES, _best_matches)}
@@ -112,11 +159,11 @@ class DetailJoin(StreamJob):
         return listings.unionByName(details, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        earliest, latest = batch.agg(F.min("at"), F.max("at")).first()
-        if earliest is None:
+        length = microseconds(_ARRIVAL_PERIOD)
+        periods = _periods_near(batch, F.col("at"), self.max_wait, length)
+        if not periods:
             return
-        in_reach = F.col("at").between(earliest - self.max_wait, latest + self.max_wait)
-        earlier = self.table("arrivals").where(in_reach)
+        earlier = self.table("arrivals").where(F.col("period").isin(periods)).drop("period")
         nearby = narrow_to(earlier, batch.select("job_url")).withColumn("is_new", F.lit(False))
         rows = nearby.unionByName(batch.withColumn("is_new", F.lit(True)))
 
@@ -133,7 +180,8 @@ class DetailJoin(StreamJob):
                 empty_to_null("next.description").alias("description"),
             )
         )
-        self.add_to_tables(label, arrivals=batch, matches=matches)
+        arrivals = batch.withColumn("period", F.floor(F.col("at") / length))
+        self.add_to_tables(label, arrivals=arrivals, matches=matches)
 
     def read(self) -> DataFrame:
         wait_ms = F.floor(F.col("wait") / 1000).alias("wait_ms")

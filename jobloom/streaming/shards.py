@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from jobloom.functions.dates import month_start, valid_date
 from jobloom.functions.keys import posting_key
 from jobloom.functions.salary import is_priced
-from jobloom.operators.keyed import first_per_key, narrow_to
+from jobloom.operators.keyed import first_per_key
 from jobloom.operators.records import good_lines, parse_lines
 from jobloom.schemas import MARKET, RECORD, RECORD_FIELDS, TABLES
-from jobloom.streaming.base import StoredTable, StreamJob
+from jobloom.sources.tables import empty_table
+from jobloom.streaming.base import StoredTable, StreamJob, first_seen
 
 _GROUP = (*MARKET, "month_start")
 _COUNTS = (
@@ -21,34 +22,43 @@ _COUNTS = (
 class LiveMerge(StreamJob):
     """Keeps a table that is unique on URL. A row never changes once it is written.
 
-    The table's own URL column says what has been seen, so no second copy is held as stream state.
+    Spark's state store holds the URLs that were seen, without their records, so a batch never
+    reads the table. The first batch also streams in the URLs that the table was seeded with.
     """
 
+    output_mode = "update"
     tables = {
         "records": StoredTable(f"is_new boolean, {RECORD}"),
         "set_aside": StoredTable(f"{TABLES['shard_lines']}, reason string"),
     }
 
     def seed(self, postings: DataFrame) -> None:
-        """Give a new live table its first rows. On one that has any, this does nothing."""
+        """Give a new live table its first rows. On one that was started, this does nothing."""
         if not self.commits.published():
             no_lines = self.set_aside().limit(0)
             self.add_to_tables("", records=_marked(postings, is_new=False), set_aside=no_lines)
 
     def transform(self, shard_lines: DataFrame) -> DataFrame:
+        """A batch's lines, and one more row, with a null status, for each URL that is new."""
         status = F.col("line_status")
         reason = F.when(status == "bad", "bad_line").when(F.col("job_url").isNull(), "no_url")
         lines = parse_lines(shard_lines).where(status != "blank").withColumn("reason", reason)
-        return lines.withColumn("line_text", F.when(reason.isNotNull(), F.col("line_text")))
+        lines = lines.withColumn("line_text", F.when(reason.isNotNull(), F.col("line_text")))
+
+        arriving = lines.where(F.col("reason").isNull()).select("job_url", F.lit(True))
+        urls = self._seeded_urls().union(arriving)
+        new_urls = first_seen(urls, ["job_url"], F.bool_and("is_new").alias("is_new"))
+        return lines.unionByName(new_urls.where("is_new").drop("is_new"), allowMissingColumns=True)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        usable = batch.where(F.col("reason").isNull())
-        seen = narrow_to(self.read().select("job_url"), usable.select("job_url"))
+        new_urls = batch.where(F.col("line_status").isNull()).select("job_url")
+        usable = batch.where(F.col("line_status").isNotNull() & F.col("reason").isNull())
         first = first_per_key(usable, ["job_url"], ["file_name", "line_no"])
+        unusable = batch.dropna(subset="reason")
         self.add_to_tables(
             label,
-            records=_marked(first.join(seen, "job_url", "left_anti"), is_new=True),
-            set_aside=batch.dropna(subset="reason").select(*self.set_aside().columns),
+            records=_marked(first.join(new_urls, "job_url", "left_semi"), is_new=True),
+            set_aside=unusable.select("file_name", "line_no", "line_text", "reason"),
         )
 
     def read(self) -> DataFrame:
@@ -58,6 +68,12 @@ class LiveMerge(StreamJob):
         """The lines that could not be used, with the `reason`: 'bad_line' or 'no_url'."""
         return self.table("set_aside")
 
+    def _seeded_urls(self) -> DataFrame:
+        self.seed(empty_table(self.spark, RECORD))
+        reader = self.spark.readStream.schema("job_url string")
+        seeded = reader.parquet(f"{self.commits.published()[0]}/table=records")
+        return seeded.withColumn("is_new", F.lit(False))
+
 
 class MarketCounts(StreamJob):
     """Keeps exact counts of records and of distinct postings per country, category and month.

@@ -1,7 +1,9 @@
 """Streaming jobs, restarted for every batch. The damaged line is made up for the tests."""
 
+from contextlib import contextmanager
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from jobloom.operators.units import known_units
@@ -11,6 +13,7 @@ from jobloom.streaming.devices import CaptureHealth, CursorState, DeviceSessions
 from jobloom.streaming.listings import DetailJoin, RecentDedup, StreamIngest
 from jobloom.streaming.shards import LiveMerge, MarketCounts
 from tests.support import samples
+from tests.support.plans import shuffled_rows
 from tests.support.samples import UNIT, at, card, cards, detail, line, pay, record, table
 from tests.support.tables import assert_rows
 
@@ -19,14 +22,17 @@ from tests.support.tables import assert_rows
 def deliver(spark, tmp_path):
     """Put rows into a job's inboxes, one keyword per input table, and run it until it is idle."""
 
-    def run(job, **arrivals):
+    def run(job, files_per_batch=None, **arrivals):
         for name, rows in arrivals.items():
             inbox = tmp_path / "inbox" / name
             inbox.mkdir(parents=True, exist_ok=True)
             if rows:
                 samples.write_table(inbox / f"{len(list(inbox.iterdir()))}.parquet", name, rows)
-        streams = (read_arrivals(spark, tmp_path / "inbox" / name, name) for name in arrivals)
-        job.start(*streams, availableNow=True).awaitTermination()
+        inboxes = {name: tmp_path / "inbox" / name for name in arrivals}
+        streams = (read_arrivals(spark, inboxes[name], name, files_per_batch) for name in arrivals)
+        query = job.start(*streams, availableNow=True)
+        query.awaitTermination()
+        return query
 
     return run
 
@@ -52,14 +58,32 @@ def crash_after_storing(job, deliver, monkeypatch, **arrivals):
         deliver(job, **arrivals)
 
 
-def test_ingest_writes_each_listing_once_to_shards_that_merge(spark, folder, deliver, monkeypatch):
-    units = known_units(
+@contextmanager
+def unreadable(files):
+    """Spoil some stored files for a while, so that a batch which reads them fails."""
+    contents = {path: path.read_bytes() for path in files}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
+def stored_rows(folder):
+    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet"))
+
+
+def tool_units(spark):
+    return known_units(
         table(spark, "taxonomy", [(0, "Tools", None, [samples.job("Tool Maker")])]),
         table(spark, "countries", [("Germany", "DE")]),
     )
-    job = StreamIngest(
-        folder, table(spark, "detail_pages", [(1, "a", detail("Text"), at())]), units
-    )
+
+
+def test_ingest_writes_each_listing_once_to_shards_that_merge(spark, folder, deliver, monkeypatch):
+    details = table(spark, "detail_pages", [(1, "a", detail("Text"), at())])
+    job = StreamIngest(folder, details, tool_units(spark))
     first = [page(1, cards("a", "a") + card("x", title=None)), page(2, cards("y"), unit="unknown")]
     crash_after_storing(job, deliver, monkeypatch, search_pages=first)
     deliver(
@@ -179,3 +203,77 @@ def test_market_counts_survive_a_replayed_batch(spark, tmp_path, deliver, monkey
     assert_rows(
         job.read(), [("Peru", None, date(2025, 5, 1), 4, 2, 2), (None, None, None, 1, 1, 0)]
     )
+
+
+def test_a_polled_page_is_reduced_before_any_shuffle(spark, folder, tmp_path, deliver):
+    polls = [page(n, cards("a", "b"), seconds=n) for n in range(3000)]
+    ingest = StreamIngest(folder, table(spark, "detail_pages", []), tool_units(spark))
+    for job, pages in ((ingest, polls), (RecentDedup(spark, tmp_path / "recent"), [])):
+        query = deliver(job, search_pages=pages)
+        assert job.read().count() == 2
+        assert 0 < shuffled_rows(spark, job_group=str(query.runId)) < 100
+
+
+def test_a_restarted_ingest_reuses_the_details_that_it_parsed(spark, folder, deliver):
+    details = table(spark, "detail_pages", [(1, "a", detail("Text"), at())])
+    StreamIngest(folder, details, tool_units(spark))
+    job = StreamIngest(folder, details.limit(0), tool_units(spark))
+    deliver(job, search_pages=[page(1, cards("a"))])
+    assert job.read().select("description").collect() == [("Text",)]
+
+
+def test_recent_dedup_keeps_all_of_an_arrival_of_thousands_of_files(spark, tmp_path, deliver):
+    inbox = tmp_path / "inbox/search_pages"
+    inbox.mkdir(parents=True)
+    for n in range(2100):
+        newest_first = [page(n, cards(f"u{n}"), days=20 - n / 105)]
+        samples.write_table(inbox / f"{n}.parquet", "search_pages", newest_first)
+    job = RecentDedup(spark, tmp_path)
+    deliver(job, files_per_batch=1000, search_pages=[])
+    assert job.read().count() == 2100
+
+
+def test_recent_dedup_does_not_read_what_it_has_forgotten(spark, tmp_path, deliver):
+    job = RecentDedup(spark, tmp_path)
+    deliver(job, search_pages=[page(1, cards("a"))])
+    with unreadable(tmp_path.glob("output/**/*.parquet")):
+        deliver(job, search_pages=[page(2, cards("a"), days=15), page(3, cards("b"), days=-99)])
+    deliver(job, search_pages=[page(4, cards("a"), days=-6), page(5, cards("b"), days=-92)])
+    assert_rows(job.read().select("capture_id"), [(1,), (2,), (3,), (5,)])
+
+
+def test_a_late_row_does_not_make_the_detail_join_read_the_time_between(spark, tmp_path, deliver):
+    job = DetailJoin(spark, tmp_path)
+    deliver(job, search_pages=[page(n, cards("a"), days=n) for n in range(9)], detail_pages=[])
+    with unreadable(tmp_path.glob("output/**/*.parquet")):
+        far_apart = [page(10, cards("a"), days=-30), page(11, cards("a"), days=30)]
+        deliver(job, search_pages=far_apart, detail_pages=[])
+    assert job.read().count() == 11
+
+
+def test_a_batch_neither_reads_nor_rewrites_the_live_table(spark, tmp_path, deliver, monkeypatch):
+    job = LiveMerge(spark, tmp_path)
+    job.seed(table(spark, "job_postings", [record(f"u{n}") for n in range(500)]))
+    crash_after_storing(job, deliver, monkeypatch, shard_lines=lines(1, line("a")))
+    deliver(job, shard_lines=[])
+    with unreadable(tmp_path.glob("output/**/*.parquet")):
+        deliver(job, shard_lines=lines(2, line("a"), line("u7"), line("b")))
+    assert stored_rows(tmp_path / "output") == job.read().count() == 502
+
+
+def test_a_batch_neither_reads_nor_rewrites_earlier_sessions(spark, tmp_path, deliver):
+    job = DeviceSessions(spark, tmp_path)
+    deliver(job, search_pages=[page(n, "", hours=n) for n in range(200)])
+    with unreadable(tmp_path.glob("output/**/*.parquet")):
+        deliver(job, search_pages=[page(200, "", minutes=30)])
+    assert (stored_rows(tmp_path / "output"), job.read().count()) == (201, 199)
+
+
+def test_a_batch_neither_reads_nor_rewrites_the_cursor_table(spark, folder, tmp_path, deliver):
+    folder.cursors.replace(table(spark, "saved_cursors", [("d", str(n), n) for n in range(200)]))
+    job = CursorState(folder)
+    with unreadable(tmp_path.glob("cursors/**/*.parquet")):
+        deliver(job, cursor_events=[(1, "d", "7", "reset")])
+    assert (stored_rows(tmp_path / "cursors"), job.read().count()) == (201, 199)
+    job.compact()
+    assert job.read().count() == 199
