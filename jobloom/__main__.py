@@ -8,14 +8,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from jobloom.analytics.market import market_stats
+from jobloom.analytics.vacancies import study_market
 from jobloom.catalog import table_queries
 from jobloom.operators.units import Selection
 from jobloom.plans.cursor_updates import reset_cursors
+from jobloom.plans.fleet import ingest_runs
 from jobloom.plans.ingest import Captures, ingest
 from jobloom.plans.merge import merge
+from jobloom.plans.refresh import refresh
+from jobloom.plans.shard_repair import repair_shards
 from jobloom.session import build_session
 from jobloom.sources.data_folder import DataFolder
 from jobloom.sources.formats import FILE_FORMATS
+from jobloom.sources.tables import read_table, read_tables
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -32,18 +37,25 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _ingest(options: argparse.Namespace) -> None:
     """Turn captured pages into records in per-device shards."""
-    selection = Selection(
-        options.countries, options.categories, options.device, options.of, options.full_countries
-    )
+    flags = options.countries, options.categories, options.device, options.of
+    selection = Selection(*flags, options.full_countries, options.substring)
+    of_one_run = options.device_id, options.override_checkpoint, options.max_pages
+    if options.runs and any((*flags, options.full_countries, *of_one_run)):
+        raise ValueError("--runs takes each run's flags from the run_requests table.")
     folder = _data_folder(options)
-    ingest(
-        folder,
-        Captures.read(folder.spark, options.tables, options.categories_file),
-        selection,
-        device_id=options.device_id,
-        override_checkpoint=options.override_checkpoint,
-        max_pages=options.max_pages,
-    )
+    captures = Captures.read(folder.spark, options.tables, options.categories_file)
+    if options.runs:
+        requests = read_table(folder.spark, options.tables, "run_requests")
+        ingest_runs(folder, captures, requests, options.substring)
+    else:
+        ingest(
+            folder,
+            captures,
+            selection,
+            device_id=options.device_id,
+            override_checkpoint=options.override_checkpoint,
+            max_pages=options.max_pages,
+        )
     if options.merge:
         merge(folder)
 
@@ -53,6 +65,26 @@ def _merge(options: argparse.Namespace) -> None:
     merge(_data_folder(options), options.out_jsonl, options.out_csv, options.ignore_tracking)
 
 
+def _refresh(options: argparse.Namespace) -> None:
+    """Merge, and update every row from later captures, in one new version."""
+    folder = _data_folder(options)
+    refresh(folder, Captures.read(folder.spark, options.tables), options.out_jsonl, options.out_csv)
+
+
+def _repair(options: argparse.Namespace) -> None:
+    """Copy the shards to a new data folder without their bad lines and replayed records."""
+    folder = _data_folder(options)
+    repair_shards(folder.shards, DataFolder(folder.spark, options.into, options.report_dir))
+
+
+def _study(options: argparse.Namespace) -> None:
+    """Reduce the canonical dataset to distinct vacancies, and report on each country and role."""
+    folder = _data_folder(options)
+    catalogue = read_tables(folder.spark, options.tables, "taxonomy", "countries")
+    output = DataFolder(folder.spark, options.into)
+    study_market(folder.canonical.read(options.copy), *catalogue, output)
+
+
 def _reset(options: argparse.Namespace) -> None:
     """Make a device's searches, or one of them, start from the first page again."""
     reset_cursors(_data_folder(options).cursors, options.device_id, options.unit_id)
@@ -65,7 +97,11 @@ def _stats(options: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     """Run one of the listed queries on a folder of tables."""
-    _deliver(table_queries()[options.name](build_session(), options.tables), options.output)
+    query = table_queries()[options.name]
+    if options.report_dir and "report_dir" not in inspect.signature(query).parameters:
+        raise ValueError(f"{options.name} writes no report.")
+    chosen = {"report_dir": options.report_dir} if options.report_dir else {}
+    _deliver(query(build_session(), options.tables, **chosen), options.output)
 
 
 def _list(options: argparse.Namespace) -> None:
@@ -75,7 +111,7 @@ def _list(options: argparse.Namespace) -> None:
 
 
 def _data_folder(options: argparse.Namespace) -> DataFolder:
-    return DataFolder(build_session(), options.data_dir)
+    return DataFolder(build_session(), options.data_dir, options.report_dir)
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:
@@ -87,11 +123,17 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="jobloom")
+    parser.set_defaults(report_dir=None)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     shared = {
         "--tables": {"required": True, "help": "folder of NAME.parquet input tables"},
         "--data-dir": {"required": True, "help": "folder of shards, cursors and merged data"},
         "--output": {"help": "new folder for the rows as Parquet; without it a few are shown"},
+        "--into": {"required": True, "help": "folder for the results"},
+        "--report-dir": {"help": "write reports here instead"},
+        "--out-jsonl": {"help": "publish the JSON-lines copy here instead"},
+        "--out-csv": {"help": "publish the CSV copy here instead"},
+        "--copy": {"choices": FILE_FORMATS, "default": "jsonl", "help": "which copy to read"},
     }
 
     def command(run, *shared_flags: str):
@@ -101,31 +143,33 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(name, **shared[name])
         return added.add_argument
 
-    flag = command(_ingest, "--tables", "--data-dir")
+    flag = command(_ingest, "--tables", "--data-dir", "--report-dir")
+    flag("--runs", action="store_true", help="carry out every start in the run_requests table")
     flag("--categories-file", help="JSON catalogue to use in place of the taxonomy table")
     flag("--countries", metavar="A,B", help="only searches in these countries")
     flag("--categories", metavar="A,B", help="only searches of these categories")
+    flag("--substring", action="store_true", help="a name selects all that contain it")
     flag("--full-countries", action="store_true", help="all countries, not just the default ones")
     flag("--device", type=int, metavar="N", help="only slice N of the searches; needs --of")
     flag("--of", type=int, metavar="M", help="the number of slices")
-    flag("--device-id", help="only this device's pages and cursors")
+    flag("--device-id", help="only this device's pages and cursors; slice N implies devN")
     flag("--override-checkpoint", action="store_true", help="start from the first pages again")
     flag("--max-pages", type=int, help="leave each search's further pages to the next run")
     flag("--merge", action="store_true", help="merge the shards afterwards")
 
-    flag = command(_merge, "--data-dir")
-    flag("--out-jsonl", help="publish the JSON-lines copy here instead")
-    flag("--out-csv", help="publish the CSV copy here instead")
+    flag = command(_merge, "--data-dir", "--report-dir", "--out-jsonl", "--out-csv")
     flag("--ignore-tracking", action="store_true", help="compare URLs without query and fragment")
 
     flag = command(_reset, "--data-dir")
     flag("--device-id", required=True)
     flag("--unit-id", metavar="COUNTRY|CATEGORY|KEYWORD")
 
-    flag = command(_stats, "--data-dir", "--output")
-    flag("--copy", choices=FILE_FORMATS, default="jsonl", help="which copy to read")
+    command(_refresh, "--tables", "--data-dir", "--report-dir", "--out-jsonl", "--out-csv")
+    command(_repair, "--data-dir", "--into", "--report-dir")
+    command(_study, "--tables", "--data-dir", "--into", "--copy")
+    command(_stats, "--data-dir", "--output", "--copy")
 
-    flag = command(_query, "--tables", "--output")
+    flag = command(_query, "--tables", "--output", "--report-dir")
     flag("name", choices=table_queries(), metavar="NAME")
 
     command(_list)

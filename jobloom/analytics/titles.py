@@ -47,14 +47,14 @@ def role_phrases(taxonomy: DataFrame) -> DataFrame:
     )
 
 
-def classify_titles(
-    postings: DataFrame,
+def judge_titles(
+    titles: DataFrame,
     taxonomy: DataFrame,
     lexicon: DataFrame,
     rare_below: int = 5,
     hype_category: str = HYPE_CATEGORY,
 ) -> DataFrame:
-    """Add to each titled posting the five `HYPE_RULES`, `rules_met`, `is_joke` and `is_hype`.
+    """For each row of `count_titles`: the five `HYPE_RULES`, `rules_met`, `is_joke` and `is_hype`.
 
     A title is hype if it meets two rules. A joke that hardly anyone posts is only a joke.
     """
@@ -65,8 +65,8 @@ def classify_titles(
     def terms_of(kind: str) -> Column:
         return F.count_if(F.col("kind") == kind)
 
-    titles = (
-        find_phrases(count_titles(postings), "title_key", phrases)
+    return (
+        find_phrases(titles, "title_key", phrases)
         .groupBy("title_key")
         .agg(
             (terms_of("buzzword") >= 3).alias("buzzy"),
@@ -79,6 +79,17 @@ def classify_titles(
         .withColumn("rules_met", sum(F.col(rule).cast("int") for rule in HYPE_RULES))
         .withColumn("is_hype", (F.col("rules_met") >= 2) & ~(F.col("is_joke") & F.col("rare")))
     )
+
+
+def classify_titles(
+    postings: DataFrame,
+    taxonomy: DataFrame,
+    lexicon: DataFrame,
+    rare_below: int = 5,
+    hype_category: str = HYPE_CATEGORY,
+) -> DataFrame:
+    """Add the verdicts of `judge_titles` to each titled posting."""
+    titles = judge_titles(count_titles(postings), taxonomy, lexicon, rare_below, hype_category)
     return lookup(with_title_key(postings), titles, ["title_key"], "inner")
 
 

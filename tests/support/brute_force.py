@@ -2,12 +2,14 @@
 
 import math
 from collections import Counter
-from datetime import UTC, timedelta
+from datetime import UTC, datetime, timedelta
 from functools import cache
 from itertools import combinations, groupby, product
 
 import numpy as np
 
+from jobloom.analytics import titles
+from jobloom.sql import equivalent_sql
 from tests.support.plain import (
     NO_SALARY,
     cards_on,
@@ -23,6 +25,8 @@ from tests.support.plain import (
     word_key,
 )
 
+_NEVER = datetime.max.replace(tzinfo=UTC)
+
 
 @cache
 def captures(tables, name="search_pages"):
@@ -520,5 +524,88 @@ def frequent_skill_sets(tables):
                 yield category, " + ".join(chosen), len(chosen), count, count / len(postings)
 
 
+def shard_repair(tables):
+    seen, kept = set(), Counter()
+    for line in sorted(tables["shard_lines"], key=lambda line: line.line_no):
+        name, record = line.file_name, record_on(line.line_text)
+        if not record:
+            verdict = "quarantined" if filled(line.line_text) else "blank"
+            yield name, line.line_no, verdict, None, None
+        elif (key := (name, record.job_url, *flat_record(record)[:3])) in seen:
+            yield name, line.line_no, "replayed", record.job_url, None
+        else:
+            seen |= {key} if record.job_url is not None else set()
+            kept[name] += 1
+            yield name, line.line_no, "kept", record.job_url, kept[name]
+
+
+def open_vacancies(tables):
+    blocks = [page.block for page in current_details(tables, posting_key).values() if page.block]
+    dated = [b for b in blocks if b.date_posted and (b.valid_through or _NEVER) >= b.date_posted]
+    for country, postings in grouped(dated, lambda block: block.country_code).items():
+        instants = [(block.date_posted, block.valid_through or _NEVER) for block in postings]
+        spans = [[instant.astimezone(UTC).date() for instant in pair] for pair in instants]
+        for day in {day for span in spans for day in span} - {_NEVER.date()}:
+            opened, closed = (sum(span[end] == day for span in spans) for end in (0, 1))
+            ages = [(day - opens).days for opens, closes in spans if opens <= day < closes]
+            yield country, day, opened, closed, len(ages), sum(ages) / len(ages) if ages else None
+
+
+def hype_rule_audit(tables):
+    posted = Counter(word_key(posting.job_title) for posting in tables["job_postings"])
+    jobs = [j for c in tables["taxonomy"] if c.name != "Hype Titles" for j in c.jobs or () if j]
+    roles = [n for j in jobs if j["name"] for n in (j["name"], *(j["alternative_names"] or ()))]
+    terms = {(row.kind, word_key(row.term)) for row in tables["term_lexicon"]}
+    terms |= {("role", word_key(name)) for name in roles}
+    names = "buzzy vague rare heroic catch_all".split() + [f"at_least_{n}" for n in range(1, 6)]
+    outcomes = Counter()
+    for key, votes in grouped(tables["title_labels"], lambda row: word_key(row.job_title)).items():
+        lead = sum({True: 1, False: -1, None: 0}[vote.is_hype] for vote in votes)
+        if key and lead:
+            held = Counter(kind for kind, term in terms if term and f" {term} " in f" {key} ")
+            rare = posted[key] < 5
+            rules = [held["buzzword"] > 2, not held["role"], rare, held["hero"], held["catch_all"]]
+            met = 0 if held["joke"] and rare else sum(map(bool, rules))
+            flags = [*map(bool, rules), *(met >= n for n in range(1, 6))]
+            outcomes.update((name, flag, lead > 0) for name, flag in zip(names, flags))
+    for name in names:
+        hits, alarms, misses, passes = (outcomes[name, *c] for c in product((1, 0), repeat=2))
+        shares = [hits / (hits + other) if hits + other else None for other in (alarms, misses)]
+        yield name, hits, alarms, misses, passes, *shares
+
+
+def market_study(tables):
+    cluster = {url: first for url, first, *_ in repost_clusters(tables)}
+    employer = {row[0]: row[3] for row in employer_resolution(tables)}
+    matches = tables.duckdb.execute(equivalent_sql(titles.title_role_match)).fetchall()
+    role = {url: (category, name) for url, category, name, *_ in matches if name is not None}
+    tiers = {row.country: row.tier for row in tables["countries"]}
+    spelling = {name.lower(): name for name in sorted(tiers, reverse=True)}
+
+    def facts(p):
+        low, high, currency = flat_record(p)[6:9]
+        is_yearly = None not in (low, high, currency) and high >= low >= 10_000
+        pay = (currency, (low + high) / 2) if is_yearly else None
+        country = spelling.get((filled(p.country) or "?").strip().lower())
+        return country, role.get(p.job_url), employer.get(p.company_name), pay
+
+    def age(posting):
+        return valid_date(posting.posted_date) or _NEVER.date(), posting.job_url
+
+    vacancies = []
+    in_order = sorted(tables["job_postings"], key=age)
+    for postings in grouped(in_order, lambda p: cluster[p.job_url]).values():
+        known = [[v for v in values if v is not None] for values in zip(*map(facts, postings))]
+        vacancies.append((*(next(iter(values), None) for values in known), len(postings)))
+    for (country, job), market in grouped(vacancies, lambda vacancy: vacancy[:2]).items():
+        _, _, employers, pays, sizes = zip(*market)
+        by_currency = grouped(filter(None, pays), lambda pay: pay[0])
+        currency = min(by_currency, key=lambda name: (-len(by_currency[name]), name), default=None)
+        amounts = [amount for _, amount in by_currency[currency]]
+        demand = len(market), sum(sizes), len(set(employers) - {None})
+        pay = currency, len(amounts), float(np.median(amounts)) if amounts else None
+        yield country, *(job or (None, None)), tiers.get(country), *demand, *pay
+
+
 def _mean(values):
     return sum(values) / len(values) if values else None

@@ -67,6 +67,10 @@ def job(name, *aliases):
     return {"name": name, "alternative_names": list(aliases)}
 
 
+def request(run_id, **flags):
+    return {"run_id": run_id, "full_countries": False, "override_checkpoint": False} | flags
+
+
 def record(url, **fields):
     return dict.fromkeys(RECORD_FIELDS) | {"job_url": url} | fields
 

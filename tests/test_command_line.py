@@ -5,6 +5,7 @@ import json
 import pytest
 
 from jobloom.__main__ import main
+from jobloom.sources.data_folder import DataFolder
 from tests.support.samples import UNIT, at, card, job, write_table
 
 
@@ -37,6 +38,19 @@ def test_from_pages_to_statistics(spark, folder, tmp_path):
     assert folder.cursors.read().isEmpty()
 
 
+def test_a_fleet_is_ingested_repaired_refreshed_and_studied(spark, odd_tables, tmp_path):
+    tables, repaired = f"--tables={odd_tables.path}", f"--data-dir={tmp_path}/new"
+    main(["ingest", tables, f"--data-dir={tmp_path}/old", "--runs", f"--report-dir={tmp_path}"])
+    main(["repair", f"--data-dir={tmp_path}/old", f"--into={tmp_path}/new"])
+    main(["refresh", tables, repaired])
+    main(["study", tables, repaired, f"--into={tmp_path}", "--copy=csv"])
+    postings = DataFolder(spark, tmp_path / "new").canonical.read().count()
+    for name in ("vacancies", "market_study"):
+        rows = spark.read.parquet(f"{tmp_path}/tables/{name}").collect()
+        assert sum(row.postings for row in rows) == postings > 0
+    assert list(tmp_path.glob("runs/commit=*/part-*"))
+
+
 def test_queries_are_listed_and_run_by_name(odd_tables, capsys):
     main(["list"])
     assert "top_employers" in capsys.readouterr().out

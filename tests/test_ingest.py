@@ -1,13 +1,17 @@
-"""Ingest on hand-written pages."""
+"""Ingest and refresh on hand-written pages. The damaged line is made up for the tests."""
 
 import pytest
 
 from jobloom.operators.units import Selection
 from jobloom.plans.cursor_updates import reset_cursors, update_cursors
+from jobloom.plans.fleet import ingest_runs
 from jobloom.plans.ingest import Captures, ingest, stored_listings
+from jobloom.plans.refresh import changes_since, refresh
+from jobloom.plans.repair import backfill_dataset, enrich_dataset
 from jobloom.sources import shards
 from jobloom.sources.cursor_store import CursorStore
-from tests.support.samples import UNIT, at, card, cards, detail, job, table
+from tests.support.samples import UNIT, at, card, cards, detail, job, line, record, request, table
+from tests.support.tables import assert_rows
 
 THREE_PAGES = [(0, cards("a", "b")), (2, cards("b", "c")), (4, cards("d"))]
 
@@ -116,3 +120,89 @@ def test_an_old_log_does_not_undo_a_later_ingest(spark, folder):
     ingest(folder, captures(spark, THREE_PAGES))
     update_cursors(folder.cursors, events)
     assert offsets(folder) == {"dev1": 5}
+
+
+def test_a_sliced_override_resets_only_the_device_of_that_slice(spark, folder):
+    folder.cursors.replace(table(spark, "saved_cursors", [("dev1", UNIT, 99), ("dev2", UNIT, 2)]))
+    pages = captures(spark, THREE_PAGES, devices=("dev1", "dev2"))
+    first_half = Selection(device_no=1, device_count=2, full_countries=True)
+    result = ingest(folder, pages, first_half, override_checkpoint=True)
+    assert (result.units_owned, result.units_total, result.rows_saved) == (1, 2, 4)
+    assert offsets(folder) == {"dev1": 5, "dev2": 2}
+
+
+def test_part_of_a_name_selects_only_when_asked_to(spark, folder, caplog):
+    pages = captures(spark, THREE_PAGES)
+    assert ingest(folder, pages, Selection(categories="too")).units_owned == 0
+    assert "matches no search unit" in caplog.text
+    assert ingest(folder, pages, Selection("germ", "too", substring=True)).rows_saved == 4
+
+
+@pytest.mark.parametrize("device_id", [None, "dev1"])
+def test_urls_in_a_collectors_plain_shard_are_not_appended(spark, folder, tmp_path, device_id):
+    tags = dict(zip(("country", "category", "keyword"), UNIT.split("|")))
+    (tmp_path / "shards").mkdir()
+    (tmp_path / "shards/jobs.dev1.jsonl").write_text(f"{line('a', **tags)}\n{{\n{line('b')}\n")
+    (tmp_path / "shards/jobs.dev2.jsonl").write_text(line("c", **tags))
+    ingest(folder, captures(spark, THREE_PAGES), device_id=device_id)
+    assert written(folder) == ["b", "c", "d"]
+
+
+def test_many_runs_at_once_leave_what_they_would_in_turn(spark, folder):
+    saved = [("dev1", UNIT, 4), ("dev1", "old", 7), ("dev2", UNIT, 2)]
+    folder.cursors.replace(table(spark, "saved_cursors", saved))
+    requests = [
+        request(1, device_no=1, device_count=1),
+        request(2, device_id="dev1"),
+        request(3, device_id="dev1", categories_spec="none", override_checkpoint=True),
+        request(4, device_id="dev1", full_countries=True),
+        request(5, device_id="dev2", countries_spec="Narnia", override_checkpoint=True),
+    ]
+    pages = captures(spark, THREE_PAGES, devices=("dev1", "dev2"))
+    assert_rows(
+        ingest_runs(folder, pages, table(spark, "run_requests", requests)),
+        [
+            (1, "ok", "dev1", 1, 1, 1, 1, 2),
+            (2, "ok", "dev1", 1, 1, 0, 0, 2),
+            (3, "ok", "dev1", 1, 0, 0, 0, 0),
+            (4, "ok", "dev1", 2, 2, 3, 3, 1),
+            (5, "unknown_country", "dev2", *[None] * 5),
+        ],
+    )
+    assert written(folder) == written(folder, "csv") == ["a", "b", "c", "d"]
+    assert_rows(folder.cursors.read().drop("last_seq"), [("dev1", UNIT, 5), ("dev2", UNIT, 2)])
+    report = folder.reports.read("runs", "run_id long, status string, notice string").collect()
+    assert {row.run_id for row in report if row.notice or row.status != "ok"} == {3, 5}
+
+
+def test_enrichment_and_tag_repair_are_stored_in_both_copies(spark, folder):
+    pages = captures(spark, THREE_PAGES, [("a", detail("Text", estimate="€3 - €4"))])
+    stored = [record("a", country="Peru"), record("b?ref=1"), record("z")]
+    folder.canonical.adopt(table(spark, "job_postings", stored))
+    enrich_dataset(folder.canonical, pages.detail_pages)
+    backfill_dataset(folder.canonical, pages.search_pages, pages.units())
+    expected = [("a", "Peru", "Text", 3), ("b?ref=1", "Germany", None, None), ("z", *[None] * 3)]
+    for copy in ("jsonl", "csv"):
+        rows = folder.canonical.read(copy)
+        assert_rows(rows.select("job_url", "country", "description", "salary.min_amount"), expected)
+
+
+def test_a_refresh_publishes_once_and_a_second_changes_nothing(spark, folder):
+    pages = captures(spark, THREE_PAGES, [("b", detail("Text"))])
+    stored = table(spark, "job_postings", [record("a"), record("z")])
+    folder.canonical.adopt(stored)
+    lines = [("jobs.x.jsonl", n, line(url)) for n, url in enumerate(["b", "z", None])]
+    folder.shards.append_lines(table(spark, "shard_lines", lines))
+    first = refresh(folder, pages).read()
+    assert len(folder.canonical.copies["jsonl"].published()) == 2
+    assert_rows(
+        changes_since(stored, first).select("job_url", "change_type", "country", "description"),
+        [
+            ("a", "updated", "Germany", None),
+            ("b", "added", "Germany", "Text"),
+            ("z", "unchanged", None, None),
+            (None, "added", None, None),
+        ],
+    )
+    again = changes_since(first, refresh(folder, pages).read())
+    assert [row.change_type for row in again.collect()] == ["unchanged"] * 4
