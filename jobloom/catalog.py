@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,10 +16,15 @@ def table_queries() -> dict[str, Callable[..., DataFrame]]:
     queries = {}
     for package in map(importlib.import_module, _PACKAGES):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            queries.update(inspect.getmembers(importlib.import_module(found.name), _is_query))
+            queries |= queries_of(importlib.import_module(found.name))
     return dict(sorted(queries.items()))
 
 
+def queries_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The functions of that kind in one module."""
+    return dict(inspect.getmembers(module, _is_query))
+
+
 def _is_query(member: object) -> bool:
     if not inspect.isfunction(member) or member.__name__.startswith("_"):
         return False
