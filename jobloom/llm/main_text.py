@@ -6,15 +6,14 @@ is on that share of some shard's (Savasere et al., 1995), so three passes give t
 shards propose phrases, all shards count them, and the confirmed ones are removed.
 
 Repeats alone can't tell an advert that changes with every page from prose, or a reprinted article
-from a template. So `page_blocks` first drops what the markup declares to be furniture, the article
-is looked for where the unique text is densest, and its own prose takes more evidence to remove.
+from a template. So `page_blocks` first drops what the markup declares to be furniture, `article`
+looks where the unique text is densest, and the prose there takes more evidence to remove.
 """
 
 import json
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import compress, islice, repeat
+from itertools import islice, repeat
 from math import ceil
 
 import numpy as np
@@ -24,9 +23,10 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from jobloom.llm.arrays import Batches, small_batches
+from jobloom.llm.article import article_text
 from jobloom.llm.corpus import id_of, text_of
 from jobloom.llm.host_suffix_array import HostSuffixArray
-from jobloom.llm.page_blocks import PROSE, Block, Page, read_page
+from jobloom.llm.page_blocks import Block, Page, read_page
 from jobloom.llm.url_filter import url_host
 from jobloom.operators.keyed import broadcast_if_small, lookup
 from jobloom.sources.storage import materialize
@@ -157,66 +157,6 @@ def _clean(shard: pa.Table, template: pa.Table, rules: TemplateRules) -> pa.Tabl
         coverage = zip(suffixes.coverage(np.ones_like(in_prose)), suffixes.coverage(in_prose))
     else:
         coverage = repeat((np.zeros(1, bool),) * 2)
-    texts = [_article(page, list(islice(coverage, len(page.blocks)))) for page in pages]
+    texts = [article_text(page, list(islice(coverage, len(page.blocks)))) for page in pages]
     column = pa.array(texts, pa.string()).take(page_of)
     return shard.select(["page_id", "url"]).append_column("text", column)
-
-
-def _article(page: Page, coverage: list[tuple[np.ndarray, np.ndarray]]) -> str:
-    """The unique runs of the article, given each block's template tokens: all, and in prose."""
-    if not page.blocks:
-        return ""
-    core = _densest_place(page, [_share(template) for template, _ in coverage])
-    root = page.articles[core] or core
-    inside = []
-    for place, parent in enumerate(page.parents):
-        inside.append(place == root or (place > 0 and inside[parent]))
-    members = [n for n, block in enumerate(page.blocks) if inside[block.place]]
-    chosen = list(range(members[0], members[-1] + 1))
-    headlines = [n for n in range(members[-1] + 1) if page.blocks[n].tag == "h1"]
-    if headlines and headlines[-1] < members[0]:
-        chosen.insert(0, headlines[-1])
-
-    prose, texts = {}, {}
-    for n in chosen:
-        block, (template, prose_template) = page.blocks[n], coverage[n]
-        if _is_menu(block):
-            continue
-        if block.place == core or (block.tag in PROSE and page.articles[block.place]):
-            prose[n], template = block.text, prose_template
-        texts[n] = _unique_runs(block.text, template)
-    # Where next to nothing would be left, the host's pages are copies of one article.
-    if 10 * sum(len(texts[n]) for n in prose) < sum(map(len, prose.values())):
-        texts |= prose
-    return " ".join(filter(None, texts.values()))
-
-
-def _densest_place(page: Page, template_shares: list[float]) -> int:
-    """The container with the most unique text, favouring declared articles and headlines."""
-    weights, titled = Counter(), set()
-    for block, share in zip(page.blocks, template_shares):
-        weights[block.place] += len(block.text) * (1 - block.linked) * (1 - 0.99 * share)
-        if block.tag == "h1" and (share < 1 or page.articles[block.place]):
-            titled.add(page.articles[block.place] or block.place)
-
-    def rank(place: int) -> tuple:
-        declared, has_title = bool(page.articles[place]), (page.articles[place] or place) in titled
-        return declared and has_title, weights[place] * 4 ** (declared + has_title)
-
-    return max(weights, key=rank)
-
-
-def _is_menu(block: Block) -> bool:
-    return block.linked > 0.8 and block.tag not in ("p", "h1", "h2", "h3")
-
-
-def _share(covered: np.ndarray) -> float:
-    return np.count_nonzero(covered) / len(covered)
-
-
-def _unique_runs(text: str, covered: np.ndarray) -> str:
-    """Of a block that is mostly template, the rest is just its blanks filled in, such as a date."""
-    share = _share(covered)
-    if not share:
-        return text
-    return "" if share > 0.75 else " ".join(compress(text.split(" "), ~covered))

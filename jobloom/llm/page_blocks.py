@@ -21,13 +21,17 @@ FURNITURE_ROLES = frozenset(
     "navigation banner contentinfo complementary search form dialog alertdialog alert menu".split()
 )
 FURNITURE_WORDS = frozenset(
-    "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar masthead "
+    "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar alert disclaimer "
     "footer foot copyright sidebar side aside widget related recommended share sharing social "
     "banner cookie cookies consent gdpr notice popup modal newsletter subscribe signup login "
     "ad ads advert adverts advertisement advertising sponsor sponsored promo "
     "comment comments reply replies respond".split()
 )
 
+# Words that name the head of a page, unless it is the head of something that the second set names.
+HEAD_WORDS = frozenset("header masthead topbar logo".split())
+ARTICLE_WORDS = frozenset("article post entry story content".split())
+
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
            | (script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1\b[^>]*+>?|\Z)
@@ -93,7 +97,7 @@ class _Reader:
         self.page = Page([], [0], [0])
         self._stack = [_Element("", "body", 0, _SHOWN)]
         self._open = Counter()
-        self._places = {}
+        self._places, self._steps = {}, [""]
         self._texts, self._linked = [], 0
         self._titled = False
 
@@ -125,16 +129,17 @@ class _Reader:
         is_main = tag == "main" or attributes.get("role") == "main"
         if is_main or tag == "h1":
             self._clear_suspects()
+        if tag == "h1":
+            self._set_container_apart()
         parent = self._stack[-1]
-        in_article = bool(self.page.articles[parent.place])
         standing = parent.standing
         if standing != _FURNITURE and not is_main:
-            standing = max(standing, _standing(tag, attributes, in_article))
+            standing = max(standing, self._standing(tag, attributes))
         place = parent.place
         if tag in CONTAINERS:
             is_article = is_main or tag == "article" or attributes.get("itemprop") == "articleBody"
             names = attributes.get("class") or attributes.get("id", "").rstrip("0123456789")
-            place = self._place(parent.place, f"{tag}.{names}", is_article)
+            place = self._place(parent.place, f"{tag} {names}", is_article)
         self._stack.append(_Element(tag, tag if tag in BLOCKS else parent.block, place, standing))
         self._open[tag] += 1
 
@@ -151,6 +156,7 @@ class _Reader:
     def _place(self, parent: int, step: str, is_article: bool) -> int:
         place = self._places.setdefault((parent, step, is_article), len(self.page.parents))
         if place == len(self.page.parents):
+            self._steps.append(step)
             self.page.parents.append(parent)
             self.page.articles.append(place if is_article else self.page.articles[parent])
         return place
@@ -161,26 +167,42 @@ class _Reader:
             self._stack = [element._replace(standing=_SHOWN) for element in self._stack]
             self._titled = True
 
+    def _set_container_apart(self) -> None:
+        """Among nameless boxes, the one with the headline is not of a kind with the others."""
+        shared = self._stack[-1].place
+        if self._steps[shared] in ("div ", "td ") and not self.page.articles[shared]:
+            own = self._place(self.page.parents[shared], "titled", is_article=False)
+            depth = len(self._stack) - 1
+            while self._stack[depth].place == shared:
+                self._stack[depth] = self._stack[depth]._replace(place=own)
+                depth -= 1
+
+    def _standing(self, tag: str, attributes: dict[str, str]) -> int:
+        if tag in FURNITURE_TAGS:
+            return _FURNITURE
+        if tag == "form":
+            return _SUSPECT
+        if tag in ("html", "body") or not (attributes or tag == "header"):
+            return _SHOWN
+        hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
+        if hidden or attributes.get("role") in FURNITURE_ROLES:
+            return _FURNITURE
+        # The id of a heading or a paragraph tends to quote its text.
+        own_id = "" if tag in PROSE else attributes.get("id", "")
+        words = _role_words(f"{attributes.get('class', '')} {own_id}")
+        if tag == "header" or words & HEAD_WORDS:
+            place = self._stack[-1].place
+            around = words | _role_words(self._steps[place])
+            if not (self.page.articles[place] or around & ARTICLE_WORDS):
+                return _FURNITURE
+        return _SUSPECT if words & FURNITURE_WORDS else _SHOWN
+
 
 def _decode(text: str) -> str:
     # Python refuses to read a number of thousands of digits. It is no character anyway.
     return unescape(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
 
 
-def _standing(tag: str, attributes: dict[str, str], in_article: bool) -> int:
-    if tag in FURNITURE_TAGS or (tag == "header" and not in_article):
-        return _FURNITURE
-    if tag == "form":
-        return _SUSPECT
-    if not attributes or tag in ("html", "body"):
-        return _SHOWN
-    hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
-    if hidden or attributes.get("role") in FURNITURE_ROLES:
-        return _FURNITURE
-    # The id of a heading or a paragraph tends to quote its text.
-    names = attributes.get("class", "").split() + ([] if tag in PROSE else [attributes.get("id")])
-    roles = " ".join(name for name in names if name and not _DESCRIBES_CONTENT.search(name))
-    words = {word.lower() for word in _NAME_WORD.findall(roles)}
-    if "header" in words and not in_article and words.isdisjoint(("article", "post", "entry")):
-        return _FURNITURE
-    return _SHOWN if words.isdisjoint(FURNITURE_WORDS) else _SUSPECT
+def _role_words(names: str) -> set[str]:
+    roles = " ".join(name for name in names.split() if not _DESCRIBES_CONTENT.search(name))
+    return {word.lower() for word in _NAME_WORD.findall(roles)}

@@ -29,9 +29,13 @@ LAYOUTS = {
     "bare": f"""<div><a href=/>{{a}}</a></div><div>{NOTICE}</div><div>Share this</div>
         <div>{{title}}</div><div>{{first}} {PLEA}</div><div>{{second}}</div>""",
     "unnamed": f"""<div class=x1>{NOTICE}</div><div class=x2><h1>{{title}}</h1></div><div class=x3>
-        <p>{{first}}</p><div class=x4>{PLEA}</div><p>{{second}}</p></div><div class=x5>{{a}}</div>""",
-    "table": """<table><tr><td><a href=a>{a}</a><td class=c><h1>{title}</h1>{first}<br><br>{second}
+        <p>{{first}}</p><div class=x4>{PLEA}</div><p>{{second}}</div><div class=x5>{{a}}</div>""",
+    "table": """<table><tr><td><a href=a>{a}</a><td><h1>{title}</h1>{first}<br><br>{second}<td>{a}
         </table>""",
+    "nameless": """<div><p>{a}</div><div><h1>{title}</h1><p>{first}<p>{second}</div>
+        <div><p>{b}</div>""",
+    "post": """<div class="masthead"><h1>{a}</h1></div><div class="post"><header><h2>{title}</h2>
+        </header><p>{first}<blockquote>{second}</blockquote></div>""",
 }
 
 
