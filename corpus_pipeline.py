@@ -36,9 +36,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(docs, cycle_weights(docs, queries.SOURCE_WEIGHTS)).select("row.*")
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, token_dir: str | None = None
+) -> DataFrame:
     """Store every row, repeats included, as token ids, and report on each from the files."""
-    return queries.export_tokens(docs)
+    return queries.export_tokens(docs, token_dir)
 
 
 STAGES = [
@@ -50,9 +52,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `sf_dir/documents.parquet`, storing each result in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, token_dir: str | None = None) -> DataFrame:
+    """Apply the stages to `sf_dir/documents.parquet`, storing each result in the shared folder.
+
+    The token shards go to `token_dir`. Without one, they last until the application ends.
+    """
     docs = read_corpus(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        options = {"token_dir": token_dir} if stage is encode else {}
+        docs = materialize(stage(spark, docs, sf_dir, **options))
     return docs
