@@ -32,5 +32,6 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
 
 def test_empty_tables(spark, tmp_path):
     folder = write_tables(tmp_path, documents=[], labels=[], benchmark=[])
-    result = corpus_pipeline.run(spark, folder)
+    result = corpus_pipeline.run(spark, folder, f"{folder}/tokens")
+    assert (tmp_path / "tokens/index").exists()
     assert result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and result.isEmpty()

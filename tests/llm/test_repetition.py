@@ -1,5 +1,6 @@
 """Repetition rules, by hand and against SQL that compares the n-grams as text."""
 
+from jobloom.llm.__main__ import main
 from jobloom.llm.queries import repetition_rules
 from jobloom.llm.repetition import RepetitionRules, measure_repetition
 from tests.llm.support import assert_matches_sql, frame, odd_documents, prose, write_tables
@@ -39,3 +40,10 @@ def test_windows_match_neither_across_nor_between_texts(spark):
 
 def test_an_empty_table(spark):
     assert measure_repetition(frame(spark, [])).collect() == []
+
+
+def test_the_command_line_stores_the_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("jobloom.llm.__main__.build_session", lambda: spark)
+    folder = write_tables(tmp_path, documents=[(1, "too short")])
+    main(["repetition_rules", f"--tables={folder}", f"--output={folder}/out"])
+    assert spark.read.parquet(f"{folder}/out").select("doc_id", "kept").collect() == [(1, False)]
