@@ -26,7 +26,7 @@ _SHARD = (
     "part int, offset long, n_tokens long, doc_ids array<long>, lengths array<long>, planes binary"
 )
 _FILE_OPTIONS = {"compression": "zstd", "maxRecordsPerFile": 1, "parquet.enable.dictionary": False}
-_BATCH_BYTES = 4 * 1024 * 1024
+_BATCH_BYTES = 10 * 1024 * 1024
 
 Document = tuple[int | None, np.ndarray]
 
@@ -67,13 +67,16 @@ class TokenShards:
         a hash of the text orders equal ids, and other columns are ignored. The folder must be new.
         """
         definition = Path(tokenizer_path).read_text(encoding="utf-8")
+        # A worker keeps a broadcast's value between tasks, and with it the words already encoded.
+        shared = self.spark.sparkContext.broadcast({"definition": definition})
 
         def build(batches: Batches) -> Iterator[pa.RecordBatch]:
-            return _shard_rows(_encoded(batches, definition, end_id), shard_tokens)
+            return _shard_rows(_encoded(batches, shared.value, end_id), shard_tokens)
 
         order = ["doc_id", F.xxhash64("text")]
-        texts = docs.select(id_of(), text_of()).repartitionByRange(*order)
-        shards = texts.sortWithinPartitions(*order).mapInArrow(build, _SHARD)
+        in_ranges = docs.select(id_of(), "text").repartitionByRange(*order)
+        texts = in_ranges.sortWithinPartitions(*order).select("doc_id", text_of())
+        shards = texts.mapInArrow(build, _SHARD)
         shards.write.options(**_FILE_OPTIONS).parquet(f"{self.folder}/shards")
 
         # This window sees one row per writing task.
@@ -142,13 +145,14 @@ def _per_shard(shards: DataFrame, read: Callable[[Shard], dict], schema: str) ->
     return shards.mapInArrow(read_all, schema)
 
 
-def _encoded(batches: Batches, definition: str, end_id: int) -> Iterator[Document]:
-    encoder = None
+def _encoded(batches: Batches, tokenizer: dict, end_id: int) -> Iterator[Document]:
+    if "encoder" not in tokenizer:
+        tokenizer["encoder"] = TextEncoder(tokenizer["definition"])
     for batch in small_batches(batches, "text", _BATCH_BYTES):
-        encoder = encoder or TextEncoder(definition)
-        ids, lengths = encoder.encode(batch["text"])
-        ended = np.insert(ids, np.cumsum(lengths), end_id)
-        yield from zip(batch["doc_id"].to_pylist(), np.split(ended, np.cumsum(lengths + 1)))
+        encoded = tokenizer["encoder"].encode(batch["text"])
+        each = np.split(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:])
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), each):
+            yield doc_id, np.append(ids, np.uint32(end_id))
 
 
 def _shard_rows(documents: Iterator[Document], shard_tokens: int) -> Iterator[pa.RecordBatch]:

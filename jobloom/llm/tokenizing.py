@@ -2,16 +2,22 @@
 
 import os
 from array import array
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from jobloom.llm.arrays import split_words
 
-_CACHED_WORDS = 1_000_000
-_WORDS_AT_ONCE = 2000
-_SPACING_PROBE = " The cat's  hat,\n\n42\tüber (all)\r\n"
+# A plain word is made of Latin-1 letters, which are already normalised, and any closing marks.
+_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = ".,;:!?#$%&*"
+_PROBE = f" The cat's  Hat,\n\n42\tÜBER (all)?! {_LETTERS}{_MARKS} a{' B'.join(_MARKS)}\r\n"
+
+_CACHED_WORDS = 1_500_000
+_WORDS_AT_ONCE = 100
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -22,44 +28,67 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class TextEncoder:
     """Gives the ids that the tokenizer gives for whole texts, without added special tokens.
 
-    Tokenizers that drop white space give a text the ids of its words, one word after another. For
-    those, each word's ids are remembered, which is several times faster.
+    Some tokenizers drop white space and case, and encode words and punctuation one after another.
+    A probe tells whether this one does. If so, the ids of each word are remembered, which is about
+    ten times faster.
     """
 
     def __init__(self, definition: str) -> None:
-        # Spark gives each task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        whole, *words = self._encode([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        self._drops_spacing = whole == b"".join(words)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in one array, and how many each text has."""
-        if self._drops_spacing:
-            words, owners = split_words(texts)
-            coded = words.dictionary_encode()
-            pieces = pa.array(self._recall(coded.dictionary.to_pylist()), pa.large_binary())
-            pieces = pieces.take(coded.indices)
-        else:
-            pieces = pa.array(self._encode(texts.to_pylist()), pa.large_binary())
-            owners = np.arange(len(texts))
-        _, offsets, data = pieces.buffers()
-        ends = np.frombuffer(offsets, np.int64, len(pieces) + 1) // 4
-        lengths = np.diff(ends[np.searchsorted(owners, np.arange(len(texts) + 1))])
-        return np.frombuffer(data or b"", np.uint32, ends[-1]), lengths
-
-    def _recall(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        new = [word for word in words if word not in self._known]
-        for start in range(0, len(new), _WORDS_AT_ONCE):
-            some = new[start : start + _WORDS_AT_ONCE]
-            self._known.update(zip(some, self._encode(some)))
-        return [self._known[word] for word in words]
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+        self._forget()
+        probe = pa.array([_PROBE])
+        self._is_wordwise = self._by_word(probe).equals(self._whole(probe))
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The list of ids of each text."""
+        return self._by_word(texts) if self._is_wordwise else self._whole(texts)
+
+    def _whole(self, texts: pa.Array) -> pa.ListArray:
+        ids = (self._tokenizer.encode(text.as_py(), add_special_tokens=False).ids for text in texts)
+        return pa.array([np.array(each, np.uint32) for each in ids], pa.list_(pa.uint32()))
+
+    def _by_word(self, texts: pa.Array) -> pa.ListArray:
+        words, owners = split_words(texts)
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.cast(pa.string())
+        is_plain = pc.match_substring_regex(distinct, f"^[{_LETTERS}]+[{_MARKS}]*$")
+        stems = pc.if_else(is_plain, pc.utf8_lower(pc.utf8_rtrim(distinct, _MARKS)), distinct)
+        marks = pc.if_else(is_plain, pc.utf8_ltrim(distinct, _LETTERS), "")
+
+        in_pairs = np.arange(2 * len(distinct)).reshape(2, -1).T.ravel()
+        of_parts = self._recall(pa.concat_arrays([stems, marks]).take(in_pairs))
+        of_words = _joined(of_parts, np.arange(0, len(of_parts) + 1, 2)).take(coded.indices)
+        return _joined(of_words, np.searchsorted(owners, np.arange(len(texts) + 1)))
+
+    def _forget(self) -> None:
+        self._words = pa.array([], pa.string())
+        self._ids = pa.array([], pa.list_(pa.uint32()))
+
+    def _recall(self, words: pa.Array) -> pa.ListArray:
+        if len(self._words) > _CACHED_WORDS:
+            self._forget()
+        known = len(self._words)
+        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        self._ids = pa.concat_arrays([self._ids, self._learn(coded.dictionary[known:])])
+        self._words = coded.dictionary
+        return self._ids.take(coded.indices[known:])
+
+    def _learn(self, words: pa.Array) -> pa.ListArray:
+        """Encode words a line at a time, which halves the cost, and part the ids by offset."""
+        word_starts = np.append(0, np.cumsum(pc.utf8_length(words).to_numpy() + 1))
+        firsts = np.arange(0, len(words), _WORDS_AT_ONCE)
+        lines = pc.binary_join(pa.ListArray.from_arrays(np.append(firsts, len(words)), words), " ")
+        ids, starts = array("I"), array("q")
+        for line, line_start in zip(lines.to_pylist(), word_starts[firsts].tolist()):
+            encoding = self._tokenizer.encode(line, add_special_tokens=False)
+            ids.extend(encoding.ids)
+            starts.extend([line_start + start for start, _ in encoding.offsets])
+        bounds = np.searchsorted(np.asarray(starts), word_starts)
+        return pa.ListArray.from_arrays(bounds, pa.array(np.asarray(ids), pa.uint32()))
+
+
+def _joined(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
+    """Concatenate the lists from each bound up to the next."""
+    return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
