@@ -20,6 +20,7 @@ from jobloom.sources.storage import materialize
 
 # Running totals are taken within 2^16 slices of the order, so that no task gets a whole source.
 _SLICE_BITS = 16
+_BITS_PER_LEVEL = 8
 
 
 @dataclass(frozen=True)
@@ -144,9 +145,16 @@ def _slice_totals(rows: DataFrame, amount: str) -> DataFrame:
     return rows.groupBy("slice").agg(F.sum(amount).alias("total"))
 
 
-def _slice_starts(totals: DataFrame) -> DataFrame:
-    so_far = F.sum("total").over(Window.partitionBy("slice.line").orderBy("slice.number"))
-    return totals.select("slice", (so_far - F.col("total")).alias("slice_start"))
+def _slice_starts(totals: DataFrame, bits: int = _SLICE_BITS) -> DataFrame:
+    """Where each slice starts in its line: within its group of slices, plus where that starts."""
+    number = F.shiftright("slice.number", _BITS_PER_LEVEL) if bits > _BITS_PER_LEVEL else F.lit(0)
+    grouped = totals.withColumn("group", F.struct("slice.line", number.alias("number")))
+    before = F.sum("total").over(Window.partitionBy("group").orderBy("slice")) - F.col("total")
+    if bits > _BITS_PER_LEVEL:
+        groups = _slice_totals(grouped.withColumn("slice", F.col("group")), "total")
+        group_starts = _slice_starts(groups, bits - _BITS_PER_LEVEL).toDF("group", "group_start")
+        grouped, before = grouped.join(group_starts, "group"), before + F.col("group_start")
+    return grouped.select("slice", before.alias("slice_start"))
 
 
 def _line_up(rows: DataFrame, amount: str, starts: DataFrame) -> DataFrame:
