@@ -26,7 +26,7 @@ _SHARD = (
     "part int, offset long, n_tokens long, doc_ids array<long>, lengths array<long>, planes binary"
 )
 _FILE_OPTIONS = {"compression": "zstd", "maxRecordsPerFile": 1, "parquet.enable.dictionary": False}
-_BATCH_BYTES = 10 * 1024 * 1024
+_BATCH_BYTES = 3 * 1024 * 1024
 
 Document = tuple[int | None, np.ndarray]
 
@@ -150,6 +150,8 @@ def _encoded(batches: Batches, tokenizer: dict, end_id: int) -> Iterator[Documen
         tokenizer["encoder"] = TextEncoder(tokenizer["definition"])
     for batch in small_batches(batches, "text", _BATCH_BYTES):
         encoded = tokenizer["encoder"].encode(batch["text"])
+        # Arrow and numpy allocate separately, so their peaks would otherwise add up.
+        pa.default_memory_pool().release_unused()
         each = np.split(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:])
         for doc_id, ids in zip(batch["doc_id"].to_pylist(), each):
             yield doc_id, np.append(ids, np.uint32(end_id))

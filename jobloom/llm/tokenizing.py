@@ -69,11 +69,21 @@ class TextEncoder:
     def _recall(self, words: pa.Array) -> pa.ListArray:
         if len(self._words) > _CACHED_WORDS:
             self._forget()
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._ids = pa.concat_arrays([self._ids, self._learn(coded.dictionary[known:])])
-        self._words = coded.dictionary
-        return self._ids.take(coded.indices[known:])
+        coded = words.dictionary_encode()
+        # Looking the known words up among the batch's needs a far smaller table than the reverse.
+        in_batch = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        known = np.flatnonzero(in_batch >= 0)
+        places = np.full(len(coded.dictionary), -1)
+        places[in_batch[known]] = known
+
+        unknown = np.flatnonzero(places < 0)
+        places[unknown] = len(self._words) + np.arange(len(unknown))
+        new_words = coded.dictionary.take(unknown)
+        self._words, self._ids = (
+            pa.concat_arrays([self._words, new_words]),
+            pa.concat_arrays([self._ids, self._learn(new_words)]),
+        )
+        return self._ids.take(places[coded.indices.to_numpy()])
 
     def _learn(self, words: pa.Array) -> pa.ListArray:
         """Encode words a line at a time, which halves the cost, and part the ids by offset."""
