@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
-from jobloom.functions.text import is_blank
 from jobloom.sources.tables import empty_table
 
 FILE_FORMATS = ("jsonl", "csv")
