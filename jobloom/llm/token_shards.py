@@ -3,8 +3,8 @@
     FOLDER/shards/part-*.zstd.parquet   one file, and one row, per shard
     FOLDER/index/                       the position at which each writing task's shards begin
 
-A shard holds whole documents: their `doc_ids` and `lengths`, and the `planes` of their ids. A
-token's position counts all ids before it, with documents in ascending order of `doc_id`.
+A shard holds whole documents: their `doc_ids` and `lengths`, and the `alphabet` and `planes` of
+their ids. A token's position counts all ids before it, with documents ascending by `doc_id`.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -23,10 +23,11 @@ from jobloom.llm.wavelet import WaveletMatrix
 from jobloom.operators.keyed import broadcast_if_small
 
 _SHARD = (
-    "part int, offset long, n_tokens long, doc_ids array<long>, lengths array<long>, planes binary"
+    "part int, offset long, n_tokens long, doc_ids array<long>, lengths array<long>, "
+    "alphabet array<long>, planes binary"
 )
 _FILE_OPTIONS = {"compression": "zstd", "maxRecordsPerFile": 1, "parquet.enable.dictionary": False}
-_BATCH_BYTES = 3 * 1024 * 1024
+_BATCH_BYTES = 5 * 1024 * 1024
 
 Document = tuple[int | None, np.ndarray]
 
@@ -38,7 +39,8 @@ class Shard:
         self.start = row["start"][0].as_py()
         self.doc_ids = row["doc_ids"][0].values
         self.bounds = np.append(0, np.cumsum(row["lengths"][0].values.to_numpy()))
-        self.matrix = WaveletMatrix(row["planes"][0].as_py(), int(self.bounds[-1]))
+        alphabet = row["alphabet"][0].values.to_numpy()
+        self.matrix = WaveletMatrix(row["planes"][0].as_py(), int(self.bounds[-1]), alphabet)
 
     def locate(self, places: np.ndarray) -> dict:
         """The `position` in the corpus, the `doc_id` and the `place` in it, of places here."""
@@ -88,7 +90,7 @@ class TokenShards:
         """(`doc_id`, `start`, `ids`) per document; ids are little-endian 32-bit integers."""
 
         def decode(shard: Shard) -> dict:
-            buffers = [(4 * shard.bounds).astype(np.int32), shard.matrix.decode().astype("<u4")]
+            buffers = [(4 * shard.bounds).astype(np.int32), shard.matrix.decode()]
             ids = pa.Array.from_buffers(
                 pa.binary(), len(shard.doc_ids), [None, *map(pa.py_buffer, buffers)]
             )
@@ -179,6 +181,7 @@ def _shard_row(documents: list[Document], offset: int) -> pa.RecordBatch:
             "n_tokens": [matrix.length],
             "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
             "lengths": [list(map(len, ids))],
+            "alphabet": [matrix.alphabet],
             "planes": [matrix.data],
         }
     )

@@ -1,13 +1,13 @@
 """Encode batches of texts with a `tokenizers` file, each distinct word only once where possible."""
 
 import os
-from array import array
 from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from jobloom.llm.arrays import split_words
 
@@ -17,7 +17,6 @@ _MARKS = ".,;:!?#$%&*"
 _PROBE = f" The cat's  Hat,\n\n42\tÜBER (all)?! {_LETTERS}{_MARKS} a{' B'.join(_MARKS)}\r\n"
 
 _CACHED_WORDS = 1_500_000
-_WORDS_AT_ONCE = 100
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -37,6 +36,8 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        splitter = self._tokenizer.pre_tokenizer or WhitespaceSplit()
+        self._spelling = {ord(one): splitter.pre_tokenize_str(one)[0][0] for one in _LETTERS}
         self._forget()
         probe = pa.array([_PROBE])
         self._is_wordwise = self._by_word(probe).equals(self._whole(probe))
@@ -86,17 +87,17 @@ class TextEncoder:
         return self._ids.take(places[coded.indices.to_numpy()])
 
     def _learn(self, words: pa.Array) -> pa.ListArray:
-        """Encode words a line at a time, which halves the cost, and part the ids by offset."""
-        word_starts = np.append(0, np.cumsum(pc.utf8_length(words).to_numpy() + 1))
-        firsts = np.arange(0, len(words), _WORDS_AT_ONCE)
-        lines = pc.binary_join(pa.ListArray.from_arrays(np.append(firsts, len(words)), words), " ")
-        ids, starts = array("I"), array("q")
-        for line, line_start in zip(lines.to_pylist(), word_starts[firsts].tolist()):
-            encoding = self._tokenizer.encode(line, add_special_tokens=False)
-            ids.extend(encoding.ids)
-            starts.extend([line_start + start for start, _ in encoding.offsets])
-        bounds = np.searchsorted(np.asarray(starts), word_starts)
-        return pa.ListArray.from_arrays(bounds, pa.array(np.asarray(ids), pa.uint32()))
+        """A plain stem needs no normalising or splitting, so it goes straight to the model."""
+        is_stem = pc.match_substring_regex(words, f"^[{_LETTERS}]+$")
+        tokenize, ids, bounds = self._tokenizer.model.tokenize, [], [0]
+        for word, direct in zip(np.asarray(words).tolist(), np.asarray(is_stem).tolist()):
+            if direct:
+                spelled = word if word.isascii() else word.translate(self._spelling)
+                ids += [token.id for token in tokenize(spelled)]
+            else:
+                ids += self._tokenizer.encode(word, add_special_tokens=False).ids
+            bounds.append(len(ids))
+        return pa.ListArray.from_arrays(bounds, pa.array(ids, pa.uint32()))
 
 
 def _joined(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:

@@ -1,8 +1,9 @@
 """The wavelet matrix (Claude, Navarro and Ordóñez, 2015) in which a shard keeps its token ids.
 
-Plane 0 holds the top bit of every id. The ids are then reordered, zeros before ones, for the plane
-of the next bit. That takes no more bits than the ids themselves, yet rank and select on the planes
-can read, count and find any token without decoding the others.
+Each id is coded by its rank among the shard's distinct ids, its alphabet. Plane 0 holds the top bit
+of every code. The codes are then reordered, zeros before ones, for the plane of the next bit. That
+takes no more bits than the codes themselves, yet rank and select on the planes can read, count and
+find any token without decoding the others.
 """
 
 from functools import cached_property
@@ -59,42 +60,45 @@ class BitPlane:
 class WaveletMatrix:
     """A sequence of `length` ids, given as its planes of little-endian 64-bit words, top first."""
 
-    def __init__(self, data: bytes, length: int) -> None:
+    def __init__(self, data: bytes, length: int, alphabet: np.ndarray) -> None:
         self.data = data
         self.length = length
+        self.alphabet = alphabet
         words = np.frombuffer(data, "<u8").reshape(-1, length // 64 + 1)
         self._planes = [(len(words) - 1 - n, BitPlane(row, length)) for n, row in enumerate(words)]
 
     @classmethod
     def of(cls, ids: np.ndarray) -> Self:
-        """Build the matrix, with as many planes as the largest id has bits."""
-        depth = max(1, int(ids.max(initial=0)).bit_length())
-        ids = ids.astype(np.min_scalar_type(2**depth - 1))
+        """Build the matrix, with as many planes as its alphabet needs."""
+        is_used = np.bincount(ids) > 0
+        alphabet = np.flatnonzero(is_used)
+        depth = max(1, len(alphabet) - 1).bit_length()
+        codes = (np.cumsum(is_used) - 1).astype(np.min_scalar_type(2**depth - 1))[ids]
         planes = []
         for bit in reversed(range(depth)):
-            is_one = ids & (1 << bit) != 0
+            is_one = codes & (1 << bit) != 0
             packed = np.packbits(is_one, bitorder="little").tobytes()
-            planes.append(packed.ljust(8 * (len(ids) // 64 + 1), b"\0"))
-            ids = np.concatenate([ids.compress(~is_one), ids.compress(is_one)])
-        return cls(b"".join(planes), len(ids))
+            planes.append(packed.ljust(8 * (len(codes) // 64 + 1), b"\0"))
+            codes = np.concatenate([codes.compress(~is_one), codes.compress(is_one)])
+        return cls(b"".join(planes), len(ids), alphabet)
 
     def decode(self) -> np.ndarray:
-        """All ids, by undoing the reorderings from the last plane up."""
-        ids = np.zeros(self.length, np.min_scalar_type(2 ** len(self._planes) - 1))
+        """All ids as little-endian 32-bit integers, by undoing the reorderings from the last up."""
+        codes = np.zeros(self.length, np.min_scalar_type(2 ** len(self._planes) - 1))
         for bit, plane in reversed(self._planes):
-            is_one, restored = plane.unpacked(), np.empty_like(ids)
-            restored[np.flatnonzero(~is_one)] = ids[: plane.zeros]
-            restored[np.flatnonzero(is_one)] = ids[plane.zeros :] | (1 << bit)
-            ids = restored
-        return ids
+            is_one, restored = plane.unpacked(), np.empty_like(codes)
+            restored[np.flatnonzero(~is_one)] = codes[: plane.zeros]
+            restored[np.flatnonzero(is_one)] = codes[plane.zeros :] | (1 << bit)
+            codes = restored
+        return self.alphabet.astype("<u4")[codes]
 
     def access(self, places: np.ndarray) -> np.ndarray:
         """The ids at some places."""
-        ids = np.zeros(len(places), np.int64)
+        codes = np.zeros(len(places), np.int64)
         for _, plane in self._planes:
             bits = plane.at(places)
-            ids, places = 2 * ids + bits, plane.descend(bits, places)
-        return ids
+            codes, places = 2 * codes + bits, plane.descend(bits, places)
+        return self.alphabet[codes]
 
     def count(self, token: int) -> int:
         """How often an id occurs."""
@@ -102,20 +106,20 @@ class WaveletMatrix:
 
     def occurrences(self, token: int) -> np.ndarray:
         """The places of an id, in ascending order."""
-        final = self._final_places(token)
+        final, code = self._final_places(token), np.searchsorted(self.alphabet, token)
         places = np.arange(final.start, final.stop)
         for bit, plane in reversed(self._planes):
-            is_one = bool(token >> bit & 1)
+            is_one = bool(code >> bit & 1)
             places = plane.select(is_one, places - plane.zeros * is_one)
         return places
 
     def _final_places(self, token: int) -> range:
         """After the last reordering, equal ids lie side by side."""
-        if token >> len(self._planes):
+        if token not in self.alphabet:
             return range(0)
-        ends = np.array([0, self.length])
+        ends, code = np.array([0, self.length]), np.searchsorted(self.alphabet, token)
         for bit, plane in self._planes:
-            ends = plane.descend(bool(token >> bit & 1), ends)
+            ends = plane.descend(bool(code >> bit & 1), ends)
         return range(*ends)
 
 

@@ -6,7 +6,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -27,10 +27,13 @@ def plain_ids(texts, name=TOKENIZER):
 
 
 @settings(deadline=None, max_examples=60)
+@example(list(range(256)), 2)
+@example(list(range(70_000, -1, -1)), 1)
 @given(st.lists(st.sampled_from([0, 1, 2, 255, 256, 49_407, 70_000])), st.integers(1, 9))
 def test_a_matrix_answers_as_the_plain_sequence_does(ids, repeats):
     ids = np.array(ids * repeats, np.uint32)
-    matrix = WaveletMatrix(WaveletMatrix.of(ids).data, len(ids))
+    built = WaveletMatrix.of(ids)
+    matrix = WaveletMatrix(built.data, len(ids), built.alphabet)
     assert matrix.decode().tolist() == matrix.access(np.arange(len(ids))).tolist() == ids.tolist()
     for token in (-1, 0, 2, 3, 256, 70_000, 2**20):
         places = [place for place, value in enumerate(ids.tolist()) if value == token]
