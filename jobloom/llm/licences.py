@@ -108,7 +108,11 @@ def _constant(value: list, schema: str) -> Column:
 
 
 def _best_passage(template: Column) -> Column:
-    """The best of the passages within the size bounds that begin and end with shared bigrams."""
+    """The best of the passages within the size bounds that begin and end with shared bigrams.
+
+    Taking in an adjacent shared bigram never lowers the coefficient, so only the passages that
+    can't grow in that way are scored.
+    """
     wanted, needed, reach = template["bigrams"], template["needed"], template["reach"]
     hits = F.array_compact(
         F.transform("bigrams", lambda pair, place: F.when(F.array_contains(wanted, pair), place))
@@ -128,9 +132,14 @@ def _best_passage(template: Column) -> Column:
 
     def best_of(places: Column) -> Column:
         def best_from(start: Column, nth: Column) -> Column:
-            ends = F.slice(places, nth + needed, reach - needed + 1)
-            in_reach = F.filter(ends, lambda last: last < start + reach)
-            return F.array_max(F.transform(in_reach, lambda last: score(start, last)))
+            def cannot_grow(last: Column, step: Column) -> Column:
+                grows_left = F.get(places, nth - 1).eqNullSafe(start - 1)
+                grows_right = F.get(places, nth + needed + step).eqNullSafe(last + 1)
+                length = last - start + 1
+                return (length == reach) | ((length < reach) & ~grows_left & ~grows_right)
+
+            ends = F.filter(F.slice(places, nth + needed, reach - needed + 1), cannot_grow)
+            return F.array_max(F.transform(ends, lambda last: score(start, last)))
 
         return F.array_max(F.transform(places, best_from))
 
