@@ -138,7 +138,9 @@ def _shards(targets: DataFrame, mix: Mix) -> DataFrame:
 
 
 def _slice(line: Column) -> Column:
-    return F.struct(line.alias("line"), F.shiftright("order", 64 - _SLICE_BITS).alias("number"))
+    # With the nullable fields of its stored form, a join and a window on it share one shuffle.
+    number = F.shiftright("order", 64 - _SLICE_BITS)
+    return F.struct(line, number).cast("struct<line: string, number: long>")
 
 
 def _slice_totals(rows: DataFrame, amount: str) -> DataFrame:
