@@ -7,7 +7,7 @@ sample only chooses the partitions and thresholds, so it affects the cost and ne
 
 from collections.abc import Iterator
 from itertools import combinations
-from math import comb
+from math import ceil, comb, inf
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +24,9 @@ BITS = 64
 # Shuffling one probe costs about as much as verifying this many candidates.
 _PROBE_COST = 100
 
+# Values that agree in all but this many given bits number at most 4,096.
+_IGNORED_BITS = 12
+
 
 class Partition(NamedTuple):
     """Some bits, and how many of them may differ. With -1, the partition is not searched."""
@@ -38,7 +41,7 @@ def link_fingerprints(
     """Links (`fingerprint`, `root`) that connect distinct values as all pairs within `distance` do.
 
     Each task turns the pairs that it verifies into stars, so pairs are never emitted. A bucket of
-    over `tile_rows` is cut into tiles, and every two tiles meet in a cell of their own.
+    over `tile_rows` is split, in a way that bounds the work per value however many share it.
     The input is read several times, so it should be stored.
     """
     sample = fingerprints.orderBy(F.xxhash64("fingerprint")).limit(sample_size).collect()
@@ -56,7 +59,7 @@ def probe_and_verify(
         for batch in whole_groups(batches, "cell"):
             yield _verify(batch, distance)
 
-    cells = spread(_tiled(_probes(fingerprints, partitions), tile_rows), "cell")
+    cells = spread(_cells(_probes(fingerprints, partitions), distance, tile_rows), "cell")
     ordered = cells.sortWithinPartitions("cell", F.desc("resident"))
     return ordered.mapInArrow(verify, "fingerprint long, root long")
 
@@ -146,19 +149,45 @@ def _probes(fingerprints: DataFrame, partitions: list[Partition]) -> DataFrame:
     return probes.select(bucket, "fingerprint", (visited == own).alias("resident"))
 
 
-def _tiled(probes: DataFrame, tile_rows: int) -> DataFrame:
+def _cells(probes: DataFrame, distance: int, tile_rows: int) -> DataFrame:
+    """Cells of bounded size, such that any two near values of one bucket share a cell.
+
+    Tiles cost a value more the larger its bucket is, and masks cost it the same in any bucket. So
+    the values of dense buckets, where masks are cheaper, are searched together with those.
+    """
     sizes = probes.groupBy("bucket").agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
-    crowded = broadcast_if_small(materialize(sizes.where(F.col("tiles") > 1)))
-    tiles = F.coalesce("tiles", F.lit(1))
-    paired = lookup(probes, crowded, ["bucket"]).select(
-        *probes.columns,
-        F.pmod(F.xxhash64("fingerprint"), tiles).alias("own"),
-        F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other"),
-    )
-    cell = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
+    crowded = materialize(sizes.where(F.col("tiles") > 1))
+    sized = lookup(probes, broadcast_if_small(crowded), ["bucket"]).fillna(1, ["tiles"])
+    masks = comb(len(_bit_blocks(distance)), distance) if distance <= _IGNORED_BITS else inf
+    is_dense = F.col("tiles") > masks * _PROBE_COST / (_PROBE_COST + tile_rows)
+    if crowded.where(is_dense).isEmpty():
+        return _tiled(sized)
+    return _tiled(sized.where(~is_dense)).unionByName(_masked(sized.where(is_dense), distance))
+
+
+def _tiled(probes: DataFrame) -> DataFrame:
+    """Cut each bucket into its number of `tiles`, and give every two of them a cell."""
+    paired = probes.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    own = F.pmod(F.xxhash64("fingerprint"), "tiles")
+    cell = F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other"))
     return paired.select(cell.alias("cell"), "fingerprint", "resident")
 
 
+def _masked(probes: DataFrame, distance: int) -> DataFrame:
+    """Near values differ in at most `distance` blocks of bits, so ignore each choice of so many."""
+    masks = [~_mask(sum(ignored, ())) for ignored in combinations(_bit_blocks(distance), distance)]
+    values = spread(probes.select("fingerprint"), "fingerprint").distinct()
+    paired = values.withColumn("mask", F.explode(F.lit(np.array(masks).view(np.int64))))
+    cell = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    return paired.select(cell.alias("cell"), "fingerprint", F.lit(True).alias("resident"))
+
+
+def _bit_blocks(distance: int) -> list[tuple[int, ...]]:
+    """The fewest blocks of which any `distance` together hold at most `_IGNORED_BITS`."""
+    count = ceil(BITS / (_IGNORED_BITS // max(distance, 1)))
+    return [tuple(range(first, BITS, count)) for first in range(count)]
+
+
 def _verify(batch: pa.RecordBatch, distance: int) -> pa.RecordBatch:
     """Compare each resident with the rows after it in its cell, and merge those that are near."""
     cells, values = batch["cell"].to_numpy(), batch["fingerprint"].to_numpy()

@@ -12,6 +12,7 @@ from jobloom.llm.pigeonhole import Partition
 from jobloom.llm.queries import simhash_groups
 from jobloom.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import frame, given_rows, odd_documents, prose, words_of, write_tables
+from tests.support.plans import shuffled_rows
 from tests.support.tables import assert_rows
 
 
@@ -65,6 +66,24 @@ def test_any_allocation_finds_all_links_even_in_tiled_buckets(spark, thresholds)
     assert groups_of(values, links) == groups_of(values, near_pairs(values))
 
 
+def test_a_dense_bucket_loses_no_link_and_costs_a_fixed_number_of_rows_per_value(spark):
+    rng = random.Random(6)
+    quarters = [tuple(range(start, start + 16)) for start in range(0, 64, 16)]
+    values = [rng.getrandbits(48) << 16 for _ in range(300)]
+    # A flip in each of three quarters leaves the dense bucket as the only one that a pair shares.
+    for flipped in [quarters[1:]] * 700 + [quarters[:3], quarters] * 20:
+        values.append(rng.choice(values) ^ sum(1 << rng.choice(bits) for bits in flipped))
+    values = {value - (value >> 63 << 64) for value in values}
+    table = spark.createDataFrame([(value,) for value in values], "fingerprint long")
+    partitions = [Partition(bits, 0) for bits in quarters]
+
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "dense bucket")
+    links = pigeonhole.probe_and_verify(table, partitions, 3, tile_rows=1).collect()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert groups_of(values, links) == groups_of(values, near_pairs(values))
+    assert len(values) < shuffled_rows(spark, "dense bucket") < 600 * len(values)
+
+
 def test_dynamic_programming_finds_the_cheapest_allocation():
     rng = random.Random(2)
     for _ in range(20):
