@@ -25,13 +25,17 @@ _BITS_PER_LEVEL = 8
 
 @dataclass(frozen=True)
 class Mix:
-    """The mix's size as a share of all words, the most passes over a source, and its layout."""
+    """The mix's size as a share of all words, the most passes over a source, and its layout.
+
+    `slice_rows` is how many rows a slice may hold before its repeated rows are scattered.
+    """
 
     budget: float = 1.0
     max_epochs: int = 3
     block_words: int = 2048
     shard_blocks: int = 512
     seed: int = 0
+    slice_rows: int = 1000
 
 
 def cycle_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -74,13 +78,13 @@ def place_documents(docs: DataFrame, weights: DataFrame, mix: Mix, carried: Colu
     row; its `size` in words, `source_size` and `target`; and the copy's `shard` and `rank` in it.
     A row that is not taken, as none without words is, appears once with a null shard.
 
-    Null is a source like any other. Null ids and repeated rows are documents like any other.
+    Null is a source like any other. Null ids and repeated rows are documents like any other, and
+    a row that is repeated very often is spread over many tasks.
     """
     order = F.xxhash64(id_of(), text_of(), F.lit(mix.seed))
     size = F.regexp_count(text_of(), F.lit(WORD)).cast("long")
     rows = docs.select(carried.alias("row"), _source(), order.alias("order"), size.alias("size"))
-    rows = rows.withColumn("slice", _slice(F.col("source")))
-    slices = materialize(_slice_totals(rows, "size"))
+    rows, slices = _even_slices(rows, mix.slice_rows)
     sizes = slices.groupBy(F.col("slice.line").alias("source"))
     targets = source_targets(sizes.agg(F.sum("total").alias("source_size")), weights, mix)
 
@@ -144,7 +148,32 @@ def _slice(line: Column) -> Column:
 
 
 def _slice_totals(rows: DataFrame, amount: str) -> DataFrame:
-    return rows.groupBy("slice").agg(F.sum(amount).alias("total"))
+    return rows.groupBy("slice").agg(F.sum(amount).alias("total"), F.count("*").alias("rows"))
+
+
+def _even_slices(rows: DataFrame, slice_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with their `slice`, and the stored totals of the slices.
+
+    Only repeats of a row share an `order`, so only they can crowd a slice. There they are numbered,
+    and each gets an order of its own. Being equal, it doesn't matter which gets which.
+    """
+    sliced = rows.withColumn("slice", _slice(F.col("source")))
+    totals = materialize(_slice_totals(sliced, "size"))
+    count, largest = (n or 0 for n in totals.agg(F.sum("rows"), F.max("rows")).first())
+    limit = max(slice_rows, 4 * (count >> _SLICE_BITS))
+    if largest <= limit:
+        return sliced, totals
+
+    crowded = broadcast_if_small(totals.where(F.col("rows") > limit).select("slice"))
+    repeats = sliced.join(crowded, "slice", "left_semi").withColumn("task", F.spark_partition_id())
+    own_order = F.when(F.col("nth") > 1, F.xxhash64("order", "nth")).otherwise(F.col("order"))
+    scattered = (
+        number_rows(repeats, "nth", ["task"], by=["source", "order"])
+        .withColumn("order", own_order)
+        .select(*rows.columns, _slice(F.col("source")).alias("slice"))
+    )
+    sliced = sliced.join(crowded, "slice", "left_anti").unionByName(scattered)
+    return sliced, materialize(_slice_totals(sliced, "size"))
 
 
 def _slice_starts(totals: DataFrame, bits: int = _SLICE_BITS) -> DataFrame:

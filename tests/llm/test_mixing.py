@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from jobloom.llm.mixing import Mix, cycle_weights, mix_sources, words_taken
+from jobloom.llm.mixing import Mix, cycle_weights, mix_sources, place_documents, words_taken
 from jobloom.llm.queries import source_mix
 from jobloom.llm.splitting_tree import deal_blocks, hypergeometric
 from tests.llm.support import frame, given_rows, odd_documents, prose, words_of
@@ -67,6 +67,19 @@ def test_odd_rows_and_capped_sources_give_the_same_shuffled_mix_on_any_layout(sp
     assert sum(a != b for a, b in zip(first, first[1:])) > len(first) / 4
 
 
+def test_a_row_that_is_a_third_of_the_corpus_is_spread_over_many_slices(spark):
+    rows = [(n, prose(n, 5 + n % 30), "a" if n % 2 else None) for n in range(400)]
+    rows += [(None, prose("repeated", 12), None)] * 200
+    docs = frame(spark, rows)
+    weights = spark.createDataFrame([("a", 5.0), (None, 2.0)], "source string, weight double")
+    placed = place_documents(docs, weights, Mix(slice_rows=20), F.col("doc_id")).collect()
+    per_slice = Counter(origin.slice for origin in {row.origin for row in placed})
+    assert per_slice.total() == len(rows) and max(per_slice.values()) <= 3
+    for source in ("a", None):
+        taken = [row for row in placed if row.source == source and row.shard is not None]
+        assert abs(sum(row.size for row in taken) - taken[0].target) <= 34 / 2
+
+
 def test_a_source_without_a_weight_gives_nothing(spark):
     docs = frame(spark, [(1, "one two", "a"), (2, "three four", "b"), (3, "five six", "c")])
     weights = spark.createDataFrame([("a", 1.0), ("b", None)], "source string, weight double")
