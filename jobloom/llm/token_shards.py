@@ -76,7 +76,9 @@ class TokenShards:
             return _shard_rows(_encoded(batches, shared.value, end_id), shard_tokens)
 
         order = ["doc_id", F.xxhash64("text")]
-        in_ranges = docs.select(id_of(), "text").repartitionByRange(*order)
+        # Ranges may part the repeats of a row by the task that read them, which a retry keeps.
+        rows = docs.select(id_of(), "text", F.spark_partition_id().alias("task"))
+        in_ranges = rows.repartitionByRange(*order, "task")
         texts = in_ranges.sortWithinPartitions(*order).select("doc_id", text_of())
         shards = texts.mapInArrow(build, _SHARD)
         shards.write.options(**_FILE_OPTIONS).parquet(f"{self.folder}/shards")

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from jobloom.llm.queries import TOKENIZER, token_shards
@@ -77,6 +78,16 @@ def test_odd_documents_in_small_shards_can_be_read_counted_and_searched(spark, t
     assert_rows(shards.count([2, 2, 60_000]), [(2, len(rows)), (60_000, 0)])
 
 
+def test_the_repeats_of_one_row_are_written_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    row = F.lit(1).alias("doc_id"), F.lit("word").alias("text")
+    shards = TokenShards(session, str(tmp_path))
+    shards.write(session.range(0, 90, 1, 3).select(*row), tokenizer_file(TOKENIZER), end_id=2)
+    assert len(list(tmp_path.glob("shards/*.zstd.parquet"))) == 3
+    assert_rows(shards.documents().drop("ids"), [(1, 2 * n) for n in range(90)])
+
+
 def test_an_empty_table(spark, tmp_path):
     shards = TokenShards(spark, str(tmp_path))
     shards.write(frame(spark, []), tokenizer_file(TOKENIZER), end_id=2)
