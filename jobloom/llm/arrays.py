@@ -41,6 +41,24 @@ def whole_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(pending)
 
 
+def merge_repeats(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Replace equal rows that come close together by one, with their number of `copies`.
+
+    A row is held back for as long as every batch repeats it, so at most one batch is held.
+    """
+    held = []
+    for batch in filter(len, batches):
+        names = batch.schema.names
+        counted = batch.append_column("copies", pa.array(np.ones(len(batch), np.int64)))
+        groups = pa.Table.from_batches([*held, counted]).group_by(names, use_threads=False)
+        merged = groups.aggregate([("copies", "sum"), ([], "count_all")])
+        recurs = pc.greater(merged["count_all"], 1)
+        rows = pa.table(merged.select([*names, "copies_sum"]).columns, schema=counted.schema)
+        held = rows.filter(recurs).to_batches()
+        yield from rows.filter(pc.invert(recurs)).to_batches()
+    yield from held
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All runs of characters between ASCII white space, and the index of the text of each."""
     pieces = pc.ascii_split_whitespace(texts)

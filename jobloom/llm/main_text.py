@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from jobloom.llm.arrays import Batches, small_batches
+from jobloom.llm.arrays import Batches, merge_repeats, small_batches
 from jobloom.llm.article import article_text
 from jobloom.llm.corpus import id_of, text_of
 from jobloom.llm.host_suffix_array import HostSuffixArray
@@ -31,6 +31,7 @@ from jobloom.llm.url_filter import url_host
 from jobloom.operators.keyed import broadcast_if_small, lookup
 from jobloom.sources.storage import materialize
 
+_PARSED = "page_id long, url string, host string, copies long, packed binary"
 _MIN_SHARD_PAGES = 50
 _BATCH_BYTES = 4 * 1024 * 1024
 
@@ -59,7 +60,8 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules | None = None) -> D
     are joined by a space in page order. Pages of any length are read whole.
 
     Null or empty HTML gives an empty text. Pages without a host count as one host. Null ids pass
-    through. Repeated rows all stay but count as one page. Other columns are ignored.
+    through. Repeated rows all stay but count as one page, and are merged before the shuffle so
+    that they can't fill a shard. Other columns are ignored.
     """
     rules = rules or TemplateRules()
     shards = _parsed_shards(pages, rules)
@@ -85,7 +87,8 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules | None = None) -> D
         "in_prose", _reaches(rules.prose_pages, rules.prose_percent)
     )
     cleaning = shards.cogroup(_to_every_shard(template))
-    return cleaning.applyInArrow(clean, "page_id long, url string, text string")
+    texts = cleaning.applyInArrow(clean, "page_id long, url string, copies long, text string")
+    return texts.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
 
 
 def _reaches(pages: int, percent: int) -> Column:
@@ -97,11 +100,12 @@ def _parsed_shards(pages: DataFrame, rules: TemplateRules) -> GroupedData:
     url = F.col("url").cast("string")
     rows = pages.select(id_of("page_id"), url, url_host().alias("host"), text_of("html"))
     wanted = F.ceil(F.sum(F.octet_length("html") + 100) / rules.shard_bytes)
+    distinct_pages = F.approx_count_distinct(F.xxhash64("page_id", "url", "html"), 0.1)
     sizes = rows.groupBy("host").agg(
-        F.least(wanted, F.ceil(F.count("*") / _MIN_SHARD_PAGES)).alias("shards")
+        F.least(wanted, F.ceil(distinct_pages / _MIN_SHARD_PAGES)).alias("shards")
     )
     large = broadcast_if_small(materialize(sizes.where(F.col("shards") > 1)))
-    parsed = rows.mapInArrow(_parse, "page_id long, url string, host string, packed binary")
+    parsed = rows.mapInArrow(_parse, _PARSED)
     sized = lookup(parsed, large, ["host"]).fillna(1, ["shards"])
     named = sized.withColumn("identity", F.xxhash64("page_id", "url", "packed"))
     return named.withColumn("shard", F.pmod("identity", "shards")).groupBy("host", "shard")
@@ -114,7 +118,7 @@ def _to_every_shard(phrases: DataFrame) -> GroupedData:
 
 def _parse(batches: Batches) -> Iterator[pa.RecordBatch]:
     compressor = zstandard.ZstdCompressor(level=1)
-    for batch in small_batches(batches, "html", _BATCH_BYTES):
+    for batch in merge_repeats(small_batches(batches, "html", _BATCH_BYTES)):
         pages = (json.dumps(read_page(html.as_py()), ensure_ascii=False) for html in batch["html"])
         packed = pa.array([compressor.compress(page.encode()) for page in pages], pa.binary())
         yield batch.drop_columns("html").append_column("packed", packed)
@@ -159,4 +163,4 @@ def _clean(shard: pa.Table, template: pa.Table, rules: TemplateRules) -> pa.Tabl
         coverage = repeat((np.zeros(1, bool),) * 2)
     texts = [article_text(page, list(islice(coverage, len(page.blocks)))) for page in pages]
     column = pa.array(texts, pa.string()).take(page_of)
-    return shard.select(["page_id", "url"]).append_column("text", column)
+    return shard.select(["page_id", "url", "copies"]).append_column("text", column)

@@ -132,5 +132,13 @@ def test_odd_pages(spark):
     assert_rows(extract_main_text(frame(spark, rows, "pages")), expected)
 
 
+def test_a_row_that_fills_most_of_its_host_comes_back_as_often_as_it_came(spark):
+    pages = [(n, *page) for n, page in enumerate(site("unnamed", 120))]
+    pages += [pages[0]] * 3000
+    rows = frame(spark, [page[:3] for page in pages], "pages")
+    extracted = extract_main_text(rows, TemplateRules(shard_bytes=1))
+    assert_rows(extracted, [(n, url, text) for n, url, _, text in pages])
+
+
 def test_an_empty_table(spark):
     assert extract_main_text(frame(spark, [], "pages")).collect() == []
