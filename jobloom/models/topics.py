@@ -1,7 +1,7 @@
 """The themes of job descriptions, by latent Dirichlet allocation."""
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ _RESULT = (
     "weight double, lift double"
 )
 
-# Words are hashed into this many slots, so every word counts and the model's size is fixed.
+# Words are hashed into this many slots, so every word counts and the model's size is bounded.
 _SLOTS = 1 << 16
 _TOP_WORDS = 8
 
@@ -56,8 +56,12 @@ def description_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _weigh_topics(texts: DataFrame, topics: int, seed: int) -> DataFrame:
     hashed = texts.select(*MARKET, F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
-    hashing = HashingTF(inputCol="hashes", outputCol="features", numFeatures=_SLOTS)
-    vectors = checkpoint(hashing.transform(hashed).drop("hashes"))
+    hashing = HashingTF(inputCol="hashes", outputCol="slots", numFeatures=_SLOTS)
+    # Every task of every step handles the whole model, so slots without a word are left out.
+    terms = checkpoint(_terms(texts))
+    used = sorted(row.slot for row in terms.select("slot").collect())
+    packing = VectorSlicer(inputCol="slots", outputCol="features", indices=used)
+    vectors = checkpoint(packing.transform(hashing.transform(hashed)).select(*MARKET, "features"))
     # Every step is a pass over the whole corpus, not over a mini-batch.
     lda = LDA(k=topics, maxIter=20, subsamplingRate=1.0, learningOffset=1.0, seed=seed).fit(vectors)
 
@@ -71,20 +75,25 @@ def _weigh_topics(texts: DataFrame, topics: int, seed: int) -> DataFrame:
         .agg(F.count("*").alias("postings"), F.sum("part").alias("total"))
         .withColumn("weight", F.col("total") / F.col("postings"))
         .withColumn("lift", F.col("weight") / overall)
-        .join(_top_words(lda.describeTopics(_TOP_WORDS), texts), "topic", "left")
+        .join(_top_words(lda.describeTopics(_TOP_WORDS), terms), "topic", "left")
         .select(*MARKET, "topic", "top_words", "postings", "weight", "lift")
     )
 
 
-def _top_words(described: DataFrame, texts: DataFrame) -> DataFrame:
-    """Name each topic's heaviest slots after the commonest word in each."""
+def _terms(texts: DataFrame) -> DataFrame:
+    """The slots in use, at most `_SLOTS` rows, each with its commonest word and `term` number."""
     counts = texts.select(F.explode("words").alias("word")).groupBy("word").count()
     slotted = counts.withColumn("slot", F.pmod(F.hash(F.xxhash64("word")), _SLOTS))
     names = first_per_key(slotted, ["slot"], [-F.col("count"), "word"])
-    ranked = described.select("topic", F.posexplode("termIndices").alias("rank", "slot"))
+    return names.withColumn("term", F.row_number().over(Window.orderBy("slot")) - 1)
+
+
+def _top_words(described: DataFrame, terms: DataFrame) -> DataFrame:
+    """The words of each topic's heaviest terms."""
+    ranked = described.select("topic", F.posexplode("termIndices").alias("rank", "term"))
     in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
     top_words = F.array_join(in_order, ", ").alias("top_words")
-    return ranked.join(names, "slot").groupBy("topic").agg(top_words)
+    return ranked.join(terms, "term").groupBy("topic").agg(top_words)
 
 
 def _without_common_words(texts: DataFrame, max_share: float) -> DataFrame:
