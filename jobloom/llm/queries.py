@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobloom.llm.byte_bpe import ByteBpe
 from jobloom.llm.corpus import id_of, read_corpus
 from jobloom.llm.decontamination import flag_contaminated
+from jobloom.llm.divergence import audit_sources
 from jobloom.llm.licences import scan_licences
 from jobloom.llm.main_text import extract_main_text
 from jobloom.llm.mixing import cycle_weights, words_taken
@@ -12,10 +14,11 @@ from jobloom.llm.quality_classifier import CompressionClassifier, fit_classifier
 from jobloom.llm.repeated_spans import remove_repeats
 from jobloom.llm.repetition import measure_repetition
 from jobloom.llm.simhash import near_duplicate_groups
+from jobloom.llm.token_alignment import align_tokens, count_links, score_links, spell_groups
 from jobloom.llm.token_shards import TokenShards
 from jobloom.llm.tokenizing import tokenizer_file
 from jobloom.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
-from jobloom.sources.storage import new_scratch_folder
+from jobloom.sources.storage import materialize, new_scratch_folder
 
 QUALITY_THRESHOLD = 0.3
 REPEAT_BYTES = 400
@@ -24,6 +27,10 @@ BIT_DISTANCE = 3
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+TERM_DOCUMENTS = 3
+TOP_TERMS = 200
 URL_RULES = (
     ("net", "/", BLOCK),
     ("example.net", "/en/", ALLOW),
@@ -101,6 +108,33 @@ def licence_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded by byte-level BPE and decoded again, with a digest of each form."""
+    tokenizer = ByteBpe(spark, tokenizer_file(BYTE_RANKS))
+    return tokenizer.decode(tokenizer.encode(read_corpus(spark, tables_dir))).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far every source's vocabulary lies from each other one's, and what it overuses."""
+    return audit_sources(read_corpus(spark, tables_dir), TERM_DOCUMENTS, TOP_TERMS)
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers line up on every document, and how usual its links are in the corpus."""
+    paths = map(tokenizer_file, ALIGNED_TOKENIZERS)
+    aligned = materialize(align_tokens(read_corpus(spark, tables_dir), *paths))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    digested = spell_groups(aligned).withColumn("groups_sha256", digest).drop("groups")
+    return score_links(digested, count_links(aligned)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
 def quality_model(docs: DataFrame, tables_dir: str) -> CompressionClassifier:
     """The classifier for `docs`, learnt from the labels of four fifths of all ids."""
     labels = read_corpus(docs.sparkSession, tables_dir, "labels")

@@ -1,11 +1,14 @@
 """Small corpora. All of their text is made up for the tests."""
 
+import os
 import random
 import re
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from jobloom.sql import equivalent_sql
@@ -23,11 +26,28 @@ SCHEMAS = {
 CLASHING = (
     "key row data size score predicted held_out fingerprint component component_id tokens seed "
     "hits item shard slice order offset target taken weight kept spans n_words host path rule "
-    "verdict bigrams matches start ids part packed repeat_no _key"
+    "verdict bigrams matches start ids part packed repeat_no _key alignment groups term documents "
+    "counts value rank decoded number n_best"
 ).split()
 
 _SYLLABLES = "an er ul mo ti sa ve ko rü lé ni da".split()
 
+# Texts that strain a tokenizer: every kind of space, contractions, scripts and special strings.
+_FRAGMENTS = [
+    *" \t\n\r\v\x00\x1c\x85\xa0\u1680\u180e\u2003\u2028\u3000\ufeff'▁é中😀²",
+    *"'s 'll 'LL the international aaaaaaaaaaa 2025 ... <s> <0x41> <|endoftext|> привет".split(),
+    *(" " * count for count in (1, 1, 1, 2, 19)),
+]
+_ANY_TEXT = st.text(st.characters(exclude_categories=["Cs", "Cn"]), max_size=3)
+AWKWARD_TEXTS = st.lists(st.sampled_from(_FRAGMENTS) | _ANY_TEXT, max_size=20).map("".join)
+
+
+def given_tokenizer(name):
+    """A file of TOKENIZER_DIR. Without that variable, the test that needs one is skipped."""
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
 
 def arrow_table(name, rows):
     """Rows are tuples in the table's column order. What they leave out is null."""
