@@ -22,6 +22,8 @@ from jobloom.sources.storage import materialize, new_scratch_folder
 
 QUALITY_THRESHOLD = 0.3
 REPEAT_BYTES = 400
+# Fifty words of prose often take under 400 bytes, but hardly ever under 250.
+PASSAGE_BYTES = 250
 SHINGLE_WORDS = 3
 BIT_DISTANCE = 3
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -53,13 +55,17 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How much of every document lies in long repeated strings, and a digest of what is left."""
-    return remove_repeats(read_corpus(spark, tables_dir), REPEAT_BYTES).select(
+    """How much of every document lies in long repeated strings, and a digest of what is left.
+
+    `has_repeats` also marks the documents whose repeated passages are too short to be removed.
+    """
+    return remove_repeats(read_corpus(spark, tables_dir), REPEAT_BYTES, PASSAGE_BYTES).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "has_repeats",
     )
 
 

@@ -36,39 +36,68 @@ from jobloom.llm.arrays import (
 )
 from jobloom.llm.corpus import compressed, content_key, id_of, row_key, text_of
 from jobloom.llm.difference_cover import SuffixSorter
-from jobloom.operators.keyed import lookup, spread
+from jobloom.operators.keyed import lookup, narrow_to, spread
 from jobloom.sources.storage import materialize
 
 _SPAN = pa.struct({"start": pa.int64(), "stop": pa.int64()})
+_RESULT = (
+    "doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary, "
+    "has_repeats boolean"
+)
 _BATCH_BYTES = 512 * 1024
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, anchor_bytes: int = 4 << 20) -> DataFrame:
-    """(`doc_id`, `n_bytes`, `spans`, `kept`) for every row of (`doc_id`, `text`).
+def remove_repeats(
+    docs: DataFrame, length: int = 400, flag_length: int | None = None, anchor_bytes: int = 4 << 20
+) -> DataFrame:
+    """(`doc_id`, `n_bytes`, `spans`, `kept`, `has_repeats`) for every row of (`doc_id`, `text`).
 
     A byte of the UTF-8 text is removed if it lies in `length` bytes that also start anywhere else,
     in the same text or another. All occurrences go, and matches never cross texts. `spans` are the
     maximal removed runs, from `start` up to `stop`. `kept` is the rest; it is binary, because a
     span may end inside a character. An anchor with over `anchor_bytes` of pieces is split.
 
+    `has_repeats` says whether the text holds a repeated string of `flag_length` bytes, which
+    defaults to `length`. A smaller value reports copied passages that are too short to cut out.
+
     A null text is empty, and texts of any length are read whole. Null ids pass through. A repeated
-    row is a second occurrence of its text. Other columns are ignored.
+    row is a second occurrence of its text. No occurrence is preferred, so there are no ties. Other
+    columns are ignored, and an empty table gives an empty result.
     """
-    if length < 1:
-        raise ValueError("length must be positive")
+    flag_length = length if flag_length is None else flag_length
+    if not 1 <= flag_length <= length:
+        raise ValueError("lengths must be positive, and flag_length at most length")
     texts = docs.select(id_of(), row_key(), text_of().cast("binary").alias("data"))
-    widths = sorted({max(1, length // 4), length - length // 16, length})
     once = texts.select("key", "data", F.lit(1).cast("long").alias("copies"))
-    spans = _repeats(once, length, widths, anchor_bytes)
+    spans = _repeats(once, length, _widths(length), anchor_bytes)
     per_text = spans.groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    if flag_length < length:
+        per_text = materialize(per_text)
+        settled = per_text.select("key")
+        shorter = _repeats(once, flag_length, _widths(flag_length), anchor_bytes, settled)
+        only_flagged = shorter.select("key").distinct().join(settled, "key", "left_anti")
+        per_text = per_text.unionByName(only_flagged, allowMissingColumns=True)
     packed = texts.select("doc_id", "key", compressed("data").alias("packed"))
-    schema = "doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary"
-    return lookup(packed, per_text, ["key"]).mapInArrow(_cut_spans_out, schema)
+    found = lookup(packed, per_text.withColumn("has_repeats", F.lit(True)), ["key"])
+    return found.mapInArrow(_cut_spans_out, _RESULT)
+
 
+def _widths(length: int) -> list[int]:
+    return sorted({max(1, length // 4), length - length // 16, length})
 
-def _repeats(texts: DataFrame, length: int, widths: Sequence[int], limit: int) -> DataFrame:
-    """Spans (`key`, `start`, `stop`) over the repeats in rows of (`key`, `data`, `copies`)."""
-    pieces = _shared_pieces(texts, length, widths[0], limit)
+
+def _repeats(
+    texts: DataFrame,
+    length: int,
+    widths: Sequence[int],
+    limit: int,
+    settled: DataFrame | None = None,
+) -> DataFrame:
+    """Spans (`key`, `start`, `stop`) over the repeats in rows of (`key`, `data`, `copies`).
+
+    Repeats that only `settled` keys share are not looked for.
+    """
+    pieces = _shared_pieces(texts, length, widths[0], limit, settled)
     spans = _sort_pieces(pieces.where(~F.col("crowded")), length)
     crowded = pieces.where("crowded")
     if crowded.isEmpty():
@@ -86,21 +115,28 @@ def _repeats(texts: DataFrame, length: int, widths: Sequence[int], limit: int) -
     return spans.unionByName(placed.select("key", *ends))
 
 
-def _shared_pieces(texts: DataFrame, length: int, width: int, limit: int) -> DataFrame:
+def _shared_pieces(
+    texts: DataFrame, length: int, width: int, limit: int, settled: DataFrame | None
+) -> DataFrame:
     """The runs whose anchor occurs more than once, each with its bytes and its place in a text."""
     runs = materialize(texts.mapInArrow(partial(find_runs, length=length, width=width), RUNS))
-    shared = (
+    shared = materialize(
         runs.groupBy("anchor")
         .agg(F.sum("weight").alias("weight"), (F.sum("size") > limit).alias("crowded"))
         .where(F.col("weight") > 1)
     )
-    wanted = (
+    runs = narrow_to(runs, shared.select("anchor"))
+    if settled is not None:
+        undecided = lookup(runs, settled, ["key"], "left_anti").select("anchor").distinct()
+        shared = shared.join(undecided, "anchor")
+    wanted = materialize(
         lookup(runs.drop("weight"), shared.drop("weight"), ["anchor"], "inner")
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(F.struct("offset", "size", "anchor", "crowded"))))
         .toDF("key", "runs")
     )
-    packed = texts.select("key", "copies", compressed("data").alias("packed"))
+    holders = narrow_to(texts, wanted.select("key"))
+    packed = holders.select("key", "copies", compressed("data").alias("packed"))
     schema = "key binary, copies long, offset long, anchor long, crowded boolean, data binary"
     return materialize(lookup(packed, wanted, ["key"], "inner").mapInArrow(_cut_pieces, schema))
 
@@ -177,5 +213,6 @@ def _cut_spans_out(batches: Batches) -> Iterator[pa.RecordBatch]:
                 "n_bytes": sizes,
                 "spans": pa.array(removed, pa.list_(_SPAN)),
                 "kept": pa.array(kept, pa.binary()),
+                "has_repeats": batch["has_repeats"].fill_null(False),
             }
         )

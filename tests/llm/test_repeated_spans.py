@@ -54,9 +54,11 @@ def test_buckets_form_the_suffix_array(depth):
 
 
 def test_the_given_documents(spark):
+    rows = given_rows(size="sf0.001")
+    flags = (bool(spans) for _, _, spans, _ in plain_removal(rows, 250))
     expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in plain_removal(given_rows(size="sf0.001"), 400)
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), flag)
+        for (doc_id, size, spans, kept), flag in zip(plain_removal(rows, 400), flags)
     ]
     assert_rows(repeated_spans(spark, given_folder("sf0.001")), expected)
 
@@ -88,5 +90,15 @@ def test_crowded_anchors_are_split_without_changing_the_result(spark, length):
     assert_as_brute_force(spark, rows, length, anchor_bytes=300)
 
 
+@pytest.mark.parametrize("anchor_bytes", [500, 1 << 20])
+def test_a_passage_too_short_to_remove_is_flagged(spark, anchor_bytes):
+    passage, copied = prose("passage", 60)[:300], prose("copied", 200)
+    rows = [(n, f"{prose(n, 30)} {passage} {prose(-n, 30)}") for n in (1, 2)]
+    rows += [(3, copied), (4, copied), (5, copied[500:790]), (6, copied[:150]), (7, prose(7, 99))]
+    result = remove_repeats(frame(spark, rows), 400, 250, anchor_bytes).collect()
+    assert {row.doc_id for row in result if row.spans} == {3, 4}
+    assert {row.doc_id for row in result if row.has_repeats} == {1, 2, 3, 4, 5}
+
+
 def test_an_empty_table(spark):
-    assert remove_repeats(frame(spark, [])).collect() == []
+    assert remove_repeats(frame(spark, []), 400, 250).collect() == []
