@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.columns import ColumnOrName
@@ -56,16 +56,12 @@ def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:
     The keys become a Bloom filter, which has at most `FILTER_WORDS` rows however many keys there
     are. So it is always broadcast, and the table is never shuffled. A few other rows get through.
     """
-    hashed = F.xxhash64(*keys.columns)
-    word = F.pmod(hashed, FILTER_WORDS)
-    first, second, third = (
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(hashed, at).cast("int"))
-        for at in (40, 48, 56)
-    )
-    bits = first.bitwiseOR(second).bitwiseOR(third)
-    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return table.join(F.broadcast(words), may_match, "left_semi")
+    return table.join(*_bloom_filter(keys), "left_semi")
+
+
+def clear_of(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """Exactly the rows that `narrow_to` drops. None of them matches any of the `keys`."""
+    return table.join(*_bloom_filter(keys), "left_anti")
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
@@ -76,6 +72,18 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
 
 
+def _bloom_filter(keys: DataFrame) -> tuple[DataFrame, Column]:
+    hashed = F.xxhash64(*keys.columns)
+    word = F.pmod(hashed, FILTER_WORDS)
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(hashed, at).cast("int"))
+        for at in (40, 48, 56)
+    )
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+
+
 def _pick(
     choose: Callable, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
 ) -> DataFrame:

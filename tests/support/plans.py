@@ -1,5 +1,6 @@
 """Looking at physical plans."""
 
+import uuid
 from contextlib import contextmanager
 
 
@@ -39,13 +40,28 @@ def shuffled_columns(rows):
     return names
 
 
+@contextmanager
+def job_group(spark):
+    """Put the jobs of a block into a group of their own, and give its name."""
+    name = uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", name)
+    try:
+        yield name
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def shuffled_rows(spark, job_group):
     """The rows that all finished jobs of a group wrote to shuffles. A stream's run is a group."""
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
     context.listenerBus().waitUntilEmpty()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(context.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages)
+    store, jobs = context.statusStore(), tracker.getJobIdsForGroup(job_group)
+    named = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    # A full store forgets skipped stages first, however recent. They wrote nothing.
+    stages = [store.lastStageAttempt(n) for n in named if tracker.getStageInfo(n)]
+    completed = [stage for stage in stages if stage.status().name() == "COMPLETE"]
+    assert len(completed) == sum(store.job(job).numCompletedStages() for job in jobs)
+    return sum(stage.shuffleWriteRecords() for stage in completed)
 
 
 def assert_no_slow_operators(rows):
