@@ -3,8 +3,14 @@
 A spaced seed hashes the tokens under the ones of a mask and ignores those under its zeros. Seeds of
 the benchmark are joined with seeds at every position of every document. Each hit lines an item up
 with a document, and that alignment is verified token by token. All of it is Spark SQL.
+
+A Bloom filter of the benchmark's seeds drops nearly all of the corpus's before any shuffle.
+A seed that many items share, as "which of the following is", would pair each of them with every
+document that has it. It is extended by one more token instead: of any s + 1 other tokens of a
+window, one survives s substitutions. Each item picks its rarest, so no overlap is lost.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -13,34 +19,49 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.columns import computed_once
 from jobloom.llm.corpus import content_key, id_of, row_key, text_of
-from jobloom.operators.keyed import broadcast_if_small, first_per_key, lookup
+from jobloom.operators.keyed import clear_of, first_per_key, lookup, narrow_to
 from jobloom.sources.storage import materialize
 
-TOKEN = r"[\p{L}\p{M}\p{N}]+"
+# Scripts without spaces between words: Thai, Lao, Tibetan, Myanmar, Khmer, kana and Han.
+_UNSPACED = r"\u0E00-\u109F\u1780-\u17FF\u3005-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+TOKEN = rf"(?:[a-z0-9]++|[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]])++|[\p{{L}}\p{{M}}\p{{N}}]"
+
+# Every task that builds part of a Bloom filter sends all of its words, so a task takes many tokens.
+_TOKENS_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
 class OverlapRule:
     """An overlap is `window` aligned tokens of which at most `substitutions` differ or are absent.
 
-    A shorter item must be there whole, with proportionally fewer substitutions. Items of fewer than
-    `min_tokens` are too short to be evidence. Masks that could miss an overlap are refused.
+    A shorter item must be there whole, with proportionally fewer substitutions, and with none if it
+    has under `exact_below` tokens. Masks that could miss an overlap are refused. A seed of more
+    than `common_items` items is extended; that number has no effect on the result.
     """
 
     window: int = 15
     substitutions: int = 3
-    min_tokens: int = 8
+    exact_below: int = 8
     masks: tuple[str, ...] = ("11111", "110111", "11001011")
+    common_items: int = 8
 
     def __post_init__(self) -> None:
+        if not all(mask[0] == mask[-1] == "1" for mask in self.masks):
+            raise ValueError("a mask must begin and end with a one")
         seeds = [int(mask, 2) for mask in self.masks]
-        for length in range(min(self.min_tokens, self.window), self.window + 1):
+        for length in range(min(self.exact_below, self.window), self.window + 1):
             placed = [seed << at for seed in seeds for at in range(length - seed.bit_length() + 1)]
             for changed in combinations(range(length), length * self.substitutions // self.window):
                 spoilt = sum(1 << place for place in changed)
                 if all(seed & spoilt for seed in placed):
                     raise ValueError(f"the masks miss some overlaps of {length} tokens")
 
+    def item_window(self) -> tuple[Column, Column]:
+        """For a row's `item_size`: the length of its windows, and the substitutions in one."""
+        window = F.least("item_size", F.lit(self.window))
+        allowed = F.floor(window * self.substitutions / self.window).cast("int")
+        return window, F.when(F.col("item_size") >= self.exact_below, allowed).otherwise(0)
+
 
 def find_overlaps(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule | None = None
@@ -49,33 +70,61 @@ def find_overlaps(
 
     It has the document's `key` and `doc_id`, the `item_id`, its `start` and `length` in the
     document's tokens, and how many of them `matched`. Tokens are runs of letters and digits in
-    lower case, so case, spacing and punctuation hide nothing.
+    lower case, so case, spacing and punctuation hide nothing. In scripts that are written without
+    spaces, each character is a token. Every item counts, even one of a single token.
 
-    Null and empty texts overlap with nothing, and a repeated document repeats its overlaps. Items
-    with the same tokens count as the one with the smallest id. Other columns are ignored.
+    Null and empty texts overlap with nothing, and neither does an empty table. A repeated document
+    repeats its overlaps. Items with the same tokens count as the one with the smallest id, a null
+    id coming last. Other columns are ignored.
     """
     rule = rule or OverlapRule()
-    items = _distinct_items(benchmark, rule)
+    items = distinct_items(benchmark)
     keyed = docs.select(row_key(), id_of(), text_of())
-    tokenised = keyed.select("key", computed_once(_tokens()).alias("tokens"))
-    item_seeds = _seeds(items.select("item", "item_size", "tokens"), rule.masks)
-    index = broadcast_if_small(materialize(item_seeds.withColumnRenamed("place", "item_place")))
-
-    shift = (F.col("place") - F.col("item_place")).alias("shift")
-    hits = (
-        _seeds(tokenised, rule.masks)
-        .join(index, "seed")
-        .groupBy("key")
-        .agg(F.collect_set(F.struct("item", "item_size", shift)).alias("hits"))
-    )
-    suspects = keyed.join(broadcast_if_small(materialize(hits)), "key")
+    alignments = materialize(align_by_seeds(keyed, items, rule))
+    suspects = _tokenised(narrow_to(keyed, alignments.select("key")))
     passage = F.slice("tokens", F.greatest("shift", F.lit(0)) + 1, F.col("item_size"))
-    passages = (
-        suspects.select("key", "doc_id", "hits", computed_once(_tokens()).alias("tokens"))
-        .select("key", "doc_id", "tokens", F.inline("hits"))
-        .select("key", "doc_id", "item", "shift", passage.alias("passage"))
+    passages = lookup(alignments, suspects, ["key"], "inner").select(
+        "key", "doc_id", "item", "shift", passage.alias("passage")
     )
-    return _verified(passages.join(broadcast_if_small(items), "item"), rule)
+    needed = narrow_to(items, alignments.select("item"))
+    return _verified(lookup(passages, needed, ["item"], "inner"), rule)
+
+
+def distinct_items(benchmark: DataFrame) -> DataFrame:
+    """(`item`, `item_id`, `tokens`, `item_size`) for each distinct sequence of tokens."""
+    spelled = benchmark.select(id_of("item_id"), F.array_join(_tokens(), " ").alias("spelled"))
+    firsts = first_per_key(spelled, ["spelled"], [F.isnull("item_id"), "item_id"])
+    items = firsts.where(F.col("spelled") != "").select(
+        content_key("spelled").alias("item"), "item_id", F.split("spelled", " ").alias("tokens")
+    )
+    return materialize(items.withColumn("item_size", F.size("tokens")))
+
+
+def align_by_seeds(keyed: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The candidates (`key`, `item`, `item_size`, `shift`) for rows of (`key`, `text`)."""
+    size = F.col("item_size")
+    too_short = F.when(size < min(map(len, rule.masks)), size)
+    n_tokens, short_sizes = items.agg(F.sum(size), F.collect_set(too_short)).first()
+    # An item that no mask fits is a seed as a whole.
+    masks = [*rule.masks, *("1" * length for length in sorted(short_sizes))]
+    is_own = (F.col("mask") < len(rule.masks)) | (F.length(_mask(masks)) == size)
+    few_tasks = items.drop("item_id").coalesce(1 + (n_tokens or 0) // _TOKENS_PER_TASK)
+    item_seeds = _seeds(few_tasks, masks).where(is_own)
+
+    probes = narrow_to(_seeds(_tokenised(keyed), masks), item_seeds.select("seed"))
+    hits = materialize(probes.select("key", "place", "seed"))
+    index = materialize(narrow_to(item_seeds, hits.select("seed")).drop("tokens", "mask"))
+    holders = index.groupBy("seed").agg(F.count_distinct("item").alias("items"))
+    common = materialize(holders.where(F.col("items") > rule.common_items).select("seed"))
+    if not common.isEmpty():
+        extended = materialize(_rarest_extensions(item_seeds, common, masks, rule))
+        affected = narrow_to(keyed, narrow_to(hits, common).select("key"))
+        probes = _extensions(narrow_to(_seeds(_tokenised(affected), masks), common), masks, rule)
+        hits = hits.union(narrow_to(probes, extended.select("seed")).select(*hits.columns))
+        index = lookup(index, common, ["seed"], "left_anti").unionByName(extended)
+    shift = (F.col("place") - F.col("item_place")).alias("shift")
+    pairs = lookup(hits, index.withColumnRenamed("place", "item_place"), ["seed"], "inner")
+    return pairs.select("key", "item", "item_size", shift).distinct()
 
 
 def flag_contaminated(
@@ -83,12 +132,14 @@ def flag_contaminated(
 ) -> DataFrame:
     """For every row: is it `contaminated`, by how many items, and which one matches most tokens.
 
-    Null ids and repeated rows pass through. See `find_overlaps` for the rest.
+    Of items that match equally many, the smallest id is named, and a null id last. Null ids and
+    repeated rows of documents pass through. See `find_overlaps` for the rest.
     """
     found = find_overlaps(docs, benchmark, rule).groupBy("key")
+    best_first = F.struct(-F.col("matched"), F.isnull("item_id"), "item_id")
     summary = found.agg(
         F.count_distinct("item").alias("n_items"),
-        F.min_by("item_id", F.struct(-F.col("matched"), "item_id")).alias("item_id"),
+        F.min_by("item_id", best_first).alias("item_id"),
         F.max("matched").cast("long").alias("matched_tokens"),
     )
     flagged = lookup(docs.select(row_key(), id_of()), summary, ["key"])
@@ -103,42 +154,73 @@ def drop_contaminated(
     """The rows without any overlap, repeats included, with all their columns as they were."""
     leaked = materialize(find_overlaps(docs, benchmark, rule).select("key").distinct())
     rows = docs.select(F.struct("*").alias("row"), row_key())
-    return rows.join(broadcast_if_small(leaked), "key", "left_anti").select("row.*")
+    doubtful = lookup(narrow_to(rows, leaked), leaked, ["key"], "left_anti")
+    return clear_of(rows, leaked).union(doubtful).select("row.*")
 
 
 def _tokens() -> Column:
     return F.regexp_extract_all(F.lower(text_of()), F.lit(TOKEN), 0)
 
 
-def _distinct_items(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
-    items = benchmark.select(id_of("item_id"), _tokens().alias("tokens")).withColumns(
-        {"item": content_key(F.array_join("tokens", " ")), "item_size": F.size("tokens")}
-    )
-    long_enough = items.where(F.col("item_size") >= rule.min_tokens)
-    return materialize(first_per_key(long_enough, ["item"], [F.isnull("item_id"), "item_id"]))
+def _tokenised(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("tokens", computed_once(_tokens())).drop("text")
+
 
+def _mask(masks: Sequence[str]) -> Column:
+    return F.lit(list(masks))[F.col("mask")]
 
-def _seeds(rows: DataFrame, masks: tuple[str, ...]) -> DataFrame:
-    """Replace `tokens` with a `seed` for every mask at every `place` where it fits."""
-    others = [name for name in rows.columns if name != "tokens"]
-    shifted = [
-        F.slice("tokens", offset + 1, F.size("tokens")).alias(f"t{offset}")
-        for offset in range(max(map(len, masks)))
-    ]
-    windows = rows.select(*others, F.posexplode(F.arrays_zip(*shifted)).alias("place", "window"))
+
+def _seeds(rows: DataFrame, masks: Sequence[str]) -> DataFrame:
+    """Add a `seed` for the number of every `mask`, at every `place` of `tokens` where it fits."""
+    places = rows.select("*", F.explode(F.sequence(F.lit(0), F.size("tokens"))).alias("place"))
+    reach = range(max(map(len, masks)))
+    ahead = places.withColumns({f"t{n}": F.get("tokens", F.col("place") + n) for n in reach})
 
     def seed(number: int, mask: str) -> Column:
-        read = [F.col("window")[f"t{offset}"] for offset, bit in enumerate(mask) if bit == "1"]
+        read = [F.col(f"t{offset}") for offset, bit in enumerate(mask) if bit == "1"]
         return F.when(read[-1].isNotNull(), F.xxhash64(F.lit(number), *read))
 
-    seeds = F.explode(F.array(*(seed(number, mask) for number, mask in enumerate(masks))))
-    return windows.select(*others, "place", seeds.alias("seed")).where(F.isnotnull("seed"))
+    seeds = F.posexplode(F.array(*(seed(number, mask) for number, mask in enumerate(masks))))
+    return ahead.select(*places.columns, seeds.alias("mask", "seed")).where(F.isnotnull("seed"))
+
+
+def _extensions(seeds: DataFrame, masks: Sequence[str], rule: OverlapRule) -> DataFrame:
+    """Hash each seed with every token that can share a window with it, at some `offset`."""
+    offsets = F.sequence(F.length(_mask(masks)) - rule.window, F.lit(rule.window - 1))
+    token = F.get("tokens", F.col("place") + F.col("offset"))
+    extended = seeds.withColumn("offset", F.explode(offsets)).where(token.isNotNull())
+    return extended.withColumn("seed", F.xxhash64("seed", "offset", token)).drop("tokens")
+
+
+def _rarest_extensions(
+    item_seeds: DataFrame, common: DataFrame, masks: Sequence[str], rule: OverlapRule
+) -> DataFrame:
+    """For every window around a common seed, enough of its rarest extensions for one to survive.
+
+    A token under the mask itself is as common as the seed, and only picked for want of others.
+    """
+    shared = lookup(narrow_to(item_seeds, common), common, ["seed"], "left_semi")
+    extensions = materialize(_extensions(shared, masks, rule))
+    counts = extensions.groupBy("seed").agg(F.count("*").alias("count"))
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "offset", "seed"))).alias("options")
+    places = lookup(extensions, counts, ["seed"]).groupBy("item", "item_size", "place", "mask")
+
+    window, substitutions = rule.item_window()
+    earliest = F.greatest(F.length(_mask(masks)) - window, -F.col("place"))
+    latest = F.least(F.lit(0), F.col("item_size") - window - F.col("place"))
+
+    def picked(start: Column) -> Column:
+        inside = F.filter("options", lambda it: it["offset"].between(start, start + window - 1))
+        return F.slice(inside, 1, substitutions + 1)["seed"]
+
+    seeds = F.array_distinct(F.flatten(F.transform(F.sequence(earliest, latest), picked)))
+    return places.agg(by_rarity).withColumn("seed", F.explode(seeds)).drop("mask", "options")
 
 
 def _verified(aligned: DataFrame, rule: OverlapRule) -> DataFrame:
     """Keep the alignments in which enough agreeing tokens lie within one window."""
-    window = F.least("item_size", F.lit(rule.window))
-    needed = window - F.floor(window * rule.substitutions / rule.window).cast("int")
+    window, substitutions = rule.item_window()
+    needed = window - substitutions
     overhang = F.least("shift", F.lit(0))
     agreeing = F.filter(
         F.sequence(F.lit(0), F.col("item_size") - 1),

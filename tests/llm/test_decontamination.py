@@ -5,16 +5,18 @@ import re
 
 import pytest
 
+from jobloom.llm.corpus import row_key
 from jobloom.llm.decontamination import (
     OverlapRule,
+    align_by_seeds,
+    distinct_items,
     drop_contaminated,
     find_overlaps,
     flag_contaminated,
 )
 from jobloom.llm.queries import benchmark_leaks
-from jobloom.operators import keyed
 from tests.llm.support import frame, given_rows, odd_documents, prose
-from tests.support.plans import plan_of, settings
+from tests.support.plans import job_group, plan_of, settings, shuffled_rows
 from tests.support.tables import assert_rows, given_folder
 
 ITEM = prose("item", 30)
@@ -27,32 +29,53 @@ def tokens_of(text):
 def overlaps(text, item):
     doc, item = dict(enumerate(tokens_of(text))), tokens_of(item)
     window = min(15, len(item))
-    return len(item) >= 8 and any(
+    return any(
         sum(doc.get(at + shift) == item[at] for at in range(first, first + window))
-        >= window - window // 5
+        >= window - window // 5 * (window >= 8)
         for shift in range(-len(item), len(doc))
         for first in range(len(item) - window + 1)
     )
 
 
-def test_edited_and_cut_passages_match_brute_force_without_broadcasts(spark, monkeypatch):
-    rng = random.Random(4)
-    items = [(length, prose(f"item {length}", length)) for length in (7, 8, 10, 14, 15, 22)]
+@pytest.mark.parametrize("common_items", [0, 8])
+def test_edited_and_cut_passages_match_brute_force_by_shuffle_joins(spark, common_items):
+    rng, opening = random.Random(4), prose("opening", 9)
+    items = [(length, prose(f"item {length}", length)) for length in (2, 4, 7, 8, 10, 14, 15, 22)]
+    items += [(100 + n, f"{prose(-n, n % 3)} {opening} {prose(n, 4 + n)}") for n in range(10)]
     docs = []
     for n in range(300):
         words = rng.choice(items)[1].split()
-        for at in rng.sample(range(len(words)), rng.randint(0, 5)):
+        for at in rng.choices(range(len(words)), k=rng.randint(0, 5)):
             words[at] = "other"
-        around = [prose(n, rng.choice((0, 6)))]
+        around = [prose(f"around {n}", rng.choice((0, 6)))]
         docs.append((n, " ".join(around + words[rng.choice((0, 0, 2)) :] + around)))
     expected = [(n, item_id) for n, text in docs for item_id, item in items if overlaps(text, item)]
     assert 50 < len(expected) < 250
 
-    monkeypatch.setattr(keyed, "BROADCAST_LIMIT_BYTES", 0)
+    rule = OverlapRule(common_items=common_items)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        found = find_overlaps(frame(spark, docs), frame(spark, items, "benchmark"))
+        found = find_overlaps(frame(spark, docs), frame(spark, items, "benchmark"), rule)
         assert_rows(found.select("doc_id", "item_id"), expected)
-        assert "Broadcast" not in plan_of(found)
+
+
+def test_short_and_chinese_items_are_caught_and_ties_go_to_the_smallest_id(spark):
+    question, chinese = "What is the capital of Peru, please?", "下列哪一项最能说明光合作用对地球生命的重要性"
+    items = [(1, question), (2, chinese), (None, f"{ITEM} c"), (5, f"{ITEM} a"), (4, f"{ITEM} b")]
+    docs = [(1, f"Q: {question} A: Lima"), (2, "What is the capital of Chile, please?"), (5, ITEM)]
+    docs += [(3, f"今天的题目是{chinese.replace('最', '更')}请回答"), (4, "光合作用很重要")]
+    flags = flag_contaminated(frame(spark, docs), frame(spark, items, "benchmark"))
+    assert_rows(flags.select("doc_id", "item_id"), [(1, 1), (2, None), (3, 2), (4, None), (5, 4)])
+
+
+def test_a_shared_phrase_pairs_nothing_and_the_corpus_is_not_shuffled_by_seed(spark):
+    def asking(seed, length):
+        return f"{prose(f'a{seed}', length)} which of the following is {prose(f'b{seed}', length)}"
+
+    items = distinct_items(frame(spark, [(n, asking(n, 10)) for n in range(300)], "benchmark"))
+    docs = frame(spark, [(n, asking(-n, 500)) for n in range(1, 301)]).select(row_key(), "text")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), job_group(spark) as group:
+        assert align_by_seeds(docs, items, OverlapRule()).count() < 900
+    assert shuffled_rows(spark, group) < 300 * 1000 / 3
 
 
 def test_planted_items_are_caught_and_clean_documents_left_alone(spark):
@@ -70,7 +93,7 @@ def test_planted_items_are_caught_and_clean_documents_left_alone(spark):
 def test_odd_documents_and_items(spark):
     at_the_end = (20, f"{prose('before', 40_000)} {ITEM.upper().replace(' ', ', ')}")
     docs = frame(spark, [*odd_documents(), at_the_end, (6, ITEM), (6, ITEM), (None, ITEM)])
-    items = [(None, ITEM), (9, ITEM), (8, f"{ITEM}!"), (1, None), (2, ""), (3, "Greatest id")]
+    items = [(None, ITEM), (9, ITEM), (8, f"{ITEM}!"), (1, None), (2, ""), (3, "?!")]
     benchmark = frame(spark, items, "benchmark")
     spans = find_overlaps(docs, benchmark).select("doc_id", "item_id", "start", "length", "matched")
     assert_rows(spans, [(20, 8, 40_000, 30, 30), *((n, 8, 0, 30, 30) for n in (6, 6, None))])
