@@ -4,6 +4,8 @@ Each source's documents are lined up in a pseudo-random order, repeated as often
 needs, and cut into blocks of equally many words. A document stays whole: it belongs to the block
 that holds its middle, and is taken if that middle lies within the target. So a source misses its
 target by at most half a document. `splitting_tree` then deals the blocks among the shards.
+
+All of that is worked out on keys and sizes. The texts only move once their places are known.
 """
 
 from collections.abc import Sequence
@@ -12,9 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobloom.llm.corpus import WORD, id_of, text_of
+from jobloom.llm.corpus import WORD, content_key, id_of, text_of
 from jobloom.llm.splitting_tree import deal_blocks
-from jobloom.operators.keyed import broadcast_if_small, lookup
+from jobloom.operators.keyed import broadcast_if_small, clear_of, lookup, narrow_to
 from jobloom.operators.numbering import number_rows
 from jobloom.sources.storage import materialize
 
@@ -22,20 +24,19 @@ from jobloom.sources.storage import materialize
 _SLICE_BITS = 16
 _BITS_PER_LEVEL = 8
 
+_RUN_ROWS = 1024
+_ROW_FACTS = ("key", "nth", "doc_id", "source", "size", "source_size", "target")
+
 
 @dataclass(frozen=True)
 class Mix:
-    """The mix's size as a share of all words, the most passes over a source, and its layout.
-
-    `slice_rows` is how many rows a slice may hold before its repeated rows are scattered.
-    """
+    """The mix's size as a share of all words, the most passes over a source, and its layout."""
 
     budget: float = 1.0
     max_epochs: int = 3
     block_words: int = 2048
     shard_blocks: int = 512
     seed: int = 0
-    slice_rows: int = 1000
 
 
 def cycle_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -71,25 +72,28 @@ def source_targets(sizes: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
         rate, full_before = (words * mix.budget - settled) / open_weight, full
 
 
-def place_documents(docs: DataFrame, weights: DataFrame, mix: Mix, carried: Column) -> DataFrame:
+def place_documents(docs: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     """One row per copy that the mix takes of a row of (`doc_id`, `text`, `source`).
 
-    It has `row`, the value of `carried`; `origin`, which is the same for the copies of one input
-    row; its `size` in words, `source_size` and `target`; and the copy's `shard` and `rank` in it.
-    A row that is not taken, as none without words is, appears once with a null shard.
+    It has the row's `doc_id` and `source`; a `key` of those three columns, and `nth`, which numbers
+    the rows of a key from 1; its `size` in words, `source_size` and `target`; and the copy's
+    `shard` and `rank` in it. A row that is not taken, as none without words is, appears once with
+    a null shard.
 
-    Null is a source like any other. Null ids and repeated rows are documents like any other, and
-    a row that is repeated very often is spread over many tasks.
+    Null is a source like any other. Null ids and repeated rows are documents like any other, each
+    with its own place in the order, in which keys break ties. Other columns are ignored, and an
+    empty table gives an empty result.
     """
-    order = F.xxhash64(id_of(), text_of(), F.lit(mix.seed))
-    size = F.regexp_count(text_of(), F.lit(WORD)).cast("long")
-    rows = docs.select(carried.alias("row"), _source(), order.alias("order"), size.alias("size"))
-    rows, slices = _even_slices(rows, mix.slice_rows)
+    order = F.xxhash64("key", "nth", F.lit(mix.seed))
+    rows = _numbered_keys(docs).withColumn("order", order)
+    rows = materialize(rows.withColumn("slice", _slice(F.col("source"))))
+    slices = materialize(_slice_totals(rows, "size"))
     sizes = slices.groupBy(F.col("slice.line").alias("source"))
     targets = source_targets(sizes.agg(F.sum("total").alias("source_size")), weights, mix)
 
     starts = _slice_starts(slices).withColumn("source", F.col("slice.line"))
-    lined_up = _line_up(rows, "size", lookup(starts, targets, ["source"]).drop("source"))
+    starts = lookup(starts, targets, ["source"]).drop("source")
+    lined_up = _line_up(rows, "size", starts, ["key", "nth"])
     middles = F.transform(
         F.sequence(F.lit(0), F.lit(mix.max_epochs - 1)),
         lambda epoch: epoch * F.col("source_size") + F.col("offset") + F.col("size") / 2,
@@ -100,29 +104,60 @@ def place_documents(docs: DataFrame, weights: DataFrame, mix: Mix, carried: Colu
     no_block = -1 - F.shiftrightunsigned("order", 1)
     block = F.coalesce(F.floor(F.col("middle") / mix.block_words), no_block)
     placed = lookup(copies.withColumn("block", block), _shards(targets, mix), ["source", "block"])
-    rank = F.xxhash64("order", "middle").alias("rank")
-    return placed.select("row", "origin", "source", "size", "source_size", "target", "shard", rank)
+    return placed.select(*_ROW_FACTS, "shard", F.xxhash64("order", "middle").alias("rank"))
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix | None = None) -> DataFrame:
-    """The mixed corpus as (`shard`, `row`), each shard in one partition and shuffled within it.
+    """The mixed corpus as (`shard`, `row`), in order from the first partition to the last.
 
+    So the part files that it is written to hold the shards in turn, each shuffled within itself.
     `row` is a struct of all the input's columns. See `place_documents` for odd input.
     """
-    placed = place_documents(docs, weights, mix or Mix(), F.struct("*"))
-    shards = placed.where(F.isnotnull("shard")).repartition("shard")
-    return shards.sortWithinPartitions("shard", "rank").select("shard", "row")
+    placed = place_documents(docs, weights, mix or Mix())
+    placed = materialize(placed.select("key", "nth", "shard", "rank"))
+    last_shard, most_repeats = (n or 0 for n in placed.agg(F.max("shard"), F.max("nth")).first())
+    rows = docs.select(F.struct("*").alias("row"), _key())
+    numbered = rows.withColumn("nth", F.lit(1).cast("long"))
+    if most_repeats > 1:
+        repeated = placed.where(F.col("nth") == 2).select("key")
+        # Ranges part the equal rows of a hot key by the task that read them.
+        ties = {"variant": F.xxhash64(F.col("row").cast("string")), "task": F.spark_partition_id()}
+        doubtful = narrow_to(rows, repeated).withColumns(ties)
+        counted = number_rows(doubtful, "nth", list(ties), by=["key"]).drop(*ties)
+        numbered = clear_of(numbered, repeated).unionByName(counted)
+
+    # The places grow with the corpus, so they are never broadcast.
+    places = placed.where(F.isnotnull("shard")).hint("merge")
+    copies = lookup(numbered, places, ["key", "nth"], "inner")
+    parts = min(last_shard + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    part = (F.col("shard") * parts / (last_shard + 1)).cast("int")
+    in_order = copies.repartitionById(parts, part).sortWithinPartitions("shard", "rank", "key")
+    return in_order.select("shard", "row")
 
 
 def words_taken(docs: DataFrame, weights: DataFrame, mix: Mix | None = None) -> DataFrame:
     """For every input row, its size, its source's size and target, and the words `taken` of it."""
-    placed = place_documents(docs, weights, mix or Mix(), id_of())
-    facts = ["size", "source_size", "target"]
-    copies = placed.groupBy("origin", F.col("row").alias("doc_id"), "source", *facts).agg(
+    placed = place_documents(docs, weights, mix or Mix())
+    copies = placed.groupBy(*_ROW_FACTS).agg(
         F.count("shard").alias("copies"), F.min("shard").alias("first_shard")
     )
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    return copies.select("doc_id", *facts, taken, "source", "first_shard")
+    return copies.select("doc_id", "size", "source_size", "target", taken, "source", "first_shard")
+
+
+def _key() -> Column:
+    return content_key(F.concat(F.to_json(F.struct(id_of(), _source())), text_of())).alias("key")
+
+
+def _numbered_keys(docs: DataFrame) -> DataFrame:
+    """A row's repeats are counted before the shuffle, and numbered in runs by many tasks after."""
+    size = F.regexp_count(text_of(), F.lit(WORD)).cast("long").alias("size")
+    counted = docs.select(_key(), id_of(), _source(), size)
+    counted = counted.groupBy(*counted.columns).agg(F.count("*").alias("rows"))
+    runs = counted.withColumn("first", F.explode(F.sequence(F.lit(1), "rows", F.lit(_RUN_ROWS))))
+    numbers = F.sequence("first", F.least("rows", F.col("first") + _RUN_ROWS - 1))
+    numbered = runs.repartition("key", "first").withColumn("nth", F.explode(numbers))
+    return numbered.drop("rows", "first")
 
 
 def _source() -> Column:
@@ -136,7 +171,7 @@ def _shards(targets: DataFrame, mix: Mix) -> DataFrame:
         F.xxhash64("source").alias("order"),
     ).withColumn("slice", _slice(F.lit("")))
     total = quotas.agg(F.sum("quota")).first()[0] or 0
-    laid_out = _line_up(quotas, "quota", _slice_starts(_slice_totals(quotas, "quota")))
+    laid_out = _line_up(quotas, "quota", _slice_starts(_slice_totals(quotas, "quota")), ["source"])
     roots = laid_out.select("source", "quota", F.col("offset").alias("low"))
     return broadcast_if_small(materialize(deal_blocks(roots, total, mix.shard_blocks, mix.seed)))
 
@@ -148,32 +183,7 @@ def _slice(line: Column) -> Column:
 
 
 def _slice_totals(rows: DataFrame, amount: str) -> DataFrame:
-    return rows.groupBy("slice").agg(F.sum(amount).alias("total"), F.count("*").alias("rows"))
-
-
-def _even_slices(rows: DataFrame, slice_rows: int) -> tuple[DataFrame, DataFrame]:
-    """The rows with their `slice`, and the stored totals of the slices.
-
-    Only repeats of a row share an `order`, so only they can crowd a slice. There they are numbered,
-    and each gets an order of its own. Being equal, it doesn't matter which gets which.
-    """
-    sliced = rows.withColumn("slice", _slice(F.col("source")))
-    totals = materialize(_slice_totals(sliced, "size"))
-    count, largest = (n or 0 for n in totals.agg(F.sum("rows"), F.max("rows")).first())
-    limit = max(slice_rows, 4 * (count >> _SLICE_BITS))
-    if largest <= limit:
-        return sliced, totals
-
-    crowded = broadcast_if_small(totals.where(F.col("rows") > limit).select("slice"))
-    repeats = sliced.join(crowded, "slice", "left_semi").withColumn("task", F.spark_partition_id())
-    own_order = F.when(F.col("nth") > 1, F.xxhash64("order", "nth")).otherwise(F.col("order"))
-    scattered = (
-        number_rows(repeats, "nth", ["task"], by=["source", "order"])
-        .withColumn("order", own_order)
-        .select(*rows.columns, _slice(F.col("source")).alias("slice"))
-    )
-    sliced = sliced.join(crowded, "slice", "left_anti").unionByName(scattered)
-    return sliced, materialize(_slice_totals(sliced, "size"))
+    return rows.groupBy("slice").agg(F.sum(amount).alias("total"))
 
 
 def _slice_starts(totals: DataFrame, bits: int = _SLICE_BITS) -> DataFrame:
@@ -188,13 +198,9 @@ def _slice_starts(totals: DataFrame, bits: int = _SLICE_BITS) -> DataFrame:
     return grouped.select("slice", before.alias("slice_start"))
 
 
-def _line_up(rows: DataFrame, amount: str, starts: DataFrame) -> DataFrame:
-    """Add the `offset`, the sum of `amount` over the earlier rows of the line, and an `origin`."""
-    in_order = Window.partitionBy("slice").orderBy("order", amount, "source")
+def _line_up(rows: DataFrame, amount: str, starts: DataFrame, ties: Sequence[str]) -> DataFrame:
+    """Add the `offset`: the sum of `amount` over the earlier rows of the line."""
+    in_order = Window.partitionBy("slice").orderBy("order", *ties)
     so_far = F.sum(amount).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    return rows.join(starts, "slice").withColumns(
-        {
-            "offset": F.col("slice_start") + so_far - F.col(amount),
-            "origin": F.struct("slice", F.row_number().over(in_order).alias("place")),
-        }
-    )
+    offset = F.col("slice_start") + so_far - F.col(amount)
+    return rows.join(starts, "slice").withColumn("offset", offset)

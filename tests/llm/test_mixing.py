@@ -2,32 +2,22 @@
 
 import re
 from collections import Counter
-from itertools import accumulate, cycle
+from itertools import accumulate
 from math import comb
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from jobloom.llm.mixing import Mix, cycle_weights, mix_sources, place_documents, words_taken
+from jobloom.llm.mixing import Mix, cycle_weights, mix_sources, words_taken
 from jobloom.llm.queries import source_mix
 from jobloom.llm.splitting_tree import deal_blocks, hypergeometric
+from tests.llm.plain_mixing import plain_mix, plain_targets
 from tests.llm.support import frame, given_rows, odd_documents, prose, words_of
 from tests.support.plans import plan_of
 from tests.support.tables import given_folder
 
 
-def plain_targets(sizes):
-    weights = dict(zip(sorted(sizes, key=lambda name: (name is None, name)), cycle((5, 2, 1))))
-    targets = {}
-    while weights:
-        rate = (sum(sizes.values()) - sum(targets.values())) / sum(weights.values())
-        full = {name: 3 * sizes[name] for name in weights if rate * weights[name] > 3 * sizes[name]}
-        targets |= full or {name: rate * weight for name, weight in weights.items()}
-        weights = {name: weight for name, weight in weights.items() if name not in targets}
-    return targets
-
-
 def assert_mixed(found, rows):
     sizes, largest, taken = Counter(), Counter(), Counter()
     for _, text, source, *_ in rows:
@@ -46,7 +36,10 @@ def assert_mixed(found, rows):
 
 def test_the_given_sources_meet_their_targets(spark):
     mixed = source_mix(spark, given_folder())
-    assert_mixed(mixed.collect(), given_rows())
+    found, dealt = mixed.collect(), plain_mix(given_rows(), Mix())
+    assert_mixed(found, given_rows())
+    copies = Counter(doc_id for _, doc_id in dealt)
+    assert all(row.taken == copies[row.doc_id] * row.size for row in found)
     assert not re.search("Python|Arrow|Pandas", plan_of(mixed))
 
 
@@ -67,17 +60,16 @@ def test_odd_rows_and_capped_sources_give_the_same_shuffled_mix_on_any_layout(sp
     assert sum(a != b for a, b in zip(first, first[1:])) > len(first) / 4
 
 
-def test_a_row_that_is_a_third_of_the_corpus_is_spread_over_many_slices(spark):
-    rows = [(n, prose(n, 5 + n % 30), "a" if n % 2 else None) for n in range(400)]
-    rows += [(None, prose("repeated", 12), None)] * 200
-    docs = frame(spark, rows)
-    weights = spark.createDataFrame([("a", 5.0), (None, 2.0)], "source string, weight double")
-    placed = place_documents(docs, weights, Mix(slice_rows=20), F.col("doc_id")).collect()
-    per_slice = Counter(origin.slice for origin in {row.origin for row in placed})
-    assert per_slice.total() == len(rows) and max(per_slice.values()) <= 3
-    for source in ("a", None):
-        taken = [row for row in placed if row.source == source and row.shard is not None]
-        assert abs(sum(row.size for row in taken) - taken[0].target) <= 34 / 2
+@pytest.mark.parametrize("repeats", [3, 1500])
+def test_rows_shards_and_order_equal_a_plain_mix_however_often_a_row_repeats(spark, repeats):
+    rows = [(n, prose(n, 5 + n % 30), ("a", "b", None)[n % 7 % 3], None, n) for n in range(400)]
+    rows += [(None, prose("repeated", 3), None, None, 1000 + n) for n in range(repeats)]
+    docs, mix = frame(spark, rows), Mix(block_words=100, shard_blocks=16)
+    weights = [("a", 5.0), ("b", 2.0), (None, 1.0)]
+    weights = spark.createDataFrame(weights, "source string, weight double")
+    mixed = mix_sources(docs, weights, mix).select("shard", "row.doc_id", "row.n_chars").collect()
+    assert [row[:2] for row in mixed] == plain_mix(rows, mix)
+    assert max(Counter(row.n_chars for row in mixed).values()) <= 3
 
 
 def test_a_source_without_a_weight_gives_nothing(spark):
