@@ -1,34 +1,71 @@
-"""The wording by which licences are recognised: short notices, and the licences' key passages."""
-
-# How each licence is named in running text, by SPDX identifier.
-NAMES = {
-    "MIT": ["the MIT License"],
-    "ISC": ["the ISC License"],
-    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache 2.0 License"],
-    "BSD-2-Clause": ["the BSD 2-Clause License"],
-    "BSD-3-Clause": ["the BSD 3-Clause License"],
-    "MPL-2.0": ["the Mozilla Public License, Version 2.0"],
-    "GPL-2.0": ["the GNU General Public License, version 2"],
-    "GPL-3.0": ["the GNU General Public License, version 3"],
-    "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
-    "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
-    "CC0-1.0": ["CC0 1.0"],
-    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": [
-        "CC BY-SA 4.0",
-        "a Creative Commons Attribution-ShareAlike 4.0 International License",
-    ],
-    "CC-BY-NC-4.0": [
-        "CC BY-NC 4.0",
-        "a Creative Commons Attribution-NonCommercial 4.0 International License",
-    ],
-    "CC-BY-ND-4.0": ["CC BY-ND 4.0"],
-    "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0"],
-    "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0"],
+"""The wording by which licences are recognised: notices, key passages and whole texts."""
+
+from collections.abc import Iterator
+from pathlib import Path
+from typing import NamedTuple
+
+RESERVATION = "All-Rights-Reserved"
+
+
+class Template(NamedTuple):
+    """One wording of a licence.
+
+    `name` is the part of it that tells the licence from its relatives, such as a version or a
+    restriction. However similar a passage is, it must hold all of that. A `whole` text is looked
+    for where its name stands, and compared in one piece.
+    """
+
+    licence: str
+    text: str
+    name: str = ""
+    whole: bool = False
+
+
+# How licences without versions are named in running text, by SPDX identifier.
+_NAMES = {
+    "MIT": "the MIT License",
+    "ISC": "the ISC License",
+    "Zlib": "the zlib License",
+    "BSD-2-Clause": "the BSD 2-Clause License",
+    "BSD-3-Clause": "the BSD 3-Clause License",
+    "BSD-4-Clause": "the BSD 4-Clause License",
 }
 
-# The words that lead up to such a name in a notice.
-OPENINGS = ("Licensed under", "Released under", "This work is licensed under")
+# The other families of licences: their SPDX prefix, their name and their versions.
+_FAMILIES = (
+    ("Apache", "Apache License", ("1.1", "2.0")),
+    ("Artistic", "Artistic License", ("1.0", "2.0")),
+    ("BSL", "Boost Software License", ("1.0",)),
+    ("EPL", "Eclipse Public License", ("1.0", "2.0")),
+    ("MPL", "Mozilla Public License", ("1.1", "2.0")),
+    ("GPL", "GNU General Public License", ("1.0", "2.0", "3.0")),
+    ("LGPL", "GNU Library General Public License", ("2.0",)),
+    ("LGPL", "GNU Lesser General Public License", ("2.0", "2.1", "3.0")),
+    ("AGPL", "GNU Affero General Public License", ("3.0",)),
+    ("GFDL", "GNU Free Documentation License", ("1.1", "1.2", "1.3")),
+)
+
+# The Creative Commons licences, the words for their conditions, and their versions.
+_CC_KINDS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+_CC_WORDS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+_CC_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+# The opening words of the whole texts in `licence_texts`.
+_TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "Artistic-1.0-Perl": "The Artistic License Preamble",
+    "CC0-1.0": "CC0 1.0 Universal",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3",
+    "GPL-1.0": "GNU General Public License Version 1",
+    "GPL-2.0": "GNU General Public License Version 2",
+    "GPL-3.0": "GNU General Public License Version 3",
+    "LGPL-2.0": "GNU Library General Public License Version 2",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3",
+    "MPL-1.1": "Mozilla Public License Version 1.1",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+}
 
 _BSD_TERMS = """Redistribution and use in source and binary forms, with or without modification, are
 permitted provided that the following conditions are met: 1. Redistributions of source code must
@@ -37,7 +74,11 @@ retain the above copyright notice, this list of conditions and the following dis
 and the following disclaimer in the documentation and/or other materials provided with the
 distribution."""
 
-_BSD_ENDORSEMENT = """3. Neither the name of the copyright holder nor the names of its contributors
+_BSD_ADVERTISING = """All advertising materials mentioning features or use of this software must
+display the following acknowledgement: This product includes software developed by the copyright
+holder."""
+
+_BSD_ENDORSEMENT = """Neither the name of the copyright holder nor the names of its contributors
 may be used to endorse or promote products derived from this software without specific prior written
 permission."""
 
@@ -69,33 +110,65 @@ _ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software
 with or without fee is hereby granted, provided that the above copyright notice and this permission
 notice appear in all copies."""
 
-_APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
-this file except in compliance with the License."""
+_ZLIB_GRANT = """Permission is granted to anyone to use this software for any purpose, including
+commercial applications, and to alter it and redistribute it freely, subject to the following
+restrictions:"""
+
+_GNU_HEADERS = (
+    """you can redistribute it and/or modify it under the terms of the {} as published by the Free
+    Software Foundation, either version {}""",
+    "under the terms of the {} as published by the Free Software Foundation, version {}",
+)
+
+
+def _names() -> Iterator[tuple[str, str, str]]:
+    """(licence, a name for it, the part of that name that must be there)."""
+    for licence, name in _NAMES.items():
+        yield licence, name, name.removeprefix("the ")
+    for prefix, name, versions in _FAMILIES:
+        for version in versions:
+            for spelled in (f"{name} {version}", f"{prefix} {version}"):
+                yield f"{prefix}-{version}", f"the {spelled}", spelled
+    for kind in _CC_KINDS:
+        conditions = "-".join(map(_CC_WORDS.get, kind.split("-")))
+        for version, reach in _CC_VERSIONS.items():
+            licence, spelled = f"CC-{kind}-{version}", f"Commons {conditions} {version}"
+            yield licence, licence, licence
+            yield licence, f"a Creative {spelled} {reach}", spelled
+    yield "CC0-1.0", "CC0 1.0", "CC0 1.0"
+
+
+def _notices() -> Iterator[Template]:
+    for licence, name, telling in _names():
+        yield Template(licence, f"Licensed under {name}", telling)
+        yield Template(licence, f"the terms of {name}", telling)
+        yield Template(licence, f"SPDX-License-Identifier: {licence}", f"Identifier: {licence}")
+    for prefix, name, versions in _FAMILIES:
+        for version in versions if prefix.endswith("GPL") else ():
+            for header in (each.format(name, version) for each in _GNU_HEADERS):
+                yield Template(f"{prefix}-{version}", header, header[header.index("GNU") :])
+
 
-_GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the
-terms of the GNU {} Public License as published by the Free Software Foundation, either version {}
-of the License, or (at your option) any later version."""
+def _whole_texts() -> Iterator[Template]:
+    for licence, title in _TITLES.items():
+        path = Path(__file__).with_name("licence_texts") / f"{licence}.txt"
+        yield Template(licence, path.read_text(encoding="utf-8"), title, whole=True)
 
-_MPL_HEADER = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
 
 TEMPLATES = (
-    *(
-        (licence, f"{opening} {name}")
-        for licence, names in NAMES.items()
-        for name in names
-        for opening in OPENINGS
+    *dict.fromkeys(_notices()),
+    *_whole_texts(),
+    Template("MIT", _MIT_GRANT),
+    Template("MIT", f"{_MIT_GRANT} {_MIT_TERMS}"),
+    Template("ISC", _ISC_GRANT, "provided that the above copyright notice"),
+    Template("Zlib", _ZLIB_GRANT),
+    Template("BSD-2-Clause", f"{_BSD_TERMS} {_BSD_DISCLAIMER}"),
+    Template("BSD-3-Clause", f"{_BSD_TERMS} 3. {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}", "to endorse"),
+    Template(
+        "BSD-4-Clause",
+        f"{_BSD_TERMS} 3. {_BSD_ADVERTISING} 4. {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}",
+        "advertising materials",
     ),
-    ("MIT", _MIT_GRANT),
-    ("MIT", f"{_MIT_GRANT} {_MIT_TERMS}"),
-    ("ISC", _ISC_GRANT),
-    ("BSD-2-Clause", f"{_BSD_TERMS} {_BSD_DISCLAIMER}"),
-    ("BSD-3-Clause", f"{_BSD_TERMS} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}"),
-    ("Apache-2.0", _APACHE_HEADER),
-    ("GPL-2.0", _GNU_HEADER.format("General", 2)),
-    ("GPL-3.0", _GNU_HEADER.format("General", 3)),
-    ("LGPL-3.0", _GNU_HEADER.format("Lesser General", 3)),
-    ("AGPL-3.0", _GNU_HEADER.format("Affero General", 3)),
-    ("MPL-2.0", _MPL_HEADER),
-    ("Unlicense", "This is free and unencumbered software released into the public domain."),
-    ("All-Rights-Reserved", "All rights reserved."),
+    Template("Unlicense", "This is free and unencumbered software released into the public domain"),
+    Template(RESERVATION, "All rights reserved."),
 )

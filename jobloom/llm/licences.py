@@ -4,11 +4,14 @@ A notice is usually a small part of its document, so a template is compared with
 its own length. Size bounds prune the work. To reach a coefficient t with a template of n bigrams, a
 passage can hold at most n * (2 - t) / t bigrams and must share at least n * t / (2 - t). The whole
 document must share as many, which rules out nearly every template before any passage is cut out.
-All of it is Spark SQL, without a shuffle.
+
+Relatives differ in a word or two, such as a version or "NoDerivatives", which a coefficient hardly
+notices. So a passage must also hold the template's name. All of it is Spark SQL, without a shuffle.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Sequence
 from math import ceil, floor
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,39 +19,69 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.columns import computed_once
 from jobloom.llm.corpus import id_of, text_of
-from jobloom.llm.licence_templates import TEMPLATES
+from jobloom.llm.licence_templates import RESERVATION, TEMPLATES, Template
 
 # Templates become part of the query plan, so their total length is checked.
 MAX_TEMPLATE_CHARS = 4_000_000
 
+# A word, or a version number without the "v" or "version" before it and without a final ".0".
+_WORD = r"(?:v(?:ersion)?[.\s]*+(?=\d))?(\p{L}++|\d++(?:\.(?!0\b)\d++)?)(?:\.0\b)?"
+
+# Spellings that are read as another.
+_VARIANTS = {
+    "licenc": "licens",
+    "released under": "licensed under",
+    "distributed under": "licensed under",
+    "gplv": "gpl v",
+    "non-commercial": "noncommercial",
+    "share alike": "sharealike",
+    "noderivs": "noderivatives",
+}
+
+_CATALOGUE = (
+    "array<struct<licence: string, bigrams: array<long>, name: array<long>, probes: array<long>, "
+    "needed: int, reach: int, length: int, name_at: int>>"
+)
+
 
 def scan_licences(
-    docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.8
+    docs: DataFrame, templates: Sequence[Template | tuple] = TEMPLATES, threshold: float = 0.8
 ) -> DataFrame:
-    """(`doc_id`, `matches`) for every row, given templates as (licence, text).
+    """(`doc_id`, `matches`) for every row of (`doc_id`, `text`).
 
     A match has the `licence`, its `dice` coefficient of at least `threshold`, and the `start` and
-    `stop` of the passage among the document's words. Each template gives its best passage. Matches
-    come best first: by coefficient, then length, then place and name. One that overlaps a better
-    one is left out, so that a notice isn't also taken for its licence's relatives.
-
-    Case, punctuation, spacing and the spelling of "licence" don't matter. Null and empty texts have
-    no matches. Null ids and repeated rows pass through, and other columns are ignored.
+    `stop` of the passage among the document's normalised words. Each template gives its best
+    passage. Matches come best first: a licence before a bare reservation of rights, then by shared
+    bigrams less differing ones, with ties going by place and name. One that overlaps a better one
+    is left out, so that a text isn't also taken for its relatives or for a notice that it quotes.
+
+    Case, punctuation, spacing and the `_VARIANTS` don't matter. Null and empty texts have no
+    matches, and long ones are read whole. Null ids and repeated rows pass through, other columns
+    are ignored, and an empty table gives an empty result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    catalogue, vocabulary = _catalogue(docs.sparkSession, templates, threshold)
-    known = F.array_distinct(F.filter("bigrams", lambda bigram: bigram.isin(vocabulary)))
+    entries = _catalogue(docs.sparkSession, [Template(*each) for each in templates], threshold)
 
     def could_match(template: Column) -> Column:
-        shared = F.filter("known", lambda bigram: F.array_contains(template["bigrams"], bigram))
-        return (F.size("known") >= template["needed"]) & (F.size(shared) >= template["needed"])
+        return (
+            (F.size("known") >= template["needed"])
+            & F.arrays_overlap("probes", template["probes"])
+            & (F.size(F.array_intersect("known", template["bigrams"])) >= template["needed"])
+        )
 
-    best = F.transform(F.filter(catalogue, could_match), _best_passage)
-    ranked = F.sort_array(F.filter(best, lambda match: match["dice"] >= threshold), asc=False)
+    candidates = F.filter(_constant(entries, _CATALOGUE), could_match)
+    best = F.transform(
+        candidates, lambda it: F.when(it["name_at"] >= 0, _whole_text(it)).otherwise(_notice(it))
+    )
+    found = F.transform(F.filter(best, lambda it: it["dice"] >= threshold), lambda it: it["match"])
+    is_probed = F.size("probes") > 0
+    ranked = F.when(is_probed, F.sort_array(found, asc=False)).otherwise(F.array())
+    known = F.when(is_probed, _bigrams_among(entry["bigrams"] for entry in entries))
     scanned = (
         docs.select(id_of(), computed_once(_bigrams(text_of())).alias("bigrams"))
-        .select("doc_id", "bigrams", computed_once(known).alias("known"))
+        .withColumn("probes", computed_once(_bigrams_among(entry["probes"] for entry in entries)))
+        .withColumn("known", computed_once(known))
         .select("doc_id", computed_once(ranked).alias("ranked"))
     )
 
@@ -72,63 +105,108 @@ def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def _bigrams(text: Column) -> Column:
     """The hashes of a normalised text's pairs of adjacent words, in order."""
-    normalised = F.regexp_replace(F.lower(text), "licenc", "licens")
+    normalised = F.lower(text)
+    for variant, usual in _VARIANTS.items():
+        normalised = F.replace(normalised, F.lit(variant), F.lit(usual))
     return _bind(
-        F.regexp_extract_all(normalised, F.lit(r"[\p{L}\p{N}]+"), 0),
+        F.regexp_extract_all(normalised, F.lit(_WORD), 1),
         lambda words: F.transform(
             F.slice(words, 2, F.size(words)), lambda word, place: F.xxhash64(words[place], word)
         ),
     )
 
 
-def _catalogue(
-    spark: SparkSession, templates: Sequence[tuple[str, str]], threshold: float
-) -> tuple[Column, list[int]]:
-    """The templates as a constant array, normalised as documents are, and all their bigrams."""
-    if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARS:
+def _bigrams_among(groups: Iterable[list[int]]) -> Column:
+    """A row's distinct `bigrams` that are in any group. As SQL, the long list is a single call."""
+    listed = ", ".join(f"{bigram}L" for bigram in sorted(set().union(*groups))) or "NULL"
+    return F.array_distinct(F.expr(f"filter(bigrams, bigram -> bigram IN ({listed}))"))
+
+
+def _catalogue(spark: SparkSession, templates: Sequence[Template], threshold: float) -> list[dict]:
+    """The entries of the `_CATALOGUE`, normalised as documents are.
+
+    Any match holds one of its template's `probes`: the rarest bigram of its name or, for want of a
+    name, so many of its rarest bigrams that the others are too few to be `needed`.
+    """
+    if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"templates may hold {MAX_TEMPLATE_CHARS} characters in all")
-    texts = _constant([text for _, text in templates], "array<string>")
-    bigrams = spark.range(1, numPartitions=1).select(F.transform(texts, _bigrams)).first()[0]
-    entries = [
-        {
-            "licence": licence,
-            "bigrams": sorted(set(pairs)),
-            "needed": ceil(len(set(pairs)) * threshold / (2 - threshold) - 1e-9),
-            "reach": floor(len(pairs) * (2 - threshold) / threshold + 1e-9),
-        }
-        for (licence, _), pairs in zip(templates, bigrams)
-        if pairs
-    ]
-    schema = "array<struct<licence: string, bigrams: array<long>, needed: int, reach: int>>"
-    return _constant(entries, schema), sorted({pair for pairs in bigrams for pair in pairs})
+    texts = _constant([part for each in templates for part in each[1:3]], "array<string>")
+    hashed = spark.range(1, numPartitions=1).select(F.transform(texts, _bigrams)).first()[0]
+    uses, entries = Counter(pair for pairs in hashed for pair in pairs), []
+    for template, pairs, name in zip(templates, hashed[::2], hashed[1::2]):
+        distinct = sorted(dict.fromkeys(pairs), key=uses.get)
+        if not set(name) <= set(distinct) or (template.whole and not name):
+            raise ValueError(f"a template of {template.licence} does not hold its name")
+        needed = ceil(len(distinct) * threshold / (2 - threshold) - 1e-9)
+        entries.append(
+            {
+                "licence": template.licence,
+                "bigrams": distinct,
+                "name": name,
+                "probes": sorted(name, key=uses.get)[:1] or distinct[: len(distinct) - needed + 1],
+                "needed": needed,
+                "reach": floor(len(pairs) * (2 - threshold) / threshold + 1e-9),
+                "length": len(pairs),
+                "name_at": pairs.index(name[0]) if template.whole else -1,
+            }
+        )
+    return entries
 
 
 def _constant(value: list, schema: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), schema)
 
 
-def _best_passage(template: Column) -> Column:
-    """The best of the passages within the size bounds that begin and end with shared bigrams.
+def _score(template: Column, start: Column, last: Column) -> Column:
+    """A passage's `dice`, which is zero without the template's name, and it as a `match`."""
 
-    Taking in an adjacent shared bigram never lowers the coefficient, so only the passages that
-    can't grow in that way are scored.
-    """
-    wanted, needed, reach = template["bigrams"], template["needed"], template["reach"]
-    hits = F.array_compact(
-        F.transform("bigrams", lambda pair, place: F.when(F.array_contains(wanted, pair), place))
-    )
-
-    def score(start: Column, last: Column) -> Column:
-        passage = F.slice("bigrams", start + 1, last - start + 1)
-        sizes = F.size(F.array_distinct(passage)) + F.size(wanted)
-        return F.struct(
-            (2 * F.size(F.array_intersect(passage, wanted)) / sizes).alias("dice"),
-            (last - start).alias("length"),
+    def of_passage(passage: Column) -> Column:
+        shared = F.size(F.array_intersect(passage, template["bigrams"]))
+        sizes = F.size(passage) + F.size(template["bigrams"])
+        has_name = F.size(F.array_except(template["name"], passage)) == 0
+        dice = F.when(has_name, 2 * shared / sizes).otherwise(0.0).alias("dice")
+        match = F.struct(
+            (template["licence"] != RESERVATION).alias("grants"),
+            (3 * shared - sizes).alias("evidence"),
             (-start).alias("earliness"),
             template["licence"].alias("licence"),
+            dice,
             start.alias("start"),
             (last + 2).alias("stop"),
         )
+        return F.struct(dice, match.alias("match"))
+
+    return _bind(F.array_distinct(F.slice("bigrams", start + 1, last - start + 1)), of_passage)
+
+
+def _places(holds: Callable[[Column, Column], Column]) -> Column:
+    """The places of the row's `bigrams` at which a condition on the bigram and its place holds."""
+    return F.array_compact(F.transform("bigrams", lambda pair, at: F.when(holds(pair, at), at)))
+
+
+def _whole_text(template: Column) -> Column:
+    """The best of the passages of the template's own length that have its name in its place."""
+    name = template["name"]
+
+    def around(place: Column) -> Column:
+        start = place - template["name_at"]
+        stop = F.least(start + template["length"], F.size("bigrams"))
+        return _score(template, F.greatest(start, F.lit(0)), stop - 1)
+
+    def is_name(pair: Column, place: Column) -> Column:
+        return (pair == name[0]) & (F.slice("bigrams", place + 1, F.size(name)) == name)
+
+    return F.array_max(F.transform(_places(is_name), around))
+
+
+def _notice(template: Column) -> Column:
+    """The best of the passages within the size bounds that begin and end with shared bigrams.
+
+    Taking in an adjacent shared bigram never lowers the coefficient, so only the passages that
+    can't grow in that way are scored.
+    """
+    wanted, needed, reach = template["bigrams"], template["needed"], template["reach"]
+    hits = _places(lambda pair, _: F.array_contains(wanted, pair))
 
     def best_of(places: Column) -> Column:
         def best_from(start: Column, nth: Column) -> Column:
@@ -139,7 +217,7 @@ def _best_passage(template: Column) -> Column:
                 return (length == reach) | ((length < reach) & ~grows_left & ~grows_right)
 
             ends = F.filter(F.slice(places, nth + needed, reach - needed + 1), cannot_grow)
-            return F.array_max(F.transform(ends, lambda last: score(start, last)))
+            return F.array_max(F.transform(ends, lambda last: _score(template, start, last)))
 
         return F.array_max(F.transform(places, best_from))
 

@@ -41,9 +41,46 @@ def test_the_notices_in_the_given_documents(spark):
 
 
 def test_every_template_is_told_from_its_relatives(spark):
-    rows = [(n, f"{prose(n, 9)}\n{text.upper()}\nEnd") for n, (_, text) in enumerate(TEMPLATES)]
+    rows = [(n, f"{prose(n, 9)}\n{each.text.upper()}\nEnd") for n, each in enumerate(TEMPLATES)]
     found = scan_licences(frame(spark, rows)).select("doc_id", "matches.licence")
-    assert_rows(found, [(n, [licence]) for n, (licence, _) in enumerate(TEMPLATES)])
+    assert_rows(found, [(n, [each.licence]) for n, each in enumerate(TEMPLATES)])
+
+
+def test_notices_in_their_usual_wording_give_the_right_licence_or_none(spark):
+    commons = "This work is licensed under a Creative Commons {} License."
+    gnu = """This library is free software; you can redistribute it and/or modify it under the terms
+        of the GNU {} Public License as published by the Free Software Foundation; either
+        version {} of the License, or (at your option) any later version."""
+    cases = {
+        commons.format("Attribution-NoDerivatives 4.0 International"): "CC-BY-ND-4.0",
+        commons.format("Attribution-NonCommercial-NoDerivatives 4.0"): "CC-BY-NC-ND-4.0",
+        commons.format("Attribution-NonCommercial-NoDerivs 3.0 Unported"): "CC-BY-NC-ND-3.0",
+        commons.format("Attribution-NoMachines 4.0 International"): None,
+        gnu.format("Lesser General", "2.1"): "LGPL-2.1",
+        gnu.format("Library General", "2"): "LGPL-2.0",
+        gnu.format("General", "1"): "GPL-1.0",
+        gnu.format("General", "4"): None,
+        "// Copyright 2020. All rights reserved.\n// SPDX-License-Identifier: MIT": "MIT",
+        "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+        "Distributed under the GPLv3.": "GPL-3.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a "
+        "copy of the MPL was not distributed with this file, You can obtain one.": "MPL-2.0",
+        "Licensed under the Apache License, Version 2.5": None,
+    }
+    found = scan_licences(frame(spark, list(enumerate(cases))))
+    assert_rows(found.selectExpr("doc_id", "get(matches, 0).licence"), enumerate(cases.values()))
+
+
+def test_edited_and_shortened_whole_texts_are_named_before_a_reservation(spark):
+    rng, texts = random.Random(2), [each for each in TEMPLATES if len(each.text) > 1000]
+    rows = []
+    for n, template in enumerate(texts):
+        words = template.text.split()
+        for at in rng.sample(range(150, len(words)), len(words) // 100):
+            words[at] = "other"
+        rows.append((n, " ".join(["All rights reserved.", *words[: len(words) * 19 // 20]])))
+    found = scan_licences(frame(spark, rows)).selectExpr("doc_id", "get(matches, 0).licence")
+    assert_rows(found, [(n, template.licence) for n, template in enumerate(texts)])
 
 
 def test_edited_passages_match_brute_force(spark):
