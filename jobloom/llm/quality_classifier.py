@@ -24,6 +24,7 @@ from jobloom.operators.keyed import first_per_key
 from jobloom.sources.storage import scratch_table
 
 PIECE_BYTES = 1024
+SNIPPET_BYTES = 128
 LEVEL = 3
 
 # Sizes of short texts are mostly noise. Adding this to every length pulls them towards a prior.
@@ -53,13 +54,13 @@ def fit_classifier(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 8000,
-    max_pieces: int = 2000,
     dictionary_bytes: int = 64 * 1024,
 ) -> CompressionClassifier:
     """Learn from the documents whose `doc_id` has a `quality` of 1 (good) or 0 (bad) in `labels`.
 
     At most `max_examples` labelled documents are used, picked by a hash of their id. Half of them
-    give up to `max_pieces` pieces to each dictionary, and the other half calibrate the score.
+    give up to `dictionary_bytes` to each dictionary, and the other half calibrate the score. The
+    dictionaries are of the same kind however few examples there are.
 
     An id with several labels takes the majority; ties, null labels and null ids are left out. An
     id with several texts counts once. With no examples, every text scores one half.
@@ -68,7 +69,7 @@ def fit_classifier(
         # Copies of a text fall in the same half, or they would calibrate on memorised text.
         calibrates = F.xxhash64("text") < 0
         good, bad = (
-            _dictionary(examples.where(~calibrates & of_class), max_pieces, dictionary_bytes)
+            _dictionary(examples.where(~calibrates & of_class), dictionary_bytes)
             for of_class in (F.col("good"), ~F.col("good"))
         )
         measured = examples.where(calibrates).select("good", *_features(good, bad, F.col("text")))
@@ -77,7 +78,10 @@ def fit_classifier(
 
 
 def score_documents(docs: DataFrame, model: CompressionClassifier, threshold: float) -> DataFrame:
-    """(`doc_id`, `score`, `predicted`) per row, repeats and null ids included. No shuffle."""
+    """(`doc_id`, `score`, `predicted`) per row, repeats and null ids included. No shuffle.
+
+    A score at the `threshold` is predicted good. An empty table gives an empty result.
+    """
     scored = docs.select(id_of(), model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
@@ -101,22 +105,22 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return first_per_key(texts, ["doc_id"], [F.xxhash64("text")])
 
 
-def _pieces(text: bytes) -> Iterator[bytes]:
-    return (text[start : start + PIECE_BYTES] for start in range(0, len(text), PIECE_BYTES))
+def _pieces(text: bytes, size: int = PIECE_BYTES) -> Iterator[bytes]:
+    return (text[start : start + size] for start in range(0, len(text), size))
+
 
+def _dictionary(examples: DataFrame, size: int) -> bytes:
+    """Distinct snippets of the examples in the order of their hashes, as raw content."""
 
-def _dictionary(examples: DataFrame, max_pieces: int, size: int) -> bytes:
     def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pieces = [piece for text in batch["text"] for piece in _pieces(text.as_py())]
-            yield pa.record_batch({"piece": pa.array(pieces, pa.binary())})
+            texts = batch["text"].to_pylist()
+            snippets = [snippet for text in texts for snippet in _pieces(text, SNIPPET_BYTES)]
+            yield pa.record_batch({"snippet": pa.array(snippets, pa.binary())})
 
-    pieces = examples.select(F.col("text").cast("binary")).mapInArrow(cut, "piece binary")
-    picked = pieces.distinct().orderBy(F.xxhash64("piece")).limit(max_pieces).collect()
-    sample = [bytes(row.piece) for row in picked]
-    if sum(map(len, sample)) <= size:
-        return b"".join(sample)
-    return zstandard.train_dictionary(size, sample, k=200, d=6, level=LEVEL).as_bytes()
+    snippets = examples.select(F.col("text").cast("binary")).mapInArrow(cut, "snippet binary")
+    picked = snippets.distinct().orderBy(F.xxhash64("snippet")).limit(size // SNIPPET_BYTES)
+    return b"".join(row.snippet for row in picked.collect())
 
 
 def _features(good: bytes, bad: bytes, text: Column) -> list[Column]:
@@ -137,8 +141,8 @@ def _features(good: bytes, bad: bytes, text: Column) -> list[Column]:
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
-    content = {"dict_data": zstandard.ZstdCompressionDict(dictionary)} if dictionary else {}
-    return zstandard.ZstdCompressor(LEVEL, write_dict_id=False, **content)
+    raw = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
+    return zstandard.ZstdCompressor(LEVEL, **({"dict_data": raw} if dictionary else {}))
 
 
 def _logistic_weights(features: np.ndarray, good: np.ndarray) -> tuple[float, ...]:

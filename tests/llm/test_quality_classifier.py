@@ -3,11 +3,14 @@
 import zlib
 
 import numpy as np
+import pytest
+import zstandard
 
 from jobloom.llm.quality_classifier import fit_classifier, keep_good, score_documents
 from jobloom.llm.queries import quality_model, quality_scores
+from tests.llm.plain_mixing import spark_hash
 from tests.llm.support import frame, given_rows, odd_documents, prose, write_tables
-from tests.support.tables import given_folder
+from tests.support.tables import assert_rows, given_folder
 
 
 def spam(seed, length):
@@ -33,6 +36,40 @@ def test_held_out_documents_are_classified_and_calibrated(spark):
     assert np.mean((score - truth) ** 2) < 0.02
 
 
+@pytest.mark.parametrize("dictionary_bytes", [2048, 1 << 20])
+def test_dictionaries_calibration_and_scores_equal_a_plain_version(spark, dictionary_bytes):
+    docs = frame(spark, LABELLED + odd_documents())
+    model = fit_classifier(docs, frame(spark, LABELS, "labels"), dictionary_bytes=dictionary_bytes)
+
+    def cut(text, size):
+        data = (text or "").encode()
+        return [data[at : at + size] for at in range(0, len(data), size)]
+
+    def dictionary(label):
+        texts = [text for n, text in LABELLED if n % 2 == label and spark_hash(text) >= 0]
+        snippets = sorted({part for text in texts for part in cut(text, 128)}, key=spark_hash)
+        return b"".join(snippets[: dictionary_bytes // 128])
+
+    assert (model.good, model.bad) == (dictionary(1), dictionary(0))
+    contents = map(zstandard.ZstdCompressionDict, (model.good, model.bad))
+    packers = [zstandard.ZstdCompressor(3, content).compress for content in contents]
+
+    def features(text):
+        good, bad = (sum(len(pack(part)) for part in cut(text, 1024)) for pack in packers)
+        length = len((text or "").encode()) + 100
+        return np.array([length, 100 * (bad - good), 100, 10 * good]) / length
+
+    def score(text):
+        return float(1 / (1 + np.exp(-features(text) @ model.weights)))
+
+    calibrating = [(n % 2, text) for n, text in LABELLED if spark_hash(text) < 0]
+    slope = sum((score(text) - label) * features(text) for label, text in calibrating)
+    assert slope + 0.1 * np.array(model.weights) == pytest.approx(np.zeros(4), abs=1e-6)
+    expected = [(doc_id, score(text)) for doc_id, text, *_ in LABELLED + odd_documents()]
+    scored = score_documents(docs, model, 0.3).drop("predicted")
+    assert_rows(scored.orderBy("score"), sorted(expected, key=lambda row: row[1]))
+
+
 def test_held_out_labels_have_no_effect(spark, tmp_path):
     docs = frame(spark, LABELLED)
     flipped = [(n, 1 - label if is_held_out(n) else label) for n, label in LABELS]
