@@ -7,43 +7,58 @@ import numpy as np
 
 from jobloom.llm.page_blocks import PROSE, Block, Page
 
+_NO_MENU = ("p", "h1", "h2", "h3")
+
 
 def article_text(page: Page, coverage: list[tuple[np.ndarray, np.ndarray]]) -> str:
-    """The unique runs of the article, given each block's template tokens: all, and in prose."""
+    """The unique runs of the article, given each block's template tokens: all, and in prose.
+
+    The article is the declared element around the densest unique text, or else the whole page.
+    """
     if not page.blocks:
         return ""
     core = _densest_place(page, [_share(template) for template, _ in coverage])
-    root = page.articles[core] or core
-    inside = []
-    for place, parent in enumerate(page.parents):
-        inside.append(place == root or (place > 0 and inside[parent]))
-    members = [n for n, block in enumerate(page.blocks) if inside[block.place]]
-    chosen = list(range(members[0], members[-1] + 1))
-    headlines = [n for n in range(members[-1] + 1) if page.blocks[n].tag == "h1"]
-    if headlines and headlines[-1] < members[0]:
-        # Where the article is declared, a headline outside all declared elements is the site's.
-        if page.articles[page.blocks[headlines[-1]].place] or not page.articles[root]:
-            chosen.insert(0, headlines[-1])
-
+    root = page.articles[core]
     prose, texts = {}, {}
-    for n in chosen:
+    for n in _declared_blocks(page, root) if root else _without_outer_menus(page.blocks, core):
         block, (template, prose_template) = page.blocks[n], coverage[n]
-        if _is_menu(block):
-            continue
         if block.place == core or (block.tag in PROSE and page.articles[block.place]):
             prose[n], template = block.text, prose_template
         texts[n] = _unique_runs(block.text, template)
-    # Where next to nothing would be left, the host's pages are copies of one article.
-    if 10 * sum(len(texts[n]) for n in prose) < sum(map(len, prose.values())):
+    # Prose without a single unique run is no template around an article, but a copy of one.
+    if not any(texts[n] for n in prose):
         texts |= prose
     return " ".join(filter(None, texts.values()))
 
 
+def _declared_blocks(page: Page, root: int) -> list[int]:
+    """The blocks of a declared article, after its headline if another declared element holds it."""
+    inside = []
+    for place, parent in enumerate(page.parents):
+        inside.append(place == root or (place > 0 and inside[parent]))
+    members = [n for n, block in enumerate(page.blocks) if inside[block.place]]
+    chosen = list(range(members[0], members[-1] + 1))
+    headlines = [n for n in range(members[-1] + 1) if page.blocks[n].tag == "h1"]
+    if headlines and headlines[-1] < members[0] and page.articles[page.blocks[headlines[-1]].place]:
+        chosen.insert(0, headlines[-1])
+    return chosen
+
+
+def _without_outer_menus(blocks: list[Block], core: int) -> range:
+    """All blocks but the bare links that open the page, or follow the prose of its `core`."""
+    own = [n for n, block in enumerate(blocks) if not block.is_link or block.tag in _NO_MENU]
+    prose = [n for n, block in enumerate(blocks) if block.tag in PROSE and 0 < core == block.place]
+    return range(own[0], max(own + prose) + 1) if own else range(0)
+
+
 def _densest_place(page: Page, template_shares: list[float]) -> int:
-    """The container with the most unique text, favouring declared articles and headlines."""
+    """The container with the most unique text, favouring declared articles and headlines.
+
+    Of equal ones, it is the first on the page.
+    """
     weights, titled = Counter(), set()
     for block, share in zip(page.blocks, template_shares):
-        weights[block.place] += len(block.text) * (1 - block.linked) * (1 - 0.99 * share)
+        weights[block.place] += len(block.text) * (not block.is_link) * (1 - 0.99 * share)
         if block.tag == "h1" and (share < 1 or page.articles[block.place]):
             titled.add(page.articles[block.place] or block.place)
 
@@ -54,17 +69,9 @@ def _densest_place(page: Page, template_shares: list[float]) -> int:
     return max(weights, key=rank)
 
 
-def _is_menu(block: Block) -> bool:
-    return block.linked > 0.8 and block.tag not in ("p", "h1", "h2", "h3")
-
-
 def _share(covered: np.ndarray) -> float:
     return np.count_nonzero(covered) / len(covered)
 
 
 def _unique_runs(text: str, covered: np.ndarray) -> str:
-    """Of a block that is mostly template, the rest is just its blanks filled in, such as a date."""
-    share = _share(covered)
-    if not share:
-        return text
-    return "" if share > 0.75 else " ".join(compress(text.split(" "), ~covered))
+    return " ".join(compress(text.split(" "), ~covered)) if covered.any() else text

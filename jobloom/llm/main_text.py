@@ -6,8 +6,8 @@ is on that share of some shard's (Savasere et al., 1995), so three passes give t
 shards propose phrases, all shards count them, and the confirmed ones are removed.
 
 Repeats alone can't tell an advert that changes with every page from prose, or a reprinted article
-from a template. So `page_blocks` first drops what the markup declares to be furniture, `article`
-looks where the unique text is densest, and the prose there takes more evidence to remove.
+from a template. So `page_blocks` first drops what the markup plainly declares to be furniture, and
+the article's own prose takes more evidence to remove. Every other unique run is kept.
 """
 
 import json
@@ -61,7 +61,8 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules | None = None) -> D
 
     Null or empty HTML gives an empty text. Pages without a host count as one host. Null ids pass
     through. Repeated rows all stay but count as one page, and are merged before the shuffle so
-    that they can't fill a shard. Other columns are ignored.
+    that they can't fill a shard. Of two declared articles with equally much unique text, the first
+    is taken. Other columns are ignored, and an empty table gives an empty result.
     """
     rules = rules or TemplateRules()
     shards = _parsed_shards(pages, rules)

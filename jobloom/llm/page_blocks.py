@@ -15,11 +15,13 @@ OTHER_BLOCKS = frozenset(
 )
 BLOCKS = PROSE | CONTAINERS | OTHER_BLOCKS
 
-# Elements, ARIA roles, and words of class names and ids that mark something other than the article.
+# Elements and ARIA roles that mark something other than the article.
 FURNITURE_TAGS = frozenset("nav aside footer menu dialog button select svg template".split())
 FURNITURE_ROLES = frozenset(
     "navigation banner contentinfo complementary search form dialog alertdialog alert menu".split()
 )
+
+# A class name or id marks furniture if it has a word of the first set, and none outside these two.
 FURNITURE_WORDS = frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar alert disclaimer "
     "footer foot copyright sidebar side aside widget related recommended share sharing social "
@@ -27,11 +29,25 @@ FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo "
     "comment comments reply replies respond".split()
 )
+LAYOUT_WORDS = frozenset(
+    "site page main global primary secondary top bottom left right inner outer sticky inline "
+    "area bar block box col column container panel section slot unit wrap wrapper "
+    "list item items links buttons icons form thread body text content "
+    "article articles entry post posts stories reader user".split()
+)
+
+# Furniture words that are also plain subjects, as in the id of a section or a note in an article.
+SUBJECT_WORDS = frozenset(
+    "navigation menu alert disclaimer foot copyright side widget recommended sharing social cookie "
+    "cookies consent gdpr notice modal login advertising sponsor reply respond".split()
+)
 
 # Words that name the head of a page, unless it is the head of something that the second set names.
 HEAD_WORDS = frozenset("header masthead topbar logo".split())
 ARTICLE_WORDS = frozenset("article post entry story content".split())
 
+_KNOWN_WORDS = FURNITURE_WORDS | LAYOUT_WORDS | HEAD_WORDS
+
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
            | (script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1\b[^>]*+>?|\Z)
@@ -41,7 +57,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_DESCRIBES_CONTENT = re.compile("(?:^|[-_])(?:has|with|no|tag|category)[-_]", re.IGNORECASE)
+_LETTER = re.compile(r"[^\W_]")
 _HUGE_REFERENCE = re.compile(r"&#\d{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -49,12 +65,12 @@ _SHOWN, _SUSPECT, _FURNITURE = range(3)
 
 
 class Block(NamedTuple):
-    """Text between block-level tags: its container's `place`, its tag and the share in links."""
+    """Text between block-level tags: its container's `place`, its tag, and if it is all links."""
 
     text: str
     place: int
     tag: str
-    linked: float
+    is_link: bool
 
 
 class Page(NamedTuple):
@@ -78,8 +94,24 @@ class _Element(NamedTuple):
 
 def read_page(html: str) -> Page:
     """Read any string, however broken: elements left open end with their parent or the page."""
-    reader = _Reader()
     parts = _MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}"))
+    page = _read(parts, forms=_SUSPECT)
+    if not any(page.articles[block.place] or block.tag == "h1" for block in page.blocks):
+        # Some sites wrap the whole page in a form. It then holds a heading and most of the text.
+        wrapped = _read(parts, forms=_SHOWN) if "<form" in html.lower() else page
+        (size, headings), (full_size, all_headings) = _extent(page), _extent(wrapped)
+        if full_size > 2 * size and all_headings > headings:
+            return wrapped
+    return page
+
+
+def _extent(page: Page) -> tuple[int, int]:
+    headings = sum(block.tag in ("h1", "h2", "h3") for block in page.blocks)
+    return sum(len(block.text) for block in page.blocks if not block.is_link), headings
+
+
+def _read(parts: list[str], forms: int) -> Page:
+    reader = _Reader(forms)
     reader.add_text(parts[0])
     for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
         if closing:
@@ -93,26 +125,26 @@ def read_page(html: str) -> Page:
 
 
 class _Reader:
-    def __init__(self) -> None:
+    def __init__(self, forms: int) -> None:
+        self._forms = forms
         self.page = Page([], [0], [0])
         self._stack = [_Element("", "body", 0, _SHOWN)]
         self._open = Counter()
         self._places, self._steps = {}, [""]
-        self._texts, self._linked = [], 0
+        self._texts, self._linked = [], set()
         self._titled = False
 
     def add_text(self, raw: str) -> None:
         if self._stack[-1].standing == _SHOWN:
             self._texts.append(_decode(raw))
-            if self._open["a"]:
-                self._linked += len("".join(self._texts[-1].split()))
+            if _LETTER.search(self._texts[-1]):
+                self._linked.add(self._open["a"] > 0)
 
     def end_block(self) -> None:
         if words := "".join(self._texts).split():
             text, inside = " ".join(words), self._stack[-1]
-            linked = self._linked / (len(text) - len(words) + 1)
-            self.page.blocks.append(Block(text, inside.place, inside.block, linked))
-        self._texts, self._linked = [], 0
+            self.page.blocks.append(Block(text, inside.place, inside.block, self._linked == {True}))
+        self._texts, self._linked = [], set()
 
     def open(self, tag: str, source: str) -> None:
         if tag in BLOCKS:
@@ -178,24 +210,28 @@ class _Reader:
                 depth -= 1
 
     def _standing(self, tag: str, attributes: dict[str, str]) -> int:
-        if tag in FURNITURE_TAGS:
+        if tag in FURNITURE_TAGS or (tag in ("label", "legend") and self._open["form"]):
             return _FURNITURE
         if tag == "form":
-            return _SUSPECT
+            return self._forms
         if tag in ("html", "body") or not (attributes or tag == "header"):
             return _SHOWN
         hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
         if hidden or attributes.get("role") in FURNITURE_ROLES:
             return _FURNITURE
-        # The id of a heading or a paragraph tends to quote its text.
+        # Classes in code name its syntax, and the id of a heading or paragraph quotes its text.
+        if self._open["pre"] or self._open["code"]:
+            return _SHOWN
+        place = self._stack[-1].place
         own_id = "" if tag in PROSE else attributes.get("id", "")
-        words = _role_words(f"{attributes.get('class', '')} {own_id}")
-        if tag == "header" or words & HEAD_WORDS:
-            place = self._stack[-1].place
-            around = words | _role_words(self._steps[place])
-            if not (self.page.articles[place] or around & ARTICLE_WORDS):
+        names = [*attributes.get("class", "").split(), own_id]
+        telling = [words for words in map(_name_words, names) if words <= _KNOWN_WORDS]
+        if self.page.articles[place]:
+            telling = [words for words in telling if len(words) > 1 or not words <= SUBJECT_WORDS]
+        elif tag == "header" or any(words & HEAD_WORDS for words in telling):
+            if not _name_words(" ".join([*names, self._steps[place]])) & ARTICLE_WORDS:
                 return _FURNITURE
-        return _SUSPECT if words & FURNITURE_WORDS else _SHOWN
+        return _SUSPECT if any(words & FURNITURE_WORDS for words in telling) else _SHOWN
 
 
 def _decode(text: str) -> str:
@@ -203,6 +239,5 @@ def _decode(text: str) -> str:
     return unescape(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
 
 
-def _role_words(names: str) -> set[str]:
-    roles = " ".join(name for name in names.split() if not _DESCRIBES_CONTENT.search(name))
-    return {word.lower() for word in _NAME_WORD.findall(roles)}
+def _name_words(name: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(name)}

@@ -12,7 +12,7 @@ from jobloom.llm.host_suffix_array import HostSuffixArray
 from jobloom.llm.main_text import TemplateRules, extract_main_text
 from jobloom.llm.page_blocks import read_page
 from jobloom.llm.queries import main_text
-from tests.llm.support import frame, given_rows, prose
+from tests.llm.support import frame, given_rows, prose, write_tables
 from tests.support.plans import executed_plan
 from tests.support.tables import assert_rows, given_folder
 
@@ -29,11 +29,24 @@ LAYOUTS = {
     "bare": f"""<div><a href=/>{{a}}</a></div><div>{NOTICE}</div><div>Share this</div>
         <div>{{title}}</div><div>{{first}} {PLEA}</div><div>{{second}}</div>""",
     "unnamed": f"""<div class=x1>{NOTICE}</div><div class=x2><h1>{{title}}</h1></div><div class=x3>
-        <p>{{first}}</p><div class=x4>{PLEA}</div><p>{{second}}</div><div class=x5>{{a}}</div>""",
-    "table": """<table><tr><td><a href=a>{a}</a><td><h1>{title}</h1>{first}<br><br>{second}<td>{a}
-        </table>""",
-    "nameless": """<div><p>{a}</div><div><h1>{title}</h1><p>{first}<p>{second}</div>
-        <div><p>{b}</div>""",
+        <p>{{first}}</p><div class=x4>{PLEA}</div><p>{{second}}</div><div class=x5>Imprint</div>""",
+    "table": f"""<table><tr><td><a href=a>{{a}}</a> | <a href=b>More</a><td><h1>{{title}}</h1>
+        {{first}}<br><br>{{second}}<td>{NOTICE}</table>""",
+    "nameless": f"""<div><p>{PLEA}</div><div><h1>{{title}}</h1><p>{{first}}<p>{{second}}</div>
+        <div><p>{NOTICE}</div>""",
+    "state": """<nav>{a}</nav><article class="post comments-open"><h2>{title}</h2><p>{first}
+        <p>{second}</article>""",
+    "wrapped": """<form id=page><div class=menu>{a}</div><div><h2>{title}</h2><p>{first}<p>{second}
+        </div><label>Search</label><input></form>""",
+    "subjects": """<article><h1>{title}</h1><section id=side-effects><p>{first}</section>
+        <section id=advertising><p>{second}</section><div id=comments>{b}</div></article>""",
+    "code": """<article><h1>{title}</h1><pre><span class=hljs-comment>{first}</span>
+        <span class="token comment">{second}</span></pre></article>""",
+    "siblings": f"""<div class=lead><h1>{{title}}</h1></div><div class=middle><p>{{first}}</div>
+        <div class=ending>{{second}}</div><div class=last>{NOTICE}</div>""",
+    "linked": """<article><h4><a href=a>{title}</a></h4><p>{first}<ul><li><a href=b>{second}</a>
+        </ul></article>""",
+    "blanks": f"<div><h1>{{title}}</h1><p>{{first}}</div><div class=x>{NOTICE} {{second}}</div>",
     "post": """<div class="masthead"><h1>{a}</h1></div><div class="post"><header><h2>{title}</h2>
         </header><p>{first}<blockquote>{second}</blockquote></div>""",
 }
@@ -117,6 +130,42 @@ def test_a_split_host_gives_the_same_result_at_the_threshold(spark, shard_bytes)
     assert_extracts(spark, pages, TemplateRules(shard_bytes=shard_bytes))
 
 
+def test_the_query_keeps_exactly_the_unique_runs_of_unmarked_pages(spark, tmp_path):
+    rng, stock = random.Random(6), [prose(f"stock {n}", 2 + 3 * n) for n in range(9)]
+    pages = []
+    for n in range(120):
+        insets = [text for at, text in enumerate(stock) if rng.random() < 0.03 * (at + 1)]
+        filled = [f"{text} {prose(1000 * n + at + 500, at % 3)}" for at, text in enumerate(insets)]
+        pages.append((n % 3, [block.split() for block in [prose(n, 200), *filled]]))
+
+    def phrases(block):
+        return [(at, tuple(block[at : at + 8])) for at in range(max(1, len(block) - 7))]
+
+    found = Counter(
+        (host, phrase)
+        for host, blocks in pages
+        for phrase in {phrase for block in blocks for _, phrase in phrases(block)}
+    )
+
+    def unique(host, block):
+        starts = [at for at, phrase in phrases(block) if found[host, phrase] >= 4]
+        return [word for at, word in enumerate(block) if not any(0 <= at - s < 8 for s in starts)]
+
+    rows, expected = [], []
+    for n, (host, blocks) in enumerate(pages):
+        boxes = (f"<div class=x{at}>{' '.join(block)}</div>" for at, block in enumerate(blocks))
+        text = " ".join(word for block in blocks for word in unique(host, block))
+        rows.append((n, f"https://host{host}.example/{n}", "".join(boxes)))
+        expected.append((*rows[-1][:2], text, len(text)))
+    assert sum(unique(host, block) != block for host, blocks in pages for block in blocks) > 100
+    assert_rows(main_text(spark, write_tables(tmp_path, pages=rows)), expected)
+
+
+def test_the_first_of_two_equal_articles_is_taken(spark):
+    markup = "<article class=a><p>One text</article><article class=b><p>Two text</article>"
+    assert_extracts(spark, [("x://a/", markup, "One text")])
+
+
 def test_copied_articles_and_text_repeated_on_other_hosts_stay(spark):
     text = prose("reprinted", 60)
     copies = [(f"https://copies.example/{n}", f"<div><p>{text}</div>", text) for n in range(6)]
