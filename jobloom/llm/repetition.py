@@ -58,7 +58,8 @@ def measure_repetition(docs: DataFrame, rules: RepetitionRules | None = None) ->
     character counts stay within their shares of `word_chars`.
 
     A null or empty text measures zero and fails. Texts of any length are measured whole. Null ids
-    and repeated rows pass through, and other columns are ignored.
+    and repeated rows pass through, and other columns are ignored. A measure that is exactly at its
+    limit passes. An empty table gives an empty result.
     """
     rules = rules or RepetitionRules()
     limits = {f"dup_{n}gram_chars": limit for n, limit in sorted(rules.ngram_limits.items())}

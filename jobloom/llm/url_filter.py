@@ -53,6 +53,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
     A null URL has an empty host and path. A rule's null path is empty; a rule without a host or a
     known verdict is ignored. Null ids and repeated rows pass through; other columns are ignored.
+    An empty table of pages gives an empty result.
     """
     url = F.col("url").cast("string")
     parsed = pages.select(id_of("page_id"), url, url_host().alias("host"), url_path().alias("path"))

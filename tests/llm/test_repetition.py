@@ -1,10 +1,56 @@
-"""Repetition rules, by hand and against SQL that compares the n-grams as text."""
+"""Repetition rules, by hand and against Python and SQL that compare the n-grams as text."""
+
+import random
+from collections import Counter
 
 from jobloom.llm.__main__ import main
 from jobloom.llm.queries import repetition_rules
 from jobloom.llm.repetition import RepetitionRules, measure_repetition
-from tests.llm.support import assert_matches_sql, frame, odd_documents, prose, write_tables
-from tests.support.tables import given_folder
+from tests.llm.support import (
+    assert_matches_sql,
+    frame,
+    odd_documents,
+    prose,
+    words_of,
+    write_tables,
+)
+from tests.support.tables import assert_rows, given_folder
+
+
+def plain_measures(text):
+    words = words_of(text)
+    lines = [line for line in (text or "").split("\n") if words_of(line)]
+
+    def later(items):
+        first = {}
+        return [at for at, item in enumerate(items) if first.setdefault(item, at) < at]
+
+    def grams(n):
+        return [tuple(words[at : at + n]) for at in range(len(words) - n + 1)]
+
+    def covered(starts, n):
+        return [words[at] for at in {start + step for start in starts for step in range(n)}]
+
+    uses, chars = Counter(grams(8)), sum(map(len, words))
+    repeats = len(covered([at for at, gram in enumerate(grams(8)) if uses[gram] > 1], 8))
+    in_lines = sum(len(word) for at in later(lines) for word in words_of(lines[at]))
+    in_grams = {n: sum(map(len, covered(later(grams(n)), n))) for n in range(5, 11)}
+    failed = len(words) < 20 or 100 * repeats > 30 * len(words)
+    within = 5 * in_lines <= chars and all(100 * in_grams[n] <= (20 - n) * chars for n in in_grams)
+    counts = len(words), chars, sum(c in "#*$%&|<>" for c in text or ""), len(later(lines)), repeats
+    return *counts, in_lines, *in_grams.values(), failed, within and not failed
+
+
+def test_repetitive_and_odd_texts_match_a_plain_version(spark):
+    rng, phrases = random.Random(3), [prose(n, 1 + n % 12) for n in range(40)] + ["#", "a & b"]
+    texts = [
+        "".join(rng.choice(phrases) + rng.choice("  \n") for _ in range(rng.randint(1, 25)))
+        for _ in range(300)
+    ]
+    rows = [*odd_documents(), *enumerate(texts, 100)]
+    expected = [(doc_id, *plain_measures(text)) for doc_id, text, *_ in rows]
+    assert 50 < sum(row[-1] for row in expected) < 250
+    assert_rows(measure_repetition(frame(spark, rows)), expected)
 
 
 def test_the_given_documents_match_sql(spark):
