@@ -65,9 +65,9 @@ def scan_licences(
 
     def could_match(template: Column) -> Column:
         return (
-            (F.size("known") >= template["needed"])
+            (F.size("distinct") >= template["needed"])
             & F.arrays_overlap("probes", template["probes"])
-            & (F.size(F.array_intersect("known", template["bigrams"])) >= template["needed"])
+            & (F.size(F.array_intersect("distinct", template["bigrams"])) >= template["needed"])
         )
 
     candidates = F.filter(_constant(entries, _CATALOGUE), could_match)
@@ -77,11 +77,10 @@ def scan_licences(
     found = F.transform(F.filter(best, lambda it: it["dice"] >= threshold), lambda it: it["match"])
     is_probed = F.size("probes") > 0
     ranked = F.when(is_probed, F.sort_array(found, asc=False)).otherwise(F.array())
-    known = F.when(is_probed, _bigrams_among(entry["bigrams"] for entry in entries))
     scanned = (
         docs.select(id_of(), computed_once(_bigrams(text_of())).alias("bigrams"))
         .withColumn("probes", computed_once(_bigrams_among(entry["probes"] for entry in entries)))
-        .withColumn("known", computed_once(known))
+        .withColumn("distinct", computed_once(F.when(is_probed, F.array_distinct("bigrams"))))
         .select("doc_id", computed_once(ranked).alias("ranked"))
     )
 
