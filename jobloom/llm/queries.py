@@ -147,14 +147,16 @@ def quality_model(docs: DataFrame, tables_dir: str) -> CompressionClassifier:
     return fit_classifier(docs, labels.where(~_held_out()))
 
 
-def export_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
+def export_tokens(
+    docs: DataFrame, folder: str | None = None, keep_order: bool = False
+) -> DataFrame:
     """Write token shards, and read back every document's position, length and checksum.
 
     Without a `folder`, the shards last until the application ends.
     """
     spark = docs.sparkSession
     shards = TokenShards(spark, folder or new_scratch_folder(spark, "tokens"))
-    shards.write(docs, tokenizer_file(TOKENIZER), END_ID)
+    shards.write(docs, tokenizer_file(TOKENIZER), END_ID, keep_order=keep_order)
     n_tokens = (F.length("ids") / 4).cast("long").alias("n_tokens")
     return shards.documents().select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
 

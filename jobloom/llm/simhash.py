@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from jobloom.llm.corpus import id_of, row_key, text_of
 from jobloom.llm.pigeonhole import BITS, link_fingerprints
 from jobloom.operators.components import connected_components
-from jobloom.operators.keyed import lookup
+from jobloom.operators.keyed import clear_of, lookup, narrow_to
 from jobloom.sources.storage import materialize
 
 SEED = 42
@@ -41,7 +41,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, distance: int
 
     Fingerprints link at up to `distance` differing bits, and a component is named by the smallest
     id that links reach. Texts without words all share one. Repeated rows stay, null ids name no
-    component (it is null if it has no other), and other columns are ignored.
+    component (it is null if it has no other), and other columns are ignored. An empty table gives
+    an empty result.
     """
     members = _with_components(docs, shingle_words, distance)
     names = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -55,11 +56,18 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int
     """
     members = _with_components(docs, shingle_words, distance)
     rank = F.struct(F.isnull("doc_id"), "doc_id", "key")
-    keepers = members.groupBy("component").agg(F.min(rank)["key"].alias("key")).select("key")
+    groups = members.groupBy("component").agg(
+        F.min(rank)["key"].alias("key"), F.count("*").alias("rows")
+    )
+    crowded = materialize(groups.where(F.col("rows") > 1))
+    duplicated = materialize(lookup(members, crowded, ["component"], "left_semi").select("key"))
+    # Only the texts that may have a duplicate are shuffled.
     rows = docs.select(F.struct("*").alias("row"), row_key())
     repeat_no = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    distinct = rows.withColumn("repeat_no", repeat_no).where(F.col("repeat_no") == 1)
-    return distinct.join(keepers, "key", "left_semi").select("row.*")
+    doubtful = narrow_to(rows, duplicated).withColumn("repeat_no", repeat_no)
+    losers = duplicated.subtract(crowded.select("key"))
+    kept = doubtful.where(F.col("repeat_no") == 1).join(losers, "key", "left_anti")
+    return clear_of(rows, duplicated).select("row.*").union(kept.select("row.*"))
 
 
 def _with_components(docs: DataFrame, shingle_words: int, distance: int) -> DataFrame:

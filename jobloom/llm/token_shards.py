@@ -1,19 +1,21 @@
 """Token ids stored as one wavelet matrix per shard, to be read, counted and searched in place.
 
     FOLDER/shards/part-*.zstd.parquet   one file, and one row, per shard
-    FOLDER/index/                       the position at which each writing task's shards begin
+    FOLDER/index/                       the position at which each part of the input begins
 
 A shard holds whole documents: their `doc_ids` and `lengths`, and the `alphabet` and `planes` of
-their ids. A token's position counts all ids before it, with documents ascending by `doc_id`.
+their ids. A token's position counts all ids before it, in the order of the documents.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobloom.llm.arrays import Batches, small_batches
@@ -23,13 +25,15 @@ from jobloom.llm.wavelet import WaveletMatrix
 from jobloom.operators.keyed import broadcast_if_small
 
 _SHARD = (
-    "part int, offset long, n_tokens long, doc_ids array<long>, lengths array<long>, "
+    "part string, offset long, n_tokens long, doc_ids array<long>, lengths array<long>, "
     "alphabet array<long>, planes binary"
 )
+_INDEX = "part string, part_start long"
 _FILE_OPTIONS = {"compression": "zstd", "maxRecordsPerFile": 1, "parquet.enable.dictionary": False}
 _BATCH_BYTES = 5 * 1024 * 1024
 
-Document = tuple[int | None, np.ndarray]
+# Its part of the input, its id and its token ids.
+Document = tuple[str, int | None, np.ndarray]
 
 
 class Shard:
@@ -60,13 +64,22 @@ class TokenShards:
         self.folder = folder
 
     def write(
-        self, docs: DataFrame, tokenizer_path: str, end_id: int, shard_tokens: int = 1 << 22
+        self,
+        docs: DataFrame,
+        tokenizer_path: str,
+        end_id: int,
+        shard_tokens: int = 1 << 22,
+        keep_order: bool = False,
     ) -> None:
         """Encode every row of (`doc_id`, `text`), append `end_id` to it, and store the shards.
 
+        Documents ascend by `doc_id`: null ids come first, and a hash of the text orders equal ones.
+        With `keep_order` nothing is shuffled, and they stay as they are: in the order of their part
+        files if they are read from some, and otherwise in that of their partitions.
+
         A shard ends with the document that brings it to `shard_tokens`, so long texts stay whole.
-        A null or empty text is just the end id. Null ids come first, repeated rows are all stored,
-        a hash of the text orders equal ids, and other columns are ignored. The folder must be new.
+        A null or empty text is just the end id. Repeated rows are all stored, other columns are
+        ignored, and an empty table gives no shard. The folder must be new.
         """
         definition = Path(tokenizer_path).read_text(encoding="utf-8")
         # A worker keeps a broadcast's value between tasks, and with it the words already encoded.
@@ -75,15 +88,11 @@ class TokenShards:
         def build(batches: Batches) -> Iterator[pa.RecordBatch]:
             return _shard_rows(_encoded(batches, shared.value, end_id), shard_tokens)
 
-        order = ["doc_id", F.xxhash64("text")]
-        # Ranges may part the repeats of a row by the task that read them, which a retry keeps.
-        rows = docs.select(id_of(), "text", F.spark_partition_id().alias("task"))
-        in_ranges = rows.repartitionByRange(*order, "task")
-        texts = in_ranges.sortWithinPartitions(*order).select("doc_id", text_of())
+        texts = _in_given_order(docs) if keep_order else _in_id_order(docs)
         shards = texts.mapInArrow(build, _SHARD)
         shards.write.options(**_FILE_OPTIONS).parquet(f"{self.folder}/shards")
 
-        # This window sees one row per writing task.
+        # This window sees one row per partition or file split.
         totals = self._stored().groupBy("part").agg(F.sum("n_tokens").alias("total"))
         before = F.sum("total").over(Window.orderBy("part")) - F.col("total")
         totals.select("part", before.alias("part_start")).write.parquet(f"{self.folder}/index")
@@ -135,11 +144,34 @@ class TokenShards:
         return self.spark.read.schema(_SHARD).parquet(f"{self.folder}/shards")
 
     def _placed(self) -> DataFrame:
-        index = self.spark.read.schema("part int, part_start long").parquet(f"{self.folder}/index")
+        index = self.spark.read.schema(_INDEX).parquet(f"{self.folder}/index")
         placed = self._stored().join(broadcast_if_small(index), "part")
         return placed.withColumn("start", F.col("part_start") + F.col("offset"))
 
 
+def _in_id_order(docs: DataFrame) -> DataFrame:
+    order = ["doc_id", F.xxhash64("text")]
+    # Ranges may part the repeats of a row by the task that read them, which a retry keeps.
+    rows = docs.select(id_of(), "text", F.spark_partition_id().alias("task"))
+    in_order = rows.repartitionByRange(*order, "task").sortWithinPartitions(*order)
+    return in_order.select(_partition().alias("part"), "doc_id", text_of())
+
+
+def _in_given_order(docs: DataFrame) -> DataFrame:
+    """Spark deals file splits to its tasks by size, so each is a `part` that sorts by its place."""
+    try:
+        file = docs.metadataColumn("_metadata")
+        # Shorter paths go first, because part numbers outgrow their padding.
+        place = F.length(file["file_path"]), file["file_path"], file["file_block_start"]
+        return docs.select(F.format_string("%06d%s%020d", *place).alias("part"), id_of(), text_of())
+    except AnalysisException:
+        return docs.select(_partition().alias("part"), id_of(), text_of())
+
+
+def _partition() -> Column:
+    return F.lpad(F.spark_partition_id().cast("string"), 10, "0")
+
+
 def _per_shard(shards: DataFrame, read: Callable[[Shard], dict], schema: str) -> DataFrame:
     def read_all(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,28 +189,29 @@ def _encoded(batches: Batches, tokenizer: dict, end_id: int) -> Iterator[Documen
         # Arrow and numpy allocate separately, so their peaks would otherwise add up.
         pa.default_memory_pool().release_unused()
         each = np.split(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:])
-        for doc_id, ids in zip(batch["doc_id"].to_pylist(), each):
-            yield doc_id, np.append(ids, np.uint32(end_id))
+        for part, doc_id, ids in zip(batch["part"].to_pylist(), batch["doc_id"].to_pylist(), each):
+            yield part, doc_id, np.append(ids, np.uint32(end_id))
 
 
 def _shard_rows(documents: Iterator[Document], shard_tokens: int) -> Iterator[pa.RecordBatch]:
-    pending, offset, size = [], 0, 0
-    for document in documents:
-        pending.append(document)
-        size += len(document[1])
-        if size >= shard_tokens:
+    for _, of_part in groupby(documents, itemgetter(0)):
+        pending, offset, size = [], 0, 0
+        for document in of_part:
+            pending.append(document)
+            size += len(document[-1])
+            if size >= shard_tokens:
+                yield _shard_row(pending, offset)
+                pending, offset, size = [], offset + size, 0
+        if pending:
             yield _shard_row(pending, offset)
-            pending, offset, size = [], offset + size, 0
-    if pending:
-        yield _shard_row(pending, offset)
 
 
 def _shard_row(documents: list[Document], offset: int) -> pa.RecordBatch:
-    doc_ids, ids = zip(*documents)
+    parts, doc_ids, ids = zip(*documents)
     matrix = WaveletMatrix.of(np.concatenate(ids))
     return pa.record_batch(
         {
-            "part": pa.array([TaskContext.get().partitionId()], pa.int32()),
+            "part": [parts[0]],
             "offset": [offset],
             "n_tokens": [matrix.length],
             "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
