@@ -1,10 +1,11 @@
 """From raw documents to token shards: filter, deduplicate, decontaminate, mix and encode.
 
-Each stage works on all that the one before it kept. All but the last return the columns that they
-were given, whatever those are. The operators' docstrings say what becomes of odd rows; in short, a
-null text is an empty one, null ids are documents too, and an empty table gives an empty result.
+Each stage works on all that the one before it kept, and on whole texts. All but the last return the
+columns that they were given, whatever their names. An empty table gives an empty result.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.llm import queries
@@ -13,34 +14,49 @@ from jobloom.llm.decontamination import drop_contaminated
 from jobloom.llm.mixing import cycle_weights, mix_sources
 from jobloom.llm.quality_classifier import keep_good
 from jobloom.llm.simhash import drop_near_duplicates
-from jobloom.sources.storage import materialize
+from jobloom.sources.storage import materialize, scratch_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that the compression classifier rejects. With no labels, all rows stay."""
+    """Drop the rows that the compression classifier rejects. With no labels, all rows stay.
+
+    A null text scores as an empty one, a score at the threshold stays, and repeats share a fate.
+    """
     return keep_good(docs, queries.quality_model(docs, sf_dir), queries.QUALITY_THRESHOLD)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates. Repeated rows and empty texts are such."""
+    """Keep one row of each group of near duplicates: the smallest id, with null ids last.
+
+    Repeated rows are such a group, and so are all null and empty texts.
+    """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.BIT_DISTANCE)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that hold a passage of the benchmark. With no items, all rows stay."""
+    """Drop the rows that hold a passage of the benchmark. With no items, all rows stay.
+
+    Null and empty texts stay, and rows with a null or repeated id are judged by their own text.
+    """
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each row up to three times, so that sources meet their weights. Empty texts go."""
+    """Take each row up to three times, so that sources meet their weights, in a shuffled order.
+
+    Null and empty texts go. Null is a source, and each repeat of a row is a document of its own.
+    """
     return mix_sources(docs, cycle_weights(docs, queries.SOURCE_WEIGHTS)).select("row.*")
 
 
 def encode(
     spark: SparkSession, docs: DataFrame, sf_dir: str, token_dir: str | None = None
 ) -> DataFrame:
-    """Store every row, repeats included, as token ids, and report on each from the files."""
-    return queries.export_tokens(docs, token_dir)
+    """Store every row as token ids in the order of the mix, and report on each from the files.
+
+    Null ids and repeats keep their places, and a null or empty text is just the end id.
+    """
+    return queries.export_tokens(docs, token_dir, keep_order=True)
 
 
 STAGES = [
@@ -55,10 +71,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, token_dir: str | None = None) -> DataFrame:
     """Apply the stages to `sf_dir/documents.parquet`, storing each result in the shared folder.
 
-    The token shards go to `token_dir`. Without one, they last until the application ends.
+    A stage's table is freed once the next one is stored. The token shards go to `token_dir`.
+    Without one, they last until the application ends.
     """
     docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        options = {"token_dir": token_dir} if stage is encode else {}
-        docs = materialize(stage(spark, docs, sf_dir, **options))
-    return docs
+    with ExitStack() as latest:
+        for _, stage in STAGES[:-1]:
+            with latest.pop_all():
+                docs = latest.enter_context(scratch_table(spark, stage(spark, docs, sf_dir)))
+        return materialize(encode(spark, docs, sf_dir, token_dir))
