@@ -1,10 +1,19 @@
 """The whole pipeline on a small corpus with planted cases. The spam is made up."""
 
+import zlib
 from collections import Counter
 
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
-from jobloom.sources.storage import materialize
-from tests.llm.support import frame, odd_documents, prose, write_tables
+from jobloom.llm.mixing import Mix
+from jobloom.llm.queries import TOKENIZER
+from jobloom.sources.storage import checkpoint, materialize
+from tests.llm.plain_mixing import plain_mix
+from tests.llm.support import frame, given_tokenizer, odd_documents, prose, write_tables
+from tests.support.plans import settings
+from tests.support.tables import assert_rows
 
 ITEM = prose("item", 25)
 CLEAN = [(n, prose(n, 200), "abc"[n % 3]) for n in range(100, 190)]
@@ -30,6 +39,38 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     assert max(ids[3][n] for n in clean) == 3 and ids[4] == ids[3]
 
 
+def test_a_run_stores_the_clean_documents_in_the_order_of_a_plain_mix(spark, tmp_path):
+    labels = [(row[0], 1) for row in CLEAN] + [(row[0], 0) for row in SPAM]
+    documents = [*CLEAN, *SPAM, *COPIES, LEAK]
+    folder = write_tables(tmp_path, documents=documents, labels=labels, benchmark=[(1, ITEM)])
+    tokenizer, texts = Tokenizer.from_file(given_tokenizer(TOKENIZER)), {n: t for n, t, _ in CLEAN}
+    expected, start = [], 0
+    for _, doc_id in plain_mix(CLEAN, Mix()):
+        ids = [*tokenizer.encode(texts[doc_id], add_special_tokens=False).ids, 2]
+        expected.append((doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4"))))
+        start += len(ids)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_rows(corpus_pipeline.run(spark, folder), expected)
+
+
+def test_the_last_two_stages_take_odd_rows_directly(spark):
+    rows = odd_documents()
+    mixed = corpus_pipeline.mix(spark, frame(spark, rows), "unused")
+    assert [row.doc_id for row in mixed.collect()] == [n for _, n in plain_mix(rows, Mix())]
+    docs = checkpoint(frame(spark, rows))
+    encoded = corpus_pipeline.encode(spark, docs, "unused").orderBy("start")
+    assert [row.doc_id for row in encoded.collect()] == [row.doc_id for row in docs.collect()]
+
+
+def test_tokens_follow_the_part_files_whatever_their_sizes(spark, tmp_path):
+    parts = [[(9, "a")], [(n, prose(n, 50)) for n in (7, 8, 1)], [(5, prose(5, 900))], [(0, "b")]]
+    for number, rows in enumerate(parts):
+        write_tables(tmp_path, documents=rows)
+        (tmp_path / "documents.parquet").rename(tmp_path / f"part-{number:05}.parquet")
+    encoded = corpus_pipeline.encode(spark, spark.read.parquet(str(tmp_path)), "unused")
+    assert [row.doc_id for row in encoded.orderBy("start").collect()] == [9, 7, 8, 1, 5, 0]
+
+
 def test_empty_tables(spark, tmp_path):
     folder = write_tables(tmp_path, documents=[], labels=[], benchmark=[])
     result = corpus_pipeline.run(spark, folder, f"{folder}/tokens")
