@@ -60,15 +60,29 @@ def details_per_posting(detail_pages: DataFrame, *fields: str) -> DataFrame:
     return by_key.withColumnRenamed("job_url", "posting_key")
 
 
-def enrichments(detail_pages: DataFrame) -> DataFrame:
-    """For each `job_url`, the `page_description` and `page_salary` that its page offers."""
-    return current_details(detail_pages, "description", "salary_text").select(
+def parse_offers(detail_pages: DataFrame) -> DataFrame:
+    """Each capture, whether it `failed`, and the `page_description` and `page_salary` on it."""
+    pages = detail_pages.withColumn("failed", F.col("html").isNull())
+    return parse_details(pages, "description", "salary_text").select(
+        *CAPTURE_ORDER,
+        "failed",
         "job_url",
         empty_to_null("description").alias("page_description"),
         parse_salary("salary_text").alias("page_salary"),
     )
 
 
+def current_offers(offers: DataFrame) -> DataFrame:
+    """For each `job_url` among `parse_offers`, the values of its latest successful capture."""
+    latest = last_per_key(offers.where(~F.col("failed")).drop("failed"), ["job_url"], CAPTURE_ORDER)
+    return latest.drop(*CAPTURE_ORDER)
+
+
+def enrichments(detail_pages: DataFrame) -> DataFrame:
+    """For each `job_url`, the `page_description` and `page_salary` that its page offers."""
+    return current_offers(parse_offers(fetched(detail_pages)))
+
+
 def enrich(records: DataFrame, offered: DataFrame) -> DataFrame:
     """Prefer the values of `enrichments` to the records' own. No record or value is ever lost."""
     better = {name: F.coalesce(f"page_{name}", name) for name in ("description", "salary")}

@@ -10,19 +10,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.columns import ColumnOrName
+from jobloom.operators.counting import Tally
 from jobloom.operators.keyed import broadcast_if_small, lookup
 from jobloom.sources.storage import checkpoint
 
 POSITION = ("_block", "_row")
 
 
-def sort_and_fix(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+def sort_and_fix(
+    rows: DataFrame, order: Sequence[ColumnOrName], tally: Tally | None = None
+) -> DataFrame:
     """Sort rows across the cluster, note each one's `POSITION`, and checkpoint the result.
 
-    Range boundaries are sampled, so only the checkpoint makes every later read agree on them.
+    Range boundaries are sampled, so only the checkpoint makes every later read agree on them. A
+    `tally` counts the rows as they are stored.
     """
     positions = {"_block": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    return checkpoint(rows.orderBy(*order).withColumns(positions))
+    ordered = rows.orderBy(*order).withColumns(positions)
+    return checkpoint(tally.watch(ordered) if tally else ordered)
 
 
 def number_by_position(rows: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:

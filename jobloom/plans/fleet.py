@@ -11,14 +11,13 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.functions.pages import CARD_FIELDS
 from jobloom.operators.chains import follow_chains
 from jobloom.operators.cursors import advance_cursors
 from jobloom.operators.keyed import lookup, narrow_to
 from jobloom.operators.listings import first_listings, valid_cards
 from jobloom.operators.numbering import running_total
 from jobloom.operators.paging import usable_pages
-from jobloom.plans.ingest import WRITE_ORDER, Captures, append_new, unwritten
+from jobloom.plans.ingest import WRITE_ORDER, Captures, append_records, enriched_records, unwritten
 from jobloom.plans.runs import check_requests, count_run_units, run_units
 from jobloom.schemas import SEARCH
 from jobloom.sources.data_folder import DataFolder
@@ -48,7 +47,8 @@ def ingest_runs(
     state = folder.cursors.state()
     cursors = state.dropna(subset="next_start")
 
-    pages = materialize(usable_pages(captures.search_pages, *CARD_FIELDS, units=captures.units()))
+    captures.deliver_to(folder)
+    pages = materialize(usable_pages(folder.search_pages.read(), captures.units()))
     owned = run_units(checked, captures.taxonomy, substring).where("owned")
     turns = materialize(_turns(narrow_to(owned, pages.select(*SEARCH)), runs, cursors))
     walks = turns.groupBy(*_WALK).agg(F.min("run_id").alias("run_id"))
@@ -61,7 +61,7 @@ def ingest_runs(
 
     listings = first_listings(valid_cards(consumed), ["run_id", "start_index"])
     new = materialize(unwritten(listings, folder.shards))
-    saved = append_new(folder.shards, new, captures.detail_pages, ["run_id", *WRITE_ORDER])
+    saved = append_records(folder.shards, enriched_records(new, folder), ["run_id", *WRITE_ORDER])
     folder.cursors.replace(_cursors_after(state, runs, fruitful))
     log.info("Saved %d records to %s", saved, folder.shards.folder)
 

@@ -59,3 +59,7 @@ TABLES = {
     "job_postings": RECORD,
     "title_labels": "label_id bigint, job_title string, rater string, is_hype boolean",
 }
+
+# A stored cursor or reset, and a row that replaces it or, if `deleted`, removes it.
+CURSOR_STATE = f"{TABLES['saved_cursors']}, last_seq bigint"
+CURSOR_CHANGES = f"{CURSOR_STATE}, deleted boolean"

@@ -1,7 +1,22 @@
 """A Spark session with the settings that suit these jobs."""
 
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# A stream's state lies on the executors' disks, not their heaps, and a batch uploads only what it
+# changed. Every streaming job starts with these, unless its session sets them itself.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -21,3 +36,23 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     """Start or join a session. Without `master`, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("jobloom").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """For the length of a block, give a session those of some settings that it lacks."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def at_once(spark: SparkSession, run: Callable, items: Iterable) -> list:
+    """`run` for each of a few items at the same time, so that no job's tail idles the cluster."""
+    with ThreadPoolExecutor() as threads:
+        jobs = [threads.submit(inheritable_thread_target(spark)(run), item) for item in items]
+    return [job.result() for job in jobs]

@@ -1,13 +1,19 @@
 """All-or-nothing writes on a plain file system."""
 
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from jobloom.sources.storage import create_marker, matching_paths
+from jobloom.sources.storage import (
+    create_marker,
+    exists,
+    matching_paths,
+    new_folder,
+    read_pointer,
+    write_pointer,
+)
 
 _MARKER = "_PUBLISHED"
 
@@ -17,32 +23,49 @@ class Commits:
     """Numbered `commit=` folders under one root, each of which counts once it holds a marker.
 
     A table that is replaced as a whole reads its latest commit, and one that grows reads them all.
-    Nothing is overwritten, renamed or deleted, so a job that stops halfway only leaves a folder
-    that readers ignore, and a job may safely read the table that it is replacing.
+    A job that stops halfway only leaves a folder that readers ignore, and a job may safely read the
+    table that it is replacing. Writing lists nothing, so it costs the same at any age.
     """
 
     spark: SparkSession
     root: str
 
-    def published(self, since: str | None = None) -> list[str]:
-        """The folders of complete commits, oldest first, from the last one labelled `since` on."""
-        markers = matching_paths(self.spark, f"{self.root}/commit=*/{_MARKER}*")
-        starts = [n for n, marker in enumerate(markers) if marker.rpartition(_MARKER)[2] == since]
-        return [marker.rpartition("/")[0] for marker in markers[max(starts, default=0) :]]
+    def published(self, after: str = "") -> list[str]:
+        """The folders of complete commits, oldest first; only those named later than `after`."""
+        names = map(name_of, matching_paths(self.spark, f"{self.root}/commit=*"))
+        folders = (f"{self.root}/{name}" for name in names if name > after)
+        return [folder for folder in folders if exists(self.spark, f"{folder}/{_MARKER}")]
+
+    def latest(self) -> str | None:
+        """The folder of the last complete commit, if there is one."""
+        names = map(name_of, reversed(matching_paths(self.spark, f"{self.root}/commit=*")))
+        folders = (f"{self.root}/{name}" for name in names)
+        return next((each for each in folders if exists(self.spark, f"{each}/{_MARKER}")), None)
 
     def has(self, label: str) -> bool:
         """Whether a commit was published under this label. A replayed write checks this first."""
-        return bool(matching_paths(self.spark, f"{self.root}/commit=*/{_MARKER}{label}"))
+        name = read_pointer(self.spark, f"{self.root}/_labels/{label}")
+        if name is None:
+            return False
+        # A commit is only ever gone because a compaction took it in, so it was published.
+        folder = f"{self.root}/{name}"
+        return exists(self.spark, f"{folder}/{_MARKER}") or not exists(self.spark, folder)
 
     def begin(self) -> str:
-        """An unused folder that sorts after all commits so far, finished or not."""
-        earlier = matching_paths(self.spark, f"{self.root}/commit=*")
-        last = int(earlier[-1].rpartition("=")[2].partition("-")[0]) if earlier else 0
-        return f"{self.root}/commit={last + 1:09d}-{uuid.uuid4().hex[:8]}"
+        """A new folder that sorts after all commits so far, finished or not."""
+        counter = f"{self.root}/_LAST"
+        if (last := read_pointer(self.spark, counter)) is None:
+            earlier = matching_paths(self.spark, f"{self.root}/commit=*")
+            last = earlier[-1].rpartition("=")[2].partition("-")[0] if earlier else 0
+        number = f"{int(last) + 1:09d}"
+        write_pointer(self.spark, counter, number)
+        return new_folder(f"{self.root}/commit={number}-", unique_digits=8)
 
     def publish(self, folder: str, label: str = "") -> None:
         """Make a folder from `begin` visible to readers."""
-        create_marker(self.spark, f"{folder}/{_MARKER}{label}")
+        if label:
+            write_pointer(self.spark, f"{self.root}/_labels/{label}", name_of(folder))
+        create_marker(self.spark, f"{folder}/{_MARKER}")
 
     @contextmanager
     def writing(self, label: str = "") -> Iterator[str]:
@@ -50,3 +73,8 @@ class Commits:
         folder = self.begin()
         yield folder
         self.publish(folder, label)
+
+
+def name_of(path: str) -> str:
+    """The last piece of a path."""
+    return path.rpartition("/")[2]

@@ -3,41 +3,41 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.operators.cursors import apply_cursor_events
-from jobloom.schemas import TABLES
-from jobloom.sources.commits import Commits
-from jobloom.sources.formats import file_name
-from jobloom.sources.storage import matching_paths
+from jobloom.operators.keyed import last_per_key, lookup
+from jobloom.schemas import CURSOR_CHANGES, CURSOR_STATE, SEARCH
+from jobloom.sources.checkpoint_files import CheckpointFiles
+from jobloom.sources.commits import Commits, name_of
+from jobloom.sources.storage import draft_folder, exists, move_into_place
 from jobloom.sources.tables import empty_table
 
-CURSOR_STATE = f"{TABLES['saved_cursors']}, last_seq bigint"
-
 
 class CursorStore:
-    """A Parquet table that one job at a time replaces as a whole, or adds events to.
+    """A Parquet table that one job at a time replaces as a whole, or changes some rows of.
 
     Beside the cursors it remembers resets, as rows with a null `next_start`, so that an event that
-    arrives late cannot undo one. Until a first version is published, the per-device JSON files in
-    the `inherited` folder stand in for it.
+    arrives late cannot undo one. Until a first version is published, the collectors' `inherited`
+    files stand in for it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, inherited: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, inherited: CheckpointFiles | None = None):
         self.spark = spark
         self.commits = Commits(spark, folder)
         self.inherited = inherited
 
     def state(self) -> DataFrame:
         """Cursors and resets, with the `last_seq` of the event behind each, if there was one."""
-        if published := self.commits.published(since=""):
-            whole, *later = published
-            state = self.spark.read.schema(CURSOR_STATE).parquet(whole)
-            if not later:
-                return state
-            events = self.spark.read.schema(TABLES["cursor_events"]).parquet(*later)
-            return apply_cursor_events(state, events)
-        if self.inherited:
-            return as_cursor_state(read_cursor_files(self.spark, self.inherited))
-        return empty_table(self.spark, CURSOR_STATE)
+        version = self.commits.latest()
+        if version is None:
+            nothing = empty_table(self.spark, CURSOR_STATE)
+            return as_cursor_state(self.inherited.read()) if self.inherited else nothing
+        whole = self.spark.read.schema(CURSOR_STATE).parquet(version)
+        folder = self._changes_to(name_of(version))
+        if not exists(self.spark, folder):
+            return whole
+        changes = self.spark.read.schema(f"{CURSOR_CHANGES}, batch bigint").parquet(folder)
+        changed = last_per_key(changes, SEARCH, ["batch"])
+        upserts = changed.where(~F.col("deleted")).select(*whole.columns)
+        return lookup(whole, changed.select(*SEARCH), SEARCH, "left_anti").union(upserts)
 
     def read(self) -> DataFrame:
         """The cursors that are in force."""
@@ -48,27 +48,23 @@ class CursorStore:
         with self.commits.writing() as folder:
             as_cursor_state(state).write.parquet(folder)
 
-    def record(self, events: DataFrame, label: str) -> None:
-        """Change the table by storing only some events. Readers fold them into the rest."""
-        if not self.commits.published():
+    def version(self) -> str:
+        """The name of the last whole table. A first one is published if there is none."""
+        if self.commits.latest() is None:
             self.replace(self.state())
-        with self.commits.writing(label) as folder:
-            events.write.parquet(folder)
+        return name_of(self.commits.latest())
+
+    def change(self, version: str, batch_id: int, changes: DataFrame) -> None:
+        """Insert, update and delete rows of a `version` in one step, and once per batch."""
+        with draft_folder(self.spark, self.commits.root) as draft:
+            changes.write.parquet(draft)
+            move_into_place(self.spark, draft, f"{self._changes_to(version)}/batch={batch_id}")
+
+    def _changes_to(self, version: str) -> str:
+        return f"{self.commits.root}/changes/{version}"
 
 
 def as_cursor_state(cursors: DataFrame) -> DataFrame:
     """Give plain cursors, which no event produced, a null `last_seq`."""
     nothing = empty_table(cursors.sparkSession, CURSOR_STATE)
     return nothing.unionByName(cursors, allowMissingColumns=True).select(*nothing.columns)
-
-
-def read_cursor_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Cursors from files `DEVICE_ID.json`, each one JSON object that maps unit ids to offsets."""
-    paths = matching_paths(spark, f"{folder}/*.json")
-    if not paths:
-        return empty_table(spark, TABLES["saved_cursors"])
-    offsets = F.from_json("value", "map<string, bigint>", {"mode": "FAILFAST"})
-    return spark.read.text(paths, wholetext=True).select(
-        F.regexp_replace(file_name(), r"\.json\z", "").alias("device_id"),
-        F.explode(offsets).alias("unit_id", "next_start"),
-    )

@@ -2,27 +2,32 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobloom.sources.checkpoint_files import CheckpointFiles
 from jobloom.sources.commits import Commits
 from jobloom.sources.cursor_store import CursorStore
 from jobloom.sources.datasets import RecordDataset
+from jobloom.sources.parsed_pages import ParsedPages
 from jobloom.sources.reports import Reports
 from jobloom.sources.shards import Shards
 from jobloom.sources.storage import new_scratch_folder
 
 
 class DataFolder:
-    """Shards, cursors, the canonical dataset and reports under one shared path.
+    """Parsed pages, shards, cursors, the canonical dataset and reports under one shared path.
 
-    A folder that single-machine collectors filled works as it is: its `jobs.jsonl`, `jobs.csv`,
-    `shards/jobs.*.jsonl` and `checkpoints/*.json` are read and never changed. With `report_dir`,
-    reports go there instead.
+    A folder that single-machine collectors filled works as it is. Its `jobs.jsonl`, `jobs.csv` and
+    `shards/jobs.*.jsonl` are read and never changed, and only a hand-back updates the files in
+    `checkpoints`. With `report_dir`, reports go there instead.
     """
 
     def __init__(self, spark: SparkSession, path: str, report_dir: str | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.shards = Shards(spark, f"{self.path}/shards")
-        self.cursors = CursorStore(spark, f"{self.path}/cursors", f"{self.path}/checkpoints")
+        self.search_pages = ParsedPages.of_searches(spark, f"{self.path}/parsed")
+        self.detail_pages = ParsedPages.of_details(spark, f"{self.path}/parsed")
+        self.checkpoints = CheckpointFiles(spark, f"{self.path}/checkpoints")
+        self.cursors = CursorStore(spark, f"{self.path}/cursors", self.checkpoints)
         self.canonical = self.dataset("canonical", inherited=f"{self.path}/jobs")
         self.reports = Reports(spark, report_dir or f"{self.path}/reports")
 

@@ -1,13 +1,16 @@
 """Datasets of job records, published as sorted JSON-lines and CSV copies."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobloom.operators.counting import Tally
 from jobloom.operators.keyed import lookup
 from jobloom.operators.numbering import number_by_position, sort_and_fix
 from jobloom.operators.records import CANONICAL, CANONICAL_ORDER
+from jobloom.operators.splice import splice_sorted
 from jobloom.schemas import RECORD, RECORD_FIELDS
 from jobloom.sources.commits import Commits
 from jobloom.sources.formats import (
@@ -17,12 +20,24 @@ from jobloom.sources.formats import (
     with_file_position,
     write_rows,
 )
-from jobloom.sources.storage import checkpoint, is_file, read_pointer, write_pointer
+from jobloom.sources.storage import (
+    checkpoint,
+    create_marker,
+    draft_folder,
+    is_file,
+    matching_paths,
+    move_into_place,
+    read_pointer,
+    write_pointer,
+)
 from jobloom.sources.tables import empty_table
 
 # A file beside each copy's versions. Its one line names the folder of the current version.
 POINTER = "_CURRENT"
 
+# A file in the folder of a version whose parts hold records, and are in the canonical order.
+_SORTED = "_SORTED"
+
 
 @dataclass(frozen=True)
 class StagedVersion:
@@ -32,6 +47,7 @@ class StagedVersion:
     """
 
     rows: DataFrame
+    count: int
     folders: dict[Commits, str]
 
     @property
@@ -69,14 +85,21 @@ class RecordDataset:
 
     def stage(self, records: DataFrame) -> StagedVersion:
         """Sort records once and write both copies, leaving the current version in place."""
-        rows = sort_and_fix(records, CANONICAL_ORDER)
-        folders = {commits: commits.begin() for commits in self.copies.values()}
+        return self._stage(sort_and_fix(records, CANONICAL_ORDER), _write_partitions)
 
-        def write(file_format: str) -> None:
-            write_rows(rows.select(*RECORD_FIELDS), folders[self.copies[file_format]], file_format)
+    def stage_additions(self, base: "RecordDataset", added: DataFrame) -> StagedVersion:
+        """`stage` the current version of `base`, which `is_sorted`, and a few more records.
 
-        for_each_format(self.spark, write)
-        return StagedVersion(rows, folders)
+        They go into the ranges that its parts already have, so its own records are not shuffled.
+        `added` has a `source` for each, and must fit a broadcast.
+        """
+        stored = with_file_position(base.read()).withColumn("source", F.lit(CANONICAL))
+        return self._stage(splice_sorted(checkpoint(stored), added, CANONICAL_ORDER), _write_blocks)
+
+    def is_sorted(self) -> bool:
+        """Whether the current version has records, and was sorted when it was written."""
+        folder = self.current_folder()
+        return folder is not None and is_file(self.spark, f"{folder}/{_SORTED}")
 
     def replace(self, records: DataFrame) -> DataFrame:
         """Publish `records`, which may be computed from the current version, and return them."""
@@ -95,7 +118,7 @@ class RecordDataset:
         commits = self.copies[file_format]
         if name := read_pointer(self.spark, f"{commits.root}/{POINTER}"):
             return f"{commits.root}/{name}"
-        return max(commits.published(), default=None)
+        return commits.latest()
 
     def exists(self) -> bool:
         """Whether there is a version to read."""
@@ -125,6 +148,18 @@ class RecordDataset:
         """The raw JSON lines of the current version, in the shape of `Shards.lines`."""
         return read_lines(self.spark, self._current("jsonl"), source=F.lit(CANONICAL))
 
+    def _stage(self, rows: DataFrame, write_copy: Callable) -> StagedVersion:
+        folders, tally = {commits: commits.begin() for commits in self.copies.values()}, Tally()
+
+        def write(file_format: str) -> None:
+            watched = tally.watch(rows) if file_format == "jsonl" else rows
+            write_copy(watched, folders[self.copies[file_format]], file_format)
+
+        for_each_format(self.spark, write)
+        if tally["rows"]:
+            create_marker(self.spark, f"{folders[self.copies['jsonl']]}/{_SORTED}")
+        return StagedVersion(rows, tally["rows"], folders)
+
     def _current(self, file_format: str) -> list[str]:
         if folder := self.current_folder(file_format):
             return [folder]
@@ -132,6 +167,21 @@ class RecordDataset:
         return [plain_file] if self.inherited and is_file(self.spark, plain_file) else []
 
 
+def _write_partitions(rows: DataFrame, folder: str, file_format: str) -> None:
+    write_rows(rows.select(*RECORD_FIELDS), folder, file_format)
+
+
+def _write_blocks(rows: DataFrame, folder: str, file_format: str) -> None:
+    """Tasks hold blocks in any order, so their files are numbered only once they are written."""
+    spark, fields = rows.sparkSession, ("_block.name_length", "_block.name", "_block.start")
+    named = rows.withColumn("block", F.format_string("%04d%s%020d", *fields))
+    in_order = named.sortWithinPartitions("block", "_row").select("block", *RECORD_FIELDS)
+    with draft_folder(spark, folder) as draft:
+        write_rows(in_order, draft, file_format, ["block"])
+        for number, part in enumerate(matching_paths(spark, f"{draft}/block=*/part-*")):
+            move_into_place(spark, part, f"{folder}/part-{number:08d}.{part.rpartition('.')[2]}")
+
+
 def _make_current(commits: Commits, folder: str) -> None:
     commits.publish(folder)
     write_pointer(commits.spark, f"{commits.root}/{POINTER}", folder.rpartition("/")[2])

@@ -1,13 +1,12 @@
 """JSON-lines and CSV files with any columns, written so that they read back intact."""
 
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
+from jobloom.session import at_once
 from jobloom.sources.tables import empty_table
 
 FILE_FORMATS = ("jsonl", "csv")
@@ -43,11 +42,8 @@ def write_rows(
 
 
 def for_each_format(spark: SparkSession, write: Callable[[str], None]) -> None:
-    """Call `write` with both file formats at once, so that neither job's tail idles the cluster."""
-    with ThreadPoolExecutor() as threads:
-        jobs = [threads.submit(inheritable_thread_target(spark)(write), f) for f in FILE_FORMATS]
-    for job in jobs:
-        job.result()
+    """Call `write` with both file formats at once."""
+    at_once(spark, write, FILE_FORMATS)
 
 
 def read_rows(
@@ -86,6 +82,11 @@ def file_name() -> Column:
     return _unquote(F.col("_metadata.file_name"))
 
 
+def file_path() -> Column:
+    """The whole path of the file that a scanned row came from."""
+    return _unquote(F.col("_metadata.file_path"))
+
+
 def folder_value() -> Column:
     """The value in the name of the `KEY=VALUE` folder that a scanned row came from."""
     folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)

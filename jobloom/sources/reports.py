@@ -26,5 +26,5 @@ class Reports:
 
     def read(self, name: str, schema: str) -> DataFrame:
         """The rows of the latest report of that name; none if there is no such report."""
-        latest = Commits(self.spark, f"{self.folder}/{name}").published()[-1:]
-        return read_rows(self.spark, latest, "jsonl", schema)
+        latest = Commits(self.spark, f"{self.folder}/{name}").latest()
+        return read_rows(self.spark, [latest] if latest else [], "jsonl", schema)

@@ -1,29 +1,40 @@
 """Append-only shards, one per writer, kept as JSON lines and as CSV."""
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.functions.keys import shard_file_name, shard_id, shard_of_file
+from jobloom.functions.keys import shard_file_name, shard_id, shard_of_file, unit_id
+from jobloom.operators.counting import Tally
 from jobloom.operators.numbering import sort_and_fix
-from jobloom.sources.commits import Commits
+from jobloom.operators.records import good_lines
+from jobloom.session import at_once
+from jobloom.sources.commits import Commits, name_of
+from jobloom.sources.derived import DerivedTable, file_id, list_files, paths_of
 from jobloom.sources.formats import (
+    FILE_FORMATS,
     file_name,
     folder_value,
-    for_each_format,
     read_lines,
     read_rows,
     write_rows,
 )
-from jobloom.sources.storage import matching_paths
+from jobloom.sources.storage import literal_path, matching_paths, read_pointer, write_pointer
+from jobloom.sources.tables import empty_table
+
+# The part of a commit that says which listings its lines hold, and its columns.
+KEYS = "keys"
+_KEY_COLUMNS = "unit_id string, job_url string, writer string"
 
 
 class Shards:
     """The shards under one folder.
 
     An append adds `commit=N/file_format=F/file_name=jobs.SHARD_ID.F/part-*` for both formats, and
-    appears whole or not at all. Collectors that don't run on Spark may put their plain
+    appears whole or not at all. After a compaction, the file `_COMPACTED` names the folders that
+    stand for all commits `through` one. Collectors that don't run on Spark may put their plain
     `jobs.SHARD_ID.jsonl` files straight into the folder, where `lines` finds them too.
     """
 
@@ -31,6 +42,8 @@ class Shards:
         self.spark = spark
         self.folder = folder
         self.commits = Commits(spark, folder)
+        schema = f"file_id bigint, source string, {_KEY_COLUMNS}"
+        self._found_keys = DerivedTable(spark, f"{folder}/found_keys", schema)
 
     def append(
         self,
@@ -38,31 +51,37 @@ class Shards:
         columns: Sequence[str],
         order: Sequence[str] | None = None,
         label: str = "",
+        with_keys: bool = False,
     ) -> int:
         """Append `columns` of each row to the shard that its `shard_id` names; return the count.
 
         Rows follow `order`, or else the order that they came in. They are laid out by ranges, so
         that a busy shard is written by many tasks while a quiet one still gets a single file. The
-        columns may have any names and types. No rows means no commit.
+        columns may have any names and types. No rows means no commit. For records with a
+        `device_id`, `with_keys` stores their `keys` in the same commit.
         """
         place = F.struct(*order) if order else F.monotonically_increasing_id()
         packed = rows.select("shard_id", place.alias("place"), F.struct(*columns).alias("values"))
-        ordered = sort_and_fix(packed, ["shard_id", "place"])
-        count = ordered.count()
+        tally = Tally()
+        ordered = sort_and_fix(packed, ["shard_id", "place"], tally)
         # The folders' key must not be a column too. Readers only look at its value.
         key = "file_name"
         while key in map(str.lower, columns):
             key += "_"
 
-        def write(file_format: str) -> None:
-            named = ordered.withColumn(key, shard_file_name("shard_id", file_format))
-            lines = named.sortWithinPartitions(key, "_row").select(key, "values.*")
-            write_rows(lines, f"{commit}/file_format={file_format}", file_format, [key])
+        def write(part: str) -> None:
+            if part == KEYS:
+                named = ordered.select(shard_file_name("shard_id").alias("source"), "values.*")
+                write_keys(_keys_of(named.withColumnRenamed("device_id", "writer")), commit)
+            else:
+                named = ordered.withColumn(key, shard_file_name("shard_id", part))
+                lines = named.sortWithinPartitions(key, "_row").select(key, "values.*")
+                write_rows(lines, f"{commit}/file_format={part}", part, [key])
 
-        if count:
+        if tally["rows"]:
             with self.commits.writing(label) as commit:
-                for_each_format(self.spark, write)
-        return count
+                at_once(self.spark, write, (*FILE_FORMATS, KEYS) if with_keys else FILE_FORMATS)
+        return tally["rows"]
 
     def append_lines(self, lines: DataFrame) -> None:
         """Append each raw `line_text`, by `line_no`, to the JSON-lines shard of its `file_name`."""
@@ -74,7 +93,7 @@ class Shards:
 
     def read(self, schema: str, file_format: str = "jsonl") -> DataFrame:
         """The rows of all appends so far, with their `shard_id`."""
-        folders = self._appended(file_format)
+        folders = self.folders(file_format)
         rows = read_rows(self.spark, folders, file_format, schema, recursiveFileLookup="true")
         shard = shard_of_file(folder_value()) if folders else F.lit("")
         others = (rows[name] for name in rows.columns if name != "shard_id")
@@ -85,11 +104,83 @@ class Shards:
 
         With a `device_id`, only that device's shard is read.
         """
-        only = None if device_id is None else shard_file_name(shard_id(F.lit(device_id)))
-        plain_files = matching_paths(self.spark, f"{self.folder}/jobs.*.jsonl")
-        plain = read_lines(self.spark, plain_files, file_name(), only)
-        appended = read_lines(self.spark, self._appended("jsonl"), folder_value(), only)
+        only = _source_of(device_id)
+        plain = read_lines(self.spark, self._plain_files(), file_name(), only)
+        appended = read_lines(self.spark, self.folders("jsonl"), folder_value(), only)
         return plain.unionByName(appended)
 
-    def _appended(self, file_format: str) -> list[str]:
-        return [f"{commit}/file_format={file_format}" for commit in self.commits.published()]
+    def keys(self, device_id: str | None = None) -> DataFrame:
+        """(`source`, `unit_id`, `job_url`, `writer`) of the good lines, without reading the lines.
+
+        `writer` is the device that a line names, if any. Lines that came without keys, such as a
+        collector's own, are read once to find them, and again only if their file changes.
+        """
+        keys = self.appended_keys(self.contents()[1])
+        if plain_files := self._plain_files():
+            keys = keys.unionByName(self._find_keys(plain_files))
+        return keys if device_id is None else keys.where(F.col("source") == _source_of(device_id))
+
+    def appended_keys(self, parts: Sequence[str]) -> DataFrame:
+        """The `keys` of the `contents`. A compaction's also cover the folders that it left."""
+        keys = empty_table(self.spark, f"source string, {_KEY_COLUMNS}")
+        if stored := {part for part in parts if name_of(part) == KEYS}:
+            reader = self.spark.read.schema(_KEY_COLUMNS).option("recursiveFileLookup", True)
+            scan = reader.parquet(*(f"{self.folder}/{part}" for part in stored))
+            keys = scan.select(folder_value().alias("source"), "*")
+        whole = (part for part in parts if part.count("/") == 1)
+        without = [part for part in whole if f"{part.partition('/')[0]}/{KEYS}" not in stored]
+        if folders := self.folders("jsonl", without):
+            keys = keys.unionByName(self._find_keys(folders))
+        return keys
+
+    def contents(self) -> tuple[str, list[str]]:
+        """The name of the last commit, and the relative paths of the folders that count."""
+        compacted = json.loads(read_pointer(self.spark, f"{self.folder}/_COMPACTED") or "{}")
+        through, parts = compacted.get("through", ""), compacted.get("folders", [])
+        for commit in self.commits.published(after=through):
+            through = name_of(commit)
+            names = map(name_of, matching_paths(self.spark, f"{commit}/[a-z]*"))
+            parts += [f"{through}/{name}" for name in names]
+        return through, parts
+
+    def replace_contents(self, through: str, parts: Sequence[str]) -> None:
+        """In one step, let some folders stand for all commits up to and including `through`."""
+        manifest = json.dumps({"through": through, "folders": sorted(parts)})
+        write_pointer(self.spark, f"{self.folder}/_COMPACTED", manifest)
+
+    def folders(self, file_format: str, parts: Sequence[str] | None = None) -> list[str]:
+        """What to give a reader for one format of the `contents`, or of some of them."""
+        parts = self.contents()[1] if parts is None else parts
+        chosen = (part for part in parts if part.split("/")[1] == f"file_format={file_format}")
+        return [f"{self.folder}/{literal_path(part)}" for part in chosen]
+
+    def _find_keys(self, paths: Sequence[str]) -> DataFrame:
+        if files := self._found_keys.unread(paths):
+            scan = self.spark.read.text(paths_of(files), lineSep="\n", recursiveFileLookup=True)
+            source = F.when(file_name().startswith("part-"), folder_value()).otherwise(file_name())
+            writer = F.get_json_object("value", "$.device_id")
+            lines = scan.select(
+                file_id(),
+                source.alias("source"),
+                F.when(F.col("value").contains("device_id"), writer).alias("writer"),
+                F.col("value").alias("line_text"),
+            )
+            self._found_keys.add(_keys_of(good_lines(lines), "file_id").distinct(), files)
+        present = list_files(self.spark, paths).select(file_id())
+        return self._found_keys.read().join(present, "file_id", "left_semi").drop("file_id")
+
+    def _plain_files(self) -> list[str]:
+        return matching_paths(self.spark, f"{self.folder}/jobs.*.jsonl")
+
+
+def write_keys(keys: DataFrame, commit: str) -> None:
+    """Store `Shards.keys` in a commit, in one folder per shard."""
+    keys.write.partitionBy("source").parquet(f"{commit}/{KEYS}")
+
+
+def _keys_of(records: DataFrame, *others: str) -> DataFrame:
+    return records.select(*others, "source", unit_id().alias("unit_id"), "job_url", "writer")
+
+
+def _source_of(device_id: str | None) -> Column | None:
+    return None if device_id is None else shard_file_name(shard_id(F.lit(device_id)))

@@ -1,12 +1,17 @@
 """The cluster's shared folder, and the few file system calls that Spark has no API for."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import DataFrame, SparkSession
 
+# The folders that this process has made. It never removes anything else.
+_made_here: set[str] = set()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names, which every executor can reach.
@@ -44,7 +49,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make an empty folder inside the shared one. It lasts until the application ends."""
-    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    folder = new_folder(f"{shared_folder(spark)}/{purpose}-")
     file_system, path = hadoop_path(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
@@ -62,9 +67,45 @@ def scratch_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         rows.write.mode("append").parquet(folder)
         yield spark.read.schema(rows.schema).parquet(folder)
     finally:
-        file_system, made_here = hadoop_path(spark, folder)
-        file_system.delete(made_here, True)
-        file_system.cancelDeleteOnExit(made_here)
+        discard_own(spark, folder)
+
+
+def new_folder(prefix: str, unique_digits: int = 32) -> str:
+    """The path, `prefix` and random digits, of a folder that the caller is about to make."""
+    folder = f"{prefix}{uuid.uuid4().hex[:unique_digits]}"
+    _made_here.add(folder)
+    return folder
+
+
+def discard_own(spark: SparkSession, folder: str, part: str = "") -> bool:
+    """Remove a folder, or a part of it, if this process made it by `new_folder`. Say if so."""
+    if folder not in _made_here:
+        return False
+    file_system, path = hadoop_path(spark, f"{folder}/{part}")
+    file_system.delete(path, True)
+    file_system.cancelDeleteOnExit(path)
+    if not part:
+        _made_here.remove(folder)
+    return True
+
+
+@contextmanager
+def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A hidden folder for files that are moved into place once complete. It ends with the block."""
+    folder = new_folder(f"{parent}/_draft-")
+    try:
+        yield folder
+    finally:
+        discard_own(spark, folder)
+
+
+def move_into_place(spark: SparkSession, draft: str, target: str) -> None:
+    """Rename a finished file or folder in one step, unless an earlier attempt got there first."""
+    file_system, path = hadoop_path(spark, target)
+    if not file_system.exists(path):
+        file_system.mkdirs(path.getParent())
+        if not file_system.rename(hadoop_path(spark, draft)[1], path):
+            raise OSError(f"Could not move {draft} to {target}.")
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
@@ -73,6 +114,17 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a path. Nothing is listed to find out."""
+    file_system, path = hadoop_path(spark, location)
+    return file_system.exists(path)
+
+
+def literal_path(location: str) -> str:
+    """A path in the form that Spark's readers don't take for a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether a path names a plain file, as opposed to a folder or nothing."""
     file_system, path = hadoop_path(spark, location)
@@ -87,29 +139,46 @@ def create_marker(spark: SparkSession, location: str) -> None:
 
 def write_pointer(spark: SparkSession, location: str, target: str) -> None:
     """Make a small file hold one line, so that readers see either its old text or its new one."""
-    file_system, pointer = hadoop_path(spark, location)
-    _, draft = hadoop_path(spark, f"{location}.{uuid.uuid4().hex}")
-    with closing(file_system.create(draft, False)) as stream:
+    draft = f"{location}.{uuid.uuid4().hex}"
+    file_system, path = plain_path(spark, draft)
+    with closing(file_system.create(path, False)) as stream:
         stream.write(f"{target}\n".encode())
+    replace_file(spark, draft, location)
+
+
+def replace_file(spark: SparkSession, draft: str, location: str) -> None:
+    """Give a file the content of a finished draft in one step."""
+    file_system, target = plain_path(spark, location)
+    _, source = plain_path(spark, draft)
+    file_system.mkdirs(target.getParent())
     # A plain rename replaces a file in one step on POSIX. HDFS has to be asked to.
-    if not file_system.rename(draft, pointer):
+    if not file_system.rename(source, target):
         hadoop = spark._jvm.org.apache.hadoop.fs
         options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
         options[0] = hadoop.Options.Rename.OVERWRITE
         context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
-        context.rename(draft, pointer, options)
+        context.rename(source, target, options)
 
 
 def read_pointer(spark: SparkSession, location: str) -> str | None:
-    """The line that `write_pointer` last stored there, if it ever did."""
-    file_system, pointer = hadoop_path(spark, location)
+    """The text of a small file, such as one from `write_pointer`, if there is one."""
+    file_system, pointer = plain_path(spark, location)
     if not file_system.exists(pointer):
         return None
     with closing(file_system.open(pointer)) as stream:
         return stream.readAllBytes().decode().strip()
 
 
+def plain_path(spark: SparkSession, location: str) -> tuple:
+    """`hadoop_path` without local checksum files, which go stale when a file is replaced."""
+    file_system, path = hadoop_path(spark, location)
+    is_checksummed = is_instance_of(
+        spark.sparkContext._gateway, file_system, "org.apache.hadoop.fs.ChecksumFileSystem"
+    )
+    return file_system.getRawFileSystem() if is_checksummed else file_system, path
+
+
 def hadoop_path(spark: SparkSession, location: str) -> tuple:
     """The Hadoop file system and path objects of a location, be it local, HDFS or a bucket."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

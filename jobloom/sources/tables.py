@@ -1,21 +1,36 @@
 """The Parquet input tables: captures, cursors, postings and the catalogue."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from jobloom.schemas import TABLES
+from jobloom.sources.storage import is_file
 
 # Tables whose rows are costly to parse, and a column that spreads those rows evenly.
 _SPREAD_BY = {"search_pages": "capture_id", "detail_pages": "capture_id", "shard_lines": "line_no"}
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read `tables_dir/NAME.parquet` with its declared schema.
+    """Read `tables_dir/NAME.parquet` with its declared schema."""
+    return read_files(spark, tables_dir, name, [table_path(tables_dir, name)])
+
+
+def table_path(tables_dir: str, name: str) -> str:
+    """Where a table lies. It may be one file, or a folder that files keep arriving in."""
+    return f"{tables_dir}/{name}.parquet"
+
+
+def read_files(spark: SparkSession, tables_dir: str, name: str, paths: Sequence[str]) -> DataFrame:
+    """Some files of a table, with any columns that are in the names of its folders.
 
     Pages compress so well that a table worth minutes of parsing can be a single file split. A
     table with too few splits to occupy the cluster is spread out; a large one is never shuffled.
     """
-    table = spark.read.schema(TABLES[name]).parquet(f"{tables_dir}/{name}.parquet")
+    root = table_path(tables_dir, name)
+    options = {} if list(paths) == [root] or is_file(spark, root) else {"basePath": root}
+    table = spark.read.schema(TABLES[name]).options(**options).parquet(*paths)
     cores = spark.sparkContext.defaultParallelism
     if name in _SPREAD_BY and 2 * table.rdd.getNumPartitions() < cores:
         return table.repartition(cores, _SPREAD_BY[name])

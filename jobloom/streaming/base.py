@@ -1,21 +1,17 @@
 """What all streaming jobs share: file sources, restarts, and output that is stored exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from jobloom.operators.keyed import last_per_key
 from jobloom.schemas import TABLES
-from jobloom.sources.commits import Commits
+from jobloom.session import STATE_SETTINGS, defaults
 from jobloom.sources.storage import scratch_table
-from jobloom.sources.tables import empty_table
-
-_COMPACTED = ".compacted"
+from jobloom.streaming.output import StoredTable, StreamOutput
 
 
 def read_arrivals(
@@ -31,40 +27,31 @@ def read_arrivals(
     return reader.parquet(str(folder), recursiveFileLookup=True)
 
 
+def with_batch_time(rows: DataFrame) -> DataFrame:
+    """Add `_batch`, which is the same for a whole micro-batch, and again if that is replayed."""
+    return rows.withColumn("_batch", F.current_timestamp())
+
+
+def is_first_batch() -> Column:
+    """Aggregate, in the 'update' mode: whether no earlier batch held the group's key."""
+    return F.min("_batch") == F.max("_batch")
+
+
 def first_seen(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Each key of a stream once, in the batch that first holds it. Needs the 'update' mode.
 
     This is an aggregation, so each task reduces a hot key's rows to one before the shuffle, where
     `dropDuplicates` would send them all to one task.
     """
-    # The same for a whole micro-batch, and again if that is replayed.
-    timed = rows.withColumn("_batch", F.current_timestamp())
-    is_first = (F.min("_batch") == F.max("_batch")).alias("_is_first")
-    return timed.groupBy(*keys).agg(is_first, *aggregates).where("_is_first").drop("_is_first")
-
-
-@dataclass(frozen=True)
-class StoredTable:
-    """A Parquet table that a job adds rows to, so that a batch only writes what it changes.
-
-    `current` picks the rows that still count from all that were added, given their `commit`. Rows
-    that are added with a `period` are partitioned by it.
-    """
-
-    schema: str
-    current: Callable[[DataFrame], DataFrame] = lambda added: added
-
-    @classmethod
-    def keyed(cls, schema: str, *key: str) -> "StoredTable":
-        """A table in which a row replaces the earlier one with the same key."""
-        return cls(schema, lambda added: last_per_key(added, key, ["commit"]))
+    groups = with_batch_time(rows).groupBy(*keys)
+    return groups.agg(is_first_batch().alias("_first"), *aggregates).where("_first").drop("_first")
 
 
 class StreamJob(ABC):
-    """A streaming job that keeps its progress and its output under one shared `path`.
+    """A streaming job that keeps its progress, state and output under one shared `path`.
 
-    Starting a job on the same path again carries on where it stopped. Each micro-batch becomes one
-    commit, labelled with the batch, so one that Spark replays after a failure isn't stored twice.
+    Starting a job on the same path again carries on where it stopped. Output is stored under its
+    batch id, so a batch that Spark replays after a failure isn't stored twice.
     """
 
     tables: ClassVar[dict[str, StoredTable]] = {}
@@ -75,7 +62,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
-        self.commits = Commits(spark, f"{self.path}/output")
+        self.output = StreamOutput(spark, f"{self.path}/output", self.tables)
 
     def start(self, *streams: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Run the job on its input. Keywords such as `availableNow=True` set the trigger."""
@@ -85,53 +72,43 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.path}/progress")
             .foreachBatch(self._store_once)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        # A query keeps a copy of the settings that it starts with.
+        with defaults(self.spark, STATE_SETTINGS):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the job."""
 
     @abstractmethod
-    def store(self, batch: DataFrame, label: str) -> None:
-        """Publish what one micro-batch of `transform` changes, under `label`."""
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        """Store what one micro-batch of `transform` changes. A second call must add nothing."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The job's result so far."""
 
-    def add_to_tables(self, label: str, **tables: DataFrame) -> None:
-        """Add rows to each of the job's `tables` in one commit."""
-        with self.commits.writing(label) as commit:
-            for name, rows in tables.items():
-                writer = rows.write
-                if "period" in rows.columns:
-                    writer = rows.hint("rebalance", "period").write.partitionBy("period")
-                writer.parquet(f"{commit}/table={name}")
-
-    def table(self, name: str) -> DataFrame:
-        """The current rows of one of the job's `tables`."""
-        table = self.tables[name]
-        folders = [f"{commit}/table={name}" for commit in self.commits.published(since=_COMPACTED)]
-        if not folders:
-            return empty_table(self.spark, table.schema)
-        reader = self.spark.read.schema(f"{table.schema}, commit string")
-        added = reader.option("basePath", self.commits.root).parquet(*folders).drop("table")
-        return table.current(added).drop("commit")
-
     def compact(self) -> None:
-        """While the job is stopped, fold its many small commits into one that replaces them."""
-        self.add_to_tables(_COMPACTED, **{name: self.table(name) for name in self.tables})
+        """While the job is stopped, fold the output of its many small batches into one."""
+        self.output.compact()
+
+    def query_id(self) -> str:
+        """Inside `store`, the id that stays with the job's progress across restarts."""
+        return self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
 
     def _store_once(self, batch: DataFrame, batch_id: int) -> None:
-        query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        label = f".{query_id}.{batch_id}"
-        if self.commits.has(label):
+        head = self.output.head()
+        if head.query_id not in (None, self.query_id()):
+            raise ValueError(f"{self.path} has lost the progress that belongs to its output.")
+        if batch_id <= head.batch_id:
             # Computing the batch is what advances the state, so it can't just be skipped.
             batch.write.format("noop").mode("append").save()
-        elif self.reuses_batch:
+            return
+        if self.reuses_batch:
             # Read back through the job's own session, the batch also has a true size, and the
             # adaptive execution that a stateful query's session lacks.
             with scratch_table(self.spark, batch) as rows:
-                self.store(rows, label)
+                self.store(rows, batch_id)
         else:
-            self.store(batch, label)
+            self.store(batch, batch_id)
+        self.output.advance(batch_id=batch_id, query_id=self.query_id())

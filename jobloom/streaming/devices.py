@@ -1,4 +1,4 @@
-"""Watching the collectors: their health by the hour, their sessions and their cursors."""
+"""Watching the collectors: their health by the hour, and their sessions."""
 
 from datetime import timedelta
 
@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.dates import microseconds, period_start
 from jobloom.operators.paging import page_outcomes
-from jobloom.sources.data_folder import DataFolder
-from jobloom.streaming.base import StoredTable, StreamJob
+from jobloom.streaming.base import StreamJob
+from jobloom.streaming.output import StoredTable
 
 _HOURS = (
     "device_id string, hour_start timestamp, captures bigint, failed_pages bigint, "
@@ -45,11 +45,11 @@ class CaptureHealth(StreamJob):
             .withColumn("throttled", (failed >= 3) & (4 * failed >= F.col("captures")))
         )
 
-    def store(self, batch: DataFrame, label: str) -> None:
-        self.add_to_tables(label, hours=batch)
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.output.add(batch_id, hours=batch)
 
     def read(self) -> DataFrame:
-        return self.table("hours")
+        return self.output.read("hours")
 
 
 class DeviceSessions(StreamJob):
@@ -83,11 +83,11 @@ class DeviceSessions(StreamJob):
             )
         )
 
-    def store(self, batch: DataFrame, label: str) -> None:
-        self.add_to_tables(label, slots=batch)
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.output.add(batch_id, slots=batch)
 
     def read(self) -> DataFrame:
-        slots = self.table("slots")
+        slots = self.output.read("slots")
         timeline = Window.partitionBy("device_id").orderBy("slot")
         pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(timeline))
         numbered = (
@@ -108,30 +108,3 @@ class DeviceSessions(StreamJob):
             )
             .drop("session")
         )
-
-
-class CursorState(StreamJob):
-    """Keeps a data folder's cursor table current from updates and resets in any order.
-
-    The table is the job's whole state. A batch adds only its own events to it, and `compact` or
-    the next ingest folds them in for good.
-    """
-
-    reuses_batch = False
-
-    def __init__(self, folder: DataFolder):
-        super().__init__(folder.spark, f"{folder.path}/streams/cursors")
-        self.cursors = folder.cursors
-        self.commits = folder.cursors.commits
-
-    def transform(self, cursor_events: DataFrame) -> DataFrame:
-        return cursor_events.where(F.col("kind").isin("set", "reset"))
-
-    def store(self, batch: DataFrame, label: str) -> None:
-        self.cursors.record(batch, label)
-
-    def read(self) -> DataFrame:
-        return self.cursors.read()
-
-    def compact(self) -> None:
-        self.cursors.replace(self.cursors.state())

@@ -9,20 +9,19 @@ from jobloom.functions.dates import microseconds
 from jobloom.functions.pages import CARD_FIELDS
 from jobloom.functions.text import empty_to_null
 from jobloom.operators.asof import attach_next
-from jobloom.operators.details import enrichments, fetched, parse_details
+from jobloom.operators.details import enrich, fetched, parse_details
 from jobloom.operators.keyed import broadcast_if_small, first_per_key, narrow_to
-from jobloom.operators.listings import of_units, parse_pages, valid_cards
-from jobloom.plans.ingest import append_listings, stored_listings
-from jobloom.schemas import CAPTURE_ORDER, LISTING, SALARY
-from jobloom.sources.commits import Commits
+from jobloom.operators.listings import as_records, of_units, parse_pages, valid_cards
+from jobloom.plans.compaction import compact_shards
+from jobloom.plans.ingest import append_records, stored_listings
+from jobloom.schemas import CAPTURE_ORDER, LISTING, SEARCH
 from jobloom.sources.data_folder import DataFolder
 from jobloom.sources.storage import checkpoint, scratch_table
-from jobloom.streaming.base import StoredTable, StreamJob, first_seen
+from jobloom.streaming.base import StreamJob, is_first_batch, with_batch_time
+from jobloom.streaming.output import StoredTable
 
-_URL_BUCKETS = 1024
 _ARRIVAL_PERIOD = timedelta(days=2)
 
-_OFFERS = f"job_url string, page_description string, page_salary {SALARY}, bucket int"
 _SIGHTINGS = (
     "device_id string, unit_id string, job_url string, capture_id bigint, captured_at timestamp, "
     "period bigint"
@@ -42,10 +41,6 @@ def _best_matches(added: DataFrame) -> DataFrame:
     return first_per_key(added, ["capture_id", "job_url"], order)
 
 
-def _url_bucket() -> Column:
-    return F.pmod(F.hash("job_url"), _URL_BUCKETS)
-
-
 def _periods_near(batch: DataFrame, at: Column, reach: int, length: int) -> list[int]:
     """The periods within `reach` of a batch's times. The calendar bounds them, not the rows."""
     first, last = F.floor((at - reach) / length), F.floor((at + reach) / length)
@@ -57,43 +52,60 @@ class StreamIngest(StreamJob):
     """Appends each listing of some `units` to its device's shard the first time that it is seen.
 
     Every page counts, however late; cursors play no part. The shards are those that a merge reads.
-    Listings are enriched from a table that is built from `detail_pages` once, and is kept across
-    restarts until `load_details` replaces it.
+
+    Spark's state holds two kinds of keys: the listings seen so far, and for each URL what its
+    current detail page offers. The folder's parsed detail pages stream into it once. A card asks
+    for its URL's row by key, so a batch reads no description but those of its own URLs. A listing
+    is enriched from the detail pages that have been added by then, and never changes afterwards.
     """
 
     output_mode = "update"
 
     def __init__(self, folder: DataFolder, detail_pages: DataFrame, units: DataFrame):
         super().__init__(folder.spark, f"{folder.path}/streams/ingest")
-        self.shards = folder.shards
-        self.commits = folder.shards.commits
+        self.folder = folder
         self.units = broadcast_if_small(checkpoint(units))
-        self.offers = Commits(self.spark, f"{self.path}/enrichments")
-        if not self.offers.published():
-            self.load_details(detail_pages)
+        self.add_details(detail_pages)
 
-    def load_details(self, detail_pages: DataFrame) -> None:
-        """Enrich from these pages from now on. They are stored in the order of URL buckets."""
-        offered = enrichments(detail_pages).withColumn("bucket", _url_bucket())
-        with self.offers.writing() as folder:
-            offered.repartition("bucket").sortWithinPartitions("bucket").write.parquet(folder)
+    def add_details(self, detail_pages: DataFrame) -> None:
+        """Enrich from these pages too from the next batch on. Only new captures are parsed."""
+        self.folder.detail_pages.add(detail_pages)
 
     def transform(self, search_pages: DataFrame) -> DataFrame:
+        """A row with a `card` for each new listing, and one with an `offer` for its URL."""
         cards = valid_cards(of_units(parse_pages(search_pages, *CARD_FIELDS), self.units))
         fields = (name for name in CARD_FIELDS if name not in LISTING)
-        card = F.min(F.struct("job_idx", "start_index", "card_pos", *fields)).alias("card")
-        return first_seen(cards, LISTING, card).select(*LISTING, "card.*")
+        card = F.struct("job_idx", "start_index", "card_pos", *fields).alias("card")
+        # Each card counts under its listing, and under its URL alone with a null search.
+        under_both = F.inline(F.array(F.struct(*SEARCH, card), F.lit(None)))
+        asking = cards.select("job_url", under_both, F.lit(True).alias("asks"))
+        offer = F.struct(*CAPTURE_ORDER, "page_description", "page_salary").alias("offer")
+        details = self.folder.detail_pages.table.read_stream().where(~F.col("failed"))
+        rows = asking.unionByName(details.select("job_url", offer), allowMissingColumns=True)
+
+        is_asked = F.max(F.when(F.col("asks"), F.col("_batch"))) == F.max("_batch")
+        is_wanted = F.when(F.min("card").isNotNull(), is_first_batch()).otherwise(is_asked)
+        return (
+            with_batch_time(rows)
+            .groupBy(*LISTING)
+            .agg(F.min("card"), F.max("offer"), is_wanted)
+            .toDF(*LISTING, "card", "offer", "is_wanted")
+            .where("is_wanted")
+        )
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        shards, label = self.folder.shards, f"{self.query_id()}-{batch_id}"
+        if not shards.commits.has(label):
+            cards = batch.where(F.isnotnull("card")).select(*LISTING, "card.*")
+            offered = batch.where(F.isnotnull("offer")).select("job_url", "offer.*")
+            append_records(shards, enrich(as_records(cards), offered), label=label)
 
-    def store(self, batch: DataFrame, label: str) -> None:
-        buckets = [bucket for (bucket,) in batch.select(_url_bucket()).distinct().collect()]
-        if buckets:
-            offers = self.spark.read.schema(_OFFERS).parquet(self.offers.published()[-1])
-            nearby = offers.where(f"bucket IN ({', '.join(map(str, buckets))})").drop("bucket")
-            offered = narrow_to(nearby, batch.select("job_url"))
-            append_listings(self.shards, batch, offered, label=label)
+    def compact(self) -> None:
+        """Fold the shards' many small appends into few files. The job may be running."""
+        compact_shards(self.folder)
 
     def read(self) -> DataFrame:
-        return stored_listings(self.shards)
+        return stored_listings(self.folder.shards)
 
 
 class RecentDedup(StreamJob):
@@ -116,11 +128,11 @@ class RecentDedup(StreamJob):
         cards = valid_cards(parse_pages(search_pages, "job_url"))
         return cards.select(*LISTING, "capture_id", "captured_at")
 
-    def store(self, batch: DataFrame, label: str) -> None:
+    def store(self, batch: DataFrame, batch_id: int) -> None:
         at = F.unix_micros("captured_at")
         with scratch_table(self.spark, first_per_key(batch, LISTING, CAPTURE_ORDER)) as firsts:
             periods = _periods_near(firsts, at, self.remember, self.remember)
-            nearby = self.table("sightings").where(F.col("period").isin(periods))
+            nearby = self.output.read("sightings", periods)
             passed = narrow_to(nearby, firsts.select(*LISTING)).select(
                 F.struct(*LISTING).alias("listing"), at.alias("passed_at")
             )
@@ -128,10 +140,10 @@ class RecentDedup(StreamJob):
             is_repeat = (F.struct(*LISTING) == F.col("listing")) & is_recent
             fresh = firsts.join(passed, is_repeat, "left_anti")
             period = F.floor(at / self.remember)
-            self.add_to_tables(label, sightings=fresh.withColumn("period", period))
+            self.output.add(batch_id, sightings=fresh.withColumn("period", period))
 
     def read(self) -> DataFrame:
-        return self.table("sightings").drop("period")
+        return self.output.read("sightings").drop("period")
 
 
 class DetailJoin(StreamJob):
@@ -158,12 +170,12 @@ class DetailJoin(StreamJob):
         )
         return listings.unionByName(details, allowMissingColumns=True)
 
-    def store(self, batch: DataFrame, label: str) -> None:
+    def store(self, batch: DataFrame, batch_id: int) -> None:
         length = microseconds(_ARRIVAL_PERIOD)
         periods = _periods_near(batch, F.col("at"), self.max_wait, length)
         if not periods:
             return
-        earlier = self.table("arrivals").where(F.col("period").isin(periods)).drop("period")
+        earlier = self.output.read("arrivals", periods).drop("period")
         nearby = narrow_to(earlier, batch.select("job_url")).withColumn("is_new", F.lit(False))
         rows = nearby.unionByName(batch.withColumn("is_new", F.lit(True)))
 
@@ -181,9 +193,9 @@ class DetailJoin(StreamJob):
             )
         )
         arrivals = batch.withColumn("period", F.floor(F.col("at") / length))
-        self.add_to_tables(label, arrivals=arrivals, matches=matches)
+        self.output.add(batch_id, arrivals=arrivals, matches=matches)
 
     def read(self) -> DataFrame:
         wait_ms = F.floor(F.col("wait") / 1000).alias("wait_ms")
-        matches = self.table("matches")
+        matches = self.output.read("matches")
         return matches.select("capture_id", "job_url", "detail_capture_id", wait_ms, "description")

@@ -10,7 +10,8 @@ from jobloom.operators.keyed import first_per_key
 from jobloom.operators.records import good_lines, parse_lines
 from jobloom.schemas import MARKET, RECORD, RECORD_FIELDS, TABLES
 from jobloom.sources.tables import empty_table
-from jobloom.streaming.base import StoredTable, StreamJob, first_seen
+from jobloom.streaming.base import StreamJob, first_seen, is_first_batch, with_batch_time
+from jobloom.streaming.output import FIRST_GENERATION, SEED_BATCH, StoredTable
 
 _GROUP = (*MARKET, "month_start")
 _COUNTS = (
@@ -34,9 +35,9 @@ class LiveMerge(StreamJob):
 
     def seed(self, postings: DataFrame) -> None:
         """Give a new live table its first rows. On one that was started, this does nothing."""
-        if not self.commits.published():
-            no_lines = self.set_aside().limit(0)
-            self.add_to_tables("", records=_marked(postings, is_new=False), set_aside=no_lines)
+        if self.output.head().batch_id < SEED_BATCH:
+            self.output.add(SEED_BATCH, records=_marked(postings, is_new=False))
+            self.output.advance(batch_id=SEED_BATCH)
 
     def transform(self, shard_lines: DataFrame) -> DataFrame:
         """A batch's lines, and one more row, with a null status, for each URL that is new."""
@@ -50,61 +51,70 @@ class LiveMerge(StreamJob):
         new_urls = first_seen(urls, ["job_url"], F.bool_and("is_new").alias("is_new"))
         return lines.unionByName(new_urls.where("is_new").drop("is_new"), allowMissingColumns=True)
 
-    def store(self, batch: DataFrame, label: str) -> None:
+    def store(self, batch: DataFrame, batch_id: int) -> None:
         new_urls = batch.where(F.col("line_status").isNull()).select("job_url")
         usable = batch.where(F.col("line_status").isNotNull() & F.col("reason").isNull())
         first = first_per_key(usable, ["job_url"], ["file_name", "line_no"])
         unusable = batch.dropna(subset="reason")
-        self.add_to_tables(
-            label,
+        self.output.add(
+            batch_id,
             records=_marked(first.join(new_urls, "job_url", "left_semi"), is_new=True),
             set_aside=unusable.select("file_name", "line_no", "line_text", "reason"),
         )
 
     def read(self) -> DataFrame:
-        return self.table("records")
+        return self.output.read("records")
 
     def set_aside(self) -> DataFrame:
         """The lines that could not be used, with the `reason`: 'bad_line' or 'no_url'."""
-        return self.table("set_aside")
+        return self.output.read("set_aside")
 
     def _seeded_urls(self) -> DataFrame:
         self.seed(empty_table(self.spark, RECORD))
         reader = self.spark.readStream.schema("job_url string")
-        seeded = reader.parquet(f"{self.commits.published()[0]}/table=records")
-        return seeded.withColumn("is_new", F.lit(False))
+        seeded = f"{self.output.folder}/{FIRST_GENERATION}/records/batch={SEED_BATCH}"
+        return reader.parquet(seeded).withColumn("is_new", F.lit(False))
+
+
+def _summed(gains: DataFrame) -> DataFrame:
+    """`records` is a running total already, while the other two are what one batch added."""
+    return gains.groupBy(*_GROUP).agg(
+        F.max("records").alias("records"),
+        F.sum("postings").alias("postings"),
+        F.sum("priced_postings").alias("priced_postings"),
+    )
 
 
 class MarketCounts(StreamJob):
     """Keeps exact counts of records and of distinct postings per country, category and month.
 
     Postings are told apart by an aggregation, which combines a promoted URL's many lines before
-    the shuffle, where `dropDuplicates` would send them all to one task.
+    the shuffle, where `dropDuplicates` would send them all to one task. A batch stores what each
+    group gained, and so never reads the earlier counts.
     """
 
     output_mode = "update"
-    tables = {"counts": StoredTable.keyed(_COUNTS, *_GROUP)}
+    tables = {"counts": StoredTable(_COUNTS, _summed)}
 
     def transform(self, shard_lines: DataFrame) -> DataFrame:
         # Each line counts under its posting, and under a null one that stands for its whole group.
         postings = F.explode(F.array(posting_key(), F.lit(None))).alias("posting")
         month = month_start(valid_date("posted_date")).alias("month_start")
-        # The same for a whole micro-batch, and again if that is replayed.
-        batch_time = F.current_timestamp().alias("batch")
-        first_priced = F.min(F.when(F.col("priced"), F.col("batch")))
+        first_priced = F.min(F.when(F.col("priced"), F.col("_batch")))
         return (
             good_lines(shard_lines)
             .dropna(subset="job_url")
-            .select(*MARKET, month, postings, is_priced().alias("priced"), batch_time)
+            .select(*MARKET, month, postings, is_priced().alias("priced"))
+            .transform(with_batch_time)
             .groupBy(*_GROUP, "posting")
             .agg(
                 F.count("*").alias("records"),
-                (F.min("batch") == F.max("batch")).alias("newly_seen"),
-                (first_priced == F.max("batch")).alias("newly_priced"),
+                is_first_batch().alias("newly_seen"),
+                (first_priced == F.max("_batch")).alias("newly_priced"),
             )
         )
 
-    def store(self, batch: DataFrame, label: str) -> None:
+    def store(self, batch: DataFrame, batch_id: int) -> None:
         def gain(flag: str) -> Column:
             return F.when(F.col("posting").isNotNull() & F.col(flag), 1).otherwise(0)
 
@@ -113,22 +123,11 @@ class MarketCounts(StreamJob):
             "records",
             gain("newly_seen").alias("postings"),
             gain("newly_priced").alias("priced_postings"),
-            F.lit(True).alias("changed"),
-        )
-        counts = (
-            news.unionByName(self.read(), allowMissingColumns=True)
-            .groupBy(*_GROUP)
-            .agg(
-                F.max("records").alias("records"),
-                F.sum("postings").alias("postings"),
-                F.sum("priced_postings").alias("priced_postings"),
-                F.bool_or("changed").alias("changed"),
-            )
         )
-        self.add_to_tables(label, counts=counts.where("changed").drop("changed"))
+        self.output.add(batch_id, counts=_summed(news))
 
     def read(self) -> DataFrame:
-        return self.table("counts")
+        return self.output.read("counts")
 
 
 def _marked(records: DataFrame, is_new: bool) -> DataFrame:

@@ -1,16 +1,32 @@
 """Ingest and refresh on hand-written pages. The damaged line is made up for the tests."""
 
+from dataclasses import replace
+
 import pytest
 
+from jobloom.operators import keyed
 from jobloom.operators.units import Selection
 from jobloom.plans.cursor_updates import reset_cursors, update_cursors
 from jobloom.plans.fleet import ingest_runs
-from jobloom.plans.ingest import Captures, ingest, stored_listings
+from jobloom.plans.ingest import Captures, ingest, search_progress, stored_listings
 from jobloom.plans.refresh import changes_since, refresh
 from jobloom.plans.repair import backfill_dataset, enrich_dataset
 from jobloom.sources import shards
 from jobloom.sources.cursor_store import CursorStore
-from tests.support.samples import UNIT, at, card, cards, detail, job, line, record, request, table
+from tests.support.files import unreadable
+from tests.support.samples import (
+    UNIT,
+    at,
+    card,
+    cards,
+    detail,
+    job,
+    line,
+    record,
+    request,
+    table,
+    write_table,
+)
 from tests.support.tables import assert_rows
 
 THREE_PAGES = [(0, cards("a", "b")), (2, cards("b", "c")), (4, cards("d"))]
@@ -85,6 +101,47 @@ def test_a_run_that_crashed_can_simply_be_repeated(spark, folder, monkeypatch, c
     assert offsets(folder) == {"dev1": 5}
 
 
+def test_a_second_run_reads_no_old_page_and_no_old_shard_line(spark, folder, tmp_path):
+    inbox, catalogue = tmp_path / "inbox", captures(spark, [])
+
+    def deliver(file, pages, details):
+        searched = [(n, "dev1", UNIT, start, html, at(minutes=n)) for n, start, html in pages]
+        for name, rows in {"search_pages": searched, "detail_pages": details}.items():
+            (inbox / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
+            write_table(inbox / f"{name}.parquet/{file}.parquet", name, rows)
+        return ingest(folder, replace(catalogue, tables_dir=str(inbox)))
+
+    tags = dict(zip(("country", "category", "keyword"), UNIT.split("|")))
+    (tmp_path / "shards").mkdir()
+    (tmp_path / "shards/jobs.dev1.jsonl").write_text(line("e", **tags))
+    early = [(7, *THREE_PAGES[0]), (8, 4, cards("d", "e")), (9, 30, None)]
+    first = deliver("early", early, [(1, "d", detail("Text"), at())])
+    assert (first.search_pages[1:], first.detail_pages.captures, first.rows_saved) == ((3, 1), 1, 2)
+
+    old_lines = [*tmp_path.glob("shards/*/file_format=*/*/part-*"), *tmp_path.glob("shards/jobs.*")]
+    with unreadable([*inbox.rglob("early.parquet"), *old_lines]):
+        second = deliver("late [1] 5%+", [(3, *THREE_PAGES[1])] * 2 + early[:1], [])
+        progress = search_progress(folder, second, catalogue.units()).collect()
+    assert progress == [("dev1", UNIT, 1, 2, 2, 1, 6)]
+    assert written(folder) == written(folder, "csv") == ["a", "b", "c", "d"]
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 1 << 20])
+def test_only_new_ids_of_a_table_are_parsed(spark, folder, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(keyed, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    pages = captures(spark, THREE_PAGES).search_pages
+    assert folder.search_pages.add(pages.where("capture_id != 1")).captures == 2
+    assert [row.capture_id for row in folder.search_pages.add(pages).pages.collect()] == [1]
+    assert folder.search_pages.read().count() == 3
+
+
+def test_the_keys_of_a_plain_shard_follow_its_file(folder, tmp_path):
+    (tmp_path / "shards").mkdir()
+    for urls in ("a", "bc"):
+        (tmp_path / "shards/jobs.dev1.jsonl").write_text("\n".join(map(line, urls)))
+        assert sorted(row.job_url for row in folder.shards.keys("dev1").collect()) == list(urls)
+
+
 def test_devices_that_share_a_shard_keep_their_own_records_and_cursors(spark, folder):
     folder.cursors.replace(table(spark, "saved_cursors", [("pc 1", UNIT, 99), ("pc/1", UNIT, 4)]))
     both = captures(spark, THREE_PAGES, devices=("pc 1", "pc/1"))

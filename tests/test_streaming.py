@@ -1,18 +1,23 @@
 """Streaming jobs, restarted for every batch. The damaged line is made up for the tests."""
 
-from contextlib import contextmanager
+import random
 from datetime import date
 
-import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from jobloom.operators.cursors import apply_cursor_events
 from jobloom.operators.units import known_units
-from jobloom.plans.merge import merge
+from jobloom.plans.merge import merge, merged_records
+from jobloom.sources import commits
+from jobloom.streaming import output
 from jobloom.streaming.base import read_arrivals
-from jobloom.streaming.devices import CaptureHealth, CursorState, DeviceSessions
+from jobloom.streaming.cursors import CursorState
+from jobloom.streaming.devices import CaptureHealth, DeviceSessions
 from jobloom.streaming.listings import DetailJoin, RecentDedup, StreamIngest
 from jobloom.streaming.shards import LiveMerge, MarketCounts
 from tests.support import samples
+from tests.support.files import stored_rows, unreadable
 from tests.support.plans import shuffled_rows
 from tests.support.samples import UNIT, at, card, cards, detail, line, pay, record, table
 from tests.support.tables import assert_rows
@@ -49,8 +54,8 @@ def crash_after_storing(job, deliver, monkeypatch, **arrivals):
     """Fail between a batch's output and Spark's note of it, so that the next run replays it."""
     store = job.store
 
-    def store_and_crash(batch, label):
-        store(batch, label)
+    def store_and_crash(batch, batch_id):
+        store(batch, batch_id)
         raise InterruptedError("crash")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="crash"):
@@ -58,22 +63,6 @@ def crash_after_storing(job, deliver, monkeypatch, **arrivals):
         deliver(job, **arrivals)
 
 
-@contextmanager
-def unreadable(files):
-    """Spoil some stored files for a while, so that a batch which reads them fails."""
-    contents = {path: path.read_bytes() for path in files}
-    assert contents
-    for path, content in contents.items():
-        path.write_bytes(bytes(len(content)))
-    yield
-    for path, content in contents.items():
-        path.write_bytes(content)
-
-
-def stored_rows(folder):
-    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet"))
-
-
 def tool_units(spark):
     return known_units(
         table(spark, "taxonomy", [(0, "Tools", None, [samples.job("Tool Maker")])]),
@@ -189,7 +178,7 @@ def test_compacting_changes_no_result_and_frees_the_earlier_commits(spark, tmp_p
     job.compact()
     deliver(job, shard_lines=lines(2, line("a"), line("b"), line("c")))
     assert_rows(job.read().select("job_url", "is_new"), [("a", False), ("b", True), ("c", True)])
-    assert len({file.partition("/table=")[0] for file in job.read().inputFiles()}) == 2
+    assert len({file.rpartition("/")[0] for file in job.read().inputFiles()}) == 2
 
 
 def test_market_counts_survive_a_replayed_batch(spark, tmp_path, deliver, monkeypatch):
@@ -272,8 +261,123 @@ def test_a_batch_neither_reads_nor_rewrites_earlier_sessions(spark, tmp_path, de
 def test_a_batch_neither_reads_nor_rewrites_the_cursor_table(spark, folder, tmp_path, deliver):
     folder.cursors.replace(table(spark, "saved_cursors", [("d", str(n), n) for n in range(200)]))
     job = CursorState(folder)
+    deliver(job, cursor_events=[])
     with unreadable(tmp_path.glob("cursors/**/*.parquet")):
         deliver(job, cursor_events=[(1, "d", "7", "reset")])
     assert (stored_rows(tmp_path / "cursors"), job.read().count()) == (201, 199)
     job.compact()
     assert job.read().count() == 199
+
+
+def test_a_batch_stores_changed_cursors_and_tombstones_but_no_events(
+    spark, folder, tmp_path, deliver
+):
+    def changes(batch_id):
+        (path,) = tmp_path.glob(f"cursors/changes/*/batch={batch_id}")
+        return spark.read.parquet(str(path)).where("unit_id IS NOT NULL")
+
+    folder.cursors.replace(table(spark, "saved_cursors", [("d", "a", 1), ("e", "a", 2)]))
+    job, large = CursorState(folder), 2**62 + 1
+    polls = [(seq, "d", "b", "set", large + seq) for seq in range(3001)]
+    query = deliver(job, cursor_events=polls)
+    assert changes(0).collect() == [("d", "b", large + 3000, 3000, False)]
+    assert shuffled_rows(spark, str(query.runId)) < 10
+    deliver(job, cursor_events=[polls[5], (4000, "d", None, "reset"), (4001, "d", "c", "set", 7)])
+    tombstones = [("d", unit, None, None, True) for unit in "ab"]
+    assert_rows(changes(1), [*tombstones, ("d", "c", 7, 4001, False)])
+
+
+def test_streamed_cursors_equal_a_fold_across_a_crash_and_a_replaced_table(
+    spark, folder, deliver, monkeypatch
+):
+    rng = random.Random(1)
+    kinds = [(unit, "set") for unit in "abcdefgh" * 3] + [(unit, "reset") for unit in (None, "a")]
+    events = [(seq, rng.choice("xyz"), *rng.choice(kinds), seq) for seq in range(200)]
+    rng.shuffle(events)
+    job = CursorState(folder)
+    deliver(job, cursor_events=events[:70])
+    crash_after_storing(job, deliver, monkeypatch, cursor_events=events[70:140])
+
+    moved = F.when(F.isnotnull("next_start"), 999)
+    folder.cursors.replace(folder.cursors.state().withColumn("next_start", moved))
+    rest = table(spark, "cursor_events", events[120:])
+    expected = apply_cursor_events(folder.cursors.state(), rest).dropna().collect()
+    deliver(job, cursor_events=events[120:])
+    assert {row.next_start == 999 for row in expected} == {True, False}
+    assert_rows(job.read(), expected)
+
+
+def test_a_batch_looks_descriptions_up_by_key(spark, folder, tmp_path, deliver):
+    stored = [(n, f"u{n}", detail(f"Text {n}"), at()) for n in range(2000)]
+    job = StreamIngest(folder, table(spark, "detail_pages", stored), tool_units(spark))
+    deliver(job, search_pages=[])
+    with unreadable(tmp_path.glob("parsed/**/*.parquet")):
+        query = deliver(job, search_pages=[page(1, cards("u7", "u8", "unfetched"))])
+    (state,) = query.lastProgress["stateOperators"]
+    assert (state["numRowsUpdated"], state["numRowsTotal"]) == (6, 2004)
+
+    later = [(5000, "u7", detail("Newer"), at(days=1)), (5001, "u8", detail("Older"), at(days=-1))]
+    job.add_details(table(spark, "detail_pages", [*later, (5002, "u8", None, at(days=2))]))
+    deliver(job, search_pages=[page(2, cards("u7", "u8"), device="dev2")])
+    assert_rows(
+        job.read().select("device_id", "description"),
+        [("dev1", text) for text in ("Text 7", "Text 8", None)]
+        + [("dev2", "Newer"), ("dev2", "Text 8")],
+    )
+
+
+def test_a_streamed_ingest_merges_alike_after_compaction_and_carries_on(
+    spark, folder, deliver, monkeypatch
+):
+    job = StreamIngest(folder, table(spark, "detail_pages", []), tool_units(spark))
+    deliver(job, search_pages=[page(1, card("a", title="first"), device="pc 1")])
+    repeat = [page(2, card("a", title="second") + card("b"), device="pc/1")]
+    crash_after_storing(job, deliver, monkeypatch, search_pages=repeat)
+    before = merged_records(folder).collect()
+    job.compact()
+    assert len(job.read().inputFiles()) == 1
+    assert_rows(merged_records(folder), before)
+    deliver(job, search_pages=[page(3, cards("a", "c"), device="pc 1")])
+    assert sorted(row.job_url for row in job.read().collect()) == ["a", "a", "b", "c"]
+
+
+@pytest.mark.parametrize("kind", [CaptureHealth, MarketCounts, RecentDedup, DetailJoin])
+def test_compaction_keeps_the_result_of_every_other_job(spark, tmp_path, deliver, kind):
+    job = kind(spark, tmp_path)
+    for n in (1, 2):
+        arrivals = {"search_pages": [page(n, cards("a", f"u{n}"), minutes=n)]}
+        if kind is DetailJoin:
+            arrivals["detail_pages"] = [(n, "a", detail(f"Text {n}"), at(minutes=9 - n))]
+        if kind is MarketCounts:
+            arrivals = {"shard_lines": lines(2 * n, line("a"), line(f"u{n}"))}
+        deliver(job, **arrivals)
+    before = job.read().collect()
+    job.compact()
+    assert before and len({file.rpartition("/")[0] for file in job.read().inputFiles()}) == 1
+    assert_rows(job.read(), before)
+
+
+def test_state_lives_in_rocksdb_and_a_batch_lists_no_earlier_output(
+    spark, folder, tmp_path, deliver, monkeypatch
+):
+    merging = LiveMerge(spark, tmp_path / "live")
+    ingest = StreamIngest(folder, table(spark, "detail_pages", []), tool_units(spark))
+    deliver(merging, shard_lines=lines(1, line("a")))
+    deliver(ingest, search_pages=[page(1, cards("a"))])
+    with monkeypatch.context() as patch:
+        for module in (commits, output):
+            patch.setattr(module, "matching_paths", None)
+        patch.setattr(output.StreamOutput, "read", None)
+        deliver(merging, shard_lines=lines(2, line("a"), line("b")))
+        deliver(ingest, search_pages=[page(2, cards("a", "b"))])
+    assert merging.read().count() == ingest.read().count() == 2
+    for path in ("live", "streams/ingest"):
+        suffixes = {file.suffix for file in (tmp_path / path / "progress/state").rglob("[0-9]*.*")}
+        assert ".changelog" in suffixes and ".delta" not in suffixes
+
+
+def test_output_is_not_added_to_without_the_progress_that_made_it(spark, tmp_path, deliver):
+    job = RecentDedup(spark, tmp_path)
+    job.output.advance(batch_id=5, query_id="another query")
+    with pytest.raises(Exception, match="lost the progress"):
+        deliver(job, search_pages=[page(1, cards("a"))])
