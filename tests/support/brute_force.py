@@ -1,6 +1,7 @@
 """The expected rows of the queries that have no SQL form, each worked out with plain loops."""
 
 import math
+import unicodedata
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 from functools import cache
@@ -210,6 +211,53 @@ def run_counts(tables):
         yield device, *captured, len(used), len(valid), invalid, *saved
 
 
+def checkpoint_handback(tables):
+    saved = saved_offsets(tables)
+    offsets = dict(saved)
+    for event in sorted(tables["cursor_events"], key=lambda event: event.seq):
+        if event.kind == "reset":
+            gone = (s for s in offsets if s[0] == event.device_id and event.unit_id in (None, s[1]))
+            for search in list(gone):
+                del offsets[search]
+        elif event.kind == "set" and None not in (event.unit_id, event.next_start):
+            offsets[search_of(event)] = event.next_start
+    offsets |= {s: end for s, (pages, end) in known_walks(tables, offsets).items() if pages}
+    for (device, unit), offset in offsets.items():
+        is_odd = any(unicodedata.category(c) == "Cc" for c in device) or len(device.encode()) > 200
+        is_safe = not is_odd and {"", ".", ".."}.isdisjoint(device.split("/"))
+        path = f"checkpoints/{device}.json" if is_safe else None
+        yield device, unit, path, saved.get((device, unit)), offset
+
+
+def posting_search(tables):
+    def words(*texts):
+        return [word for text in texts for word in (word_key(text) or "").split()]
+
+    texts = [(p, Counter(words(p.job_title, p.description))) for p in tables["job_postings"]]
+    holders = Counter(word for _, uses in texts for word in uses)
+    mean_length = sum(uses.total() for _, uses in texts) / len(texts)
+    names = sorted((row.country for row in tables["countries"]), reverse=True)
+    spelling = {name.lower(): name for name in names}
+    by_country = grouped(texts, lambda text: spelling.get((text[0].country or "").strip().lower()))
+    jobs = ((c.name, job) for c in tables["taxonomy"] for job in c.jobs or () if job)
+    entries = grouped(jobs, lambda entry: (entry[0], entry[1]["name"]))
+
+    def score(uses, terms):
+        damping = 1.2 * (0.25 + 0.75 * uses.total() / mean_length)
+        rarity = (math.log((len(texts) + 1) / (holders[term] + 0.5)) for term in terms)
+        return sum(r * 2.2 * uses[term] / (uses[term] + damping) for r, term in zip(rarity, terms))
+
+    for unit in known_units(tables):
+        country, category, keyword = tags = tuple(unit.split("|"))
+        aliases = (a for _, j in entries[category, keyword] for a in j["alternative_names"] or ())
+        terms = set(words(keyword, *aliases))
+        held = ((p, uses, terms & uses.keys()) for p, uses in by_country[country])
+        found = [(score(uses, shared), p) for p, uses, shared in held if shared]
+        found.sort(key=lambda match: (-round(match[0], 6), match[1].job_url))
+        for rank, (value, p) in enumerate(found[:25], 1):
+            yield unit, p.job_url, rank, value, len(found), flat_record(p)[:3] == tags
+
+
 def ingest_run(tables):
     for search, records in records_by_search(tables, saved_offsets(tables)).items():
         yield from ((shard_of(search[0]), *search, *record) for record in records)
