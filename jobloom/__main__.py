@@ -8,11 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from jobloom.analytics.market import market_stats
+from jobloom.analytics.search import search_postings
 from jobloom.analytics.vacancies import study_market
 from jobloom.catalog import table_queries
 from jobloom.operators.units import Selection
+from jobloom.plans.compaction import FILE_BYTES, compact_shards
 from jobloom.plans.cursor_updates import reset_cursors
 from jobloom.plans.fleet import ingest_runs
+from jobloom.plans.handback import hand_back
 from jobloom.plans.ingest import Captures, ingest
 from jobloom.plans.merge import merge
 from jobloom.plans.refresh import refresh
@@ -56,6 +59,8 @@ def _ingest(options: argparse.Namespace) -> None:
             override_checkpoint=options.override_checkpoint,
             max_pages=options.max_pages,
         )
+    if options.hand_back:
+        hand_back(folder)
     if options.merge:
         merge(folder)
 
@@ -65,6 +70,24 @@ def _merge(options: argparse.Namespace) -> None:
     merge(_data_folder(options), options.out_jsonl, options.out_csv, options.ignore_tracking)
 
 
+def _compact(options: argparse.Namespace) -> None:
+    """Fold each shard's many small appends into few files, keeping every record and its order."""
+    compact_shards(_data_folder(options), options.file_mb << 20)
+
+
+def _handback(options: argparse.Namespace) -> None:
+    """Write the stored cursors to the checkpoint files that the collectors resume from."""
+    hand_back(_data_folder(options))
+
+
+def _search(options: argparse.Namespace) -> None:
+    """Rank the postings of the canonical dataset in one country by some keywords."""
+    folder = _data_folder(options)
+    tables = folder.canonical.read(), read_table(folder.spark, options.tables, "countries")
+    found = search_postings(*tables, " ".join(options.keywords), options.country, options.results)
+    _deliver(found, options.output, options.results)
+
+
 def _refresh(options: argparse.Namespace) -> None:
     """Merge, and update every row from later captures, in one new version."""
     folder = _data_folder(options)
@@ -114,11 +137,11 @@ def _data_folder(options: argparse.Namespace) -> DataFolder:
     return DataFolder(build_session(), options.data_dir, options.report_dir)
 
 
-def _deliver(rows: DataFrame, output: str | None) -> None:
+def _deliver(rows: DataFrame, output: str | None, shown: int = 20) -> None:
     if output:
         rows.write.parquet(output)
     else:
-        rows.show(truncate=40)
+        rows.show(shown, truncate=40)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -155,15 +178,25 @@ def _parser() -> argparse.ArgumentParser:
     flag("--device-id", help="only this device's pages and cursors; slice N implies devN")
     flag("--override-checkpoint", action="store_true", help="start from the first pages again")
     flag("--max-pages", type=int, help="leave each search's further pages to the next run")
+    flag("--hand-back", action="store_true", help="update the collectors' checkpoints afterwards")
     flag("--merge", action="store_true", help="merge the shards afterwards")
 
     flag = command(_merge, "--data-dir", "--report-dir", "--out-jsonl", "--out-csv")
     flag("--ignore-tracking", action="store_true", help="compare URLs without query and fragment")
 
+    flag = command(_compact, "--data-dir", "--report-dir")
+    flag("--file-mb", type=int, default=FILE_BYTES >> 20, help="the size of file to aim for")
+
+    flag = command(_search, "--tables", "--data-dir", "--output")
+    flag("keywords", nargs="+", metavar="WORD")
+    flag("--country", required=True)
+    flag("--results", type=int, default=25)
+
     flag = command(_reset, "--data-dir")
     flag("--device-id", required=True)
     flag("--unit-id", metavar="COUNTRY|CATEGORY|KEYWORD")
 
+    command(_handback, "--data-dir", "--report-dir")
     command(_refresh, "--tables", "--data-dir", "--report-dir", "--out-jsonl", "--out-csv")
     command(_repair, "--data-dir", "--into", "--report-dir")
     command(_study, "--tables", "--data-dir", "--into", "--copy")

@@ -26,8 +26,15 @@ def test_from_pages_to_statistics(spark, folder, tmp_path):
     )
     data = f"--data-dir={tmp_path}"
 
-    main(["ingest", data, f"--tables={tmp_path}", f"--categories-file={tmp_path}/roles.json"])
+    tables = f"--tables={tmp_path}"
+    main(["ingest", data, tables, f"--categories-file={tmp_path}/roles.json", "--hand-back"])
+    assert json.loads((tmp_path / "checkpoints/dev1.json").read_text()) == {UNIT: 2}
+    main(["compact", data])
     main(["merge", data])
+    wanted = ["TOOL", "shed", "--country= germany", "--results=1", f"--output={tmp_path}/found"]
+    main(["search", data, tables, *wanted])
+    found = spark.read.parquet(f"{tmp_path}/found").select("result_rank", "job_url", "matches")
+    assert found.collect() == [(1, "a", 2)]
     for copy in ("jsonl", "csv"):
         main(["stats", data, f"--copy={copy}", f"--output={tmp_path}/{copy}_stats"])
         stats = spark.read.parquet(f"{tmp_path}/{copy}_stats").collect()
@@ -36,6 +43,8 @@ def test_from_pages_to_statistics(spark, folder, tmp_path):
     assert folder.cursors.read().count() == 1
     main(["reset", data, "--device-id=dev1"])
     assert folder.cursors.read().isEmpty()
+    main(["handback", data])
+    assert json.loads((tmp_path / "checkpoints/dev1.json").read_text()) == {}
 
 
 def test_a_fleet_is_ingested_repaired_refreshed_and_studied(spark, odd_tables, tmp_path):
