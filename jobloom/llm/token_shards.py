@@ -162,10 +162,13 @@ def _in_given_order(docs: DataFrame) -> DataFrame:
     try:
         file = docs.metadataColumn("_metadata")
         # Shorter paths go first, because part numbers outgrow their padding.
-        place = F.length(file["file_path"]), file["file_path"], file["file_block_start"]
-        return docs.select(F.format_string("%06d%s%020d", *place).alias("part"), id_of(), text_of())
+        split = F.length(file["file_path"]), file["file_path"], file["file_block_start"]
+        part = F.format_string("%06d%s%020d%s", *split, _partition()).alias("part")
+        texts = docs.select(part, id_of(), text_of())
     except AnalysisException:
         return docs.select(_partition().alias("part"), id_of(), text_of())
+    # Rows that were moved after the scan must still form parts that are in one piece.
+    return texts.sortWithinPartitions("part", F.monotonically_increasing_id())
 
 
 def _partition() -> Column:

@@ -2,6 +2,7 @@
 
 import zlib
 from collections import Counter
+from itertools import accumulate
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -70,6 +71,10 @@ def test_tokens_follow_the_part_files_whatever_their_sizes(spark, tmp_path):
     encoded = corpus_pipeline.encode(spark, spark.read.parquet(str(tmp_path)), "unused")
     assert [row.doc_id for row in encoded.orderBy("start").collect()] == [9, 7, 8, 1, 5, 0]
 
+    moved = spark.read.parquet(str(tmp_path)).repartition(2)
+    rows = corpus_pipeline.encode(spark, moved, "unused").orderBy("start").collect()
+    assert [row.start for row in rows] == [0, *accumulate(row.n_tokens for row in rows[:-1])]
+
 
 def test_empty_tables(spark, tmp_path):
     folder = write_tables(tmp_path, documents=[], labels=[], benchmark=[])
