@@ -41,7 +41,7 @@ def repair_lines(shard_lines: DataFrame, output: DataFolder) -> DataFrame:
 
     Returns every line's verdict, and for a kept one its `new_line_no`.
     """
-    if output.shards.commits.published():
+    if output.shards.folders("jsonl"):
         raise ValueError(f"{output.path} already holds shards; repair into a new folder.")
     judged = materialize(judge_lines(shard_lines))
     kept, bad = (judged.where(F.col("verdict") == name) for name in ("kept", "quarantined"))

@@ -64,9 +64,9 @@ class CheckpointFiles:
         device without cursors is left an empty object. A device's `problem` is 'unsafe_id', or
         'path_taken' if one device's file would be another's folder.
         """
-        cursors = cursors.select("device_id", "unit_id", "next_start")
+        cursors = cursors.select("device_id", "unit_id", "next_start").distinct()
         is_safe = checkpoint_name().isNotNull()
-        wanted, found = cursors.where(is_safe), self.read().where(is_safe)
+        wanted, found = cursors.where(is_safe), self.read().where(is_safe).distinct()
         differing = wanted.union(found).groupBy(*wanted.columns).count().where("count != 2")
         changed = materialize(differing.select("device_id", _draft_name()).distinct())
 

@@ -34,7 +34,8 @@ class Commits:
         """The folders of complete commits, oldest first; only those named later than `after`."""
         names = map(name_of, matching_paths(self.spark, f"{self.root}/commit=*"))
         folders = (f"{self.root}/{name}" for name in names if name > after)
-        return [folder for folder in folders if exists(self.spark, f"{folder}/{_MARKER}")]
+        # Earlier versions put a stream's label in the marker's name.
+        return [each for each in folders if matching_paths(self.spark, f"{each}/{_MARKER}*")]
 
     def latest(self) -> str | None:
         """The folder of the last complete commit, if there is one."""

@@ -18,6 +18,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "FATAL",
         # Not UTC, so that a result which depends on the session's time zone shows up.
