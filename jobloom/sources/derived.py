@@ -63,11 +63,15 @@ class DerivedTable:
             rows.write.parquet(f"{commit}/rows")
             ledger = pa.Table.from_pylist([file._asdict() for file in files], _LEDGER)
             write_rows(self.spark.createDataFrame(ledger).coalesce(1), f"{commit}/files", "jsonl")
-        return self._read([commit])
+        return self.read([f"{commit}/rows"])
 
-    def read(self) -> DataFrame:
-        """All rows so far."""
-        return self._read(self.commits.published())
+    def read(self, paths: Sequence[str] | None = None) -> DataFrame:
+        """All rows so far, or those in some of the table's own files."""
+        if paths is None:
+            paths = [f"{commit}/rows" for commit in self.commits.published()]
+        if not paths:
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def read_stream(self) -> DataFrame:
         """All rows so far and to come. Those of a write that failed and was repeated come twice."""
@@ -75,8 +79,3 @@ class DerivedTable:
         file_system.mkdirs(root)
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(self.commits.root, pathGlobFilter="*.parquet")
-
-    def _read(self, commits: Sequence[str]) -> DataFrame:
-        if not commits:
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(f"{each}/rows" for each in commits))

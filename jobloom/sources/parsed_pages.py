@@ -19,7 +19,8 @@ from jobloom.operators.keyed import broadcast_if_small, fits_broadcast, narrow_t
 from jobloom.operators.listings import parse_pages
 from jobloom.schemas import SALARY, SEARCH
 from jobloom.sources.derived import DerivedTable, SourceFile, paths_of
-from jobloom.sources.storage import materialize
+from jobloom.sources.formats import file_path
+from jobloom.sources.storage import literal_path, materialize
 from jobloom.sources.tables import empty_table, read_files, table_path
 
 _CAPTURE = "capture_id bigint, captured_at timestamp, failed boolean"
@@ -75,6 +76,19 @@ class ParsedPages:
         """All parsed captures."""
         return self.table.read()
 
+    def fetch(self, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The captures that `pick` keeps of all, and perhaps some others.
+
+        `pick` looks at a few narrow columns, and passes on `capture_id` and `file`. Cards and
+        descriptions are then read only from those files, which leaves out most earlier deliveries.
+        """
+        if len(self.table.commits.published()) < 2:
+            return self.read()
+        located = self.read().withColumn("file", file_path())
+        wanted = materialize(pick(located).select("capture_id", "file"))
+        files = [literal_path(row.file) for row in wanted.select("file").distinct().collect()]
+        return narrow_to(self.table.read(files), wanted.select("capture_id"))
+
     def _unparsed(self, pages: DataFrame) -> DataFrame:
         """Ids are compared on their own. HTML only moves if both new and known ones are many."""
         if not self.table.commits.latest():

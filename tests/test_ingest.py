@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 
 from jobloom.operators import keyed
+from jobloom.operators.paging import waiting_pages
 from jobloom.operators.units import Selection
 from jobloom.plans.cursor_updates import reset_cursors, update_cursors
 from jobloom.plans.fleet import ingest_runs
@@ -14,6 +15,7 @@ from jobloom.plans.repair import backfill_dataset, enrich_dataset
 from jobloom.sources import shards
 from jobloom.sources.cursor_store import CursorStore
 from tests.support.files import unreadable
+from tests.support.plans import plan_of, settings
 from tests.support.samples import (
     UNIT,
     at,
@@ -126,6 +128,19 @@ def test_a_second_run_reads_no_old_page_and_no_old_shard_line(spark, folder, tmp
     assert written(folder) == written(folder, "csv") == ["a", "b", "c", "d"]
 
 
+def test_the_cards_of_finished_and_stuck_searches_are_not_read_again(spark, folder):
+    pages = captures(spark, [*THREE_PAGES, (5, "")], devices=("done", "stuck", "new")).search_pages
+    folder.search_pages.add(pages.where("device_id != 'new'"))
+    latest = folder.search_pages.add(pages).pages
+    cursors = table(spark, "saved_cursors", [("done", UNIT, 5), ("stuck", UNIT, 1)])
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        picked = waiting_pages(folder.search_pages.read(), cursors).select("capture_id")
+        assert "job_title" not in plan_of(picked)
+    fetched = folder.search_pages.fetch(lambda parsed: waiting_pages(parsed, cursors))
+    opened = {file for file in fetched.inputFiles() if "/parsed/" in file}
+    assert fetched.count() == 4 and opened <= set(latest.inputFiles())
+
+
 @pytest.mark.parametrize("broadcast_limit", [0, 1 << 20])
 def test_only_new_ids_of_a_table_are_parsed(spark, folder, monkeypatch, broadcast_limit):
     monkeypatch.setattr(keyed, "BROADCAST_LIMIT_BYTES", broadcast_limit)
