@@ -96,18 +96,20 @@ def read_page(html: str) -> Page:
     """Read any string, however broken: elements left open end with their parent or the page."""
     parts = _MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}"))
     page = _read(parts, forms=_SUSPECT)
-    if not any(page.articles[block.place] or block.tag == "h1" for block in page.blocks):
-        # Some sites wrap the whole page in a form. It then holds a heading and most of the text.
+    has_article = {"h1", "p"} <= {block.tag for block in page.blocks}
+    if not has_article and not any(page.articles[block.place] for block in page.blocks):
+        # Some sites wrap the whole page in a form. It then holds the article and most of the text.
         wrapped = _read(parts, forms=_SHOWN) if "<form" in html.lower() else page
-        (size, headings), (full_size, all_headings) = _extent(page), _extent(wrapped)
-        if full_size > 2 * size and all_headings > headings:
+        (size, signs), (full_size, all_signs) = _extent(page), _extent(wrapped)
+        if full_size > 2 * size and all_signs > signs:
             return wrapped
     return page
 
 
 def _extent(page: Page) -> tuple[int, int]:
-    headings = sum(block.tag in ("h1", "h2", "h3") for block in page.blocks)
-    return sum(len(block.text) for block in page.blocks if not block.is_link), headings
+    """The length of a page's text, and its signs of an article: headings and declared blocks."""
+    signs = (b.tag in ("h1", "h2", "h3") or page.articles[b.place] > 0 for b in page.blocks)
+    return sum(len(block.text) for block in page.blocks if not block.is_link), sum(signs)
 
 
 def _read(parts: list[str], forms: int) -> Page:

@@ -75,12 +75,14 @@ def assert_extracts(spark, pages, rules=None):
         ("<b><div>a</b>b</div>c</div></p>", ["ab", "c"]),
         ("<p>a<span hidden>x</span><svg/>b<button>x</button>", ["ab"]),
         ("<ul><li class=menu>x<li>a</ul><p class=ad>x<p>b", ["a", "b"]),
+        ("<h1>Site</h1><form><article>In a wide form</article></form>", ["Site", "In a wide form"]),
+        ("<h1>A</h1><p>b<form><h3>Write to us</h3><p>We read every letter</form>", ["A", "b"]),
         ("a<script>never closed", ["a"]),
         ("a <div class='cut", ["a"]),
         (f"a&#{'9' * 5000};", ["a\N{REPLACEMENT CHARACTER}"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
     ],
-    ids=range(10),
+    ids=range(12),
 )
 def test_blocks_of_odd_markup(markup, blocks):
     assert [block.text for block in read_page(markup).blocks] == blocks
