@@ -1,6 +1,6 @@
 """Text classifiers for a posting's category, its seniority and the hype in its title."""
 
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +10,7 @@ from jobloom.analytics.facets import EXPERIENCE_CODES
 from jobloom.analytics.titles import count_titles, with_title_key
 from jobloom.models.features import assign_split, marked, vectorize, with_pairs, word_terms
 from jobloom.operators.details import current_details
-from jobloom.sources.storage import checkpoint
+from jobloom.sources.storage import checkpoint, new_scratch_folder
 from jobloom.sources.tables import read_table, read_tables
 
 
@@ -75,7 +75,12 @@ def score_hype(title_labels: DataFrame, postings: DataFrame) -> DataFrame:
     score = F.lit(0.5)
     if not train.isEmpty():
         model = LogisticRegression(regParam=0.001, standardization=False, maxIter=20).fit(train)
-        titles, score = model.transform(titles), vector_to_array(F.col("probability"))[1]
+        # A fitted model's training summary holds the session, which Spark 4.1 can't send to tasks
+        # once any rows were observed in it. A stored model has no summary.
+        path = f"{new_scratch_folder(titles.sparkSession, 'model')}/hype"
+        model.save(path)
+        titles = LogisticRegressionModel.load(path).transform(titles)
+        score = vector_to_array(F.col("probability"))[1]
     return titles.select("title_key", "postings", "label", "split", score.alias("hype_score"))
 
 

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from jobloom.models import classifiers, forecast, salary, segments, topics
+from jobloom.operators.counting import Tally
 from tests.support.brute_force import current_details, flat_record, skills_by_url
 from tests.support.plain import grouped, posting_key, valid_date, word_key
 from tests.support.samples import pay, record, table
@@ -74,7 +75,8 @@ def test_hype_ranking(spark, large_tables):
     assert np.mean([(a > b) + (a == b) / 2 for a in hype for b in plain]) >= 0.85
 
 
-def test_hype_labels_are_majorities(spark, odd_tables):
+def test_hype_labels_are_majorities_in_a_session_that_has_observed_rows(spark, odd_tables):
+    Tally().watch(spark.range(1)).collect()
     postings = Counter(word_key(posting.job_title) for posting in odd_tables["job_postings"])
     rated, expected = grouped(odd_tables["title_labels"], lambda row: word_key(row.job_title)), []
     for key in {*postings, *rated} - {None}:
