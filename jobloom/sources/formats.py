@@ -62,17 +62,12 @@ def read_rows(
     return rows.withColumns({f.name: F.from_json(f.name, f.dataType) for f in nested})
 
 
-def read_lines(
-    spark: SparkSession, paths: Sequence[str], source: Column, only: Column | None = None
-) -> DataFrame:
-    """Each `line_text` of the files under some paths, with its `source`'s name and its position.
-
-    With `only`, the files of any other source are not opened.
-    """
+def read_lines(spark: SparkSession, paths: Sequence[str], source: Column) -> DataFrame:
+    """Each `line_text` of the files under some paths, with its `source`'s name and its position."""
     if not paths:
         return empty_table(spark, f"source string, line_text string, {FILE_POSITION}")
     scan = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
-    return with_file_position(scan if only is None else scan.where(source == only)).select(
+    return with_file_position(scan).select(
         source.alias("source"), F.col("value").alias("line_text"), "_block", "_row"
     )
 

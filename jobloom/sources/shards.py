@@ -3,7 +3,7 @@
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.functions.keys import shard_file_name, shard_id, shard_of_file, unit_id
@@ -99,26 +99,24 @@ class Shards:
         others = (rows[name] for name in rows.columns if name != "shard_id")
         return rows.select(shard.alias("shard_id"), *others)
 
-    def lines(self, device_id: str | None = None) -> DataFrame:
-        """Every raw JSON line, with its shard's file name as `source` and its position there.
-
-        With a `device_id`, only that device's shard is read.
-        """
-        only = _source_of(device_id)
-        plain = read_lines(self.spark, self._plain_files(), file_name(), only)
-        appended = read_lines(self.spark, self.folders("jsonl"), folder_value(), only)
-        return plain.unionByName(appended)
+    def lines(self) -> DataFrame:
+        """Every raw JSON line, with its shard's file name as `source` and its position there."""
+        plain = read_lines(self.spark, self._plain_files(), file_name())
+        return plain.unionByName(read_lines(self.spark, self.folders("jsonl"), folder_value()))
 
     def keys(self, device_id: str | None = None) -> DataFrame:
         """(`source`, `unit_id`, `job_url`, `writer`) of the good lines, without reading the lines.
 
         `writer` is the device that a line names, if any. Lines that came without keys, such as a
-        collector's own, are read once to find them, and again only if their file changes.
+        collector's own, are read once to find them, and again only if their file changes. With a
+        `device_id`, only that device's shard counts.
         """
         keys = self.appended_keys(self.contents()[1])
         if plain_files := self._plain_files():
             keys = keys.unionByName(self._find_keys(plain_files))
-        return keys if device_id is None else keys.where(F.col("source") == _source_of(device_id))
+        if device_id is None:
+            return keys
+        return keys.where(F.col("source") == shard_file_name(shard_id(F.lit(device_id))))
 
     def appended_keys(self, parts: Sequence[str]) -> DataFrame:
         """The `keys` of the `contents`. A compaction's also cover the folders that it left."""
@@ -156,7 +154,9 @@ class Shards:
 
     def _find_keys(self, paths: Sequence[str]) -> DataFrame:
         if files := self._found_keys.unread(paths):
-            scan = self.spark.read.text(paths_of(files), lineSep="\n", recursiveFileLookup=True)
+            # Like a bad line, one that can't be read holds no key.
+            reader = self.spark.read.options(ignoreCorruptFiles=True, recursiveFileLookup=True)
+            scan = reader.text(paths_of(files), lineSep="\n")
             source = F.when(file_name().startswith("part-"), folder_value()).otherwise(file_name())
             writer = F.get_json_object("value", "$.device_id")
             lines = scan.select(
@@ -180,7 +180,3 @@ def write_keys(keys: DataFrame, commit: str) -> None:
 
 def _keys_of(records: DataFrame, *others: str) -> DataFrame:
     return records.select(*others, "source", unit_id().alias("unit_id"), "job_url", "writer")
-
-
-def _source_of(device_id: str | None) -> Column | None:
-    return None if device_id is None else shard_file_name(shard_id(F.lit(device_id)))
