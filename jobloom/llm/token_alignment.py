@@ -36,7 +36,7 @@ _ID_BITS = 20
 _ID_MASK = (1 << _ID_BITS) - 1
 _PAIR_MASK = (1 << 2 * _ID_BITS) - 1
 
-_TEXT_BYTES = 3 * 1024 * 1024
+_TEXT_BYTES = 2 * 1024 * 1024
 _PACKED_BYTES = 512 * 1024
 _LINKS_AT_ONCE = 1 << 20
 _HELD_PAIRS = 1 << 21

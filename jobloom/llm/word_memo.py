@@ -18,7 +18,7 @@ class WordMemo:
     `encode_words` is given only the words that are new. All are forgotten at `limit` bytes.
     """
 
-    def __init__(self, encode_words: Callable[[pa.Array], Ragged], limit: int = 16 << 20) -> None:
+    def __init__(self, encode_words: Callable[[pa.Array], Ragged], limit: int = 8 << 20) -> None:
         self._encode_words = encode_words
         self._limit = limit
         self._forget()
