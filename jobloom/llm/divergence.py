@@ -5,8 +5,9 @@ p = 1 + floor(10^9 * (count + 1) / (N + V)), where N sums its counts over them.
 from a rate q by the chi-squared term floor((p - q)^2 / q). All of it is exact in 64-bit integers.
 
 A merged stripe holds every source's count of its term, so divergences come straight from stripes,
-with no join of source to source. Stripes are worked in blocks of bounded size, and each block gets
-the totals of its own language through the shuffle. Nothing is broadcast or collected.
+with no join of source to source. A language's sources are hashed into *bands*, and a *tile* works
+out the pairs within one band or between two. Its stripes come in blocks of bounded size, each with
+the totals of the tile's own groups. So what a task holds grows with neither terms nor sources.
 """
 
 from collections.abc import Iterator
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.llm.corpus import text_of
@@ -24,6 +25,7 @@ from jobloom.operators.keyed import lookup
 from jobloom.sources.storage import materialize
 
 _DIVERGENCES = "lang string, source string, part string, item string, value long"
+_BLOCK = ("lang", "low", "high", "block")
 _MATRIX_CELLS = 1 << 19
 
 
@@ -33,6 +35,7 @@ def audit_sources(
     top_terms: int = 200,
     spill_cells: int = 1 << 20,
     block_cells: int = 1 << 17,
+    band_sources: int = 256,
 ) -> DataFrame:
     """(`lang`, `source`, `part`, `item`, `value`, `rank`) from rows of (`text`, `lang`, `source`).
 
@@ -43,20 +46,21 @@ def audit_sources(
 
     A null text, language or source is the empty string. A group without terms still has its pairs.
     Texts of any length count whole, and a repeated row counts again. Other columns are ignored, and
-    an empty table gives an empty result. The two sizes in cells only bound the memory of tasks.
+    an empty table gives an empty result. The last three arguments only bound the memory of tasks.
     """
     stripes = materialize(count_stripes(docs, min_documents, spill_cells))
-    groups = materialize(_groups(docs, stripes, block_cells))
-    blocks = groups.select("lang", "blocks").distinct()
-    placed = lookup(stripes, blocks, ["lang"], "inner").select(
-        "lang", F.pmod(F.xxhash64("term"), "blocks").alias("block"), "term", "sources", "counts"
-    )
-    to_each = groups.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    groups = materialize(_groups(docs, stripes, block_cells, band_sources))
 
-    def diverge(block: pa.Table, of_language: pa.Table) -> pa.Table:
-        return _Block(block, of_language).divergences(top_terms)
+    def diverge(block: pa.Table, of_tile: pa.Table) -> pa.Table:
+        return _Block(block, of_tile).divergences(top_terms)
 
-    emitted = placed.groupBy("lang", "block").cogroup(to_each.groupBy("lang", "block"))
+    # A tile emits far more than it reads, so adaptive execution must not merge these tasks.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks, tiles = (
+        placed.repartition(tasks, *_BLOCK).groupBy(*_BLOCK)
+        for placed in (_place_stripes(stripes, groups), _place_groups(groups))
+    )
+    emitted = blocks.cogroup(tiles)
     ranking = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
     ranked = (
         emitted.applyInArrow(diverge, _DIVERGENCES)
@@ -83,24 +87,74 @@ def _departure(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return (p - q) ** 2 // q
 
 
-def _groups(docs: DataFrame, stripes: DataFrame, block_cells: int) -> DataFrame:
-    """Every group with its `total` N, and its language's number of `terms` and of `blocks`."""
+def _groups(docs: DataFrame, stripes: DataFrame, block_cells: int, band_sources: int) -> DataFrame:
+    """Every group with its `total` N and its `band`, beside the facts of its language.
+
+    Those are its `language_total`, and its numbers of `terms`, of `bands` and of `blocks` per tile.
+    """
     cells = stripes.select("lang", F.inline(F.arrays_zip("sources", "counts")))
     occurring = docs.select(text_of("lang"), text_of("source"), F.lit(0).cast("long").alias("n"))
-    totals = occurring.union(cells).groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    languages = stripes.groupBy("lang").agg(
-        F.count("*").alias("terms"), F.ceil(F.sum(F.size("counts")) / block_cells).alias("blocks")
+    sums = F.sum("n").alias("total"), F.count_if(F.col("n") > 0).alias("cells")
+    totals = materialize(occurring.union(cells).groupBy("lang", "source").agg(*sums))
+    languages = totals.groupBy("lang").agg(
+        F.sum("total").alias("language_total"), F.ceil(F.count("*") / band_sources).alias("bands")
     )
-    return lookup(totals, languages, ["lang"]).fillna({"terms": 0, "blocks": 1})
+    banded = lookup(totals, languages, ["lang"]).withColumn("band", _band_of(F.col("source")))
+    # A language's fullest band decides, so that the tiles of a hot source are split finely enough.
+    loads = banded.groupBy("lang", "band").agg(F.sum("cells").alias("cells"))
+    blocks = loads.groupBy("lang").agg(F.floor(F.max("cells") / block_cells + 1).alias("blocks"))
+    terms = stripes.groupBy("lang").agg(F.count("*").alias("terms"))
+    return lookup(banded.drop("cells"), blocks.join(terms, "lang", "left").fillna(0), ["lang"])
+
+
+def _band_of(source: Column) -> Column:
+    return F.pmod(F.xxhash64(source), F.col("bands"))
+
+
+def _tiles_of(band: Column) -> Column:
+    """The tiles that a band is part of, each as its `low` and its `high` band."""
+
+    def tile(other: Column) -> Column:
+        return F.struct(F.least(band, other).alias("low"), F.greatest(band, other).alias("high"))
+
+    return F.transform(F.sequence(F.lit(0), F.col("bands") - 1), tile)
+
+
+def _place_stripes(stripes: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each stripe in every tile that uses its term, with that tile's cells and all its `uses`."""
+    layouts = groups.select("lang", "bands", "blocks").distinct()
+    bands = F.array_distinct(F.transform("sources", _band_of))
+    tiled = lookup(stripes, layouts, ["lang"], "inner").select(
+        *("lang", "bands", "term"),
+        F.pmod(F.xxhash64("term"), "blocks").alias("block"),
+        F.aggregate("counts", F.lit(0).cast("long"), lambda total, n: total + n).alias("uses"),
+        F.arrays_zip("sources", "counts").alias("cells"),
+        F.array_distinct(F.flatten(F.transform(bands, _tiles_of))).alias("tiles"),
+    )
+    ends = F.col("tile.low"), F.col("tile.high")
+    own_cells = F.filter("cells", lambda cell: _band_of(cell.sources).isin(*ends))
+    cut = tiled.withColumn("tile", F.explode("tiles")).withColumn("cells", own_cells)
+    return cut.select("lang", "tile.*", "block", "term", "uses", "cells.sources", "cells.counts")
+
+
+def _place_groups(groups: DataFrame) -> DataFrame:
+    """Each group in every block of its band's tiles."""
+    tiled = groups.select("*", F.inline(_tiles_of(F.col("band"))))
+    return tiled.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
 
 
 class _Block:
-    """Some stripes of one language, beside all groups of that language."""
+    """Some stripes of one tile, beside all groups of that tile."""
 
     def __init__(self, stripes: pa.Table, groups: pa.Table) -> None:
+        (place,) = groups.slice(0, 1).to_pylist()
         self.lang, self.sources = groups["lang"][0], groups["source"].combine_chunks()
+        self.bands, self.is_one_band = groups["band"].to_numpy(), place["low"] == place["high"]
         self.terms = stripes["term"].combine_chunks()
-        vocabulary, totals = max(1, groups["terms"][0].as_py()), groups["total"].to_numpy()
+        # A term that no source of a tile uses never comes to it. So its first block counts every
+        # term of the language as unused, and each block takes that back for the terms it has.
+        self.absent_terms = (0 if place["block"] else place["terms"]) - len(stripes)
+        vocabulary, totals = max(1, place["terms"]), groups["total"].to_numpy()
         counts = Ragged.of(stripes["counts"].combine_chunks())
         names = stripes["sources"].combine_chunks().flatten()
         self.bounds = counts.bounds
@@ -108,14 +162,16 @@ class _Block:
         self.cell_source = pc.index_in(names, self.sources).to_numpy()
         self.cell_rate = rates(counts.values, totals[self.cell_source] + vocabulary)
         self.unused_rate = rates(0, totals + vocabulary)
-        self.language_rate = rates(counts.sums(), totals.sum() + vocabulary)
+        self.language_rate = rates(stripes["uses"].to_numpy(), place["language_total"] + vocabulary)
 
     def divergences(self, top_terms: int) -> pa.Table:
-        """This block's share of every pair's sum, and its candidates for the top terms."""
-        sums = sum(self._pair_sums(), np.zeros((len(self.sources),) * 2, np.int64))
-        own, other = np.nonzero(~np.eye(len(self.sources), dtype=bool))
+        """This block's share of its tile's sums and, within one band, candidates for top terms."""
+        absent = self.absent_terms * _departure(self.unused_rate[:, None], self.unused_rate)
+        sums = sum(self._pair_sums(), absent)
+        sides = np.arange(len(self.sources)) if self.is_one_band else self.bands
+        own, other = np.nonzero(sides[:, None] != sides)
         pairs = self._rows(own, "pair", self.sources.take(other), sums[own, other])
-        return pa.concat_tables([pairs, self._overused(top_terms)])
+        return pa.concat_tables([pairs, self._overused(top_terms)]) if self.is_one_band else pairs
 
     def _pair_sums(self) -> Iterator[np.ndarray]:
         """Terms that neither source uses all add the same, so the work follows the cells."""

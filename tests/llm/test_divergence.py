@@ -5,7 +5,9 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from jobloom.llm import divergence
 from jobloom.llm.divergence import audit_sources, rates
 from jobloom.llm.queries import source_divergence
 from jobloom.llm.stripes import count_stripes
@@ -43,11 +45,13 @@ def plain_audit(rows, min_documents=3, top_terms=200):
                 yield lang, source, part, item, values[item], rank
 
 
-def test_odd_documents(spark):
+@pytest.mark.parametrize("band_sources", [1, 256])
+def test_odd_documents(spark, band_sources):
     rows = odd_documents() + [(n, "Zoo zoo_ÄÖ 1ä[x`😀 ￮", "z", "de") for n in range(3)]
     rows += [(3, "123", "digits", "de"), (4, "zoo ZOO zoo", "", "de"), (5, "Zoo", None, "de")]
     rows += [(6, "rare words", "a", "few"), (7, "only", "b", "few"), (8, "a a a", "a", "alone")]
-    assert_rows(audit_sources(frame(spark, rows)), list(plain_audit(rows)))
+    result = audit_sources(frame(spark, rows), band_sources=band_sources)
+    assert_rows(result, list(plain_audit(rows)))
 
 
 @pytest.mark.parametrize("cells", [40, 1 << 20])
@@ -59,6 +63,19 @@ def test_spills_blocks_and_a_hot_source_change_nothing(spark, cells):
         assert_rows(result, list(plain_audit(rows, 2, 5)))
 
 
+def test_many_sources_are_compared_in_tiles_of_bounded_size(spark):
+    rows = [(n, prose(n, 12), "hot" if n % 3 == 0 else f"site{n % 120}") for n in range(360)]
+    docs, sizes = frame(spark, rows), {"block_cells": 100, "band_sources": 10}
+    assert_rows(audit_sources(docs, 2, 3, **sizes), list(plain_audit(rows, 2, 3)))
+
+    stripes = count_stripes(docs, 2)
+    groups = divergence._groups(docs, stripes, **sizes)
+    sources = divergence._place_groups(groups).groupBy(*divergence._BLOCK).count()
+    blocks = divergence._place_stripes(stripes, groups).groupBy(*divergence._BLOCK)
+    assert max(row[-1] for row in sources.collect()) <= 40
+    assert max(row[-1] for row in blocks.agg(F.sum(F.size("counts"))).collect()) <= 300
+
+
 def test_a_stripe_counts_documents_once_and_uses_each_time(spark):
     rows = [(1, "b a A", "x", "en"), (2, "a", "y", "en"), (3, "a", "x", "en"), (4, "a", "x", "fr")]
     stripes = count_stripes(frame(spark, rows), min_documents=2).collect()
