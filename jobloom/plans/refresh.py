@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.columns import digest
-from jobloom.operators.details import enrich, enrichments
+from jobloom.operators.details import current_offers, enrich
 from jobloom.operators.records import flatten_salary
 from jobloom.plans.ingest import Captures
-from jobloom.plans.merge import merged_records
+from jobloom.plans.merge import merge_sources
 from jobloom.plans.repair import restore_tags
 from jobloom.schemas import RECORD_FIELDS
 from jobloom.sources.data_folder import DataFolder
 from jobloom.sources.datasets import RecordDataset
+from jobloom.sources.merge_ledger import write_ledger
 
 
 def refresh(
@@ -19,15 +20,20 @@ def refresh(
 ) -> RecordDataset | None:
     """Merge the shards, update every row from the captures, and publish the result once.
 
-    Returns the dataset that was published to. Unreadable sources are treated as in `merge`.
+    All captures that the folder has ever been given count, and only those that no ingest or refresh
+    has seen are parsed. Returns the dataset that was published to. Unreadable sources are treated
+    as in `merge`.
     """
-    records = merged_records(folder)
-    if records is None:
+    sources = merge_sources(folder)
+    if sources is None:
         return None
-    enriched = enrich(records, enrichments(captures.detail_pages))
-    tagged = restore_tags(enriched, captures.search_pages, captures.units())
+    captures.deliver_to(folder)
+    enriched = enrich(sources.records, current_offers(folder.detail_pages.read()))
+    tagged = restore_tags(enriched, folder.search_pages.read(), captures.units())
     target = folder.canonical.redirected(out_jsonl, out_csv)
-    target.replace(tagged.select(*RECORD_FIELDS))
+    version = target.stage(tagged.select(*RECORD_FIELDS))
+    write_ledger(sources.ledger, version.paths[-1])
+    version.publish()
     return target
 
 

@@ -23,14 +23,14 @@ def refresh_details(postings: DataFrame, detail_pages: DataFrame) -> DataFrame:
     return enrich(stored, enrichments(detail_pages)).withColumns(changed).drop("stored")
 
 
-def restore_tags(postings: DataFrame, search_pages: DataFrame, units: DataFrame) -> DataFrame:
+def restore_tags(postings: DataFrame, parsed_pages: DataFrame, units: DataFrame) -> DataFrame:
     """Give postings that have no tag at all those of the first known search that showed them.
 
     Adds `untagged` and, for such rows, that search's `capture_id` and the number of
     `candidate_units` that showed the posting under any of its URLs.
     """
     sightings = (
-        valid_cards(of_units(parse_pages(search_pages, "job_url"), units))
+        valid_cards(of_units(parsed_pages, units))
         .groupBy(posting_key().alias("posting_key"))
         .agg(
             F.min(F.struct(*CAPTURE_ORDER, "unit_id")).alias("first"),
@@ -57,7 +57,8 @@ def backfill_dataset(
     dataset: RecordDataset, search_pages: DataFrame, units: DataFrame
 ) -> DataFrame:
     """Publish a dataset's next version by `restore_tags`, and return the rows that had no tags."""
-    return dataset.replace(restore_tags(dataset.read(), search_pages, units)).where("untagged")
+    tagged = restore_tags(dataset.read(), parse_pages(search_pages, "job_url"), units)
+    return dataset.replace(tagged).where("untagged")
 
 
 def detail_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:

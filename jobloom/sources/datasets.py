@@ -52,7 +52,7 @@ class StagedVersion:
 
     @property
     def paths(self) -> list[str]:
-        """The folders of the two copies."""
+        """The folders of the two copies: the CSV, then the JSON lines."""
         return list(self.folders.values())
 
     def publish(self) -> None:
@@ -145,7 +145,7 @@ class RecordDataset:
         return lookup(self.read(), firsts, ["job_url"]).select("first_version", *RECORD_FIELDS)
 
     def lines(self) -> DataFrame:
-        """The raw JSON lines of the current version, in the shape of `Shards.lines`."""
+        """The raw JSON lines of the current version, in the shape of `Shards.lines_by_file`."""
         return read_lines(self.spark, self._current("jsonl"), source=F.lit(CANONICAL))
 
     def _stage(self, rows: DataFrame, write_copy: Callable) -> StagedVersion:

@@ -4,11 +4,10 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.sources.commits import Commits
-from jobloom.sources.formats import file_path, read_rows, write_rows
+from jobloom.sources.formats import file_id, file_path, read_rows, write_rows
 from jobloom.sources.storage import hadoop_path, literal_path
 from jobloom.sources.tables import empty_table
 
@@ -23,17 +22,18 @@ class SourceFile(NamedTuple):
     file_id: int
 
 
-def file_id() -> Column:
-    """A hash of a scanned file's path, size and time, so a file that changes becomes a new one."""
-    facts = (f"_metadata.{name}" for name in ("file_path", "file_size", "file_modification_time"))
-    return F.xxhash64(*facts).alias("file_id")
-
-
 def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """One row for each file at or under some paths, with its `_metadata`. None is opened."""
     return spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
 
 
+def source_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The fields of a `SourceFile` for each of `list_files`."""
+    if not paths:
+        return empty_table(spark, _FILES)
+    return list_files(spark, paths).select(file_path().alias("path"), file_id())
+
+
 def paths_of(files: Sequence[SourceFile]) -> list[str]:
     """What to give a reader for exactly these files."""
     return [literal_path(file.path) for file in files]
@@ -52,7 +52,7 @@ class DerivedTable:
 
     def unread(self, paths: Sequence[str]) -> list[SourceFile]:
         """The files under some paths that are new or changed. Spark's driver lists them anyway."""
-        present = list_files(self.spark, paths).select(file_path().alias("path"), file_id())
+        present = source_files(self.spark, paths)
         ledgers = [f"{commit}/files" for commit in self.commits.published()]
         new = present.join(read_rows(self.spark, ledgers, "jsonl", _FILES), "file_id", "left_anti")
         return [SourceFile(row.path, row.file_id) for row in new.collect()]

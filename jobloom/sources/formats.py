@@ -63,12 +63,13 @@ def read_rows(
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str], source: Column) -> DataFrame:
-    """Each `line_text` of the files under some paths, with its `source`'s name and its position."""
+    """Each `line_text` of the files under some paths, with `source`, `file_id` and position."""
     if not paths:
-        return empty_table(spark, f"source string, line_text string, {FILE_POSITION}")
+        columns = f"source string, file_id bigint, line_text string, {FILE_POSITION}"
+        return empty_table(spark, columns)
     scan = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
     return with_file_position(scan).select(
-        source.alias("source"), F.col("value").alias("line_text"), "_block", "_row"
+        source.alias("source"), file_id(), F.col("value").alias("line_text"), "_block", "_row"
     )
 
 
@@ -82,6 +83,12 @@ def file_path() -> Column:
     return _unquote(F.col("_metadata.file_path"))
 
 
+def file_id() -> Column:
+    """A hash of a scanned file's path, size and time, so a file that changes becomes a new one."""
+    facts = (f"_metadata.{name}" for name in ("file_path", "file_size", "file_modification_time"))
+    return F.xxhash64(*facts).alias("file_id")
+
+
 def folder_value() -> Column:
     """The value in the name of the `KEY=VALUE` folder that a scanned row came from."""
     folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)

@@ -12,9 +12,10 @@ from jobloom.operators.numbering import sort_and_fix
 from jobloom.operators.records import good_lines
 from jobloom.session import at_once
 from jobloom.sources.commits import Commits, name_of
-from jobloom.sources.derived import DerivedTable, file_id, list_files, paths_of
+from jobloom.sources.derived import DerivedTable, list_files, paths_of, source_files
 from jobloom.sources.formats import (
     FILE_FORMATS,
+    file_id,
     file_name,
     folder_value,
     read_lines,
@@ -101,8 +102,21 @@ class Shards:
 
     def lines(self) -> DataFrame:
         """Every raw JSON line, with its shard's file name as `source` and its position there."""
-        plain = read_lines(self.spark, self._plain_files(), file_name())
-        return plain.unionByName(read_lines(self.spark, self.folders("jsonl"), folder_value()))
+        return self.lines_by_file().drop("file_id")
+
+    def files(self) -> DataFrame:
+        """The `path` and `file_id` of every file that holds JSON lines. None is opened."""
+        return source_files(self.spark, [*self._plain_files(), *self.folders("jsonl")])
+
+    def lines_by_file(self, paths: Sequence[str] | None = None) -> DataFrame:
+        """The `lines` of all `files`, or of those at some paths, each with its `file_id`."""
+        if paths is None:
+            plain, parts = self._plain_files(), self.folders("jsonl")
+        else:
+            plain = [literal_path(path) for path in paths if name_of(path).startswith("jobs.")]
+            parts = [literal_path(path) for path in paths if not name_of(path).startswith("jobs.")]
+        collected = read_lines(self.spark, plain, file_name())
+        return collected.unionByName(read_lines(self.spark, parts, folder_value()))
 
     def keys(self, device_id: str | None = None) -> DataFrame:
         """(`source`, `unit_id`, `job_url`, `writer`) of the good lines, without reading the lines.
@@ -170,7 +184,7 @@ class Shards:
         return self._found_keys.read().join(present, "file_id", "left_semi").drop("file_id")
 
     def _plain_files(self) -> list[str]:
-        return matching_paths(self.spark, f"{self.folder}/jobs.*.jsonl")
+        return list(map(literal_path, matching_paths(self.spark, f"{self.folder}/jobs.*.jsonl")))
 
 
 def write_keys(keys: DataFrame, commit: str) -> None:

@@ -278,3 +278,26 @@ def test_a_refresh_publishes_once_and_a_second_changes_nothing(spark, folder):
     )
     again = changes_since(first, refresh(folder, pages).read())
     assert [row.change_type for row in again.collect()] == ["unchanged"] * 4
+
+
+def test_a_refresh_reads_no_page_and_no_shard_line_a_second_time(spark, folder, tmp_path):
+    inbox = tmp_path / "inbox"
+    arriving = replace(captures(spark, []), tables_dir=str(inbox))
+
+    def deliver(name, file, *rows):
+        (inbox / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
+        write_table(inbox / f"{name}.parquet/{file}.parquet", name, rows)
+
+    lines = [("jobs.x.jsonl", n, line(url)) for n, url in enumerate("ab")]
+    folder.shards.append_lines(table(spark, "shard_lines", lines))
+    deliver("search_pages", "early", (1, "dev1", UNIT, 0, cards("a", "c"), at()))
+    early = (1, "a", detail("Newer"), at(days=2)), (2, "c", detail("C"), at())
+    deliver("detail_pages", "early", *early)
+    refresh(folder, arriving)
+
+    old_files = [*inbox.rglob("early.parquet"), *tmp_path.glob("shards/*/*/*/part-*")]
+    folder.shards.append_lines(table(spark, "shard_lines", [("jobs.x.jsonl", 3, line("c"))]))
+    deliver("detail_pages", "late", (3, "a", detail("Older"), at()), (4, "b", detail("B"), at()))
+    with unreadable(old_files):
+        rows = refresh(folder, arriving).read().select("job_url", "country", "description")
+    assert_rows(rows, [("a", "Germany", "Newer"), ("b", None, "B"), ("c", "Germany", "C")])
