@@ -12,7 +12,7 @@ from jobloom.analytics.search import search_postings
 from jobloom.analytics.vacancies import study_market
 from jobloom.catalog import table_queries
 from jobloom.operators.units import Selection
-from jobloom.plans.compaction import FILE_BYTES, compact_shards
+from jobloom.plans.compaction import FILE_BYTES, compact_parsed_pages, compact_shards
 from jobloom.plans.cursor_updates import reset_cursors
 from jobloom.plans.fleet import ingest_runs
 from jobloom.plans.handback import hand_back
@@ -71,8 +71,10 @@ def _merge(options: argparse.Namespace) -> None:
 
 
 def _compact(options: argparse.Namespace) -> None:
-    """Fold each shard's many small appends into few files, keeping every record and its order."""
-    compact_shards(_data_folder(options), options.file_mb << 20)
+    """Fold small appends and deliveries into few files, keeping every record and its order."""
+    folder = _data_folder(options)
+    compact_shards(folder, options.file_mb << 20)
+    compact_parsed_pages(folder)
 
 
 def _handback(options: argparse.Namespace) -> None:

@@ -1,14 +1,21 @@
 """Tables that are derived from a growing set of files, each of which is read only once."""
 
+import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from jobloom.sources.commits import Commits
+from jobloom.sources.commits import Commits, name_of
 from jobloom.sources.formats import file_id, file_path, read_rows, write_rows
-from jobloom.sources.storage import hadoop_path, literal_path
+from jobloom.sources.storage import (
+    hadoop_path,
+    literal_path,
+    new_folder,
+    read_pointer,
+    write_pointer,
+)
 from jobloom.sources.tables import empty_table
 
 _FILES = "path string, file_id bigint"
@@ -43,18 +50,26 @@ class DerivedTable:
     """A Parquet table that only grows. Each commit also names the files that it was made from.
 
     Rows and names are published together, so after a crash a file is either done or still unread.
+    After a compaction, the file `_COMPACTED` names the segments that stand for all commits
+    `through` one.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self.spark = spark
         self.schema = schema
         self.commits = Commits(spark, folder)
+        self._manifest = f"{folder}/_COMPACTED"
+
+    def folders(self) -> list[str]:
+        """The segments and later commits that hold the table."""
+        segments, commits = self._contents()
+        return [*(f"{self.commits.root}/{name}" for name in segments), *commits]
 
     def unread(self, paths: Sequence[str]) -> list[SourceFile]:
         """The files under some paths that are new or changed. Spark's driver lists them anyway."""
         present = source_files(self.spark, paths)
-        ledgers = [f"{commit}/files" for commit in self.commits.published()]
-        new = present.join(read_rows(self.spark, ledgers, "jsonl", _FILES), "file_id", "left_anti")
+        ledgers = self._files_behind(self.folders())
+        new = present.join(ledgers, "file_id", "left_anti")
         return [SourceFile(row.path, row.file_id) for row in new.collect()]
 
     def add(self, rows: DataFrame, files: Sequence[SourceFile] = ()) -> DataFrame:
@@ -65,17 +80,41 @@ class DerivedTable:
             write_rows(self.spark.createDataFrame(ledger).coalesce(1), f"{commit}/files", "jsonl")
         return self.read([f"{commit}/rows"])
 
+    def compact(self, order: Sequence[str]) -> list[str]:
+        """Fold the commits since the last compaction into one segment, sorted by `order`.
+
+        So each row is rewritten once, however old the table gets. Rows may be added meanwhile.
+        Returns the commits that no longer count. They stay, because a stream may be reading them.
+        """
+        segments, commits = self._contents()
+        if len(commits) < 2:
+            return []
+        segment = new_folder(f"{self.commits.root}/segment-", unique_digits=8)
+        rows = self.read([f"{commit}/rows" for commit in commits])
+        rows.orderBy(*order).write.parquet(f"{segment}/rows")
+        write_rows(self._files_behind(commits).hint("rebalance"), f"{segment}/files", "jsonl")
+        manifest = {"through": name_of(commits[-1]), "segments": [*segments, name_of(segment)]}
+        write_pointer(self.spark, self._manifest, json.dumps(manifest))
+        return commits
+
     def read(self, paths: Sequence[str] | None = None) -> DataFrame:
         """All rows so far, or those in some of the table's own files."""
         if paths is None:
-            paths = [f"{commit}/rows" for commit in self.commits.published()]
+            paths = [f"{folder}/rows" for folder in self.folders()]
         if not paths:
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def read_stream(self) -> DataFrame:
-        """All rows so far and to come. Those of a write that failed and was repeated come twice."""
+        """All rows so far and to come. Those that were compacted, or written anew, come twice."""
         file_system, root = hadoop_path(self.spark, self.commits.root)
         file_system.mkdirs(root)
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(self.commits.root, pathGlobFilter="*.parquet")
+
+    def _contents(self) -> tuple[list[str], list[str]]:
+        manifest = json.loads(read_pointer(self.spark, self._manifest) or "{}")
+        return manifest.get("segments", []), self.commits.published(manifest.get("through", ""))
+
+    def _files_behind(self, folders: Sequence[str]) -> DataFrame:
+        return read_rows(self.spark, [f"{folder}/files" for folder in folders], "jsonl", _FILES)

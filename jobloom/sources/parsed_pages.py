@@ -76,13 +76,17 @@ class ParsedPages:
         """All parsed captures."""
         return self.table.read()
 
+    def compact(self) -> list[str]:
+        """`DerivedTable.compact`. Ids come last in the order, so ranges can split a hot key."""
+        return self.table.compact([*self._order, "capture_id"])
+
     def fetch(self, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The captures that `pick` keeps of all, and perhaps some others.
 
         `pick` looks at a few narrow columns, and passes on `capture_id` and `file`. Cards and
         descriptions are then read only from those files, which leaves out most earlier deliveries.
         """
-        if len(self.table.commits.published()) < 2:
+        if len(self.table.folders()) < 2:
             return self.read()
         located = self.read().withColumn("file", file_path())
         wanted = materialize(pick(located).select("capture_id", "file"))
@@ -91,7 +95,7 @@ class ParsedPages:
 
     def _unparsed(self, pages: DataFrame) -> DataFrame:
         """Ids are compared on their own. HTML only moves if both new and known ones are many."""
-        if not self.table.commits.latest():
+        if not self.table.folders():
             return pages
         ids = materialize(pages.select("capture_id").distinct())
         # Ids are given on arrival, so their range lets Parquet skip nearly all that is stored.

@@ -7,12 +7,13 @@ import pytest
 from jobloom.operators import keyed
 from jobloom.operators.paging import waiting_pages
 from jobloom.operators.units import Selection
+from jobloom.plans.compaction import compact_parsed_pages
 from jobloom.plans.cursor_updates import reset_cursors, update_cursors
 from jobloom.plans.fleet import ingest_runs
 from jobloom.plans.ingest import Captures, ingest, search_progress, stored_listings
 from jobloom.plans.refresh import changes_since, refresh
 from jobloom.plans.repair import backfill_dataset, enrich_dataset
-from jobloom.sources import shards
+from jobloom.sources import derived, shards
 from jobloom.sources.cursor_store import CursorStore
 from tests.support.files import unreadable
 from tests.support.plans import plan_of, settings
@@ -150,6 +151,34 @@ def test_only_new_ids_of_a_table_are_parsed(spark, folder, monkeypatch, broadcas
     assert folder.search_pages.read().count() == 3
 
 
+def test_compacted_deliveries_are_neither_opened_nor_parsed_again(folder, tmp_path, monkeypatch):
+    inbox, parsed = tmp_path / "inbox/search_pages.parquet", folder.search_pages
+    inbox.mkdir(parents=True)
+
+    def deliver(*ids):
+        pages = [(n, "dev1", UNIT, n, cards(f"u{n}"), at()) for n in ids]
+        write_table(inbox / f"{ids[0]}.parquet", "search_pages", pages)
+        return parsed.add_arrivals(str(inbox.parent)).captures
+
+    def stop(*_):
+        raise InterruptedError
+
+    assert compact_parsed_pages(folder) == [] and [deliver(0), deliver(1, 0)] == [1, 1]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(derived, "write_pointer", stop)
+        compact_parsed_pages(folder)
+    assert len(compact_parsed_pages(folder)) == 2
+    assert folder.reports.read("obsolete_deliveries", "path string").count() == 2
+
+    (first_segment,) = parsed.table.folders()
+    with unreadable([*inbox.iterdir(), *tmp_path.glob("parsed/*/commit=*/*/part-*")]):
+        assert [deliver(2, 1), deliver(3)] == [1, 1]
+        assert len(compact_parsed_pages(folder)) == 2 and compact_parsed_pages(folder) == []
+        urls = parsed.read().selectExpr("capture_id", "cards[0].job_url")
+        assert_rows(urls, [(n, f"u{n}") for n in range(4)])
+    assert parsed.table.folders()[:-1] == [first_segment]
+
+
 def test_the_keys_of_a_plain_shard_follow_its_file(folder, tmp_path):
     (tmp_path / "shards").mkdir()
     for urls in ("a", "bc"):
