@@ -53,6 +53,11 @@ def job_group(spark):
 
 def shuffled_rows(spark, job_group):
     """The rows that all finished jobs of a group wrote to shuffles. A stream's run is a group."""
+    return sum(stage.shuffleWriteRecords() for stage in completed_stages(spark, job_group))
+
+
+def completed_stages(spark, job_group):
+    """The stages that the finished jobs of a group ran."""
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
     context.listenerBus().waitUntilEmpty()
     store, jobs = context.statusStore(), tracker.getJobIdsForGroup(job_group)
@@ -61,7 +66,7 @@ def shuffled_rows(spark, job_group):
     stages = [store.lastStageAttempt(n) for n in named if tracker.getStageInfo(n)]
     completed = [stage for stage in stages if stage.status().name() == "COMPLETE"]
     assert len(completed) == sum(store.job(job).numCompletedStages() for job in jobs)
-    return sum(stage.shuffleWriteRecords() for stage in completed)
+    return completed
 
 
 def assert_no_slow_operators(rows):
