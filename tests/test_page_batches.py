@@ -9,8 +9,44 @@ from pyspark.sql import functions as F
 from jobloom.functions import pages
 from jobloom.operators.details import parse_details
 from jobloom.operators.listings import parse_pages
+from jobloom.plans.ingest import Captures
+from jobloom.sources.data_folder import DataFolder
+from jobloom.sources.tables import read_tables
 
 MB = 1 << 20
+PAGES = 60
+
+
+@pytest.fixture
+def session(spark):
+    """A session in which no page has been parsed yet."""
+    return spark.newSession()
+
+
+def long_pages(session, *columns):
+    capture = "id AS capture_id", "timestamp_seconds(id) AS captured_at"
+    html = "rpad(string(id), 100000, 'x') AS html"
+    return session.range(PAGES, numPartitions=1).selectExpr(*capture, html, *columns)
+
+
+def searches(session):
+    return long_pages(session, "'dev1' AS device_id", "'a|b|c' AS unit_id", "id AS start_index")
+
+
+def details(session):
+    return long_pages(session, "string(id) AS job_url")
+
+
+def guarded(captures):
+    """The same pages, which fail any job that sends Python over 3 MB of them at once."""
+
+    @F.arrow_udf("string")
+    def guard(html: pa.Array) -> pa.Array:
+        if html.nbytes > 3 * MB:
+            raise ValueError(f"Python was sent {html.nbytes} bytes at once.")
+        return html
+
+    return captures.withColumn("html", guard("html"))
 
 
 @pytest.mark.parametrize("parse", [parse_pages, parse_details])
@@ -45,3 +81,10 @@ def test_a_large_batch_is_never_held_as_strings_all_at_once(spark):
         tracemalloc.stop()
     assert lengths.to_pylist() == [len(text or "") for text in texts]
     assert peak < 10 * MB
+
+
+def test_an_ingest_reads_both_kinds_of_pages_in_small_batches(session, odd_tables, tmp_path):
+    catalogue = read_tables(session, odd_tables.path, "taxonomy", "countries")
+    captures = Captures(guarded(searches(session)), guarded(details(session)), *catalogue)
+    deliveries = captures.deliver_to(DataFolder(session, str(tmp_path)))
+    assert [delivery.captures for delivery in deliveries] == [PAGES, PAGES]
