@@ -88,3 +88,9 @@ def test_an_ingest_reads_both_kinds_of_pages_in_small_batches(session, odd_table
     captures = Captures(guarded(searches(session)), guarded(details(session)), *catalogue)
     deliveries = captures.deliver_to(DataFolder(session, str(tmp_path)))
     assert [delivery.captures for delivery in deliveries] == [PAGES, PAGES]
+
+
+def test_a_later_delivery_is_read_in_small_batches(session, folder):
+    folder.detail_pages.add(details(folder.spark).where("capture_id < 5"))
+    resumed = DataFolder(session, folder.path)
+    assert resumed.detail_pages.add(guarded(details(session))).captures == PAGES - 5
