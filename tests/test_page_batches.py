@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from jobloom.analytics.quality import track_markup
 from jobloom.functions import pages
 from jobloom.operators.details import parse_details
 from jobloom.operators.listings import parse_pages
@@ -94,3 +95,8 @@ def test_a_later_delivery_is_read_in_small_batches(session, folder):
     folder.detail_pages.add(details(folder.spark).where("capture_id < 5"))
     resumed = DataFolder(session, folder.path)
     assert resumed.detail_pages.add(guarded(details(session))).captures == PAGES - 5
+
+
+def test_markup_is_tracked_in_small_batches(session):
+    report = track_markup(guarded(details(session))).collect()
+    assert [(row.pages, row.present) for row in report] == [(PAGES, 0)] * 5
