@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from jobloom.analytics.quality import track_markup
 from jobloom.functions import pages
 from jobloom.operators.details import parse_details
-from jobloom.operators.listings import parse_pages
+from jobloom.operators.listings import parse_captures, parse_pages
 from jobloom.plans.ingest import Captures
 from jobloom.sources.data_folder import DataFolder
 from jobloom.sources.tables import read_tables
@@ -100,3 +100,8 @@ def test_a_later_delivery_is_read_in_small_batches(session, folder):
 def test_markup_is_tracked_in_small_batches(session):
     report = track_markup(guarded(details(session))).collect()
     assert [(row.pages, row.present) for row in report] == [(PAGES, 0)] * 5
+
+
+def test_salaries_are_read_in_small_batches(session):
+    parsed = parse_captures(guarded(searches(session)), "salary_text").collect()
+    assert [row.cards for row in parsed] == [[]] * PAGES
