@@ -13,6 +13,8 @@ from jobloom.operators.listings import parse_captures, parse_pages
 from jobloom.plans.ingest import Captures
 from jobloom.sources.data_folder import DataFolder
 from jobloom.sources.tables import read_tables
+from jobloom.streaming.base import read_arrivals
+from jobloom.streaming.listings import RecentDedup
 
 MB = 1 << 20
 PAGES = 60
@@ -105,3 +107,11 @@ def test_markup_is_tracked_in_small_batches(session):
 def test_salaries_are_read_in_small_batches(session):
     parsed = parse_captures(guarded(searches(session)), "salary_text").collect()
     assert [row.cards for row in parsed] == [[]] * PAGES
+
+
+def test_a_stream_reads_pages_in_small_batches(session, tmp_path):
+    searches(session).write.parquet(f"{tmp_path}/arrivals")
+    arrivals = read_arrivals(session, f"{tmp_path}/arrivals", "search_pages")
+    query = RecentDedup(session, f"{tmp_path}/job").start(guarded(arrivals), availableNow=True)
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == PAGES
