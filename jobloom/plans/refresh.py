@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.columns import digest
 from jobloom.operators.details import current_offers, enrich
+from jobloom.operators.keyed import clear_of, narrow_to
 from jobloom.operators.records import flatten_salary
 from jobloom.plans.ingest import Captures
 from jobloom.plans.merge import merge_sources
 from jobloom.plans.repair import restore_tags
-from jobloom.schemas import RECORD_FIELDS
+from jobloom.schemas import RECORD_FIELDS, TAGS
 from jobloom.sources.data_folder import DataFolder
 from jobloom.sources.datasets import RecordDataset
 from jobloom.sources.merge_ledger import write_ledger
+from jobloom.sources.storage import materialize
 
 
 def refresh(
@@ -28,10 +30,11 @@ def refresh(
     if sources is None:
         return None
     captures.deliver_to(folder)
-    enriched = enrich(sources.records, current_offers(folder.detail_pages.read()))
-    tagged = restore_tags(enriched, folder.search_pages.read(), captures.units())
+    records = sources.settled.unionByName(materialize(sources.added)).select(*RECORD_FIELDS)
+    tagged = _with_tags(records, folder.search_pages.read(), captures.units())
+    enriched = _with_details(tagged, folder.detail_pages.read())
     target = folder.canonical.redirected(out_jsonl, out_csv)
-    version = target.stage(tagged.select(*RECORD_FIELDS))
+    version = target.stage(enriched)
     write_ledger(sources.ledger, version.paths[-1])
     version.publish()
     return target
@@ -49,3 +52,17 @@ def changes_since(before: DataFrame, after: DataFrame) -> DataFrame:
     )
     paired = after.join(earlier, F.col("job_url").eqNullSafe(F.col("old_url")), "left")
     return paired.select(change.alias("change_type"), *after.columns)
+
+
+def _with_tags(records: DataFrame, parsed_pages: DataFrame, units: DataFrame) -> DataFrame:
+    """Only records without any tag can gain some, so the others are spared the join."""
+    is_untagged = F.coalesce(*TAGS).isNull()
+    restored = restore_tags(records.where(is_untagged), parsed_pages, units)
+    return records.where(~is_untagged).unionByName(materialize(restored.select(*records.columns)))
+
+
+def _with_details(records: DataFrame, offers: DataFrame) -> DataFrame:
+    """Only records whose URL may have a page go through the join. Each URL is there once."""
+    urls = offers.where(~F.col("failed")).select("job_url")
+    enriched = enrich(narrow_to(records, urls), current_offers(offers), unique_urls=True)
+    return clear_of(records, urls).unionByName(enriched)

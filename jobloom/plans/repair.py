@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.keys import posting_key, unit_tags
 from jobloom.operators.details import enrich, enrichments
-from jobloom.operators.keyed import lookup
+from jobloom.operators.keyed import lookup, narrow_to
 from jobloom.operators.listings import of_units, parse_pages, valid_cards
 from jobloom.operators.records import flatten_salary
 from jobloom.operators.units import known_units
@@ -29,9 +29,12 @@ def restore_tags(postings: DataFrame, parsed_pages: DataFrame, units: DataFrame)
     Adds `untagged` and, for such rows, that search's `capture_id` and the number of
     `candidate_units` that showed the posting under any of its URLs.
     """
+    keys = {"posting_key": posting_key(), "untagged": F.coalesce(*TAGS).isNull()}
+    keyed = postings.withColumns(keys)
+    cards = valid_cards(of_units(parsed_pages, units)).withColumn("posting_key", posting_key())
     sightings = (
-        valid_cards(of_units(parsed_pages, units))
-        .groupBy(posting_key().alias("posting_key"))
+        narrow_to(cards, keyed.where("untagged").select("posting_key"))
+        .groupBy("posting_key")
         .agg(
             F.min(F.struct(*CAPTURE_ORDER, "unit_id")).alias("first"),
             F.count_distinct("unit_id").alias("candidate_units"),
@@ -39,9 +42,8 @@ def restore_tags(postings: DataFrame, parsed_pages: DataFrame, units: DataFrame)
         .select("posting_key", "first.capture_id", "first.unit_id", "candidate_units")
         .withColumn("untagged", F.lit(True))
     )
-    keys = {"posting_key": posting_key(), "untagged": F.coalesce(*TAGS).isNull()}
     return (
-        lookup(postings.withColumns(keys), sightings, list(keys))
+        lookup(keyed, sightings, list(keys))
         .withColumns({tag: F.coalesce(tag, found) for tag, found in unit_tags().items()})
         .fillna({"candidate_units": 0})
         .drop("posting_key", "unit_id")
