@@ -11,10 +11,12 @@ from jobloom.functions import pages
 from jobloom.operators.details import parse_details
 from jobloom.operators.listings import parse_captures, parse_pages
 from jobloom.plans.ingest import Captures
+from jobloom.plans.repair import backfill_dataset
 from jobloom.sources.data_folder import DataFolder
 from jobloom.sources.tables import read_tables
 from jobloom.streaming.base import read_arrivals
 from jobloom.streaming.listings import RecentDedup
+from tests.support.samples import record, table
 
 MB = 1 << 20
 PAGES = 60
@@ -115,3 +117,11 @@ def test_a_stream_reads_pages_in_small_batches(session, tmp_path):
     query = RecentDedup(session, f"{tmp_path}/job").start(guarded(arrivals), availableNow=True)
     query.awaitTermination()
     assert sum(progress.numInputRows for progress in query.recentProgress) == PAGES
+
+
+def test_tags_are_restored_from_small_batches(session, tmp_path):
+    dataset = DataFolder(session, str(tmp_path)).canonical
+    dataset.adopt(table(session, "job_postings", [record("u")]))
+    units = session.createDataFrame([("a|b|c", 0)], "unit_id string, job_idx int")
+    untagged = backfill_dataset(dataset, guarded(searches(session)), units).collect()
+    assert [(row.job_url, row.candidate_units) for row in untagged] == [("u", 0)]
