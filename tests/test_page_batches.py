@@ -11,7 +11,9 @@ from jobloom.functions import pages
 from jobloom.operators.details import parse_details
 from jobloom.operators.listings import parse_captures, parse_pages
 from jobloom.plans.ingest import Captures
+from jobloom.plans.merge import capture_to_canonical
 from jobloom.plans.repair import backfill_dataset
+from jobloom.sources import parsed_pages
 from jobloom.sources.data_folder import DataFolder
 from jobloom.sources.tables import read_tables
 from jobloom.streaming.base import read_arrivals
@@ -54,6 +56,18 @@ def guarded(captures):
     return captures.withColumn("html", guard("html"))
 
 
+@pytest.fixture
+def unread_pages(monkeypatch):
+    """Gives an ingest `guarded` pages in place of its files, and holds those not yet asked for."""
+    unread = {"search_pages": searches, "detail_pages": details}
+
+    def read_files(spark, tables_dir, name, paths):
+        return guarded(unread.pop(name)(spark))
+
+    monkeypatch.setattr(parsed_pages, "read_files", read_files)
+    return unread
+
+
 @pytest.mark.parametrize("parse", [parse_pages, parse_details])
 def test_python_gets_pages_a_few_megabytes_at_a_time(spark, parse):
     @F.arrow_udf("long")
@@ -125,3 +139,8 @@ def test_tags_are_restored_from_small_batches(session, tmp_path):
     units = session.createDataFrame([("a|b|c", 0)], "unit_id string, job_idx int")
     untagged = backfill_dataset(dataset, guarded(searches(session)), units).collect()
     assert [(row.job_url, row.candidate_units) for row in untagged] == [("u", 0)]
+
+
+def test_captures_reach_the_canonical_dataset_in_small_batches(session, odd_tables, unread_pages):
+    assert capture_to_canonical(session, odd_tables.path).collect()
+    assert not unread_pages
