@@ -1,13 +1,12 @@
 """The themes of job descriptions, by latent Dirichlet allocation."""
 
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import HashingTF, VectorSlicer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.text import has_words
 from jobloom.models.features import word_terms
+from jobloom.models.lda import TopicModel, fit_topics, with_topic_mix
 from jobloom.operators.keyed import first_per_key
 from jobloom.schemas import MARKET
 from jobloom.sources.storage import checkpoint
@@ -63,19 +62,18 @@ def _weigh_topics(texts: DataFrame, topics: int, seed: int) -> DataFrame:
     packing = VectorSlicer(inputCol="slots", outputCol="features", indices=used)
     vectors = checkpoint(packing.transform(hashing.transform(hashed)).select(*MARKET, "features"))
     # Every step is a pass over the whole corpus, not over a mini-batch.
-    lda = LDA(k=topics, maxIter=20, subsamplingRate=1.0, learningOffset=1.0, seed=seed).fit(vectors)
+    model = fit_topics(vectors, len(used), topics, passes=20, seed=seed)
 
-    mix = vector_to_array(F.col("topicDistribution"))
     everywhere = Window.partitionBy("topic")
     overall = F.sum("total").over(everywhere) / F.sum("postings").over(everywhere)
     return (
-        lda.transform(vectors)
-        .select(*MARKET, F.posexplode(mix).alias("topic", "part"))
+        with_topic_mix(vectors, model)
+        .select(*MARKET, F.posexplode("mix").alias("topic", "part"))
         .groupBy(*MARKET, "topic")
         .agg(F.count("*").alias("postings"), F.sum("part").alias("total"))
         .withColumn("weight", F.col("total") / F.col("postings"))
         .withColumn("lift", F.col("weight") / overall)
-        .join(_top_words(lda.describeTopics(_TOP_WORDS), terms), "topic", "left")
+        .join(_top_words(model, terms), "topic", "left")
         .select(*MARKET, "topic", "top_words", "postings", "weight", "lift")
     )
 
@@ -88,9 +86,11 @@ def _terms(texts: DataFrame) -> DataFrame:
     return names.withColumn("term", F.row_number().over(Window.orderBy("slot")) - 1)
 
 
-def _top_words(described: DataFrame, terms: DataFrame) -> DataFrame:
+def _top_words(model: TopicModel, terms: DataFrame) -> DataFrame:
     """The words of each topic's heaviest terms."""
-    ranked = described.select("topic", F.posexplode("termIndices").alias("rank", "term"))
+    heaviest = F.posexplode(F.lit(model.heaviest_terms(_TOP_WORDS))).alias("topic", "heaviest")
+    described = terms.sparkSession.range(1).select(heaviest)
+    ranked = described.select("topic", F.posexplode("heaviest").alias("rank", "term"))
     in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
     top_words = F.array_join(in_order, ", ").alias("top_words")
     return ranked.join(terms, "term").groupBy("topic").agg(top_words)
