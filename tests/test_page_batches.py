@@ -10,6 +10,7 @@ from jobloom.analytics.quality import track_markup
 from jobloom.functions import pages
 from jobloom.operators.details import parse_details
 from jobloom.operators.listings import parse_captures, parse_pages
+from jobloom.plans.handback import checkpoint_handback
 from jobloom.plans.ingest import Captures
 from jobloom.plans.merge import capture_to_canonical
 from jobloom.plans.repair import backfill_dataset
@@ -144,3 +145,8 @@ def test_tags_are_restored_from_small_batches(session, tmp_path):
 def test_captures_reach_the_canonical_dataset_in_small_batches(session, odd_tables, unread_pages):
     assert capture_to_canonical(session, odd_tables.path).collect()
     assert not unread_pages
+
+
+def test_cursors_are_handed_back_from_small_batches(session, odd_tables, unread_pages):
+    assert checkpoint_handback(session, odd_tables.path).collect()
+    assert not unread_pages
